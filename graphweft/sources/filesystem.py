@@ -1,0 +1,24 @@
+"""Paths on whichever Hadoop-compatible file system the session is configured for."""
+
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return the JVM's `FileSystem` and `Path` for a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """Count the folders from the file system's root down to `path`, or to the file's folder."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).depth() - int(filesystem.isFile(location))
+
+
+def subfolders(spark: SparkSession, path: str, holding: str) -> list[str]:
+    """List, sorted, the names of the direct subfolders that hold a file called `holding`."""
+    filesystem, pattern = hadoop_path(spark, f"{path}/*/{holding}")
+    found = filesystem.globStatus(pattern) or []
+    return sorted(status.getPath().getParent().getName() for status in found)
