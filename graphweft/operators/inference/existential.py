@@ -35,8 +35,8 @@ def classify_existential(ontology: Ontology) -> DataFrame:
         axioms(ontology.classes.inherit(stated.join(usable, "node")), "offer", "cls", "operand", _ROLE),
     )
 
-    defines = encoded.table("defines", "sup", "named")
-    names = union_all(defines, encoded.table("describes", "sup", "named"))
+    defines = encoded.table("defines", "sub", "sup")
+    names = union_all(defines, encoded.table("describes", "sub", "sup")).toDF("sup", "named")
     rules = (intersection_rule(encoded), restriction_rule(encoded))
 
     def satisfy(fresh: DataFrame, known: DataFrame) -> DataFrame:

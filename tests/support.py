@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from graphweft.sources.tables import SCHEMAS
 
@@ -28,11 +30,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows(table: DataFrame | pa.Table) -> list[tuple]:
+def table(spark: SparkSession, schema: str, content: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame that, unlike one made from a Python list, needs no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in content]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of hashable values, with timestamps as epoch seconds."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    return list(zip(*(map(_plain, column.to_pylist()) for column in result.columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -47,6 +56,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
+    assert expected.num_rows, "An empty result would prove nothing."
     assert actual.columns == expected.column_names
     assert_rows(actual, rows(expected))
 
