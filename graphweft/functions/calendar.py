@@ -11,7 +11,7 @@ LAST_EPOCH_SECOND = 253_402_300_799
 def epoch_to_date(seconds: str, zone: str = "UTC") -> Column:
     """The calendar day in `zone` of a number of epoch seconds."""
     if zone == "UTC":
-        return F.expr(f"date_from_unix_date(CAST(floor({seconds} / {SECONDS_PER_DAY}) AS INT))")
+        return F.expr(f"date_from_unix_date(try_cast(floor({seconds} / {SECONDS_PER_DAY}) AS INT))")
     wall_clock = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(F.expr(seconds)), zone))
     return F.date_from_unix_date(F.floor(wall_clock / SECONDS_PER_DAY).cast("int"))
 

@@ -35,7 +35,7 @@ class GraphStore:
 
     def read(self) -> ViewGraph:
         """The graph as of now."""
-        return ViewGraph(self.vertices.read(), self.views.read().select(*VIEW), self.status.read())
+        return ViewGraph(self.vertices.read(), self.views.read().drop("week_start"), self.status.read())
 
     def write(self, graph: ViewGraph) -> ViewGraph:
         """Supersede the stored graph and return the new one."""

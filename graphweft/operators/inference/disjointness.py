@@ -59,7 +59,8 @@ def with_disjoint_fillers(fillers: DataFrame, keys: Sequence[str], placed: DataF
     search for a clique, so it is avoided where possible: fillers that are placed alike are merged,
     and a single group with `n` members in use settles the question.
     """
-    kinds = materialize(_merge_alike(fillers, keys, placed))
+    kinds = with_group_total(_merge_alike(fillers, keys, placed), keys, "sum(weight) AS available")
+    kinds = materialize(kinds.where("available >= n").drop("available"))
     in_groups = kinds.join(placed, "filler")
     spread = aggregate(in_groups, [*keys, "group_id"], "count(DISTINCT low) AS weight")
     found = materialize(

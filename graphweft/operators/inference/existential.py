@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 
 from graphweft import vocabulary as v
-from graphweft.functions.iris import is_named
-from graphweft.operators.inference.normal_form import NormalForm, axioms
+from graphweft.functions.iris import BLANK_PREFIX, is_named
+from graphweft.operators.inference.normal_form import ROLE, NormalForm, axiom, axioms
 from graphweft.operators.inference.rules import compose, intersection_rule, restriction_rule, saturate
 from graphweft.operators.ontology.model import Ontology
 from graphweft.plans.frames import together, union_all
-
-_ROLE = "concat(kind, ' ', prop)"
+from graphweft.plans.scratch import GrowingTable
 
 
 def classify_existential(ontology: Ontology) -> DataFrame:
@@ -24,15 +23,21 @@ def classify_existential(ontology: Ontology) -> DataFrame:
     definitions = ontology.links(v.EQUIVALENT_CLASS).where(is_named("s"))
     form = NormalForm(expressions.where("kind IN ('and', 'some', 'value')"), definitions.select("o"))
 
-    stated = ontology.links(v.SUBCLASS_OF).where(is_named("s")).selectExpr("s AS cls", "o AS node")
-    usable = form.operands.where("kind != 'and'").where(is_named("operand") | (form.operands.kind == "value"))
+    owners = ontology.links(v.SUBCLASS_OF).where(is_named("s")).selectExpr("s AS cls", "o AS node")
+    usable = form.operands.where(
+        f"kind = 'value' OR (kind = 'some' AND NOT startswith(operand, '{BLANK_PREFIX}'))"
+    )
+    held = ontology.classes.inherit(owners.join(usable, "node").select("cls", "kind", "prop", "operand"))
     encoded = form.encode(
-        axioms(under, "under", "sub", "sup"),
-        axioms(definitions, "defines", "o", "s"),
-        axioms(form.aliases, "describes", "expr", "node"),
-        axioms(form.goals.where("kind = 'and'"), "and", "expr", "operand"),
-        axioms(form.goals.where("kind != 'and'"), "goal", "expr", "operand", _ROLE),
-        axioms(ontology.classes.inherit(stated.join(usable, "node")), "offer", "cls", "operand", _ROLE),
+        axioms(under, axiom("under", "sub", "sup")),
+        axioms(definitions, axiom("defines", "o", "s")),
+        axioms(held, axiom("offer", "cls", "operand", ROLE)),
+        axioms(
+            form.operands,
+            axiom("describes", "expr", "node", when="expr != node"),
+            axiom("and", "expr", "operand", when="is_goal AND kind = 'and'"),
+            axiom("goal", "expr", "operand", ROLE, when="is_goal AND kind != 'and'"),
+        ),
     )
 
     defines = encoded.table("defines", "sub", "sup")
@@ -45,7 +50,7 @@ def classify_existential(ontology: Ontology) -> DataFrame:
         return both.where("sup IS NOT NULL")
 
     start = union_all(encoded.identity.where("sub >= 0"), encoded.table("under", "sub", "sup"))
-    classified = encoded.decode(compose(saturate(start, satisfy), defines).distinct())
+    classified = encoded.decode(compose(saturate(GrowingTable(start), satisfy), defines).distinct())
     return classified.toDF("cls", "defined_class").join(
         ontology.typed(v.CLASS, name="cls"), "cls", "left_semi"
     )

@@ -26,7 +26,7 @@ from graphweft.plans.frames import (
 )
 from graphweft.plans.pairs import unordered_pairs
 from graphweft.plans.scratch import materialize
-from graphweft.vocabulary import LABEL, MENU, Namespace
+from graphweft.vocabulary import LABEL, MENU, Terms
 
 # The levels of heat, from the mildest.
 LEVELS = ("Gentle", "Warm", "Hot")
@@ -39,7 +39,7 @@ class Catalog:
     """
 
     def __init__(
-        self, ontology: Ontology, hierarchy: Hierarchy | None = None, terms: Namespace = MENU
+        self, ontology: Ontology, hierarchy: Hierarchy | None = None, terms: Terms = MENU
     ):
         self.ontology, self.terms = ontology, terms
         self.hierarchy = hierarchy or ontology.classes

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from graphweft.plans.frames import aggregate, join_summary, shuffle_partitions
+from graphweft.plans.frames import aggregate, empty_table, join_summary, shuffle_partitions
 from graphweft.plans.scratch import materialize_measured
 
 _SCHEMA = "components ARRAY<STRING>, set_size INT, n_items BIGINT"
@@ -30,7 +30,7 @@ def frequent_component_sets(
         aggregate(useful, ["item"], "collect_list(component) AS items").where("size(items) > 1")
     )
     if n_baskets < needed:
-        return spark.createDataFrame([], _SCHEMA).limit(0)
+        return empty_table(spark, _SCHEMA)
 
     # The miner takes a share and turns it back into the next whole count.
     miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=shuffle_partitions(spark))

@@ -14,7 +14,23 @@ from graphweft.plans.frames import together, union_all
 from graphweft.plans.scratch import materialize
 
 
-def graph_questions(ontology: Ontology, terms: v.Namespace = v.MENU) -> DataFrame:
+def classes_with_restriction(ontology: Ontology, prop: str, category: str | None = None) -> DataFrame:
+    """Every `cls` that states a restriction on `prop`, of any kind.
+
+    With a `category`, it has to be a `some` restriction on a direct subclass of the category.
+    """
+    patterns = [
+        ("?node", v.ON_PROPERTY, prop),
+        ("?node", v.TYPE, v.RESTRICTION),
+        ("?cls", v.SUBCLASS_OF, "?node"),
+    ]
+    if category:
+        filled = [("?filler", v.SUBCLASS_OF, category), ("?node", v.OWL("someValuesFrom"), "?filler")]
+        patterns = filled + patterns
+    return match_patterns(ontology.triples, patterns, ["cls"], distinct=True)
+
+
+def graph_questions(ontology: Ontology, terms: v.Terms = v.MENU) -> DataFrame:
     """Answer the graph-pattern questions as (question, term, detail); blank nodes show as `_:`.
 
     * `describe`: what is stated about the class of named items.
@@ -24,38 +40,26 @@ def graph_questions(ontology: Ontology, terms: v.Namespace = v.MENU) -> DataFram
     * `with_component`: the classes with a restriction of any kind on their components.
     * `with_vegetable`: those that need a component that is directly a vegetable.
     """
-    restricted = [
-        ("?node", v.ON_PROPERTY, terms("hasComponent")),
-        ("?node", v.TYPE, v.RESTRICTION),
-        ("?term", v.SUBCLASS_OF, "?node"),
-    ]
-    patterns = {
-        "named_items": [("?term", v.SUBCLASS_OF, terms("NamedItem"))],
-        "vegetables": [("?term", v.SUBCLASS_OF, terms("VegetableComponent"))],
-        "with_component": restricted,
-        "with_vegetable": [
-            ("?vegetable", v.SUBCLASS_OF, terms("VegetableComponent")),
-            ("?node", v.OWL("someValuesFrom"), "?vegetable"),
-            *restricted,
-        ],
-    }
+    has_component, vegetable = terms("hasComponent"), terms("VegetableComponent")
+    steps = ontology.links(v.SUBCLASS_OF).selectExpr("s AS sub", "o AS sup")
     lists = {
-        question: match_patterns(ontology.triples, pattern, ["term"], distinct=True)
-        for question, pattern in patterns.items()
+        "named_items": match_patterns(ontology.triples, [("?cls", v.SUBCLASS_OF, terms("NamedItem"))]),
+        "vegetables": match_patterns(ontology.triples, [("?cls", v.SUBCLASS_OF, vegetable)]),
+        "items": Hierarchy(steps).under(terms("Item")).selectExpr("member AS cls"),
+        "with_component": classes_with_restriction(ontology, has_component),
+        "with_vegetable": classes_with_restriction(ontology, has_component, vegetable),
     }
-    steps = ontology.links(v.SUBCLASS_OF).selectExpr("s AS sub", "o AS sup")
-    lists["items"] = Hierarchy(steps).under(terms("Item")).selectExpr("member AS term")
 
     def statements(position: str, iri: str, term: str) -> DataFrame:
-        shown = f"if(o_kind = 'blank', '{BLANK_PREFIX}', o) AS detail"
-        return ontology.triples.where(F.col(position) == iri).distinct().selectExpr(f"{term} AS term", shown)
+        triples = ontology.triples.where(F.col(position) == iri).distinct()
+        return triples.selectExpr(f"{term} AS term", f"if(o_kind = 'blank', '{BLANK_PREFIX}', o) AS detail")
 
-    answers = {question: rows.selectExpr("term", "STRING(NULL) AS detail") for question, rows in lists.items()}
+    answers = {name: rows.selectExpr("cls AS term", "STRING(NULL) AS detail") for name, rows in lists.items()}
     answers["describe"] = statements("s", terms("NamedItem"), term="p")
     answers["edges"] = statements("p", v.SUBCLASS_OF, term="s")
     shown = f"if(startswith(term, '{BLANK_PREFIX}'), '{BLANK_PREFIX}', term) AS term"
     return union_all(
-        *(rows.selectExpr(f"'{question}' AS question", shown, "detail") for question, rows in answers.items())
+        *(rows.selectExpr(f"'{name}' AS question", shown, "detail") for name, rows in answers.items())
     )
 
 

@@ -11,8 +11,8 @@ from graphweft.plans.scratch import materialize, materialize_measured
 
 DEFAULT_PAGE_SIZE = 10
 
-_DAY = ["object_label", "view_date"]
-_WEEK = ["object_label", "week_start"]
+_DAY = ["view_date", "object_label"]
+_WEEK = ["week_start", "object_label"]
 
 
 def weekly_top_objects(views: DataFrame, hidden: DataFrame, k: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -29,7 +29,7 @@ def weekly_top_objects(views: DataFrame, hidden: DataFrame, k: int = DEFAULT_PAG
     chart = top_k(weekly, _WEEK, [F.desc("n_viewers"), "object_id"], k)
 
     before = weekly.selectExpr(
-        "object_label", "date_add(week_start, 7) AS week_start", "object_id", "n_viewers AS n_before"
+        "date_add(week_start, 7) AS week_start", "object_label", "object_id", "n_viewers AS n_before"
     )
     entries = chart.join(before, [*_WEEK, "object_id"], "left")
     rivals = before.toDF(*_WEEK, "rival_id", "n_rival")
@@ -40,7 +40,7 @@ def weekly_top_objects(views: DataFrame, hidden: DataFrame, k: int = DEFAULT_PAG
     )
     return aggregate(
         union_all(not_behind, entries.selectExpr(*chart.columns, "BIGINT(NULL) AS ahead")),
-        [*_WEEK, "rank", "object_id", "n_viewers"],
+        ["object_label", "week_start", "rank", "object_id", "n_viewers"],
         "sum(ahead) AS previous_rank",
     )
 

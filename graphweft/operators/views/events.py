@@ -1,13 +1,18 @@
 """Validation of raw view events and of hide and show commands."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import LAST_EPOCH_SECOND, epoch_to_date
 from graphweft.plans.frames import aggregate, union_all
 
-OBJECT = ["object_label", "object_id"]
-VIEWER = ["object_label", "user_id"]
-LINK = [*OBJECT, "user_id"]
+# Keys start with an id and not with the label: Spark sorts fastest when the first key differs.
+OBJECT = ["object_id", "object_label"]
+VIEWER = ["user_id", "object_label"]
+LINK = ["user_id", *OBJECT]
 VIEW = [*LINK, "view_date"]
 
 # Each reason for setting a row aside, with the condition that a sound row meets.
@@ -70,7 +75,12 @@ def visible_objects(views: DataFrame, commands: DataFrame) -> DataFrame:
     viewed = views.selectExpr(*OBJECT, "false AS hidden", "false AS restored")
     known = union_all(viewed, status.where("restored"))
     merged = aggregate(known, OBJECT, "any(hidden) AS hidden", "any(restored) AS restored")
-    return merged.where("NOT hidden").drop("hidden")
+    return merged.where("NOT hidden").select("object_label", "object_id", "restored")
+
+
+def on_dates(views: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Keep the views on the listed days; an empty list keeps none."""
+    return views.where(F.col("view_date").isin(list(dates)))
 
 
 def audience_of(views: DataFrame) -> DataFrame:

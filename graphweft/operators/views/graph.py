@@ -47,7 +47,7 @@ class ViewGraph:
     @property
     def visible(self) -> DataFrame:
         """The objects that aren't soft-deleted."""
-        objects = self.vertices.where(_IS_OBJECT).select("label", "entity_id").toDF(*OBJECT)
+        objects = self.vertices.where(_IS_OBJECT).select("entity_id", "label").toDF(*OBJECT)
         return objects.join(self.hidden, OBJECT, "left_anti")
 
     @property

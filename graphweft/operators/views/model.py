@@ -114,9 +114,10 @@ def hit_rates(
         .join(model.popularity, OBJECT, "left_semi")
         .join(training.select(*VIEWER).distinct(), VIEWER, "left_semi")
     )
+    tested = join_summary(training, targets.select(*VIEWER).distinct(), VIEWER, "left_semi")
     offered = union_all(
         lists.selectExpr(*LINK, "'model' AS method"),
-        model.most_popular(training, k).selectExpr(*LINK, "'popularity' AS method"),
+        model.most_popular(materialize(tested), k).selectExpr(*LINK, "'popularity' AS method"),
     )
     users = aggregate(
         targets.join(offered, LINK, "left"),

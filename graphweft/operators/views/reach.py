@@ -13,9 +13,8 @@ SKETCH_PRECISION = 12
 def daily_viewers(views: DataFrame) -> DataFrame:
     """Count each object's distinct viewers per day, and as `n_new` those on their first visit."""
     visits = visit_days(views).selectExpr(*OBJECT, "posexplode(visits) AS (visit, view_date)")
-    return aggregate(
-        visits, [*OBJECT, "view_date"], "count(*) AS n_viewers", "count_if(visit = 0) AS n_new"
-    )
+    day = ["object_label", "object_id", "view_date"]
+    return aggregate(visits, day, "count(*) AS n_viewers", "count_if(visit = 0) AS n_new")
 
 
 def daily_sketches(views: DataFrame) -> DataFrame:
@@ -30,4 +29,5 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
         *OBJECT, "explode(array(CAST(week AS STRING), 'all')) AS period", "sketch"
     )
     estimate = "greatest(hll_sketch_estimate(hll_union_agg(sketch)), 1) AS approx_viewers"
-    return aggregate(periods, [*OBJECT, "period"], estimate)
+    estimates = aggregate(periods, [*OBJECT, "period"], estimate)
+    return estimates.select("object_label", "object_id", "period", "approx_viewers")

@@ -14,8 +14,8 @@ from graphweft.plans.pairs import Pairing, unordered_pairs
 from graphweft.plans.ranking import top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
-SEED = ["object_label", "seed_id"]
-PAGE_COLUMNS = [*SEED, "rank", "object_id", "score"]
+SEED = ["seed_id", "object_label"]
+_PLACE = ["object_label", "seed_id", "rank"]
 
 
 def coview_counts(audience: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ def recommend_all(
     # A seed shares all its viewers with itself and so may take one of the places.
     ranking = _pair_with_candidates(audience, hidden, seeds).best_partners(SEED, OBJECT, k + 1)
     others = ranking.where("object_id != seed_id")
-    return top_k(others, SEED, [F.desc("score"), "object_id"], k).select(*PAGE_COLUMNS)
+    pages = top_k(others, SEED, [F.desc("score"), "object_id"], k)
+    return pages.select(*_PLACE, "object_id", "score")
 
 
 def recommend_for_users(
@@ -108,8 +109,10 @@ def page_changes(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:
         pages.selectExpr(*SEED, "rank", f"object_id AS {side}_object_id", f"score AS {side}_score")
         for side, pages in (("old", old_pages), ("new", new_pages))
     )
-    return old.join(new, [*SEED, "rank"], "full").where(
-        "NOT (old_object_id <=> new_object_id AND old_score <=> new_score)"
+    return (
+        old.join(new, [*SEED, "rank"], "full")
+        .where("NOT (old_object_id <=> new_object_id AND old_score <=> new_score)")
+        .select(*_PLACE, "old_object_id", "old_score", "new_object_id", "new_score")
     )
 
 

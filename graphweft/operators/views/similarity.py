@@ -43,7 +43,7 @@ def similar_objects(audience: DataFrame, threshold: float = 0.5) -> DataFrame:
     def viewers(side: str) -> DataFrame:
         return audience.selectExpr(*VIEWER, f"object_id AS {side}_id")
 
-    common = candidates.join(viewers("small"), ["object_label", "small_id"]).join(
+    common = candidates.join(viewers("small"), ["small_id", "object_label"]).join(
         viewers("large"), [*VIEWER, "large_id"], "left_semi"
     )
     measured = aggregate(common, candidates.columns, "count(*) AS n_shared").selectExpr(

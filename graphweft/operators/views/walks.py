@@ -37,8 +37,8 @@ def object_components(audience: DataFrame) -> DataFrame:
         "count_if(object_id IS NULL) AS n_users",
         "count(object_id) AS n_objects",
     )
-    objects = members.where("object_id IS NOT NULL")
-    return join_summary(objects, sizes, ["component"]).drop("component", "node")
+    objects = members.where("object_id IS NOT NULL").select("component", "object_label", "object_id")
+    return join_summary(objects, sizes, ["component"]).drop("component")
 
 
 def random_walk_scores(
@@ -76,4 +76,5 @@ def random_walk_scores(
         if step % _STEPS_PER_PLAN == 0 and step < steps:
             masses = materialize(masses)
     reached = masses.where("score > 0 AND object_id != seed_id")
-    return reached.join(hidden, OBJECT, "left_anti").select(*node, "score")
+    visible = reached.join(hidden, OBJECT, "left_anti")
+    return visible.select("object_label", "object_id", "seed_id", "score")

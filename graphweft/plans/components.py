@@ -4,10 +4,13 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from graphweft.plans.frames import aggregate, join_summary
 from graphweft.plans.scratch import materialize, materialize_measured
 
+# How often a node moves on from its leader to that leader's own.
+_SHORTCUTS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return (node, component) for the integer nodes that (a, b) edges link to another node.
@@ -45,4 +48,11 @@ def _pick_leaders(edges: DataFrame, salt: int) -> DataFrame:
         "explode(array(a, b)) AS node",
         f"if(xxhash64(a, {salt}) < xxhash64(b, {salt}), a, b) AS offer",
     )
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64(offer, {salt})) AS leader"))
+    nearest = aggregate(
+        offers.where("node IS NOT NULL"), ["node"], f"min_by(offer, xxhash64(offer, {salt})) AS leader"
+    )
+    leaders = nearest
+    for _ in range(_SHORTCUTS):
+        further = join_summary(leaders, nearest.toDF("leader", "next"), ["leader"])
+        leaders = further.selectExpr("node", "next AS leader")
+    return leaders

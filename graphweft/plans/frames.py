@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to have no rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
     return reduce(lambda left, right: left.unionByName(right), parts)

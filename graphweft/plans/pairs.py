@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.frames import shuffle_partitions, union_all
+from graphweft.plans.frames import aggregate, shuffle_partitions, union_all
 from graphweft.plans.ranking import top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
@@ -52,31 +52,31 @@ class Pairing:
         partner = [name for name in right_id if name not in left_id]
         order = [F.desc("score"), *partner]
         if not self._n_wide:
-            scores = self.pairs().groupBy(*left_id, *partner).agg(F.expr("count(*) AS score"))
+            scores = aggregate(self.pairs(), [*left_id, *partner], "count(*) AS score")
             return top_k(scores, left_id, order, k, depth)
 
         plain, left_masks, right_masks = self._without_hubs(left_id, right_id)
-        via_hubs = "CAST(bit_count(left_mask & right_mask) AS BIGINT)"
-        met = plain.groupBy(*left_id, *partner).agg(F.expr(f"count(*) + max({via_hubs}) AS score"))
+        via_hubs = "bit_count(left_mask & right_mask) AS score"
+        met = plain.selectExpr(*left_id, *partner, via_hubs, "1 AS n")
 
         # A partner known only through hubs can make the list only if it is among the best k of
         # the left mask by hubs alone, and within one right mask the lowest ids come first.
-        needs = left_masks.groupBy("left_mask").agg(F.expr(f"max({depth or k}) AS needed"))
+        needs = aggregate(left_masks, ["left_mask"], f"max({depth or k}) AS needed")
         lowest = top_k(right_masks.select("right_mask", *partner), ["right_mask"], partner, k)
         offers = (
             _overlapping_masks(left_masks, right_masks)
             .join(needs, "left_mask")
             .join(lowest, "right_mask")
             .where("rank <= needed")
-            .selectExpr("left_mask", "needed", *partner, f"{via_hubs} AS score")
+            .selectExpr("left_mask", "needed", *partner, via_hubs)
         )
         unmet = (
             top_k(offers, ["left_mask"], order, k, "needed")
             .join(left_masks, "left_mask")
             .where(f"rank <= {depth or k}")
-            .select(*met.columns)
+            .selectExpr(*left_id, *partner, "score", "0 AS n")
         )
-        scores = union_all(met, unmet).groupBy(*left_id, *partner).agg(F.expr("max(score) AS score"))
+        scores = aggregate(union_all(met, unmet), [*left_id, *partner], "max(score) + sum(n) AS score")
         return top_k(scores, left_id, order, k, depth)
 
     def count_partners(

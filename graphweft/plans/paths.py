@@ -28,7 +28,10 @@ def shortest_paths(
     leading out of it.
     """
     stride, extend = (CHAIN_STRIDE, _extend_chains) if chains else (BRANCHING_STRIDE, _extend)
-    paths = edges.select(*scope, "src", "dst").distinct().selectExpr("*", "1 AS distance")
+    # Ruling out nulls up front keeps all readers of the distinct edges alike, so they share a shuffle.
+    ends = [*scope, "src", "dst"]
+    complete = edges.select(*ends).where(" AND ".join(f"{end} IS NOT NULL" for end in ends))
+    paths = complete.distinct().selectExpr("*", "1 AS distance")
     if sources is None:
         paths = paths.selectExpr("*", "true AS wanted")
     else:

@@ -30,20 +30,38 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a table that reads the stored result."""
-    path = scratch_path(rows.sparkSession, "table")
-    # Dictionary pages can make a table look a hundred times smaller than it is in memory,
-    # which would defeat the size check that guards broadcast joins.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
+def materialize_measured(
+    rows: DataFrame, measure: str = "count(*)", path: str | None = None
+) -> tuple[DataFrame, Any]:
     """Materialize `rows` and evaluate the SQL aggregate `measure` in the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, F.expr(f"{measure} AS value")))
+    observed = rows.observe(observation, F.expr(f"{measure} AS value"))
+    table = _store(observed, path or scratch_path(rows.sparkSession, "table"))
     return table, observation.get["value"]
 
 
+class GrowingTable:
+    """A scratch table that a loop adds to. Unlike a chain of unions, it stays a single scan."""
+
+    def __init__(self, first: DataFrame):
+        self._spark, self._schema = first.sparkSession, first.schema
+        self._paths = [scratch_path(self._spark, "part")]
+        self.rows = _store(first, self._paths[0])
+
+    def add(self, rows: DataFrame) -> DataFrame | None:
+        """Store more rows and return them, or None if there are none."""
+        path = scratch_path(self._spark, "part")
+        added, n_added = materialize_measured(rows.select(*self._schema.names), path=path)
+        if not n_added:
+            return None
+        self._paths.append(path)
+        self.rows = self._spark.read.schema(self._schema).parquet(*self._paths)
+        return added
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made; tables that read them become invalid."""
     with _lock:
@@ -52,6 +70,13 @@ def release_scratch(spark: SparkSession) -> None:
             filesystem.delete(folder, True)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    # Encoded and compressed, a table can look a hundred times smaller than it is in memory, which
+    # would defeat the size check that guards broadcast joins.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None)
     if folder:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.jobs.ontologies import run_catalog_report
 from graphweft.operators.inference.constructs import classify_complement
-from graphweft.operators.ontology import itemsets
+from graphweft.operators.ontology import itemsets, questions
 from graphweft.operators.ontology.catalog import Catalog
 from graphweft.plans.frames import together
 from graphweft.plans.scratch import scratch_path
@@ -20,7 +20,18 @@ MEAT = MENU("MeatComponent")
 VEGETABLE = MENU("VegetableComponent")
 CHEESE = MENU("CheeseComponent")
 CHEESE_BLEND = MENU("CheeseBlendComponent")
-DESCRIBING_PROPERTIES = (MENU("hasComponent"), MENU("hasBase"), MENU("hasLevel"))
+HAS_COMPONENT = MENU("hasComponent")
+DESCRIBING_PROPERTIES = (HAS_COMPONENT, MENU("hasBase"), MENU("hasLevel"))
+
+
+def classes_with_restriction(spark: SparkSession, data_dir: str, prop: str = HAS_COMPONENT) -> DataFrame:
+    """The classes that state a restriction of any kind on a property."""
+    return questions.classes_with_restriction(read_ontology(spark, data_dir), prop)
+
+
+def items_with_direct_category(spark: SparkSession, data_dir: str, category: str = VEGETABLE) -> DataFrame:
+    """The items with a component that is a direct subclass of a category."""
+    return questions.classes_with_restriction(read_ontology(spark, data_dir), HAS_COMPONENT, category)
 
 
 def items_with_category(
@@ -111,7 +122,7 @@ def item_catalog_restricted(
     menu, verdicts = together(
         spark,
         catalog.menu,
-        lambda: classify_complement(catalog.ontology, MENU("Item"), MENU("hasComponent"), banned),
+        lambda: classify_complement(catalog.ontology, MENU("Item"), HAS_COMPONENT, banned),
     )
     return menu.join(verdicts.where("verdict = 'yes'"), "item", "left_semi")
 

@@ -2,7 +2,7 @@
 
 from graphweft.queries import inference_sql, ontology_sql
 from graphweft.queries.ontology_sql import TERMS, local_name
-from graphweft.vocabulary import MENU, RDFS
+from graphweft.vocabulary import MENU, OWL, RDF, RDFS
 
 _SHARED = f"""{ontology_sql.SHARED},
 parts AS (
@@ -42,6 +42,18 @@ menu AS (
     FROM named_items i WHERE item != '{MENU}NamedItem'
 )"""
 
+CLASSES_WITH_COMPONENT_RESTRICTION = f"""
+WITH {_SHARED}
+SELECT DISTINCT s AS cls FROM links WHERE p = '{RDFS}subClassOf'
+    AND o IN (SELECT s FROM links WHERE p = '{RDF}type' AND o = '{OWL}Restriction')
+    AND o IN (SELECT s FROM links WHERE p = '{OWL}onProperty' AND o = '{MENU}hasComponent')"""
+
+ITEMS_WITH_DIRECT_VEGETABLE = f"""{CLASSES_WITH_COMPONENT_RESTRICTION}
+    AND o IN (
+        SELECT a.s FROM links a JOIN links b ON b.s = a.o WHERE a.p = '{OWL}someValuesFrom'
+            AND b.p = '{RDFS}subClassOf' AND b.o = '{MENU}VegetableComponent'
+    )"""
+
 ITEMS_WITH_FISH_OR_VEGETABLE = f"""
 WITH {_SHARED}
 SELECT u.sup AS category, item, list_sort(list(component)) AS components, count(*) AS n_components,

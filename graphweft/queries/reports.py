@@ -18,6 +18,14 @@ def report_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.infer_schema(_lines(spark, data_dir))
 
 
+def reports_excluding_map(
+    spark: SparkSession, data_dir: str, excluded: str = standings.TUTORIAL_MAP
+) -> DataFrame:
+    """All reports that have a map other than the excluded one."""
+    reports = parsing.parse_reports(_lines(spark, data_dir))
+    return standings.outside_tutorial(reports, excluded).drop("corrupt_record")
+
+
 def alliance_map_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alliances on each map, ranked by their attacks."""
     reports = parsing.parse_reports(_lines(spark, data_dir), ["map", "user_alliance", "user_name"])

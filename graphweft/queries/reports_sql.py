@@ -30,6 +30,8 @@ attacks AS (SELECT * FROM typed WHERE "map" != 'tutorial')"""
 
 TYPED_REPORTS = f"WITH {SHARED} SELECT * FROM typed"
 
+REPORTS_OUTSIDE_TUTORIAL = f"WITH {SHARED} SELECT * EXCLUDE (corrupt_record) FROM attacks"
+
 MERGED_SCHEMA = f"""
 WITH {SHARED},
 fields AS (

@@ -1,20 +1,21 @@
 """Queries over view events, hide and show commands, and the log of read requests."""
 
-from collections.abc import Mapping
-from datetime import UTC, datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweft.functions.uids import VIEW_EDGE
+from graphweft.functions.calendar import utc_date
+from graphweft.functions.uids import VIEW_EDGE, entity_id
 from graphweft.jobs.recommendations import RecommendationTable, answer_requests, prepare
 from graphweft.jobs.view_graph import GraphStore
 from graphweft.operators.views import charts, events, lookups, reach, replay, similarity, walks
 from graphweft.operators.views import recommend as coviews
 from graphweft.operators.views.events import LINK, VIEW, audience_of
-from graphweft.operators.views.graph import ViewGraph, view_edges
+from graphweft.operators.views.graph import ViewGraph, vertices_where, view_edges
 from graphweft.operators.views.model import NeighbourModel, hit_rates
-from graphweft.operators.views.traversal import Hop, two_hop_counts
+from graphweft.operators.views.traversal import Hop, incident_edges, two_hop_counts
 from graphweft.plans.frames import aggregate, together, with_match_flag
 from graphweft.plans.scratch import materialize, scratch_path
 from graphweft.sources.stored import StoredTable
@@ -149,6 +150,26 @@ def graph_neighbors(
     )
 
 
+def graph_incident_edges(
+    spark: SparkSession, data_dir: str, label: str = "job", dates: Sequence[date] | None = None
+) -> DataFrame:
+    """Step from all objects of a label onto their view edges, on any or on given days, and off again."""
+    graph = ViewGraph.from_events(_events(spark, data_dir), _commands(spark, data_dir))
+    objects = vertices_where(graph.vertices, label=label)
+    walks = objects.select(F.col("label").alias("object_label"), entity_id().alias("object_id"))
+    edges = view_edges(graph.views if dates is None else events.on_dates(graph.views, dates))
+    steps = incident_edges(walks, edges, Hop("in", VIEW_EDGE), "object", "user")
+    return steps.select("object_id", "view_date", "user_id")
+
+
+def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality: how many view events are set aside, per day of arrival, label and reason."""
+    rejected = events.invalid_views(_events(spark, data_dir))
+    dated = rejected.withColumn("received_date", utc_date("received_at"))
+    keys = ["received_date", "object_label", "reason"]
+    return aggregate(dated, keys, "count(DISTINCT event_id) AS n_events")
+
+
 def view_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected group of users and objects that each viewed object belongs to."""
     return walks.object_components(_audience(spark, data_dir))

@@ -211,6 +211,16 @@ SELECT a.object_label, a.object_id, b.object_label AS end_label, count(*) AS n_p
     count(DISTINCT user_id) AS n_users, count(DISTINCT b.object_id) AS n_objects
 FROM edges a JOIN edges b USING (user_id) GROUP BY ALL"""
 
+JOB_VIEW_EDGES = f"WITH {SHARED} SELECT object_id, view_date, user_id FROM edges WHERE object_label = 'job'"
+
+REJECTED_EVENTS = f"""
+WITH {SHARED}
+SELECT make_timestamp(epoch_us(received_at))::DATE AS received_date, object_label,
+    CASE WHEN object_id IS NULL THEN 'missing_object' WHEN user_id IS NULL THEN 'missing_user'
+        WHEN view_ts IS NULL THEN 'missing_time' ELSE 'time_out_of_range' END AS reason,
+    count(DISTINCT event_id) AS n_events
+FROM view_events ANTI JOIN views USING (event_id) GROUP BY ALL"""
+
 COVIEW_COUNTS = f"""
 WITH {SHARED}
 SELECT object_label, a.object_id AS object_a, b.object_id AS object_b, count(*) AS n_shared

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graphweft.plans.frames import empty_table
 from graphweft.sources.filesystem import subfolders
 
 _SNAPSHOT = "snapshot"
@@ -83,7 +84,7 @@ class StoredTable:
     def _scan(self, commits: Sequence[str], extra: str = "") -> DataFrame:
         schema = f"{self.schema}{extra}, commit STRING"
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
         return reader.load([f"{self.path}/{name}" for name in commits], basePath=self.path)
 

@@ -1,5 +1,10 @@
 """The IRIs of RDF, RDFS and OWL that the operators use, and those of the menu vocabulary."""
 
+from collections.abc import Callable, Mapping
+
+# Turns the name of a menu term, such as `hasComponent`, into its IRI in the ontology at hand.
+Terms = Callable[[str], str]
+
 
 class Namespace(str):
     """An IRI prefix that makes full IRIs from local names: `OWL("Class")`."""
@@ -7,6 +12,10 @@ class Namespace(str):
     def __call__(self, local_name: str) -> str:
         return f"{self}{local_name}"
 
+    def renaming(self, names: Mapping[str, str]) -> Terms:
+        """The terms of an ontology in this namespace that has its own names for some of them."""
+        return lambda term: self(names.get(term, term))
+
 
 RDF = Namespace("http://www.w3.org/1999/02/22-rdf-syntax-ns#")
 RDFS = Namespace("http://www.w3.org/2000/01/rdf-schema#")

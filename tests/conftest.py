@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
+        # An accidental cartesian product fails the query.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

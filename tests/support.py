@@ -61,6 +61,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, rows(expected))
 
 
+def executed_plan(query: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    query.collect()
+    return query._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql
 SQL = {
     reports.report_typed_rows: reports_sql.TYPED_REPORTS,
     reports.report_schema_inference: reports_sql.MERGED_SCHEMA,
+    reports.reports_excluding_map: reports_sql.REPORTS_OUTSIDE_TUTORIAL,
     reports.alliance_map_standings: reports_sql.MAP_STANDINGS,
     logs.log_record_table: logs_sql.RECORD_TABLE,
     logs.log_record_search: logs_sql.RECORDS_WITH_TIMEOUT,
@@ -28,6 +29,7 @@ SQL = {
     logs.log_message_templates: logs_sql.MESSAGE_TEMPLATES,
     views.view_graph_load: views_sql.GRAPH_EDGES,
     views.upsert_vertices: views_sql.VERTICES_BY_LOAD,
+    views.rejected_events: views_sql.REJECTED_EVENTS,
     views.visible_objects: views_sql.VISIBLE_OBJECTS,
     views.clear_label: views_sql.VERTICES_WITHOUT_COURSES,
     views.is_hidden: views_sql.IS_HIDDEN,
@@ -41,6 +43,7 @@ SQL = {
     views.replay_requests: views_sql.REPLAYED_ANSWERS,
     views.daily_viewers_local: views_sql.DAILY_VIEWERS_IN_BERLIN,
     views.weekly_top_objects: views_sql.WEEKLY_TOP_OBJECTS,
+    views.graph_incident_edges: views_sql.JOB_VIEW_EDGES,
     views.graph_neighbors: views_sql.TWO_HOP_COUNTS,
     views.recommend: views_sql.REQUESTED_PAGES,
     views.coview_counts: views_sql.COVIEW_COUNTS,
@@ -62,6 +65,8 @@ SQL = {
     ontology.class_descendants: ontology_sql.SUBCLASS_CLOSURE,
     ontology.inherit_restrictions: ontology_sql.INHERITED_RESTRICTIONS,
     ontology.disjointness_groups: ontology_sql.GROUP_MEMBERS,
+    catalog.classes_with_restriction: catalog_sql.CLASSES_WITH_COMPONENT_RESTRICTION,
+    catalog.items_with_direct_category: catalog_sql.ITEMS_WITH_DIRECT_VEGETABLE,
     catalog.items_with_category: catalog_sql.ITEMS_WITH_FISH_OR_VEGETABLE,
     catalog.items_by_component_attribute: catalog_sql.HOT_ITEMS,
     catalog.components_with_attribute: catalog_sql.HOT_COMPONENTS,
