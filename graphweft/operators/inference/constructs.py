@@ -10,17 +10,11 @@ from pyspark.sql import DataFrame
 
 from graphweft import vocabulary as v
 from graphweft.functions.iris import is_blank, is_named
-from graphweft.functions.sql_text import quoted
-from graphweft.operators.inference.disjointness import (
-    APART,
-    as_side,
-    disjoint_members,
-    placements,
-    with_disjoint_fillers,
-)
+from graphweft.operators.inference.disjointness import disjoint_members, placements, with_disjoint_fillers
 from graphweft.operators.ontology.axioms import CARDINALITY
+from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.model import Ontology
-from graphweft.plans.frames import aggregate, join_summary, together, union_all
+from graphweft.plans.frames import aggregate, join_summary, names_table, together, union_all
 from graphweft.plans.scratch import materialize
 
 
@@ -86,37 +80,24 @@ def classify_complement(ontology: Ontology, root: str, prop: str, banned: Sequen
     The `verdict` is `no` if it has some, `yes` if an `only` restriction rules them all out, and
     otherwise `unknown`.
     """
-    classes, banned = ontology.classes, sorted(set(banned))
+    spark, classes = ontology.spark, ontology.classes
+    restrictions = ontology.restrictions(["some", "only"], [prop]).where("filler_kind != 'literal'")
     own, unions, members, _ = together(
-        ontology.spark,
-        lambda: materialize(ontology.restrictions(["some", "only"], [prop]).where("filler_kind != 'literal'")),
+        spark,
+        lambda: materialize(restrictions),
         lambda: materialize(_named_unions(ontology)),
         lambda: disjoint_members(ontology),
         lambda: classes.closure,
     )
-
-    def listed(names: Sequence[str], column: str) -> DataFrame:
-        return ontology.spark.sql(f"SELECT explode(array({quoted(*names)})) AS {column}")
-
-    offending = classes.inherit(listed(banned, "filler"), "filler")
+    offending = classes.inherit(names_table(spark, "filler", *banned), "filler")
     refuted = own.where("kind = 'some'").join(offending, "filler", "left_semi")
 
-    bans = placements(classes.with_ancestors(listed(banned, "ban"), "ban", "sup"), ["ban"], members)
-    rivals = members.selectExpr("*", "member AS low_a", "member AS high_a").join(as_side(bans, "b"), "group_id")
-    clear = aggregate(
-        classes.inherit(rivals.where(APART).select("member", "ban"), "member"),
-        ["member"],
-        "count(DISTINCT ban) AS n",
-    ).where(f"n = {len(banned)}")
     allowed = _with_members(own.where("kind = 'only'"), "filler", unions)
-    proven = aggregate(
-        join_summary(allowed, clear, ["member"], "left_semi"),
-        ["cls", "filler", "list_id", "arity"],
-        "count(*) AS n",
-    ).where("n = arity")
+    clear = join_summary(allowed, _disjoint_from_all(classes, members, banned), ["member"], "left_semi")
+    proven = aggregate(clear, ["cls", "filler", "list_id", "arity"], "count(*) AS n").where("n = arity")
 
     findings = union_all(
-        listed([root], "cls").selectExpr("cls", "'item' AS finding"),
+        names_table(spark, "cls", root).selectExpr("cls", "'item' AS finding"),
         refuted.selectExpr("cls", "'no' AS finding"),
         proven.selectExpr("cls", "'yes' AS finding"),
     )
@@ -160,6 +141,14 @@ def classify_min_cardinality(ontology: Ontology) -> DataFrame:
     return candidates.join(proven, question, "left_semi").select("cls", "defined_class").distinct()
 
 
+def _disjoint_from_all(classes: Hierarchy, members: DataFrame, banned: Sequence[str]) -> DataFrame:
+    """Every class, as `member`, that is disjoint from each of the banned classes."""
+    bans = classes.with_ancestors(names_table(members.sparkSession, "ban", *banned), "ban", "sup")
+    rivals = members.join(placements(bans, ["ban"], members), "group_id")
+    apart = classes.inherit(rivals.where("member != low OR member != high").select("member", "ban"), "member")
+    return aggregate(apart, ["member"], "count(DISTINCT ban) AS n").where(f"n = {len(set(banned))}")
+
+
 def _definitions(ontology: Ontology) -> DataFrame:
     stated = ontology.links(v.EQUIVALENT_CLASS).where(is_named("s"))
     return stated.selectExpr("s AS defined_class", "o AS node").distinct()

@@ -19,6 +19,7 @@ from graphweft.plans.caching import computed_once
 from graphweft.plans.frames import (
     aggregate,
     join_summary,
+    names_table,
     together,
     union_all,
     with_group_total,
@@ -93,12 +94,13 @@ class Catalog:
 
     def members_by_category(self, root: str) -> DataFrame:
         """Everything under each stated child of `root`, as (category, member, n_members)."""
-        return with_group_total(self._category_members(root), ["category"], "count(*) AS n_members")
+        members = self.hierarchy.descendants(self._categories(root)).toDF("category", "member")
+        return with_group_total(members, ["category"], "count(*) AS n_members")
 
     def items_per_category(self, root: str) -> DataFrame:
         """Count for each stated child of `root` the named items with a component under it."""
         categories = self._categories(root)
-        named = self.ontology.spark.sql(f"SELECT {quoted(self.terms('NamedItem'))} AS root")
+        named = names_table(self.ontology.spark, "root", self.terms("NamedItem"))
         members = self._descendants(union_all(categories, named).distinct())
         uses = self._of_named_items(members).join(members.toDF("root", "component"), "component")
         counts = aggregate(uses, ["root"], "count(DISTINCT item) AS n_items")
@@ -153,13 +155,15 @@ class Catalog:
             f"p = '{LABEL}' AND o_kind = 'literal' AND lower(lang) = {quoted(lang.lower())}"
         )
         items = closure.where(f"sup = {quoted(self.terms('NamedItem'))}")
-        details = items.selectExpr("sub AS item", "true AS listed")
-        for more in (
+        contents = values(component, "some").toDF("item", "component")
+        # All that is known about an item meets in a single shuffle.
+        details = union_all(
+            items.selectExpr("sub AS item", "true AS listed"),
             labels.selectExpr("s AS item", "o AS name"),
             values(origin, "value").toDF("item", "origin"),
-            join_summary(values(component, "some").toDF("item", "component"), heats, ["component"], "left"),
-        ):
-            details = details.unionByName(more, allowMissingColumns=True)
+            join_summary(contents, heats, ["component"], "left"),
+            pad=True,
+        )
         entries = aggregate(
             details,
             ["item"],
@@ -173,22 +177,18 @@ class Catalog:
 
     def _descendants(self, roots: DataFrame) -> DataFrame:
         """The roots' (root, member) pairs; the components are computed in the meantime."""
-        return together(
+        members, _ = together(
             self.ontology.spark, lambda: self.hierarchy.descendants(roots), lambda: self.components
-        )[0]
+        )
+        return members
 
     def _under(self, *roots: str) -> DataFrame:
-        return together(
-            self.ontology.spark, lambda: self.hierarchy.under(*roots), lambda: self.components
-        )[0]
+        return self._descendants(names_table(self.ontology.spark, "root", *roots))
 
     def _categories(self, root: str) -> DataFrame:
         children = self.ontology.classes.steps.where(f"sup = {quoted(root)}")
         return children.selectExpr("sub AS root").distinct()
 
-    def _category_members(self, root: str) -> DataFrame:
-        return self.hierarchy.descendants(self._categories(root)).toDF("category", "member")
-
     def _of_named_items(self, members: DataFrame) -> DataFrame:
         named = _members_of(members, self.terms("NamedItem"), "item")
         return self.components.join(named, "item", "left_semi")

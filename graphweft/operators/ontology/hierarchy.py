@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from graphweft.functions.sql_text import quoted
 from graphweft.plans.caching import computed_once
-from graphweft.plans.frames import union_all
+from graphweft.plans.frames import names_table, union_all
 from graphweft.plans.paths import shortest_paths
 
 
@@ -26,8 +25,7 @@ class Hierarchy:
 
     def under(self, *roots: str) -> DataFrame:
         """Like `descendants`, for roots given by name."""
-        names = quoted(*dict.fromkeys(roots))
-        return self.descendants(self.steps.sparkSession.sql(f"SELECT explode(array({names})) AS root"))
+        return self.descendants(names_table(self.steps.sparkSession, "root", *roots))
 
     def with_ancestors(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Repeat each row for the node in `column` and for all it is under, given in `name`."""

@@ -10,7 +10,7 @@ from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.lists import list_members
 from graphweft.plans.caching import computed_once
 from graphweft.plans.frames import aggregate, join_summary, union_all
-from graphweft.plans.scratch import materialize
+from graphweft.plans.scratch import materialize, materialize_result
 from graphweft.vocabulary import (
     COMPLEMENT_OF,
     DISJOINT_WITH,
@@ -73,7 +73,7 @@ class Ontology:
     @computed_once
     def lists(self) -> DataFrame:
         """The members of all sound lists, as (list_id, pos, member, member_kind)."""
-        return materialize(list_members(self.triples))
+        return materialize_result(self.spark, lambda: list_members(self.triples))
 
     def listed_by(self, *predicates: str) -> DataFrame:
         """The rows of `lists` for the lists that a `node` points at, by predicate `p`."""

@@ -1,16 +1,17 @@
 """The two standard reports on a menu ontology, each one table of answers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft import vocabulary as v
 from graphweft.functions.iris import BLANK_PREFIX
-from graphweft.functions.sql_text import quoted
 from graphweft.operators.ontology.catalog import Catalog
 from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.model import Ontology
 from graphweft.operators.ontology.patterns import match_patterns
-from graphweft.plans.frames import together, union_all
+from graphweft.plans.frames import names_table, together, union_all
 from graphweft.plans.scratch import materialize
 
 
@@ -78,25 +79,27 @@ def catalog_questions(catalog: Catalog, component: str = "EmberRelishComponent")
     10. How often two components occur together.
     """
     terms, spark = catalog.terms, catalog.ontology.spark
-    wanted = spark.sql(f"SELECT {quoted(terms(component))} AS term")
+    wanted = names_table(spark, "term", terms(component))
+    root, fish = terms("Component"), terms("FishComponent")
     own_values = [terms("hasComponent"), terms("hasBase")]
     cheeses = (terms("CheeseComponent"), 2, terms("CheeseBlendComponent"))
-    answers = together(
-        spark,
-        lambda: catalog.items_with_category([terms("FishComponent")]).select("item"),
-        lambda: catalog.items_with_category([terms("VegetableComponent")]).select("item"),
-        lambda: materialize(catalog.items_at_level(terms("Hot")).select("item")),
-        lambda: materialize(catalog.items_with_min_category(*cheeses).select("item")),
-        lambda: catalog.group_by_origin().select("origin", "cls"),
-        lambda: catalog.property_values(own_values, inherit=False).select("cls", "filler").distinct(),
-        lambda: catalog.items_with_component(wanted).select("item"),
-        lambda: materialize(catalog.members_by_category(terms("Component")).select("category", "member")),
-        lambda: materialize(catalog.items_without_component(terms("FishComponent")).select("item")),
-        lambda: catalog.component_pairs().selectExpr("pair_key", "STRING(NULL) AS detail", "n"),
-    )
+    item = ["item AS term"]
+    questions = {
+        1: (lambda: catalog.items_with_category([fish]), item),
+        2: (lambda: catalog.items_with_category([terms("VegetableComponent")]), item),
+        3: (lambda: catalog.items_at_level(terms("Hot")), item),
+        4: (lambda: catalog.items_with_min_category(*cheeses), item),
+        5: (catalog.group_by_origin, ["origin AS term", "cls AS detail"]),
+        6: (lambda: catalog.property_values(own_values, inherit=False), ["cls AS term", "filler AS detail"]),
+        7: (lambda: catalog.items_with_component(wanted), item),
+        8: (lambda: catalog.members_by_category(root), ["category AS term", "member AS detail"]),
+        9: (lambda: catalog.items_without_component(fish), item),
+        10: (catalog.component_pairs, ["pair_key AS term", "n"]),
+    }
 
-    def numbered(exercise: int, answer: DataFrame) -> DataFrame:
-        values = [*answer.columns, *["STRING(NULL)", "BIGINT(NULL)"][len(answer.columns) - 1 :]]
-        return answer.selectExpr(str(exercise), *values).toDF("exercise", "term", "detail", "n")
+    def answer(exercise: int) -> DataFrame:
+        ask, columns = questions[exercise]
+        return materialize(ask().selectExpr(f"{exercise} AS exercise", *columns).distinct())
 
-    return union_all(*(numbered(exercise, answer) for exercise, answer in enumerate(answers, 1)))
+    answers = together(spark, *(partial(answer, exercise) for exercise in questions))
+    return union_all(*answers, pad=True).select("exercise", "term", "detail", "n")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graphweft.functions.calendar import day_set, week_start
 from graphweft.operators.views.events import OBJECT, visit_patterns
 from graphweft.plans.frames import aggregate, join_summary, together, union_all
-from graphweft.plans.ranking import top_k
+from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
 DEFAULT_PAGE_SIZE = 10
@@ -75,20 +75,17 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
         .where("arrays_overlap(days, visits)")
         .select("chart", "depth", "object_id", "n_users")
     )
-    fillers = (
-        charts.join(top_k(visible.select(*OBJECT), ["object_label"], ["object_id"], k), "object_label")
-        .where("rank <= depth")
-        .selectExpr("chart", "depth", "object_id", "0L AS n_users")
+    lowest_ids = top_k(visible.select(*OBJECT), ["object_label"], ["object_id"], k)
+    fillers = join_first_ranks(charts, lowest_ids, ["object_label"], "depth").selectExpr(
+        "chart", "depth", "object_id", "0L AS n_users"
     )
     totals = aggregate(
         union_all(scored, fillers), ["chart", "depth", "object_id"], "sum(n_users) AS n_viewers"
     )
     ranked = top_k(totals, ["chart"], [F.desc("n_viewers"), "object_id"], k, "depth")
-    return (
-        join_summary(asked.join(charts.drop("depth"), ["object_label", "days"]), ranked, ["chart"])
-        .where("rank <= page_size")
-        .select("request_id", "rank", "object_id", "n_viewers")
-    )
+    wishes = asked.join(charts.drop("depth"), ["object_label", "days"])
+    pages = join_first_ranks(wishes, ranked, ["chart"], "page_size")
+    return pages.select("request_id", "rank", "object_id", "n_viewers")
 
 
 def _contenders(charts: DataFrame, patterns: DataFrame, k: int) -> DataFrame:
@@ -111,7 +108,7 @@ def _contenders(charts: DataFrame, patterns: DataFrame, k: int) -> DataFrame:
     )
     leaders = top_k(daily, _DAY, [F.desc("n_first"), "object_id"], k)
     assured = aggregate(
-        join_summary(chart_days, leaders, _DAY).where("rank <= depth"),
+        join_first_ranks(chart_days, leaders, _DAY, "depth"),
         ["chart", "depth", "object_id"],
         "sum(n_first) AS bar",
     )

@@ -61,7 +61,7 @@ def count_viewers_by_dates(requests: DataFrame, views: DataFrame) -> DataFrame:
     asked = requests.select("request_id", *OBJECT, day_set("dates").alias("days"))
     question = [*OBJECT, "days"]
     patterns = visit_patterns(views).join(requests, OBJECT, "left_semi")
-    matching = asked.select(*question).distinct().join(patterns, OBJECT)
+    matching = join_summary(asked.select(*question).distinct(), patterns, OBJECT)
     counts = aggregate(matching.where("arrays_overlap(days, visits)"), question, "sum(n_users) AS n")
     return join_summary(asked, counts, question, "left").selectExpr(
         "request_id", "coalesce(n, 0) AS n_viewers"

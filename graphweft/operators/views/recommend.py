@@ -11,7 +11,7 @@ from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.events import LINK, OBJECT, VIEWER
 from graphweft.plans.frames import aggregate, join_summary, union_all, with_match_flag
 from graphweft.plans.pairs import Pairing, unordered_pairs
-from graphweft.plans.ranking import top_k
+from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
 SEED = ["seed_id", "object_label"]
@@ -52,9 +52,9 @@ def recommend(requests: DataFrame, audience: DataFrame, hidden: DataFrame) -> Da
 
     # Of the rows before a page, only the banned ones matter: each moves the rest up by one.
     nearby = (
-        join_summary(pages, ranking.drop("depth"), SEED)
+        join_first_ranks(pages, ranking.drop("depth"), SEED, "reach")
         .selectExpr("*", "array_contains(banned, object_id) AS is_banned")
-        .where("rank <= reach AND (rank > page_start OR is_banned)")
+        .where("rank > page_start OR is_banned")
     )
     skipped = F.count_if("is_banned").over(Window.partitionBy("request_id").orderBy("rank"))
     return (

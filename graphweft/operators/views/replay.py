@@ -33,16 +33,8 @@ def replay_requests(requests: DataFrame, views: DataFrame, changes: DataFrame) -
     questions = of_kind(requests, "count_views", "is_hidden").selectExpr(
         *OBJECT, "asked_at AS moment", "request_id", "request_kind"
     )
-    timeline = questions
-    for happenings in (growth, commands):
-        timeline = timeline.unionByName(happenings, allowMissingColumns=True)
-    history = accumulate(
-        timeline.fillna(0, ["n_viewers"]),
-        OBJECT,
-        ["moment", "request_id"],
-        sums=["n_viewers"],
-        maxima=["command"],
-    )
+    timeline = union_all(questions, growth, commands, pad=True).fillna(0, ["n_viewers"])
+    history = accumulate(timeline, OBJECT, ["moment", "request_id"], sums=["n_viewers"], maxima=["command"])
     answered = history.where("request_id IS NOT NULL").selectExpr(
         "request_id",
         "request_kind",

@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable
+from contextvars import Context
 from typing import Any
 
 
@@ -13,7 +14,8 @@ def computed_once(compute: Callable[[Any], Any]) -> property:
         state = vars(owner)
         with state.setdefault(lock, threading.Lock()):
             if value not in state:
-                state[value] = compute(owner)
+                # A fresh context keeps the table out of any `temporary_tables` block of the caller.
+                state[value] = Context().run(compute, owner)
         return state[value]
 
     return property(get, doc=compute.__doc__)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -9,15 +10,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphweft.functions.sql_text import quoted
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to have no rows."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def union_all(*parts: DataFrame) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(lambda left, right: left.unionByName(right), parts)
+def names_table(spark: SparkSession, column: str, *names: str) -> DataFrame:
+    """A table with one row for each of a few distinct names."""
+    values = ", ".join(f"({quoted(name)})" for name in dict.fromkeys(names))
+    return spark.sql(f"VALUES {values}").toDF(column) if names else empty_table(spark, f"{column} STRING")
+
+
+def union_all(*parts: DataFrame, pad: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeated rows; with `pad`, missing columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), parts)
 
 
 def join_summary(
@@ -61,5 +70,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
         return [action.result() for action in running]

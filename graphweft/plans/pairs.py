@@ -12,14 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.frames import aggregate, shuffle_partitions, union_all
-from graphweft.plans.ranking import top_k
+from graphweft.plans.frames import aggregate, join_summary, shuffle_partitions, union_all
+from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
 TILE_SIDE = 1024
 # A mask is a non-negative 64-bit integer.
 MAX_HUBS = 63
 
+_N_PAIRS = "DOUBLE(_n_left) * _n_right"
+
 
 class Pairing:
     """Two tables of distinct rows, paired on `keys`; no other column may be in both.
@@ -32,11 +34,8 @@ class Pairing:
         sides = union_all(
             left.selectExpr(*keys, "true AS is_left"), right.selectExpr(*keys, "false AS is_left")
         )
-        self._wide, self._n_wide = materialize_measured(
-            sides.groupBy(*keys)
-            .agg(F.expr("count_if(is_left) AS _n_left"), F.expr("count_if(!is_left) AS _n_right"))
-            .where(f"CAST(_n_left AS DOUBLE) * _n_right > {TILE_SIDE**2}")
-        )
+        sizes = aggregate(sides, keys, "count_if(is_left) AS _n_left", "count_if(NOT is_left) AS _n_right")
+        self._wide, self._n_wide = materialize_measured(sizes.where(f"{_N_PAIRS} > {TILE_SIDE**2}"))
 
     def pairs(self) -> DataFrame:
         """The inner join of both sides, spread evenly over tasks."""
@@ -63,18 +62,11 @@ class Pairing:
         # the left mask by hubs alone, and within one right mask the lowest ids come first.
         needs = aggregate(left_masks, ["left_mask"], f"max({depth or k}) AS needed")
         lowest = top_k(right_masks.select("right_mask", *partner), ["right_mask"], partner, k)
-        offers = (
-            _overlapping_masks(left_masks, right_masks)
-            .join(needs, "left_mask")
-            .join(lowest, "right_mask")
-            .where("rank <= needed")
-            .selectExpr("left_mask", "needed", *partner, via_hubs)
-        )
-        unmet = (
-            top_k(offers, ["left_mask"], order, k, "needed")
-            .join(left_masks, "left_mask")
-            .where(f"rank <= {depth or k}")
-            .selectExpr(*left_id, *partner, "score", "0 AS n")
+        overlaps = join_summary(_overlapping_masks(left_masks, right_masks), needs, ["left_mask"])
+        offers = join_first_ranks(overlaps, lowest, ["right_mask"], "needed")
+        best = top_k(offers.selectExpr("left_mask", *partner, via_hubs), ["left_mask"], order, k)
+        unmet = join_first_ranks(left_masks, best, ["left_mask"], f"{depth or k}").selectExpr(
+            *left_id, *partner, "score", "0 AS n"
         )
         scores = aggregate(union_all(met, unmet), [*left_id, *partner], "max(score) + sum(n) AS score")
         return top_k(scores, left_id, order, k, depth)
@@ -86,24 +78,17 @@ class Pairing:
 
         `by` lists the right id columns to break the count down by.
         """
-        count = F.expr("count(*) AS n_partners")
+        count, total = "count(*) AS n_partners", "sum(n_partners) AS n_partners"
         if not self._n_wide:
-            partners = self.pairs().select(*left_id, *right_id).distinct()
-            return partners.groupBy(*left_id, *by).agg(count)
+            return aggregate(self.pairs().select(*left_id, *right_id).distinct(), [*left_id, *by], count)
 
         plain, left_masks, right_masks = self._without_hubs(left_id, right_id)
-        total = F.expr("sum(n_partners) AS n_partners")
-        partners = plain.where("left_mask & right_mask = 0").select(*left_id, *right_id).distinct()
-        via_hubs = (
-            _overlapping_masks(left_masks, right_masks)
-            .join(right_masks.groupBy("right_mask", *by).agg(count), "right_mask")
-            .groupBy("left_mask", *by)
-            .agg(total)
-            .join(left_masks, "left_mask")
-            .drop("left_mask")
-        )
-        both = union_all(partners.selectExpr(*left_id, *by, "1L AS n_partners"), via_hubs)
-        return both.groupBy(*left_id, *by).agg(total)
+        sizes = aggregate(right_masks, ["right_mask", *by], count)
+        reached = join_summary(_overlapping_masks(left_masks, right_masks), sizes, ["right_mask"])
+        via_hubs = join_summary(left_masks, aggregate(reached, ["left_mask", *by], total), ["left_mask"])
+        others = plain.where("left_mask & right_mask = 0").select(*left_id, *right_id).distinct()
+        both = union_all(via_hubs.drop("left_mask"), others.selectExpr(*left_id, *by, "1L AS n_partners"))
+        return aggregate(both, [*left_id, *by], total)
 
     def _join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         keys = self.keys
@@ -129,7 +114,7 @@ class Pairing:
     ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The pairs of all other keys with both masks, and each side's table of non-zero masks."""
         keys = ", ".join(self.keys)
-        widest = self._wide.orderBy(F.expr("-1D * _n_left * _n_right"), *self.keys).limit(MAX_HUBS)
+        widest = self._wide.orderBy(F.expr(_N_PAIRS).desc(), *self.keys).limit(MAX_HUBS)
         hubs = materialize(
             widest.agg(F.expr(f"collect_list(struct({keys})) AS hubs"))
             .selectExpr("posexplode(hubs) AS (bit, hub)")
@@ -138,7 +123,7 @@ class Pairing:
 
         def split(side: DataFrame, ids: Sequence[str], mask: str) -> tuple[DataFrame, DataFrame]:
             on_hubs = side.join(F.broadcast(hubs), self.keys)
-            masks = materialize(on_hubs.groupBy(*ids).agg(F.expr(f"bit_or(_bit) AS {mask}")))
+            masks = materialize(aggregate(on_hubs, ids, f"bit_or(_bit) AS {mask}"))
             rest = side.join(F.broadcast(hubs), self.keys, "left_anti")
             return rest.join(masks, list(ids), "left").fillna(0, [mask]), masks
 

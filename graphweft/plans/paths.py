@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from graphweft.plans.frames import union_all, with_match_flag
+from graphweft.plans.frames import aggregate, names_table, union_all, with_match_flag
 from graphweft.plans.scratch import materialize_measured
 
 # How many times further each pass reaches. Where paths branch, every extra jump multiplies the
@@ -42,11 +41,9 @@ def shortest_paths(
         jumps = paths.where(f"distance = {span}").selectExpr(*scope, "src AS dst", "dst AS beyond")
         longer = extend(paths, jumps, scope, span)
         span *= stride
+        useful = longer.where(f"wanted OR distance = {span}")
         paths, farthest = materialize_measured(
-            longer.where(f"wanted OR distance = {span}")
-            .groupBy(*scope, "src", "dst", "wanted")
-            .agg(F.expr("min(distance) AS distance")),
-            "max(if(wanted, distance, 0))",
+            aggregate(useful, [*ends, "wanted"], "min(distance) AS distance"), "max(if(wanted, distance, 0))"
         )
     return paths.where("wanted").drop("wanted")
 
@@ -61,7 +58,7 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
         edges.selectExpr("concat('+', src) AS src", "concat('+', dst) AS dst"),
         starts.selectExpr("'' AS src", "concat('+', node) AS dst"),
     )
-    root = edges.sparkSession.sql("SELECT '' AS src")
+    root = names_table(edges.sparkSession, "src", "")
     return shortest_paths(rooted, root).selectExpr("substr(dst, 2) AS node")
 
 

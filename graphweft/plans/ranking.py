@@ -37,6 +37,17 @@ def top_k(
     return keep_first(rows, *group).withColumn("rank", F.expr("CAST(rank AS BIGINT)"))
 
 
+def join_first_ranks(wishes: DataFrame, ranked: DataFrame, keys: Sequence[str], depth: str) -> DataFrame:
+    """Join each wish to the rows of its key whose `rank` is at most the wish's `depth` column.
+
+    The join also matches on the rank's order of magnitude, so a wish for ten rows doesn't have to
+    look at the thousands that another wish with the same key asked for.
+    """
+    tiers = wishes.selectExpr("*", f"explode(sequence(1, length(hex({depth})))) AS _digits")
+    offers = ranked.selectExpr("*", "length(hex(rank)) AS _digits")
+    return tiers.join(offers, [*keys, "_digits"]).where(f"rank <= {depth}").drop("_digits")
+
+
 def rank_all(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group from 1 in a `rank` column."""
     return accumulate(rows.withColumn("rank", F.expr("1L")), group, order, sums=["rank"])

@@ -2,22 +2,28 @@
 
 Lineage is cut by writing Parquet and reading it back. The rows then outlive any executor, and
 the optimizer sees their real size when it decides whether a join side may be broadcast.
+
+Each process works in a new subfolder of its own, and only ever removes what it wrote there.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from graphweft.sources.filesystem import hadoop_path
+from graphweft.filesystem import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_folders: dict[str, str] = {}
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -25,7 +31,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     with _lock:
         shared = _shared_folder(spark)
         own = _own_folders.setdefault(shared, f"{shared}/graphweft-{uuid.uuid4().hex}")
-    return f"{own}/{name}-{uuid.uuid4().hex}"
+    path = f"{own}/{name}-{uuid.uuid4().hex}"
+    _temporary_paths.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,14 +41,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def materialize_measured(
-    rows: DataFrame, measure: str = "count(*)", path: str | None = None
-) -> tuple[DataFrame, Any]:
+def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
     """Materialize `rows` and evaluate the SQL aggregate `measure` in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, F.expr(f"{measure} AS value"))
-    table = _store(observed, path or scratch_path(rows.sparkSession, "table"))
-    return table, observation.get["value"]
+    return _store_measured(rows, scratch_path(rows.sparkSession, "table"), measure)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with temporary_tables(spark):
+        return _store(build(), path)
 
 
 class GrowingTable:
@@ -54,7 +64,7 @@ class GrowingTable:
     def add(self, rows: DataFrame) -> DataFrame | None:
         """Store more rows and return them, or None if there are none."""
         path = scratch_path(self._spark, "part")
-        added, n_added = materialize_measured(rows.select(*self._schema.names), path=path)
+        added, n_added = _store_measured(rows.select(*self._schema.names), path, "count(*)")
         if not n_added:
             return None
         self._paths.append(path)
@@ -62,12 +72,24 @@ class GrowingTable:
         return added
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that were made inside it."""
+    made_here: list[str] = []
+    outer = _temporary_paths.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in made_here:
+            _remove_own(spark, path)
+
+
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made; tables that read them become invalid."""
+    """Remove all scratch tables of this process; DataFrames that read them become invalid."""
     with _lock:
         while _own_folders:
-            filesystem, folder = hadoop_path(spark, _own_folders.popitem()[1])
-            filesystem.delete(folder, True)
+            _remove_own(spark, _own_folders.popitem()[1])
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
@@ -77,6 +99,17 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _store_measured(rows: DataFrame, path: str, measure: str) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    table = _store(rows.observe(observation, F.expr(f"{measure} AS value")), path)
+    return table, observation.get["value"]
+
+
+def _remove_own(spark: SparkSession, own_path: str) -> None:
+    filesystem, location = hadoop_path(spark, own_path)
+    filesystem.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None)
     if folder:

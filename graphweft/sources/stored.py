@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graphweft.filesystem import subfolders
 from graphweft.plans.frames import empty_table
-from graphweft.sources.filesystem import subfolders
 
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graphweft.filesystem import folder_depth
 from graphweft.plans.ranking import rank_all
-from graphweft.sources.filesystem import folder_depth
 
 # Only a line feed ends a line, so a lone carriage return stays part of the text.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}

@@ -76,9 +76,9 @@ def merge_fragments(
 
     def handle(batch: DataFrame, _: int) -> None:
         reopened = materialize(table.read(only=_records_near(batch, table.read())))
-        together = union_all(batch, reopened.selectExpr("file_name", "inline(lines)")).distinct()
+        combined = union_all(batch, reopened.selectExpr("file_name", "inline(lines)")).distinct()
         rebuilt = materialize(
-            assemble_records(in_blocks(together)).selectExpr(
+            assemble_records(in_blocks(combined)).selectExpr(
                 "file_name", "if(record_no = 0, NULL, lines[0].line_no) AS header_no", "lines"
             )
         )

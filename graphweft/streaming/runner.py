@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from graphweft.plans.scratch import temporary_tables
+
 DEFAULT_INTERVAL = 10
 _POLL_SECONDS = 1
 
@@ -46,12 +48,17 @@ def start_query(
 
     With `interval=None` the query works through what has arrived and then ends.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval} seconds")
-    return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle_and_tidy).start()
 
 
 def batch_token(batch: DataFrame, batch_id: int) -> str:

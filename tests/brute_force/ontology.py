@@ -131,7 +131,7 @@ class Graph:
         broken = self.unsatisfiable()
         sound = self.declared - set(broken)
         strict = {a: {b for b in self.below[a] & sound if a not in self.below[b]} for a in sound}
-        found = [(cls, v.NOTHING, "unsatisfiable", True) for cls in broken]
+        found = [(cls, v.NOTHING, "unsatisfiable", True) for cls in self.declared - sound]
         for a in sound:
             for b in (self.below[a] & sound) - strict[a] - {a}:
                 found.append((a, b, "equivalent", not self._linked(a, b)))
@@ -195,7 +195,8 @@ class Graph:
             return term[0] if isinstance(term, tuple) else term if is_iri(term) else "_:"
 
         vegetables = children[MENU("VegetableComponent")]
-        nodes = [n for n in graph.typed(v.RESTRICTION) if MENU("hasComponent") in graph.links(n, v.ON_PROPERTY)]
+        restrictions = graph.typed(v.RESTRICTION)
+        nodes = [n for n in restrictions if MENU("hasComponent") in graph.links(n, v.ON_PROPERTY)]
         green = [n for n in nodes if graph.links(n, OWL("someValuesFrom")) & vegetables]
         lists = {
             "named_items": children[MENU("NamedItem")],
@@ -225,11 +226,12 @@ class Graph:
         found, pairs = set(), Counter()
         for cls in self.iris:
             parts, named = fillers(cls, "hasComponent"), within([cls], "NamedItem")
+            cheeses = within(parts, "CheeseComponent")
             tests = {
                 1: within(parts, "FishComponent"),
                 2: within(parts, "VegetableComponent"),
                 3: named and any(MENU("Hot") in fillers(c, "hasLevel") for c in within(parts, "Component")),
-                4: named and (len(within(parts, "CheeseComponent")) > 1 or MENU("CheeseBlendComponent") in parts),
+                4: named and (len(cheeses) > 1 or MENU("CheeseBlendComponent") in parts),
                 7: MENU("EmberRelishComponent") in parts,
                 9: named and parts and MENU("FishComponent") not in parts,
             }

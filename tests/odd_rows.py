@@ -194,6 +194,7 @@ def _odd_menu(x: Axioms) -> None:
     x.cls(EX("Twin"), EX("Plate"), x.cls(EX("Other"), EX("Twin")), EX("Twin"))
     x.add(EX("Twin"), v.SUBCLASS_OF, *(x.value(MENU("hasOrigin"), EX(land)) for land in "éZa"))
     x.add("urn:undeclared", v.SUBCLASS_OF, named, x.some(has, fish))
+    x.add("urn:undeclared-contradiction", v.SUBCLASS_OF, fish, leaf)
     x.add(x.some(has, chili), v.SUBCLASS_OF, named)
     for name in ("a_b%20", "axb%20", "back\\slash", "it's${x}", "'${x}"):
         x.cls(EX(name))
@@ -238,8 +239,10 @@ def _random_ontology(x: Axioms, seed: int) -> None:
     x.group(*rng.sample(people, 2), kind="AllDifferent")
     x.add(rng.choice(classes), OWL("intersectionOf"), x.chain(expression(1), expression(1)))
     x.add(expression(2), v.SUBCLASS_OF, expression(1))
-    for predicate, targets in ((v.SUBPROPERTY_OF, props),) * 2 + ((v.INVERSE_OF, props), (v.DOMAIN, classes), (v.RANGE, classes)):
-        x.add(rng.choice(props), predicate, rng.choice(targets))
+    for predicate in (v.SUBPROPERTY_OF, v.SUBPROPERTY_OF, v.INVERSE_OF):
+        x.add(rng.choice(props), predicate, rng.choice(props))
+    for predicate in (v.DOMAIN, v.RANGE):
+        x.add(rng.choice(props), predicate, rng.choice(classes))
 
 
 TABLES = {

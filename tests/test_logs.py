@@ -22,7 +22,8 @@ def header(message):
 @pytest.mark.parametrize("split_bytes", ["97", "1m"])
 def test_files_give_the_same_records_at_any_split_size(spark, tmp_path, split_bytes):
     trace = [f"\tat frame {number}" for number in range(40)]
-    lines = ["orphan", "", header("a | cut"), *trace, "", header("lone\rreturn "), " 09:15:00,120", header("")]
+    lines = ["orphan", "", header("a | cut"), *trace, ""]
+    lines += [header("lone\rreturn "), " 09:15:00,120", header("")]
     files = {"lf.log": "\n".join(lines) + "\n", "node 1/é+%20.log": "\r\n".join(lines), "empty.log": ""}
     for name, text in files.items():
         (tmp_path / "in put" / name).parent.mkdir(parents=True, exist_ok=True)

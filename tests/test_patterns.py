@@ -40,7 +40,8 @@ def test_projection_keeps_repeats_unless_distinct(triples):
 
 
 @pytest.mark.parametrize(
-    "patterns, select", [([("?a", "p", "?b"), ("?c", "q", "?d")], None), ([("?a", "p", "b")], ["z"]), ([], None)]
+    "patterns, select",
+    [([("?a", "p", "?b"), ("?c", "q", "?d")], None), ([("?a", "p", "b")], ["z"]), ([], None)],
 )
 def test_unanswerable_patterns_are_refused(triples, patterns, select):
     with pytest.raises(ValueError):

@@ -64,7 +64,7 @@ def test_graph_questions_on_documents(spark, data_dir, documents, tmp_path):
     assert_rows(StoredTable.load(spark, f"{tmp_path}/hierarchy"), documents.taxonomy())
     typed = documents.iris.intersection(documents.index[v.TYPE])
     assert_rows(
-        StoredTable.load(spark, f"{tmp_path}/component_iris").select("iri"),
+        StoredTable.load(spark, f"{tmp_path}/matching_iris").select("iri"),
         [(iri,) for iri in typed if iri.endswith("Component")],
     )
 

@@ -80,8 +80,8 @@ def test_random_walk(spark, data_dir):
             mass = moved
         shown = [o for o in mass if mass[o] > 0 and o != seed and (label, o) not in hidden]
         expected |= {(label, o, seed): mass[o] for o in shown}
-    found = {tuple(row[:3]): row.score for row in views.random_walk_recommend(spark, data_dir, chosen).collect()}
-    assert found == pytest.approx(expected, rel=1e-9, abs=0)
+    found = views.random_walk_recommend(spark, data_dir, chosen).collect()
+    assert {row[:3]: row.score for row in found} == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def test_sketches_are_within_their_bounds(spark, samples):
@@ -109,8 +109,9 @@ def test_learned_lists_are_complete_and_beat_popularity(spark, data_dir, samples
     popularity = Counter(o for seen in past.values() for o in seen - hidden)
     chart = sorted(popularity, key=lambda o: (-popularity[o], o))
 
+    found = views.learned_recommendations(spark, folder, label, store_path=str(tmp_path))
     lists = defaultdict(list)
-    for row in sorted(views.learned_recommendations(spark, folder, label, store_path=str(tmp_path)).collect()):
+    for row in sorted(found.collect()):
         lists[row.user_id].append(row)
     assert set(lists) <= set(past)
 
