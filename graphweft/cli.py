@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphweft.jobs import logs, ontologies, recommendations, reports
 from graphweft.jobs.view_graph import GraphStore
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
+from graphweft.operators.views.graph import vertices_where
 from graphweft.plans.frames import empty_table
 from graphweft.plans.scratch import release_scratch
 from graphweft.queries import catalog, inference, ontology, views
@@ -102,6 +103,13 @@ def load_graph(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read().vertices.groupBy("label").count()
 
 
+def find_vertices(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Select the vertices of a stored graph by uid, label or id."""
+    given = {"label": args.label, "entity_id": args.id}
+    properties = {name: value for name, value in given.items() if value is not None}
+    return vertices_where(GraphStore(spark, args.store).vertices.read(), args.uid, **properties)
+
+
 def clear_label(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy a stored graph without the objects of one label."""
     remaining = GraphStore(spark, args.store).read().without_label(args.label)
@@ -171,6 +179,10 @@ def build_parser() -> argparse.ArgumentParser:
     batch = add(load_graph, "store")
     batch.add_argument("--views", metavar="PATH", help="Parquet view events")
     batch.add_argument("--commands", metavar="PATH", help="Parquet hide and show commands")
+    selection = add(find_vertices, "store")
+    selection.add_argument("--uid", nargs="+")
+    selection.add_argument("--label")
+    selection.add_argument("--id", type=int)
     add(clear_label, "store", "new_store", "label")
     _add_request(add(recommend, "store"))
 

@@ -31,6 +31,12 @@ def namespace(iri: str) -> Column:
     return F.left(F.expr(iri), F.length(F.expr(iri)) - F.length(local_name(iri)))
 
 
+def pair_key(first: str, second: str) -> Column:
+    """A key for two IRIs that doesn't depend on their order: their local names, joined by `+`."""
+    names = local_name(first), local_name(second)
+    return F.concat_ws("+", F.least(*names), F.greatest(*names))
+
+
 def expand_prefix(term: str, prefixes: Mapping[str, str] = PREFIXES) -> Column:
     """Turn a prefixed name such as `owl:Class` into its IRI; other terms stay as they are."""
     expansions = (

@@ -38,7 +38,13 @@ def answer_request(
     page_size: int = DEFAULT_PAGE_SIZE,
     exclude_ids: Sequence[int] = (),
 ) -> DataFrame:
-    """Answer one request with (rank, object_id, score), in order."""
+    """Answer one request with (rank, object_id, score), in order.
+
+    Only the views of the seed's own viewers are shuffled.
+    """
+    of_label = views.where(F.col("object_label") == object_label)
+    viewers = materialize(of_label.where(F.col("object_id") == object_id).select("user_id").distinct())
+    relevant = of_label.join(viewers, "user_id", "left_semi")
     request = views.sparkSession.range(1, numPartitions=1).select(
         F.col("id").alias("request_id"),
         F.lit(object_label).alias("object_label"),
@@ -47,7 +53,7 @@ def answer_request(
         F.lit(page_size).alias("page_size"),
         F.lit(list(exclude_ids)).cast("array<bigint>").alias("exclude_ids"),
     )
-    return answer_requests(request, views, hidden).drop("request_id").orderBy("rank")
+    return answer_requests(request, relevant, hidden).drop("request_id").orderBy("rank")
 
 
 class RecommendationTable:

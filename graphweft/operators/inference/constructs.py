@@ -14,7 +14,7 @@ from graphweft.operators.inference.disjointness import disjoint_members, placeme
 from graphweft.operators.ontology.axioms import CARDINALITY
 from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.model import Ontology
-from graphweft.plans.frames import aggregate, join_summary, names_table, together, union_all
+from graphweft.plans.frames import aggregate, names_table, skew_join, together, union_all
 from graphweft.plans.scratch import materialize
 
 
@@ -50,7 +50,7 @@ def classify_universal(ontology: Ontology) -> DataFrame:
     """
     own = ontology.restrictions(["only", "some"])
     functional = ontology.typed(v.FUNCTIONAL, name="prop").selectExpr("prop", "true AS functional")
-    closing = join_summary(own, functional, ["prop"], "left").where(
+    closing = skew_join(own, functional, ["prop"], "left").where(
         "filler_kind != 'literal' AND (kind = 'only' OR functional)"
     )
     definitions, unions, closing, _ = together(
@@ -93,7 +93,7 @@ def classify_complement(ontology: Ontology, root: str, prop: str, banned: Sequen
     refuted = own.where("kind = 'some'").join(offending, "filler", "left_semi")
 
     allowed = _with_members(own.where("kind = 'only'"), "filler", unions)
-    clear = join_summary(allowed, _disjoint_from_all(classes, members, banned), ["member"], "left_semi")
+    clear = skew_join(allowed, _disjoint_from_all(classes, members, banned), ["member"], "left_semi")
     proven = aggregate(clear, ["cls", "filler", "list_id", "arity"], "count(*) AS n").where("n = arity")
 
     findings = union_all(
@@ -160,7 +160,7 @@ def _distinct_operands(ontology: Ontology, predicate: str) -> DataFrame:
     sizes = aggregate(
         operands, ["node", "list_id"], "count(*) AS arity", "every(member_kind = 'iri') AS all_named"
     )
-    return join_summary(operands, sizes, ["node", "list_id"])
+    return skew_join(operands, sizes, ["node", "list_id"])
 
 
 def _named_unions(ontology: Ontology) -> DataFrame:

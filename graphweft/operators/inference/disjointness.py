@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from graphweft.functions.sql_text import set_fingerprint
 from graphweft.operators.ontology.model import Ontology
-from graphweft.plans.frames import aggregate, join_summary, union_all, with_group_total
+from graphweft.plans.frames import aggregate, skew_join, union_all, with_group_total
 from graphweft.plans.pairs import Pairing
 from graphweft.plans.scratch import materialize, materialize_measured
 
@@ -42,7 +42,7 @@ def clashes(under: DataFrame, keys: Sequence[str], members: DataFrame) -> DataFr
     """
     shared = with_group_total(members, ["member"], "count(*) AS n_groups")
     hubs = aggregate(shared, ["group_id"], "max_by(member, struct(n_groups, member)) AS hub")
-    spokes = join_summary(members, hubs, ["group_id"]).where("member != hub")
+    spokes = skew_join(members, hubs, ["group_id"]).where("member != hub")
     met = aggregate(
         under.join(spokes.withColumnRenamed("member", "sup"), "sup"),
         [*keys, "group_id", "hub"],
@@ -107,7 +107,7 @@ def _merge_alike(fillers: DataFrame, keys: Sequence[str], placed: DataFrame) ->
         "any(low != high) AS self_disjoint",
     )
     return aggregate(
-        join_summary(fillers, profiles, ["filler"], "left"),
+        skew_join(fillers, profiles, ["filler"], "left"),
         [*keys, "profile"],
         "min(filler) AS filler",
         "if(any(self_disjoint), count(*), 1) AS weight",

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.functions.iris import local_name
+from graphweft.functions.iris import pair_key
 from graphweft.functions.sql_text import quoted
 from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.lookups import resolve_terms
@@ -18,8 +18,8 @@ from graphweft.operators.ontology.model import Ontology
 from graphweft.plans.caching import computed_once
 from graphweft.plans.frames import (
     aggregate,
-    join_summary,
     names_table,
+    skew_join,
     together,
     union_all,
     with_group_total,
@@ -53,7 +53,7 @@ class Catalog:
     def items_with_component(self, lookups: DataFrame) -> DataFrame:
         """The (component, item) pairs for exactly the components in the `term` column."""
         wanted = resolve_terms(lookups, "component")
-        return join_summary(self.components, wanted, ["component"], "left_semi")
+        return skew_join(self.components, wanted, ["component"], "left_semi")
 
     def items_with_category(self, categories: Sequence[str]) -> DataFrame:
         """Per category and item, the components under it; `direct` if one is its stated child."""
@@ -125,10 +125,8 @@ class Catalog:
 
     def component_pairs(self) -> DataFrame:
         """Count how often two components meet in an item, by their local names joined with `+`."""
-        pairs = unordered_pairs(self.components, ["item"], "component").select(
-            local_name("component_a").alias("a"), local_name("component_b").alias("b")
-        )
-        keys = pairs.selectExpr("concat(least(a, b), '+', greatest(a, b)) AS pair_key")
+        pairs = unordered_pairs(self.components, ["item"], "component")
+        keys = pairs.select(pair_key("component_a", "component_b").alias("pair_key"))
         return aggregate(keys, ["pair_key"], "count(*) AS n")
 
     def menu(self, lang: str = "en") -> DataFrame:
@@ -161,7 +159,7 @@ class Catalog:
             items.selectExpr("sub AS item", "true AS listed"),
             labels.selectExpr("s AS item", "o AS name"),
             values(origin, "value").toDF("item", "origin"),
-            join_summary(contents, heats, ["component"], "left"),
+            skew_join(contents, heats, ["component"], "left"),
             pad=True,
         )
         entries = aggregate(

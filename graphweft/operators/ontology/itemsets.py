@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from graphweft.plans.frames import aggregate, empty_table, join_summary, shuffle_partitions
+from graphweft.plans.frames import aggregate, empty_table, shuffle_partitions, skew_join
 from graphweft.plans.scratch import materialize_measured
 
 _SCHEMA = "components ARRAY<STRING>, set_size INT, n_items BIGINT"
@@ -25,7 +25,7 @@ def frequent_component_sets(
 
     # Only frequent components enter the baskets, which bounds their size.
     frequent = aggregate(components, ["component"], "count(*) AS n").where(f"n >= {needed}")
-    useful = join_summary(components, frequent, ["component"], "left_semi")
+    useful = skew_join(components, frequent, ["component"], "left_semi")
     baskets, n_baskets = materialize_measured(
         aggregate(useful, ["item"], "collect_list(component) AS items").where("size(items) > 1")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphweft.functions.iris import expand_prefix, is_blank, wildcard_to_like
 from graphweft.functions.sql_text import quoted
 from graphweft.operators.ontology.model import Ontology
-from graphweft.plans.frames import aggregate, join_summary
+from graphweft.plans.frames import aggregate, skew_join
 from graphweft.vocabulary import PREFIXES, SUBCLASS_OF, TYPE
 
 # Up to this many search patterns are compiled into a single scan; more go through an index join.
@@ -24,7 +24,7 @@ def resolve_terms(lookups: DataFrame, name: str, prefixes: Mapping[str, str] = P
 
 def describe(ontology: Ontology, lookups: DataFrame) -> DataFrame:
     """The distinct triples whose subject is one of the terms."""
-    return join_summary(ontology.triples, resolve_terms(lookups, "s"), ["s"], "left_semi").distinct()
+    return skew_join(ontology.triples, resolve_terms(lookups, "s"), ["s"], "left_semi").distinct()
 
 
 def direct_subclasses(ontology: Ontology, lookups: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _search_by_grams(entities: DataFrame, patterns: DataFrame) -> DataFrame:
     of_iri = f"flatten(transform(sequence(0, {_GRAM_LENGTH}), n -> {grams('iri', 'n')}))"
     index = entities.selectExpr("iri", f"explode(array_distinct({of_iri})) AS gram")
     rarest = aggregate(
-        join_summary(offered, aggregate(index, ["gram"], "count(*) AS n"), ["gram"], "left"),
+        skew_join(offered, aggregate(index, ["gram"], "count(*) AS n"), ["gram"], "left"),
         patterns.columns,
         "min(struct(coalesce(n, 0), gram)).gram AS gram",
     )
@@ -78,5 +78,5 @@ def _search_by_grams(entities: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _relatives(steps: DataFrame, lookups: DataFrame) -> DataFrame:
-    asked = join_summary(steps, resolve_terms(lookups, "cls"), ["cls"], "left_semi")
+    asked = skew_join(steps, resolve_terms(lookups, "cls"), ["cls"], "left_semi")
     return asked.distinct().withColumn("anonymous", is_blank("relative"))

@@ -9,7 +9,7 @@ from graphweft.functions.sql_text import lookup, quoted
 from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.lists import list_members
 from graphweft.plans.caching import computed_once
-from graphweft.plans.frames import aggregate, join_summary, union_all
+from graphweft.plans.frames import aggregate, skew_join, union_all
 from graphweft.plans.scratch import materialize, materialize_result
 from graphweft.vocabulary import (
     COMPLEMENT_OF,
@@ -106,7 +106,7 @@ class Ontology:
     def restrictions(self, kinds: Sequence[str] = (), props: Sequence[str] = ()) -> DataFrame:
         """The distinct (cls, prop, kind, filler, filler_kind) that named classes state directly."""
         owners = self.links(SUBCLASS_OF).where(is_named("s")).selectExpr("s AS cls", "o AS node")
-        stated = join_summary(owners, self.restriction_nodes(kinds, props).drop("filler_tag"), ["node"])
+        stated = skew_join(owners, self.restriction_nodes(kinds, props).drop("filler_tag"), ["node"])
         return stated.drop("node").distinct()
 
     def fillers(self, prop: str, kind: str = "some") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.functions.sql_text import quoted
-from graphweft.plans.frames import join_summary
+from graphweft.plans.frames import skew_join
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def match_patterns(
             solutions = matches
         else:
             shared = [name for name in matches.columns if name in solutions.columns]
-            solutions = join_summary(solutions, matches, shared)
+            solutions = skew_join(solutions, matches, shared)
 
     if distinct:
         shown = {columns[name] for name in select}

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from graphweft.operators.reports.standings import outside_tutorial
-from graphweft.plans.frames import aggregate, join_summary
+from graphweft.plans.frames import aggregate, skew_join
 from graphweft.plans.scratch import materialize
 
 # Executors get this module's functions with the task and need no copy of the package.
@@ -71,7 +71,7 @@ def _grid(points: DataFrame) -> DataFrame:
         f"floor({_CELLS_PER_DEVIATION} * asinh(({axis} - mean_{axis}) / deviation)) AS cell_{axis}"
         for axis in "xy"
     )
-    binned = join_summary(points, scales, ["map"]).selectExpr(*points.columns, *cells)
+    binned = skew_join(points, scales, ["map"]).selectExpr(*points.columns, *cells)
     return aggregate(binned, ["map", "cell_x", "cell_y"], *_CENTROID, "sum(n) AS n")
 
 
@@ -81,7 +81,7 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     error = "(x - c.x) * (x - c.x) + (y - c.y) * (y - c.y)"
     options = f"transform(centres, c -> struct({error} AS error, c.x AS center_x, c.y AS center_y))"
     return (
-        join_summary(points, per_map, ["map"])
+        skew_join(points, per_map, ["map"])
         .selectExpr(*points.columns, f"array_min({options}) AS nearest")
         .select(*points.columns, "nearest.*")
     )

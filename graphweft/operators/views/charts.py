@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import day_set, week_start
 from graphweft.operators.views.events import OBJECT, visit_patterns
-from graphweft.plans.frames import aggregate, join_summary, together, union_all
+from graphweft.plans.frames import aggregate, skew_join, together, union_all
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
@@ -65,7 +65,7 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
             distinct_charts.selectExpr("monotonically_increasing_id() AS chart", "*"),
             "coalesce(max(depth), 1)",
         ),
-        lambda: materialize(join_summary(visit_patterns(views), visible, OBJECT, "left_semi")),
+        lambda: materialize(skew_join(visit_patterns(views), visible, OBJECT, "left_semi")),
     )
 
     scored = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import day_set, parse_days, utc_date, week_start
 from graphweft.operators.views.events import LINK, OBJECT, VIEW, VIEWER, audience_of, visit_patterns
-from graphweft.plans.frames import aggregate, join_summary, with_match_flag
+from graphweft.plans.frames import aggregate, skew_join, with_match_flag
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -31,7 +31,7 @@ def is_viewed_by_user(requests: DataFrame, views: DataFrame) -> DataFrame:
 def viewed_by(requests: DataFrame, views: DataFrame, hidden: DataFrame) -> DataFrame:
     """List the visible objects of its label that each request's user viewed."""
     seen = audience_of(views).join(requests, VIEWER, "left_semi")
-    visible = join_summary(seen, hidden, OBJECT, "left_anti")
+    visible = skew_join(seen, hidden, OBJECT, "left_anti")
     return requests.select("request_id", *VIEWER).join(visible, VIEWER).select("request_id", "object_id")
 
 
@@ -61,9 +61,9 @@ def count_viewers_by_dates(requests: DataFrame, views: DataFrame) -> DataFrame:
     asked = requests.select("request_id", *OBJECT, day_set("dates").alias("days"))
     question = [*OBJECT, "days"]
     patterns = visit_patterns(views).join(requests, OBJECT, "left_semi")
-    matching = join_summary(asked.select(*question).distinct(), patterns, OBJECT)
+    matching = skew_join(asked.select(*question).distinct(), patterns, OBJECT)
     counts = aggregate(matching.where("arrays_overlap(days, visits)"), question, "sum(n_users) AS n")
-    return join_summary(asked, counts, question, "left").selectExpr(
+    return skew_join(asked, counts, question, "left").selectExpr(
         "request_id", "coalesce(n, 0) AS n_viewers"
     )
 
@@ -82,7 +82,7 @@ def view_edges_on_dates(requests: DataFrame, views: DataFrame) -> DataFrame:
         "count(*) AS n_edges",
         "min(user_id) AS first_user_id",
     ).join(requests, OBJECT, "left_semi")
-    return join_summary(branches, daily, [*OBJECT, "view_date"]).selectExpr(
+    return skew_join(branches, daily, [*OBJECT, "view_date"]).selectExpr(
         "request_id", "position + 1 AS branch", "view_date", "n_edges", "first_user_id"
     )
 
@@ -91,4 +91,4 @@ def _with_viewer_count(requests: DataFrame, views: DataFrame, keys: list[str]) -
     counts = aggregate(views, keys, "count(DISTINCT user_id) AS n_viewers")
     # When the requests are few enough to broadcast, Spark moves this filter down to the scan.
     asked = counts.join(requests, keys, "left_semi")
-    return join_summary(requests, asked, keys, "left").fillna(0, ["n_viewers"])
+    return skew_join(requests, asked, keys, "left").fillna(0, ["n_viewers"])

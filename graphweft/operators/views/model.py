@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.events import LINK, OBJECT, VIEWER
 from graphweft.operators.views.recommend import SEED, recommend_all
-from graphweft.plans.frames import aggregate, join_summary, together, union_all, with_group_total
+from graphweft.plans.frames import aggregate, skew_join, together, union_all, with_group_total
 from graphweft.plans.ranking import rank_all, top_k
 from graphweft.plans.scratch import materialize
 from graphweft.sources.stored import StoredTable
@@ -86,7 +86,7 @@ class NeighbourModel:
         Each of those lies within `k` places after the top of the chart or after a viewed object.
         """
         activity = aggregate(audience, VIEWER, "count(*) AS n_viewed")
-        viewed = join_summary(audience.join(self.popularity, OBJECT), activity, VIEWER)
+        viewed = skew_join(audience.join(self.popularity, OBJECT), activity, VIEWER)
         footholds = union_all(
             activity.selectExpr(*VIEWER, "0L AS rank"),
             viewed.where(f"rank < n_viewed + {k}").select(*VIEWER, "rank"),
@@ -114,7 +114,7 @@ def hit_rates(
         .join(model.popularity, OBJECT, "left_semi")
         .join(training.select(*VIEWER).distinct(), VIEWER, "left_semi")
     )
-    tested = join_summary(training, targets.select(*VIEWER).distinct(), VIEWER, "left_semi")
+    tested = skew_join(training, targets.select(*VIEWER).distinct(), VIEWER, "left_semi")
     offered = union_all(
         lists.selectExpr(*LINK, "'model' AS method"),
         model.most_popular(materialize(tested), k).selectExpr(*LINK, "'popularity' AS method"),

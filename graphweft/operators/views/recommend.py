@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.events import LINK, OBJECT, VIEWER
-from graphweft.plans.frames import aggregate, join_summary, union_all, with_match_flag
+from graphweft.plans.frames import aggregate, skew_join, union_all, with_match_flag
 from graphweft.plans.pairs import Pairing, unordered_pairs
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
@@ -82,7 +82,7 @@ def recommend_for_users(
     audience: DataFrame, pages: DataFrame, k: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """Add up the pages of all objects that a user viewed and rank what the user hasn't seen."""
-    offers = join_summary(_as_seeds(audience), pages.drop("rank"), SEED)
+    offers = skew_join(_as_seeds(audience), pages.drop("rank"), SEED)
     unseen = aggregate(offers, LINK, "sum(score) AS score").join(audience, LINK, "left_anti")
     return top_k(unseen, VIEWER, [F.desc("score"), "object_id"], k).select(
         "user_id", "object_label", "rank", "object_id", "score"
@@ -98,9 +98,9 @@ def stale_seeds(
     that has been hidden or restored since.
     """
     states = aggregate(union_all(hidden_before, hidden_now), OBJECT, "count(*) AS n_hidden")
-    witnesses = join_summary(audience, states.where("n_hidden = 1"), OBJECT, "left_semi")
+    witnesses = skew_join(audience, states.where("n_hidden = 1"), OBJECT, "left_semi")
     users = union_all(new_links.select(*VIEWER), witnesses.select(*VIEWER)).distinct()
-    return join_summary(_as_seeds(audience), users, VIEWER, "left_semi").select(*SEED).distinct()
+    return skew_join(_as_seeds(audience), users, VIEWER, "left_semi").select(*SEED).distinct()
 
 
 def page_changes(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def backtest(views: DataFrame, cutoff_ts: int, k: int = DEFAULT_PAGE_SIZE) -> Da
     cases = materialize(latest.join(targets.select(*VIEWER).distinct(), VIEWER, "left_semi"))
 
     pages = recommend_all(past.select(*LINK), k=k, seeds=cases.select(*SEED).distinct())
-    hits = join_summary(cases, pages, SEED).join(targets, LINK, "left_semi")
+    hits = skew_join(cases, pages, SEED).join(targets, LINK, "left_semi")
     return aggregate(
         with_match_flag(cases, hits, VIEWER, "hit"),
         ["object_label"],
@@ -151,7 +151,7 @@ def _pair_with_candidates(
 ) -> Pairing:
     left, right = _as_seeds(audience), audience.select(*LINK)
     if seeds is not None:
-        left = join_summary(left, seeds, SEED)
+        left = skew_join(left, seeds, SEED)
     if hidden is not None:
-        right = join_summary(right, hidden, OBJECT, "left_anti")
+        right = skew_join(right, hidden, OBJECT, "left_anti")
     return Pairing(left, right, VIEWER)

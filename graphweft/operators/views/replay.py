@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from graphweft.operators.views.events import LINK, OBJECT
 from graphweft.operators.views.lookups import of_kind
-from graphweft.plans.frames import aggregate, join_summary, union_all
+from graphweft.plans.frames import aggregate, skew_join, union_all
 from graphweft.plans.ranking import accumulate
 
 
@@ -17,13 +17,14 @@ def replay_requests(requests: DataFrame, views: DataFrame, changes: DataFrame) -
     arrivals = aggregate(views, LINK, "min(received_at) AS moment")
 
     probes = of_kind(requests, "is_viewed")
-    viewed = join_summary(probes, arrivals.join(probes, LINK, "left_semi"), LINK, "left").selectExpr(
+    viewed = skew_join(probes, arrivals.join(probes, LINK, "left_semi"), LINK, "left").selectExpr(
         "request_id", "request_kind", "if(moment <= asked_at, 1L, 0L) AS answer"
     )
 
     # New viewers, commands and requests share one timeline per object. At the same moment,
     # requests come last because null ids sort first.
-    counted = arrivals.join(of_kind(requests, "count_views"), OBJECT, "left_semi")
+    asked_about = of_kind(requests, "count_views").select(*OBJECT).distinct()
+    counted = skew_join(arrivals, asked_about, OBJECT, "left_semi")
     growth = aggregate(counted, [*OBJECT, "moment"], "count(*) AS n_viewers")
     commands = aggregate(
         changes.selectExpr("*", "issued_at AS moment"),

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.frames import aggregate, join_summary
+from graphweft.plans.frames import aggregate, skew_join
 from graphweft.plans.pairs import Pairing
 from graphweft.plans.scratch import materialize
 
@@ -73,7 +73,7 @@ def two_hop_counts(edges: DataFrame, first: Hop, second: Hop) -> DataFrame:
 
     onward = aggregate(outward, [*via, "end_label"], "sum(n_edges) AS n_onward")
     paths = aggregate(
-        join_summary(inward, onward, via),
+        skew_join(inward, onward, via),
         [*start, "end_label"],
         "sum(n_edges * n_onward) AS n_paths",
         "count(*) AS n_via",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphweft.operators.views.events import OBJECT, VIEWER
 from graphweft.plans.components import connected_components
-from graphweft.plans.frames import aggregate, join_summary
+from graphweft.plans.frames import aggregate, skew_join, union_all
 from graphweft.plans.scratch import materialize
 
 # Within one plan the edge table is shuffled once per direction, but planning time grows with it.
@@ -26,7 +26,7 @@ def object_components(audience: DataFrame) -> DataFrame:
     )
     users = audience.selectExpr("user_id AS node").distinct()
     members = materialize(
-        anchors.unionByName(users, allowMissingColumns=True)
+        union_all(anchors, users, pad=True)
         .join(groups, "node", "left")
         .selectExpr(*OBJECT, "node", "coalesce(component, node) AS component")
     )
@@ -38,7 +38,7 @@ def object_components(audience: DataFrame) -> DataFrame:
         "count(object_id) AS n_objects",
     )
     objects = members.where("object_id IS NOT NULL").select("component", "object_label", "object_id")
-    return join_summary(objects, sizes, ["component"]).drop("component")
+    return skew_join(objects, sizes, ["component"]).drop("component")
 
 
 def random_walk_scores(
@@ -62,15 +62,15 @@ def random_walk_scores(
     for label, seed_id in (seed_ids or {}).items():
         chosen = F.when(F.col("object_label") == label, seed_id).otherwise(F.col("seed_id"))
         seeds = seeds.withColumn("seed_id", chosen)
-    links = materialize(join_summary(audience, seeds, ["object_label"]))
+    links = materialize(skew_join(audience, seeds, ["object_label"]))
 
     # Every node is present at every step, so counting the rows of its group gives its degree.
     node = [*OBJECT, "seed_id"]
     is_seed = "if(object_id = seed_id, 1D, 0D)"
     masses = aggregate(links, node, f"{is_seed} AS score", "count(*) AS degree")
     for step in range(1, steps + 1):
-        sent = join_summary(links, masses.selectExpr(*OBJECT, "score / degree AS share"), OBJECT)
-        passed_on = join_summary(links, aggregate(sent, VIEWER, "avg(share) AS share"), VIEWER)
+        sent = skew_join(links, masses.selectExpr(*OBJECT, "score / degree AS share"), OBJECT)
+        passed_on = skew_join(links, aggregate(sent, VIEWER, "avg(share) AS share"), VIEWER)
         score = f"{1 - restart}D * sum(share) + {restart}D * {is_seed} AS score"
         masses = aggregate(passed_on, node, score, "count(*) AS degree")
         if step % _STEPS_PER_PLAN == 0 and step < steps:

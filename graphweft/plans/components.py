@@ -5,7 +5,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 
 from pyspark.sql import DataFrame
 
-from graphweft.plans.frames import aggregate, join_summary
+from graphweft.plans.frames import aggregate, skew_join
 from graphweft.plans.scratch import materialize, materialize_measured
 
 # How often a node moves on from its leader to that leader's own.
@@ -53,6 +53,6 @@ def _pick_leaders(edges: DataFrame, salt: int) -> DataFrame:
     )
     leaders = nearest
     for _ in range(_SHORTCUTS):
-        further = join_summary(leaders, nearest.toDF("leader", "next"), ["leader"])
+        further = skew_join(leaders, nearest.toDF("leader", "next"), ["leader"])
         leaders = further.selectExpr("node", "next AS leader")
     return leaders

@@ -29,21 +29,22 @@ def union_all(*parts: DataFrame, pad: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), parts)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows in which one key may be hot to a table that was just grouped by that key.
+def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys of which one may be hot, in a way that lets adaptive execution split it.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A summary
-    is already partitioned and would need none, so a generator hides that from the planner.
+    Spark splits a key only if both sides come straight from a shuffle and nothing afterwards relies
+    on the join's partitioning. An aggregate on the same keys, before or after, would silently prevent
+    that. Passing the keys through a generator hides their partitioning from the planner.
     """
-    return rows.join(summary.selectExpr("inline(array(struct(*)))"), list(keys), how)
+    names = ", ".join(keys)
+    regenerated = (f"inline(array(struct({names})))", f"* EXCEPT ({names})")
+    return rows.join(other.selectExpr(*regenerated), list(keys), how).selectExpr(*regenerated)
 
 
 def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a never-null boolean that tells whether `others` has a row with the same keys."""
     matches = others.selectExpr(*keys, f"true AS {name}").distinct()
-    return join_summary(rows, matches, keys, "left").selectExpr(
+    return skew_join(rows, matches, keys, "left").selectExpr(
         *rows.columns, f"{name} IS NOT NULL AS {name}"
     )
 
@@ -54,7 +55,7 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], total: str) -> DataFr
     A window would gather every group in one task, while an aggregate is combined before it is
     shuffled.
     """
-    return join_summary(rows, aggregate(rows, keys, total), keys)
+    return skew_join(rows, aggregate(rows, keys, total), keys)
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.frames import aggregate, join_summary, shuffle_partitions, union_all
+from graphweft.plans.frames import aggregate, shuffle_partitions, skew_join, union_all
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
@@ -62,7 +62,7 @@ class Pairing:
         # the left mask by hubs alone, and within one right mask the lowest ids come first.
         needs = aggregate(left_masks, ["left_mask"], f"max({depth or k}) AS needed")
         lowest = top_k(right_masks.select("right_mask", *partner), ["right_mask"], partner, k)
-        overlaps = join_summary(_overlapping_masks(left_masks, right_masks), needs, ["left_mask"])
+        overlaps = skew_join(_overlapping_masks(left_masks, right_masks), needs, ["left_mask"])
         offers = join_first_ranks(overlaps, lowest, ["right_mask"], "needed")
         best = top_k(offers.selectExpr("left_mask", *partner, via_hubs), ["left_mask"], order, k)
         unmet = join_first_ranks(left_masks, best, ["left_mask"], f"{depth or k}").selectExpr(
@@ -84,8 +84,8 @@ class Pairing:
 
         plain, left_masks, right_masks = self._without_hubs(left_id, right_id)
         sizes = aggregate(right_masks, ["right_mask", *by], count)
-        reached = join_summary(_overlapping_masks(left_masks, right_masks), sizes, ["right_mask"])
-        via_hubs = join_summary(left_masks, aggregate(reached, ["left_mask", *by], total), ["left_mask"])
+        reached = skew_join(_overlapping_masks(left_masks, right_masks), sizes, ["right_mask"])
+        via_hubs = skew_join(left_masks, aggregate(reached, ["left_mask", *by], total), ["left_mask"])
         others = plain.where("left_mask & right_mask = 0").select(*left_id, *right_id).distinct()
         both = union_all(via_hubs.drop("left_mask"), others.selectExpr(*left_id, *by, "1L AS n_partners"))
         return aggregate(both, [*left_id, *by], total)

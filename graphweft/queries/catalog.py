@@ -42,7 +42,7 @@ def items_with_category(
 
 
 def items_by_component_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named items with a hot component, and those components."""
+    """The named items with hot components, and those; `components_with_attribute` lists all of them."""
     return _catalog(spark, data_dir).items_at_level(MENU("Hot")).toDF("item", "hot_components")
 
 

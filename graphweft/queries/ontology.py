@@ -79,7 +79,7 @@ def ontology_query_run(spark: SparkSession, data_dir: str, store_path: str | Non
 
 
 def rdf_list_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members of every sound RDF collection, in order."""
+    """The members of every sound RDF collection, in order; `broken_rdf_lists` reports the others."""
     return lists.list_members(read_ontology(spark, data_dir).triples).drop("member_kind")
 
 

@@ -38,7 +38,10 @@ def view_graph_load(
 def upsert_vertices(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, store_path: str | None = None
 ) -> DataFrame:
-    """Store the vertices of two loads; `is_new` marks those that only the second one creates."""
+    """Store the vertices of two loads; `is_new` marks those that only the second one creates.
+
+    `vertices_where` selects from the stored table by uid, label or property.
+    """
     store = GraphStore(spark, store_path or scratch_path(spark, "graph"))
     first, second = (ViewGraph.from_events(*batch) for batch in _two_loads(spark, data_dir, cutoff))
     store.add_vertices(first.vertices)

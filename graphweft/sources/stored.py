@@ -57,12 +57,12 @@ class StoredTable:
         if not (token and any(f"_{token}_" in commit for commit in self._commits())):
             self._write(rows.select(*self.columns), token or _CHANGE)
 
-    def insert_missing(
-        self, rows: DataFrame, keys: Sequence[str], among: Column | None = None
-    ) -> None:
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
         """Append the rows whose keys aren't stored yet; `among` narrows where to look for them."""
         stored = self.read() if among is None else self.read().where(among)
-        self.append(rows.join(stored, list(keys), "left_anti"))
+        # Against a small batch, this first join lets Spark scan the table without shuffling it.
+        present = stored.join(rows, list(keys), "left_semi")
+        self.append(rows.join(present, list(keys), "left_anti"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Supersede all earlier writes and return the new content."""
@@ -115,10 +115,12 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.keys, self.max_changes = list(keys), max_changes
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose keys occur in `only`."""
+    def read(self, only: DataFrame | None = None, among: Column | None = None) -> DataFrame:
+        """The current rows, or just those whose keys occur in `only` and meet the filter `among`."""
         commits = self._live_commits()
         rows = self._scan(commits, ", _deleted BOOLEAN")
+        if among is not None:
+            rows = rows.where(among)
         if only is not None:
             rows = _matching(rows, only, self.keys)
         if len(commits) > 1:

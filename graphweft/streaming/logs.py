@@ -1,6 +1,7 @@
 """Streaming jobs over server logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphweft.jobs.logs import json_records
 from graphweft.operators.logs.activity import hourly_level_counts
@@ -20,6 +21,7 @@ from graphweft.streaming.runner import (
 _COUNT_SCHEMA = "server STRING, hour_start TIMESTAMP, n_records BIGINT, n_warnings BIGINT, n_errors BIGINT"
 _RECORD_SCHEMA = "file_name STRING, header_no BIGINT, lines ARRAY<STRUCT<line_no: BIGINT, line: STRING>>"
 _RECORD_KEY = ["file_name", "header_no"]
+_MAX_FILTERED_FILES = 200
 
 
 def convert_log_files(
@@ -75,7 +77,9 @@ def merge_fragments(
     table = KeyedTable(lines.sparkSession, table_path, _RECORD_SCHEMA, _RECORD_KEY)
 
     def handle(batch: DataFrame, _: int) -> None:
-        reopened = materialize(table.read(only=_records_near(batch, table.read())))
+        in_files = _file_filter(batch)
+        nearby = _records_near(batch, table.read(among=in_files))
+        reopened = materialize(table.read(only=nearby, among=in_files))
         combined = union_all(batch, reopened.selectExpr("file_name", "inline(lines)")).distinct()
         rebuilt = materialize(
             assemble_records(in_blocks(combined)).selectExpr(
@@ -101,6 +105,12 @@ def merge_fragments(
     return StreamJob([start_query(lines, handle, checkpoint, interval)], records)
 
 
+def _file_filter(lines: DataFrame) -> Column | None:
+    """A filter that lets the scan skip other files' records, if the batch touches few enough files."""
+    names = [row.file_name for row in lines.select("file_name").distinct().take(_MAX_FILTERED_FILES + 1)]
+    return F.col("file_name").isin(names) if len(names) <= _MAX_FILTERED_FILES else None
+
+
 def _records_near(lines: DataFrame, records: DataFrame) -> DataFrame:
     """The keys of the records that start in a block with new lines, or last start before one.
 
@@ -113,7 +123,7 @@ def _records_near(lines: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr("file_name", f"shiftright(header_no, {BLOCK_BITS}) AS block", "header_no")
     )
     blocks = aggregate(
-        starts.unionByName(touched, allowMissingColumns=True),
+        union_all(starts, touched, pad=True),
         ["file_name", "block"],
         "max(header_no) AS last_header",
         "any(header_no IS NULL) AS touched",

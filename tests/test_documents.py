@@ -3,6 +3,8 @@
 from collections import Counter
 from xml.sax.saxutils import escape, quoteattr
 
+import pytest
+
 from graphweft import vocabulary as v
 from graphweft.jobs.ontologies import TripleStore, load_documents, rejected_documents
 from graphweft.operators.ontology.model import TRIPLE
@@ -166,3 +168,18 @@ def test_only_a_newer_edition_replaces_a_graph(spark, tmp_path):
     emptied = store.merge(documents(spark, document(""), fetched=20))
     assert_rows(emptied.drop("graph_iri"), [("replaced", 0, 1, 0)])
     assert_rows(store.read(), [])
+
+
+def test_a_merge_that_stops_halfway_replaces_nothing(spark, tmp_path, monkeypatch):
+    store, newer = TripleStore(spark, str(tmp_path)), documents(spark, document("<e:New/>"), fetched=1)
+    store.merge(documents(spark, document("<e:Old/>")))
+
+    def stop(editions):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.editions, "upsert", stop)
+        store.merge(newer)
+    assert_rows(store.read().select("o"), [(EX("Old"),)])
+    store.merge(newer)
+    assert_rows(store.read().select("o"), [(EX("New"),)])

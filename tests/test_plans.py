@@ -5,13 +5,15 @@ from collections import Counter, defaultdict
 from itertools import combinations, groupby
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from graphweft.plans import pairs, ranking, scratch
+from graphweft.plans.caching import computed_once
 from graphweft.plans.components import connected_components
-from graphweft.plans.frames import with_group_total
+from graphweft.plans.frames import together, with_group_total
 from graphweft.plans.paths import reachable, shortest_paths
 from tests.brute_force.ontology import reach
 from tests.support import assert_rows, executed_plan, rows, settings, table
@@ -149,15 +151,17 @@ def test_a_key_linked_to_everything_is_never_expanded(spark):
     assert_rows(best.groupBy("b", "score", "rank").count(), [(0, 1, 1, 100_000), (1, 1, 2, 100_000)])
 
 
-def test_a_hot_key_is_split_when_joined_to_its_total(spark):
+def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     skewed = spark.range(20_000).selectExpr("id", "if(id % 20 = 0, id, -1) AS k")
     with settings(spark, small_thresholds):
-        assert "skew=true" in executed_plan(with_group_total(skewed, ["k"], "count(*) AS n"))
+        joined = with_group_total(skewed, ["k"], "count(*) AS n")
+        assert "skew=true" in executed_plan(joined.groupBy("k", "n").max("id"))
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -165,6 +169,24 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get(scratch.CHECKPOINT_DIR) in name for name in stored.inputFiles())
 
 
+def test_temporary_tables_go_but_results_and_shared_tables_stay(spark):
+    class Owner:
+        @computed_once
+        def shared(self):
+            return scratch.materialize(spark.range(2))
+
+    owner, files = Owner(), []
+
+    def build():
+        step, shared = together(spark, lambda: scratch.materialize(spark.range(2, 3)), lambda: owner.shared)
+        files.extend(Path(urlparse(name).path) for name in step.inputFiles())
+        return step.union(shared)
+
+    assert_rows(scratch.materialize_result(spark, build), [(0,), (1,), (2,)])
+    assert_rows(owner.shared, [(0,), (1,)])
+    assert files and not any(path.exists() for path in files)
+
+
 def test_releasing_scratch_leaves_other_files(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_own_folders", {})
     foreign = Path(spark.conf.get(scratch.CHECKPOINT_DIR), "graphweft-of-another-run")

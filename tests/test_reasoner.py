@@ -3,6 +3,7 @@
 import pytest
 
 from graphweft import vocabulary as v
+from graphweft.jobs.ontologies import read_hierarchy
 from graphweft.operators.inference.rules import NotSaturated
 from graphweft.operators.inference.subsumption import Reasoner
 from graphweft.operators.ontology.model import TRIPLE
@@ -62,6 +63,9 @@ def test_graph_questions_on_documents(spark, data_dir, documents, tmp_path):
     answers = ontology.ontology_query_run(spark, data_dir, str(tmp_path))
     assert_rows(answers, documents.graph_answers())
     assert_rows(StoredTable.load(spark, f"{tmp_path}/hierarchy"), documents.taxonomy())
+    hot_items = read_hierarchy(spark, str(tmp_path)).under(v.MENU("HotItem")).select("member")
+    sound = documents.declared.difference(documents.unsatisfiable())
+    assert_rows(hot_items, [(cls,) for cls in sound if v.MENU("HotItem") in documents.below[cls]])
     typed = documents.iris.intersection(documents.index[v.TYPE])
     assert_rows(
         StoredTable.load(spark, f"{tmp_path}/matching_iris").select("iri"),
