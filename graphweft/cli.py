@@ -2,7 +2,10 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -152,7 +155,7 @@ def catalog_report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
-    return QUERIES[args.name](spark, args.data_dir)
+    return QUERIES[args.name](spark, args.data_dir, **dict(args.set))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -191,7 +194,14 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--table", action="store_true", help="documents is a Parquet table, not files")
         if command in (query_ontology, catalog_report):
             _add_vocabulary(sub)
-    add(query, "name", "data_dir")
+    add(query, "name", "data_dir").add_argument(
+        "--set",
+        nargs="*",
+        type=_query_argument,
+        default=[],
+        metavar="NAME=VALUE",
+        help="further arguments of the query, such as k=5 or store_path=out/pages",
+    )
     return parser
 
 
@@ -219,6 +229,18 @@ def _add_vocabulary(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _query_argument(text: str) -> tuple[str, Any]:
+    """Read NAME=VALUE: a `cutoff` is an ISO time, by default in UTC, and other values are JSON or text."""
+    name, value = text.split("=", 1)
+    if name == "cutoff":
+        moment = datetime.fromisoformat(value)
+        return name, moment.replace(tzinfo=moment.tzinfo or UTC)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _read(spark: SparkSession, path: str | None, table: str) -> DataFrame:
     """Parquet files with the schema of an input table; no rows if there is no path."""
     return spark.read.schema(SCHEMAS[table]).parquet(path) if path else empty_table(spark, SCHEMAS[table])

@@ -1,16 +1,19 @@
 """Rankings of the most viewed objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import day_set, week_start
 from graphweft.operators.views.events import OBJECT, visit_patterns
-from graphweft.plans.frames import aggregate, skew_join, together, union_all
+from graphweft.plans.frames import aggregate, spread, together, union_all
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
 DEFAULT_PAGE_SIZE = 10
 
+# How many popular objects are tried per place of a chart. This affects speed, never the result.
+_TRIED_PER_PLACE = 4
+
 _DAY = ["view_date", "object_label"]
 _WEEK = ["week_start", "object_label"]
 
@@ -59,23 +62,25 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
         F.expr(f"coalesce(page_size, {DEFAULT_PAGE_SIZE}) AS page_size"),
     ).where("page_size > 0")
     distinct_charts = aggregate(asked, ["object_label", "days"], "max(page_size) AS depth")
-    (charts, k), patterns = together(
+    (charts, k), patterns, visible = together(
         views.sparkSession,
         lambda: materialize_measured(
             distinct_charts.selectExpr("monotonically_increasing_id() AS chart", "*"),
             "coalesce(max(depth), 1)",
         ),
-        lambda: materialize(skew_join(visit_patterns(views), visible, OBJECT, "left_semi")),
+        lambda: materialize(visit_patterns(views)),
+        lambda: materialize(visible.select(*OBJECT)),
     )
 
     scored = (
-        _contenders(charts, patterns, k)
+        spread(_contenders(charts, _daily_counts(patterns, visible), k), "chart", "object_id")
+        .distinct()
         .join(charts, "chart")
         .join(patterns, OBJECT)
         .where("arrays_overlap(days, visits)")
         .select("chart", "depth", "object_id", "n_users")
     )
-    lowest_ids = top_k(visible.select(*OBJECT), ["object_label"], ["object_id"], k)
+    lowest_ids = top_k(visible, ["object_label"], ["object_id"], k)
     fillers = join_first_ranks(charts, lowest_ids, ["object_label"], "depth").selectExpr(
         "chart", "depth", "object_id", "0L AS n_users"
     )
@@ -88,27 +93,31 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
     return pages.select("request_id", "rank", "object_id", "n_viewers")
 
 
-def _contenders(charts: DataFrame, patterns: DataFrame, k: int) -> DataFrame:
-    """The (chart, object_id) pairs that can't be ruled out.
+def _daily_counts(patterns: DataFrame, visible: DataFrame) -> DataFrame:
+    """Per visible object and day: its viewers, those on their first visit, and its all-time total."""
+    daily = aggregate(
+        patterns.selectExpr(*OBJECT, "n_users", "posexplode(visits) AS (visit, view_date)"),
+        [*OBJECT, "view_date"],
+        "sum(n_users) AS n_viewers",
+        "sum(if(visit = 0, n_users, 0)) AS n_first",
+    )
+    total = F.sum("n_first").over(Window.partitionBy(*OBJECT))
+    return materialize(daily.withColumn("n_total", total).join(visible, OBJECT, "left_semi"))
+
+
+def _contenders(charts: DataFrame, daily: DataFrame, k: int) -> DataFrame:
+    """The (chart, object_id) pairs, with repeats, that can't be ruled out.
 
     A first visit belongs to one day only, so adding up first visits never overstates an object's
-    viewers. Doing so for each day's leaders gives a score that the last place is sure to reach.
-    An object that matches it over n days has at least an n-th of it on one of them.
+    viewers. Doing so for a few popular objects gives a `bar` that the last place is sure to reach. An
+    object that matches it over n days has that many viewers in all, and an n-th of them on one day.
     """
-    daily = materialize(
-        aggregate(
-            patterns.selectExpr(*OBJECT, "n_users", "posexplode(visits) AS (visit, view_date)"),
-            [*_DAY, "object_id"],
-            "sum(n_users) AS n_viewers",
-            "sum(if(visit = 0, n_users, 0)) AS n_first",
-        )
-    )
     chart_days = charts.selectExpr(
         "chart", "depth", "object_label", "size(days) AS n_days", "explode(days) AS view_date"
     )
-    leaders = top_k(daily, _DAY, [F.desc("n_first"), "object_id"], k)
+    leaders = top_k(daily, _DAY, [F.desc("n_total"), "object_id"], _TRIED_PER_PLACE * k)
     assured = aggregate(
-        join_first_ranks(chart_days, leaders, _DAY, "depth"),
+        join_first_ranks(chart_days, leaders, _DAY, f"{_TRIED_PER_PLACE}L * depth"),
         ["chart", "depth", "object_id"],
         "sum(n_first) AS bar",
     )
@@ -117,13 +126,10 @@ def _contenders(charts: DataFrame, patterns: DataFrame, k: int) -> DataFrame:
     # Joining on the binary magnitude as well keeps quiet objects away from demanding charts.
     demands = (
         chart_days.join(bars.select("chart", "bar"), "chart", "left")
-        .selectExpr("chart", *_DAY, "greatest((bar + n_days - 1) DIV n_days, 1) AS needed")
-        .selectExpr("*", "length(bin(needed)) AS magnitude")
+        .selectExpr("chart", *_DAY, "n_days", "greatest(bar, 1) AS bar")
+        .selectExpr("*", "(bar + n_days - 1) DIV n_days AS daily_bar")
+        .selectExpr("*", "length(bin(daily_bar)) AS magnitude")
     )
     offers = daily.selectExpr("*", "explode(sequence(1, length(bin(n_viewers)))) AS magnitude")
-    return (
-        offers.join(demands, [*_DAY, "magnitude"])
-        .where("n_viewers >= needed")
-        .select("chart", "object_id")
-        .distinct()
-    )
+    able = offers.join(demands, [*_DAY, "magnitude"]).where("n_viewers >= daily_bar AND n_total >= bar")
+    return able.select("chart", "object_id")

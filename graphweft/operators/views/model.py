@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.events import LINK, OBJECT, VIEWER
 from graphweft.operators.views.recommend import SEED, recommend_all
-from graphweft.plans.frames import aggregate, skew_join, together, union_all, with_group_total
+from graphweft.plans.frames import aggregate, skew_join, spread, together, union_all, with_group_total
 from graphweft.plans.ranking import rank_all, top_k
 from graphweft.plans.scratch import materialize
 from graphweft.sources.stored import StoredTable
@@ -62,7 +62,8 @@ class NeighbourModel:
 
     def recommend(self, audience: DataFrame, k: int = DEFAULT_PAGE_SIZE) -> DataFrame:
         """Give each user `k` objects they haven't viewed, or all if there are fewer."""
-        votes = audience.selectExpr(*VIEWER, "object_id AS seed_id").join(self.neighbours, SEED)
+        seeds = spread(audience.selectExpr(*VIEWER, "object_id AS seed_id"), *VIEWER, "seed_id")
+        votes = seeds.join(self.neighbours, SEED)
         evidence = union_all(
             votes.selectExpr(*LINK, "weight", "false AS seen"),
             self._popular_offers(audience, k).selectExpr(*LINK, "0D AS weight", "false AS seen"),

@@ -68,6 +68,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks before a step that makes far more work than their size suggests.
+
+    Adaptive execution would otherwise merge the small partitions into a few overloaded tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

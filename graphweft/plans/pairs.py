@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.frames import aggregate, shuffle_partitions, skew_join, union_all
+from graphweft.plans.frames import aggregate, skew_join, spread, together, union_all
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
@@ -95,9 +95,7 @@ class Pairing:
         if self._n_wide:
             left, right = self._tile(left, "left", "right"), self._tile(right, "right", "left")
             keys = [*keys, "_left_tile", "_right_tile"]
-        # The join is small going in and large coming out, so its tasks must not be coalesced.
-        spread = left.repartition(shuffle_partitions(left.sparkSession), *keys)
-        return spread.join(right, keys).drop("_left_tile", "_right_tile")
+        return spread(left, *keys).join(spread(right, *keys), keys).drop("_left_tile", "_right_tile")
 
     def _tile(self, side: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one strip of its key's pairs and copy it to every tile of the strip."""
@@ -121,14 +119,18 @@ class Pairing:
             .selectExpr("hub.*", "shiftleft(1L, bit) AS _bit")
         )
 
+        # The limit above bounds the table that is broadcast here.
         def split(side: DataFrame, ids: Sequence[str], mask: str) -> tuple[DataFrame, DataFrame]:
             on_hubs = side.join(F.broadcast(hubs), self.keys)
             masks = materialize(aggregate(on_hubs, ids, f"bit_or(_bit) AS {mask}"))
             rest = side.join(F.broadcast(hubs), self.keys, "left_anti")
             return rest.join(masks, list(ids), "left").fillna(0, [mask]), masks
 
-        left, left_masks = split(self.left, left_id, "left_mask")
-        right, right_masks = split(self.right, right_id, "right_mask")
+        (left, left_masks), (right, right_masks) = together(
+            hubs.sparkSession,
+            lambda: split(self.left, left_id, "left_mask"),
+            lambda: split(self.right, right_id, "right_mask"),
+        )
         return self._join(left, right), left_masks, right_masks
 
 

@@ -5,6 +5,7 @@ Everything here is made up for the tests, the broken lines and documents include
 
 import random
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from graphweft import vocabulary as v
 from graphweft.operators.ontology.patterns import Literal
@@ -196,6 +197,10 @@ def _odd_menu(x: Axioms) -> None:
     x.add("urn:undeclared", v.SUBCLASS_OF, named, x.some(has, fish))
     x.add("urn:undeclared-contradiction", v.SUBCLASS_OF, fish, leaf)
     x.add(x.some(has, chili), v.SUBCLASS_OF, named)
+    for name in ("Deep", "DeepCopy"):
+        x.define(EX(name), reduce(lambda inner, _: x.some(EX("wraps"), inner), range(5), chili))
+    knot = x.some(EX("wraps"))
+    x.define(EX("Knot"), x.add(knot, OWL("someValuesFrom"), x.all_of(chili, knot)))
     for name in ("a_b%20", "axb%20", "back\\slash", "it's${x}", "'${x}"):
         x.cls(EX(name))
 
