@@ -7,6 +7,8 @@ continues the record before it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from graphweft.functions.sql_text import ascii_lower, quoted
+
 # A header starts with a date, or with a space and a time. Its fields lie between padded pipes.
 HEADER = r"^(\d{1,2} [A-Za-z]{3} \d{4} | \d{2}:\d{2}:\d{2},\d{3})"
 SEPARATOR = r"\s*\|\s+"
@@ -30,8 +32,8 @@ def header_pieces(line: str = "line", keep_pipes: bool = True) -> Column:
 
 def log_timestamp(date: str, time: str) -> Column:
     """Read `7 Mar 2024` and `09:15:00,120` as a UTC instant; null if there is no such instant."""
-    names = ", ".join(f"'{name}'" for name in MONTHS)
-    month = f"array_position(array({names}), lower(substr({date}, -8, 3)))"
+    month_name = ascii_lower(f"substr({date}, -8, 3)")
+    month = f"array_position(array({quoted(*MONTHS)}), {month_name})"
     day = f"concat_ws('-', right({date}, 4), {month}, substring_index({date}, ' ', 1))"
     instant = f"try_cast(concat({day}, ' ', replace({time}, ',', '.'), 'Z') AS TIMESTAMP_LTZ)"
     return F.expr(f"if({date} RLIKE r'{_DATE}' AND {time} RLIKE r'{_TIME}', {instant}, NULL)")

@@ -1,6 +1,7 @@
 """Pieces of SQL text: safely quoted values and a few reusable expressions."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 
 def quoted(*texts: str) -> str:
@@ -10,6 +11,11 @@ def quoted(*texts: str) -> str:
     return ", ".join(f"'{text.translate(escapes)}'" for text in texts)
 
 
+def ascii_lower(text: str) -> str:
+    """A SQL expression for lower-case ASCII; `lower` spends seconds per JVM loading Unicode tables."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def lookup(value: str, table: Mapping[str, str]) -> str:
     """A SQL expression that translates the expression `value` by a fixed table, else null."""
     cases = " ".join(f"WHEN {quoted(key)} THEN {quoted(text)}" for key, text in table.items())

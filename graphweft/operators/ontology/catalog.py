@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.functions.iris import pair_key
-from graphweft.functions.sql_text import quoted
+from graphweft.functions.sql_text import ascii_lower, quoted
 from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.lookups import resolve_terms
 from graphweft.operators.ontology.model import Ontology
@@ -150,7 +150,7 @@ class Catalog:
             f"nullif(max(array_position({levels}, level)), 0) AS heat",
         )
         labels = self.ontology.triples.where(
-            f"p = '{LABEL}' AND o_kind = 'literal' AND lower(lang) = {quoted(lang.lower())}"
+            f"p = '{LABEL}' AND o_kind = 'literal' AND {ascii_lower('lang')} = {quoted(lang.lower())}"
         )
         items = closure.where(f"sup = {quoted(self.terms('NamedItem'))}")
         contents = values(component, "some").toDF("item", "component")

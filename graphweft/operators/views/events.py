@@ -42,7 +42,7 @@ def invalid_views(events: DataFrame) -> DataFrame:
 
 
 def valid_commands(commands: DataFrame) -> DataFrame:
-    """Keep exactly spelt commands for a known id, as (*OBJECT, hidden, command_id, issued_at)."""
+    """Keep exactly spelt commands that name an object, with a boolean `hidden` for `command`."""
     return commands.where(" AND ".join(_COMMAND_RULES.values())).selectExpr(
         *OBJECT, "command = 'hide' AS hidden", "command_id", "issued_at"
     )

@@ -70,7 +70,7 @@ def recommend_all(
     k: int = DEFAULT_PAGE_SIZE,
     seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute the first page of every viewed object, or of distinct (object_label, seed_id) seeds."""
+    """Compute the first page of every viewed object, or only of the distinct `seeds`."""
     # A seed shares all its viewers with itself and so may take one of the places.
     ranking = _pair_with_candidates(audience, hidden, seeds).best_partners(SEED, OBJECT, k + 1)
     others = ranking.where("object_id != seed_id")

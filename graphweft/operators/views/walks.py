@@ -15,7 +15,7 @@ _STEPS_PER_PLAN = 2
 
 
 def object_components(audience: DataFrame) -> DataFrame:
-    """Place each object in its connected group, as (*OBJECT, component_id, n_users, n_objects).
+    """Give each object the `component_id`, `n_users` and `n_objects` of its connected group.
 
     A group is named after its least user id. Each object is first merged into its least viewer,
     which leaves a graph of users only.
@@ -50,8 +50,8 @@ def random_walk_scores(
 ) -> DataFrame:
     """Score visible objects by a walk, object to viewer to object, that restarts at a seed.
 
-    Each label has one seed: the one given in `seed_ids`, or else its most viewed object. Returns
-    (*OBJECT, seed_id, score), where the score is the probability of being there after `steps`.
+    Each label has one seed: the one given in `seed_ids`, or else its most viewed object. An
+    object's `score` is the probability that the walk is there after `steps`.
     """
     if steps < 1:
         raise ValueError("A walk takes at least one step.")

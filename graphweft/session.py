@@ -15,7 +15,9 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column slows down building iterative plans.
+    # Iterative jobs build many plans: keep their compiled code, and spend less on describing them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,5 +29,10 @@ def get_session(name: str = "graphweft", settings: Mapping[str, str] | None = No
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a single-machine session with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # With a single user, a class loader per session only slows down code generation.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     return get_session(settings=local | dict(settings or {}))

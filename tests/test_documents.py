@@ -6,7 +6,7 @@ from xml.sax.saxutils import escape, quoteattr
 import pytest
 
 from graphweft import vocabulary as v
-from graphweft.jobs.ontologies import TripleStore, load_documents, rejected_documents
+from graphweft.jobs.ontologies import TripleStore, load_documents, loaded_triples, rejected_documents
 from graphweft.operators.ontology.model import TRIPLE
 from graphweft.operators.ontology.patterns import Literal
 from graphweft.queries import ontology
@@ -118,6 +118,7 @@ def test_unreadable_documents_are_quarantined_once(spark, tmp_path):
     for _ in range(2):
         triples = load_documents(documents(spark, *reasons, deep), str(tmp_path))
     assert_rows(triples.groupBy("doc_id").count(), [(len(reasons), 6000)])
+    assert_rows(loaded_triples(spark, str(tmp_path)), rows(triples))
     rejected = rejected_documents(spark, str(tmp_path)).read()
     assert_rows(rejected.select("doc_id", "reason"), enumerate(reasons.values()))
 

@@ -170,6 +170,19 @@ def test_selecting_vertices_and_walking_from_them(odd_batch):
         Hop("both", "view")
 
 
+def test_edges_on_listed_days(spark, data_dir):
+    days = [date(1970, 1, 1), date(2025, 5, 5), date(1970, 1, 1)]
+    edges = views.graph_incident_edges(spark, data_dir, "kit", days)
+    assert_rows(edges, [(2, days[0], 1), (-3, days[1], -1)])
+    assert_rows(views.graph_incident_edges(spark, data_dir, "kit", []), [])
+
+
+@pytest.mark.parametrize("threshold", [0.2, 1 / 3, 1.0])
+def test_similar_objects_at_other_thresholds(spark, data_dir, threshold):
+    sql = views_sql.SIMILAR_OBJECTS.replace(">= 0.5", f">= {threshold}::DOUBLE")
+    assert_rows(views.approx_similar_objects(spark, data_dir, threshold), rows(run_sql(data_dir, sql)))
+
+
 def test_a_week_runs_from_sunday_to_saturday(spark):
     days = table(spark, "day DATE", [(date(2024, 3, 24),), (date(2024, 3, 30),)])
     assert_rows(days.select(week_dates("day")), [([date(2024, 3, 24 + n) for n in range(7)],)] * 2)
