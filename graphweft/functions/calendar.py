@@ -16,9 +16,9 @@ def epoch_to_date(seconds: str, zone: str = "UTC") -> Column:
     return F.date_from_unix_date(F.floor(wall_clock / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_date(timestamp: str) -> Column:
-    """The UTC day of a timestamp."""
-    return epoch_to_date(f"unix_seconds({timestamp})")
+def timestamp_to_date(timestamp: str, zone: str = "UTC") -> Column:
+    """The calendar day in `zone` of a timestamp."""
+    return epoch_to_date(f"unix_seconds({timestamp})", zone)
 
 
 def week_start(day: str) -> Column:

@@ -22,11 +22,12 @@ _VIEW_SCHEMA = "object_label STRING, object_id BIGINT, user_id BIGINT, view_date
 class GraphStore:
     """The tables of one view graph, under one path.
 
-    Each merge is a union or a maximum, so batches may come in any order, or twice.
+    Each merge is a union or a maximum, so batches may come in any order, or twice. Days are cut in
+    `zone`, which must stay the same for the life of the store.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, zone: str = "UTC"):
+        self.spark, self.zone = spark, zone
         self.vertices = StoredTable(spark, f"{path}/vertices", _VERTEX_SCHEMA)
         self.views = StoredTable(spark, f"{path}/view_edges", _VIEW_SCHEMA, ["week_start"])
         self.status = KeyedTable(spark, f"{path}/object_status", STATUS_SCHEMA, OBJECT)
@@ -49,7 +50,7 @@ class GraphStore:
 
     def merge(self, view_events: DataFrame, commands: DataFrame | None = None) -> None:
         """Merge a batch of raw events and commands; invalid ones are set aside with a reason."""
-        views, in_weeks = by_week(events.valid_views(view_events).select(*VIEW).distinct())
+        views, in_weeks = by_week(events.valid_views(view_events, self.zone).select(*VIEW).distinct())
         hides = None if commands is None else events.valid_commands(commands).where("hidden")
         rejected = events.invalid_views(view_events).distinct()
 

@@ -7,7 +7,7 @@ ids are never an error: they give false, 0 or no rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.functions.calendar import day_set, parse_days, utc_date, week_start
+from graphweft.functions.calendar import day_set, parse_days, timestamp_to_date, week_start
 from graphweft.operators.views.events import LINK, OBJECT, VIEW, VIEWER, audience_of, visit_patterns
 from graphweft.plans.frames import aggregate, skew_join, with_match_flag
 
@@ -40,9 +40,12 @@ def count_viewers(requests: DataFrame, views: DataFrame) -> DataFrame:
     return _with_viewer_count(requests, views, OBJECT).select("request_id", "n_viewers")
 
 
-def count_viewers_week(requests: DataFrame, views: DataFrame) -> DataFrame:
-    """Count an object's distinct viewers in the Sunday-to-Saturday UTC week of `asked_at`."""
-    dated = requests.withColumn("day", utc_date("asked_at"))
+def count_viewers_week(requests: DataFrame, views: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Count an object's distinct viewers in the Sunday-to-Saturday week of `asked_at`.
+
+    `zone` is the one in which the days of `views` were cut.
+    """
+    dated = requests.withColumn("day", timestamp_to_date("asked_at", zone))
     counted = _with_viewer_count(
         dated.withColumn("week_start", week_start("day")),
         views.withColumn("week_start", week_start("view_date")),

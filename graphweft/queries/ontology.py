@@ -109,6 +109,11 @@ def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return axioms.list_entities(read_ontology(spark, data_dir))
 
 
+def subclass_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stated subclass edge, anonymous parents included."""
+    return axioms.subclass_edges(read_ontology(spark, data_dir))
+
+
 def class_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reflexive, transitive subclass closure of all named classes."""
     return axioms.subclass_closure(read_ontology(spark, data_dir))

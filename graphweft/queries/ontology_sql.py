@@ -128,6 +128,10 @@ SELECT DISTINCT s AS iri,
     left(s, length(s) - length({local_name("s")})) AS namespace, {local_name("s")} AS local_name
 FROM types WHERE kind IS NOT NULL"""
 
+SUBCLASS_EDGES = f"""
+WITH {SHARED}
+SELECT s AS sub, o AS sup, o_kind = 'blank' AS anonymous FROM links WHERE p = '{RDFS}subClassOf'"""
+
 SUBCLASS_CLOSURE = f"""
 WITH {SHARED}
 SELECT sup AS ancestor, sub AS descendant, distance FROM under

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweft.functions.calendar import utc_date
+from graphweft.functions.calendar import timestamp_to_date
 from graphweft.functions.uids import VIEW_EDGE, entity_id
 from graphweft.jobs.recommendations import RecommendationTable, answer_requests, prepare
 from graphweft.jobs.view_graph import GraphStore
@@ -168,7 +168,7 @@ def graph_incident_edges(
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data quality: how many view events are set aside, per day of arrival, label and reason."""
     rejected = events.invalid_views(_events(spark, data_dir))
-    dated = rejected.withColumn("received_date", utc_date("received_at"))
+    dated = rejected.withColumn("received_date", timestamp_to_date("received_at"))
     keys = ["received_date", "object_label", "reason"]
     return aggregate(dated, keys, "count(DISTINCT event_id) AS n_events")
 

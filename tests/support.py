@@ -61,10 +61,15 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, rows(expected))
 
 
+def plan_text(query: DataFrame) -> str:
+    """The physical plan as it stands."""
+    return query._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(query: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution settled on."""
     query.collect()
-    return query._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_text(query)
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every query that SQL can state must return exactly what DuckDB does, odd rows included."""
 
+import re
+
 import pytest
 
 from graphweft.queries import (
@@ -16,7 +18,7 @@ from graphweft.queries import (
     views,
     views_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_text, settings
 
 SQL = {
     reports.report_typed_rows: reports_sql.TYPED_REPORTS,
@@ -62,6 +64,7 @@ SQL = {
     ontology.describe_subject: ontology_sql.DESCRIPTIONS,
     ontology.direct_relatives: ontology_sql.DIRECT_RELATIVES,
     ontology.match_patterns: ontology_sql.PART_PATTERN_SOLUTIONS,
+    ontology.subclass_edges: ontology_sql.SUBCLASS_EDGES,
     ontology.class_descendants: ontology_sql.SUBCLASS_CLOSURE,
     ontology.inherit_restrictions: ontology_sql.INHERITED_RESTRICTIONS,
     ontology.disjointness_groups: ontology_sql.GROUP_MEMBERS,
@@ -97,4 +100,13 @@ SQL = {
 
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, SQL[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result))
+
+
+def test_filters_and_columns_reach_the_scans(spark, data_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_text(views.count_viewers(spark, data_dir))
+    assert "EqualTo(request_kind,count_views)" in plan and "GreaterThanOrEqual(view_ts,0)" in plan
+    assert "received_at" not in plan and "exclude_ids" not in plan

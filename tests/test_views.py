@@ -13,6 +13,7 @@ from graphweft.jobs.recommendations import RecommendationTable, answer_request
 from graphweft.jobs.view_graph import GraphStore
 from graphweft.operators.views import recommend
 from graphweft.operators.views.graph import ViewGraph, vertices_where
+from graphweft.operators.views.lookups import count_viewers_week
 from graphweft.operators.views.traversal import Hop, neighbors, two_hop_counts
 from graphweft.plans import pairs
 from graphweft.queries import views, views_sql
@@ -188,6 +189,16 @@ def test_a_week_runs_from_sunday_to_saturday(spark):
     assert_rows(days.select(week_dates("day")), [([date(2024, 3, 24 + n) for n in range(7)],)] * 2)
 
 
+def test_days_and_weeks_in_the_sites_own_zone(spark, odd_batch, tmp_path):
+    """An hour before midnight UTC, the new week has already begun in Berlin."""
+    store = GraphStore(spark, str(tmp_path), zone="Europe/Berlin")
+    store.merge(odd_batch[0])
+    request = [(1, "kit", 1, odd_rows.at(odd_rows.SUNDAY - odd_rows.HOUR))]
+    requests = table(spark, f"request_id BIGINT, {OBJECTS}, asked_at TIMESTAMP", request)
+    counts = count_viewers_week(requests, store.read().views, store.zone)
+    assert_rows(counts, [(1, date(2024, 3, 31), date(2024, 4, 6), 3)])
+
+
 def test_one_request(spark):
     links = table(spark, LINKS, [("job", user, o) for user in range(1, 6) for o in range(user + 1)])
     hidden = table(spark, OBJECTS, [("job", 0), ("job", 2)])
