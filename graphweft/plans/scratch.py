@@ -6,7 +6,6 @@ the optimizer sees their real size when it decides whether a join side may be br
 Each process works in a new subfolder of its own, and only ever removes what it wrote there.
 """
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,8 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphweft.filesystem import hadoop_path
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from graphweft.session import checkpoint_folder
 
 _lock = threading.Lock()
 _own_folders: dict[str, str] = {}
@@ -29,7 +27,7 @@ _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Return an unused path that all executors can reach."""
     with _lock:
-        shared = _shared_folder(spark)
+        shared = checkpoint_folder(spark)
         own = _own_folders.setdefault(shared, f"{shared}/graphweft-{uuid.uuid4().hex}")
     path = f"{own}/{name}-{uuid.uuid4().hex}"
     _temporary_paths.get([]).append(path)
@@ -93,9 +91,9 @@ def release_scratch(spark: SparkSession) -> None:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    # Encoded and compressed, a table can look a hundred times smaller than it is in memory, which
-    # would defeat the size check that guards broadcast joins.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
+    # Spark guards broadcast joins by file size. Snappy can't shrink data by much more than twenty
+    # times, whereas dictionaries can do so without limit.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -108,15 +106,3 @@ def _store_measured(rows: DataFrame, path: str, measure: str) -> tuple[DataFrame
 def _remove_own(spark: SparkSession, own_path: str) -> None:
     filesystem, location = hadoop_path(spark, own_path)
     filesystem.delete(location, True)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_DIR, None)
-    if folder:
-        return folder.rstrip("/")
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="graphweft-"))
-    return context.getCheckpointDir()

@@ -3,10 +3,15 @@
 The operators work in any session: none of them depends on the settings made here.
 """
 
+import atexit
+import shutil
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,3 +41,18 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.sql.artifact.isolation.enabled": "false",
     }
     return get_session(settings=local | dict(settings or {}))
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, as the session names it.
+
+    A session on a single machine needn't name one. It gets a new folder that lasts as long as the process.
+    """
+    context = spark.sparkContext
+    if not (spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()):
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+        own_folder = tempfile.mkdtemp(prefix="graphweft-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
+    return (spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()).rstrip("/")

@@ -15,6 +15,7 @@ from graphweft.plans.caching import computed_once
 from graphweft.plans.components import connected_components
 from graphweft.plans.frames import together, with_group_total
 from graphweft.plans.paths import reachable, shortest_paths
+from graphweft.session import CHECKPOINT_DIR
 from tests.brute_force.ontology import reach
 from tests.support import assert_rows, executed_plan, rows, settings, table
 
@@ -166,7 +167,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark):
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3))
-    assert all(spark.conf.get(scratch.CHECKPOINT_DIR) in name for name in stored.inputFiles())
+    assert all(spark.conf.get(CHECKPOINT_DIR) in name for name in stored.inputFiles())
 
 
 def test_temporary_tables_go_but_results_and_shared_tables_stay(spark):
@@ -189,7 +190,7 @@ def test_temporary_tables_go_but_results_and_shared_tables_stay(spark):
 
 def test_releasing_scratch_leaves_other_files(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_own_folders", {})
-    foreign = Path(spark.conf.get(scratch.CHECKPOINT_DIR), "graphweft-of-another-run")
+    foreign = Path(spark.conf.get(CHECKPOINT_DIR), "graphweft-of-another-run")
     foreign.mkdir()
     own = Path(scratch.scratch_path(spark, "table"))
     own.mkdir(parents=True)
@@ -199,5 +200,5 @@ def test_releasing_scratch_leaves_other_files(spark, monkeypatch):
 
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
