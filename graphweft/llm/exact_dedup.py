@@ -28,6 +28,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 _HEADER = "doc_id BIGINT, digest BINARY, n_code_points BIGINT"
 _LOCATOR = ["file", "row"]
