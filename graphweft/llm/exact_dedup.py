@@ -108,11 +108,12 @@ class ExactDeduplicator:
             .selectExpr(*_LOCATOR, "anchor.file AS anchor_file", "anchor.row AS anchor_row")
             .where("file != anchor_file OR row != anchor_row")
         )
-        wanted = hits.selectExpr("stack(2, file, row, anchor_file, anchor_row) AS (file, row)")
-        contents = materialize(self._fetch(wanted).selectExpr(*_LOCATOR, f"{_normalised('document.text')} AS own"))
-        expected = contents.toDF("anchor_file", "anchor_row", "expected")
-        collisions = (
-            skew_join(hits.join(contents, _LOCATOR), expected, ["anchor_file", "anchor_row"])
+        found = self._fetch(hits).selectExpr(*_LOCATOR, "digest", f"{_normalised('document.text')} AS own")
+        expected = self._fetch(hits.selectExpr("anchor_file AS file", "anchor_row AS row")).selectExpr(
+            "digest", f"{_normalised('document.text')} AS expected"
+        )
+        collisions = materialize(
+            skew_join(found, expected, ["digest"])
             .where("own != expected")
             .selectExpr(*_LOCATOR, "concat('=', own) AS variant")
         )
@@ -120,7 +121,7 @@ class ExactDeduplicator:
         self._seen.append(checked, batch_token(batch, batch_id))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """Read the (file, row, document) at each locator, opening only the files that are named.
+        """Read the log's entry at each locator, opening only the files that are named.
 
         Locators travel as one bit per row. While that is small enough for Spark to broadcast, no
         document is shuffled.
@@ -128,9 +129,9 @@ class ExactDeduplicator:
         blocks = locators.selectExpr("file", "row DIV 64 AS block", "shiftleft(1L, int(row % 64)) AS bit")
         masks = materialize(aggregate(blocks, ["file", "block"], "bit_or(bit) AS mask"))
         files = [f"{self._log}/{name}" for (name,) in masks.select("file").distinct().collect()]
-        log = self.spark.read.parquet(*files or [self._log]).selectExpr(*_LOCATE, "document")
+        log = self.spark.read.parquet(*files or [self._log]).selectExpr(*_LOCATE, "digest", "document")
         located = log.withColumn("block", F.expr("row DIV 64")).join(masks, ["file", "block"])
-        return located.where("getbit(mask, int(row % 64)) = 1").select(*_LOCATOR, "document")
+        return located.where("getbit(mask, int(row % 64)) = 1").drop("block", "mask")
 
 
 def deduplicate(docs: DataFrame, path: str | None = None) -> ExactDeduplicator:
