@@ -1,7 +1,7 @@
 """One tolerant pass over an HTML page that finds its text and hashes its element subtrees."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 
 import xxhash
@@ -12,11 +12,12 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol "
     "p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Inline elements whose end tag also ends the blocks that were left open inside them.
+_CONTAINERS = frozenset("a button object select svg template".split())
 # Elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end an open element: the elements that they end, and those that they don't look past.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _BLOCKS),
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dd": ({"dd", "dt"}, {"dl"}),
     "dt": ({"dd", "dt"}, {"dl"}),
@@ -32,6 +33,8 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*+>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Eight digits already lie beyond Unicode, and `unescape` fails on thousands.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -45,6 +48,8 @@ class Element:
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.first = self.stop = first
         self.is_block = tag in _BLOCKS
+        self.depth = parent.depth + 1 if parent else 0
+        self.block_depth = parent.block_depth if parent and not self.is_block else self.depth
         self.path = xxhash.xxh3_64_intdigest(tag.encode(), parent.path if parent else 0)
         self.content: list[str] = []
         self.fingerprint = self.n_chars = 0
@@ -61,7 +66,7 @@ class Outline:
         self.pieces: list[str | None] = []
         self.root = self._current = Element("", "", None, 0)
         self.elements: list[Element] = []
-        self._n_open: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -75,7 +80,8 @@ class Outline:
             self._close()
 
     def _add_text(self, text: str) -> None:
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
         self.pieces.append(text)
         if trimmed := text.strip():
             self._current.content.append(trimmed)
@@ -84,41 +90,34 @@ class Outline:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end("p")
-        if tag in _IMPLIED_ENDS:
-            self._end_implied(*_IMPLIED_ENDS[tag])
-        if tag == "br":
+        elif tag == "a":
+            self._end("a")
+        elif tag == "br":
             self.pieces.append(" ")
+        if tag in _IMPLIED_ENDS:
+            ended, limits = _IMPLIED_ENDS[tag]
+            innermost = max(ended | limits, key=lambda other: self._depths[other][-1:])
+            if innermost in ended:
+                self._end(innermost)
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             self._current = Element(tag, attributes, self._current, len(self.pieces))
             self.elements.append(self._current)
-            self._n_open[tag] += 1
-
-    def _end_implied(self, ended: set[str], limits: set[str]) -> None:
-        if any(self._n_open[tag] for tag in ended):
-            element = self._current
-            while element.tag not in ended and element.tag not in limits:
-                element = element.parent
-            if element.tag in ended:
-                self._end(element.tag)
+            self._depths[tag].append(self._current.depth)
 
     def _end(self, tag: str) -> None:
-        if self._n_open[tag] and (tag in _BLOCKS or self._is_open_in_this_block(tag)):
+        """Close the innermost open element with this tag; an inline one only within its own block."""
+        depths = self._depths[tag]
+        if depths and (tag in _BLOCKS or tag in _CONTAINERS or depths[-1] > self._current.block_depth):
             while self._close() != tag:
                 pass
         elif tag == "p":
             self.pieces.append(None)
 
-    def _is_open_in_this_block(self, tag: str) -> bool:
-        element = self._current
-        while element.tag != tag and not element.is_block:
-            element = element.parent
-        return element.tag == tag
-
     def _close(self) -> str:
         element, self._current = self._current, self._current.parent
         element.stop = len(self.pieces)
         element.fingerprint = xxhash.xxh3_64_intdigest("\0".join(element.content).encode(), element.path) >> 1
-        self._n_open[element.tag] -= 1
+        self._depths[element.tag].pop()
         if element.is_block:
             self.pieces.append(None)
         if element.parent and element.n_chars:

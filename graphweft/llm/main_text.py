@@ -61,7 +61,7 @@ def main_text(page: Outline, template: Set[int], fixed_template: Set[int]) -> st
 def _declared_parts(page: Outline) -> tuple[list[Element], list[Element]]:
     """The elements that are marked as furniture, and those that are marked as the article."""
     words = {element: _label_words(element) for element in page.elements}
-    mains = [each for each in page.elements if each.tag == "main" or words[each] == {"main"}]
+    mains = [each for each in page.elements if each.tag == "main" or (each.tag, words[each]) == ("div", {"main"})]
     articles = [each for each in page.elements if each.tag == "article"]
     in_article = _inside(articles + mains, len(page.pieces))
     titles = [each for each in page.elements if each.tag == "h1" and in_article[each.first]]

@@ -30,6 +30,7 @@ from tests.support import assert_rows, rows, table
         ('<main><article>a</article><div id="comments"><article>c</article></div></main>', "a"),
         ('<form><div class="sidebar-layout"><main>a</main><div class="sidebar">s</div></div></form>', "a"),
         ('<body class="nav"><div class="has-sidebar"><p><b>a<p>b</div><nav><b>n</nav>c', "a\nb\nc"),
+        ("<button><div>Click</button>body", "body"),
         ('<div class="ad">x</div><p>out</p><article></article>', ""),
     ],
 )
@@ -37,6 +38,12 @@ def test_single_pages(page, text):
     assert main_text(Outline(page), set(), set()) == text
 
 
+def test_hostile_pages_take_linear_time():
+    unclosed = "<i><li><ul><p>" + "<b>" * 50_000 + "</i>" * 50_000 + "<div>" * 50_000 + "<li></li>" * 50_000
+    references = f"&#{'9' * 5000}; &#{'0' * 5000}65;"
+    assert main_text(Outline(unclosed + references), set(), set()) == "\N{REPLACEMENT CHARACTER} A"
+
+
 def test_only_what_recurs_on_the_same_host_is_deleted(spark):
     def plain(n):
         return f"<div class=x{n}><p>Welcome to our site</p>Visitor {n}</div><p>{prose(n, 9)}<div>Small print</div>"
