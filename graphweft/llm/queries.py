@@ -72,6 +72,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str, ledger_path: str | None
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every policy and rule, how many documents and words that rule alone removes."""
+    return quality.ablations(quality.build_ledger(read_corpus_table(spark, data_dir, "documents")))
+
+
 def tokenized(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Each document's token ids, with digests of the ids and of the text that they decode to."""
     encoded = bpe.encode_documents(docs, bpe.load_vocabulary(vocabulary_path), round_trip=True)

@@ -19,6 +19,7 @@ COLUMNS = {
     queries.quality_verdicts: (
         "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept failure_bits"
     ),
+    queries.quality_rule_ablations: "policy rule n_failing n_kept n_regained words_regained",
     queries.token_digests: "doc_id n_tokens ids_sha256 decoded_sha256",
     queries.near_duplicates: "doc_id fingerprint component_id",
     queries.exact_duplicates: "doc_id keep_id group_size kept text_sha256",
