@@ -20,6 +20,8 @@ from graphweft.llm.words import run_starts, scramble
 _UNKNOWN = 1 << 29
 # An anchor holds, from its highest bits down, a length, a reach and most of a name.
 _LENGTH_BITS, _REACH_BITS, _NAME_BITS = 5, 7, 52
+# So many windows are parsed at a time, which bounds the memory that a long text takes.
+_PORTION = 1 << 15
 
 
 class Symbols(NamedTuple):
@@ -53,6 +55,11 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     best symbol is long enough to be rare, a fifth of the window, and then has the shortest context,
     which lets most neighbouring windows choose it too. A window without any gets the anchor 0.
     """
+    portions = (words[start : start + _PORTION + window - 1] for start in range(0, len(words), _PORTION))
+    return np.concatenate([_best_symbols(portion, window)[:_PORTION] for portion in portions])
+
+
+def _best_symbols(words: np.ndarray, window: int) -> np.ndarray:
     enough = min(max(window // 5, 2), (1 << _LENGTH_BITS) - 1)
     n_rounds = math.ceil(math.log(enough, 4 / 3)) + 2
     # Row k holds the best offer to the 2**k windows from each position on; `window` columns pad the left.

@@ -24,4 +24,4 @@ def take_rows(docs: DataFrame, wanted: DataFrame, content: Sequence[str] = ("tex
     """
     distinct = docs.selectExpr("struct(*) AS document", *row_key(content)).dropDuplicates(ROW_KEY)
     matched = distinct.join(wanted.where("n_copies > 0").select(*ROW_KEY, "n_copies"), ROW_KEY)
-    return matched.selectExpr("inline(array_repeat(document, CAST(n_copies AS INT)))")
+    return matched.selectExpr("document", "explode(sequence(1, n_copies))").select("document.*")

@@ -5,6 +5,7 @@ its character n-grams, so a spelling that training never saw still shares most o
 one that it did. Embeddings and softmax are trained together by gradient descent.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 from graphweft.llm.words import Words, enumerate_groups, offsets_of, run_starts, scramble, small_batches
 
 _N_CLASSES = 2
+# So many letters are cut into n-grams at a time, which bounds the memory that a long text takes.
+_PORTION = 1 << 15
 # Adam's decay rates for the mean and for the mean square of a gradient.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -49,37 +52,48 @@ class SubwordBags:
         distinct, self.word = words.vocabulary()
         self.n_texts, self.n_distinct = len(texts), len(distinct)
         self.text = np.repeat(np.arange(len(texts)), words.counts)
-
+        self._settings = settings
         # The spaces around a word mark its start and its end.
         spelled = b" " + b"".join(distinct.to_numpy(zero_copy_only=False))
-        letters = np.frombuffer(spelled.decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-        word_at = np.cumsum(letters == ord(" ")) - 1
-        hashes, owners, buckets = scramble(letters), [], []
-        for size in range(2, max(settings.ngram_sizes) + 1):
-            hashes = scramble(hashes[:-1] + letters[size - 1 :])
-            if size in settings.ngram_sizes:
-                inside = np.flatnonzero(word_at[: len(hashes)] == word_at[size - 2 : -1])
-                owners.append(word_at[inside])
-                buckets.append((hashes[inside] % settings.n_buckets).astype(np.int64))
-        self.owner, self.bucket = np.concatenate(owners), np.concatenate(buckets)
-        self.sizes = np.maximum(self.totals(np.ones(len(self.owner))), 1)
+        self._letters = np.frombuffer(spelled.decode().encode("utf-32-le"), "<u4")
+        lengths = np.diff(np.flatnonzero(self._letters == ord(" "))) + 1
+        n_subwords = sum(np.maximum(lengths - size + 1, 0) for size in settings.ngram_sizes)
+        self.sizes = np.maximum(self._by_text(n_subwords), 1)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
-        """Add up, text by text, a value for each entry of `bucket`."""
-        per_word = np.bincount(self.owner, values, self.n_distinct)
-        return np.bincount(self.text, per_word[self.word], self.n_texts)
+        """Add up each text's bag, given a value for every bucket."""
+        per_word = np.zeros(self.n_distinct)
+        for owner, bucket in self._subwords():
+            sums = np.bincount(owner - owner[0], values[bucket])
+            per_word[owner[0] : owner[-1] + 1] += sums
+        return self._by_text(per_word)
 
     def counts(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The (text, bucket, count) entries of the bags, for the buckets that `wanted` flags."""
-        chosen = np.flatnonzero(wanted[self.bucket])
-        chosen = chosen[np.argsort(self.owner[chosen], kind="stable")]
-        per_word = np.bincount(self.owner[chosen], minlength=self.n_distinct)
+        chosen = [(owner * len(wanted) + bucket)[wanted[bucket]] for owner, bucket in self._subwords()]
+        owner, bucket = np.divmod(np.sort(np.concatenate([np.zeros(0, np.int64), *chosen])), len(wanted))
+        per_word = np.bincount(owner, minlength=self.n_distinct)
         token, position = enumerate_groups(per_word[self.word])
-        buckets = self.bucket[chosen][offsets_of(per_word)[self.word][token] + position]
-        entries = np.sort(self.text[token] * len(wanted) + buckets)
+        entries = np.sort(self.text[token] * len(wanted) + bucket[offsets_of(per_word)[self.word][token] + position])
         starts = run_starts(entries)
         return *np.divmod(entries[starts], len(wanted)), np.diff(starts, append=len(entries))
 
+    def _by_text(self, per_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self.text, per_word[self.word], self.n_texts)
+
+    def _subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Non-empty portions of (distinct word, bucket) entries, in which the words ascend."""
+        sizes, words_before = self._settings.ngram_sizes, 0
+        for start in range(0, len(self._letters), _PORTION):
+            letters = self._letters[start : start + _PORTION + max(sizes) - 1].astype(np.uint64)
+            word_at = words_before + np.cumsum(letters == ord(" ")) - 1
+            words_before, hashes = word_at[:_PORTION][-1] + 1, scramble(letters)
+            for size in range(2, max(sizes) + 1):
+                hashes = scramble(hashes[:-1] + letters[size - 1 :])
+                inside = np.flatnonzero((word_at[: len(hashes)] == word_at[size - 2 : -1])[:_PORTION])
+                if size in sizes and len(inside):
+                    yield word_at[inside], (hashes[inside] % self._settings.n_buckets).astype(np.int64)
+
 
 @dataclass(frozen=True)
 class SubwordModel:
@@ -103,7 +117,7 @@ class SubwordModel:
         The layer is linear, so applying it before averaging gives the same logits with less work.
         """
         bags = SubwordBags(texts, self.settings)
-        margin = bags.totals(margins[bags.bucket]) / bags.sizes + self.bias[1] - self.bias[0]
+        margin = bags.totals(margins) / bags.sizes + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -margin))
 
 

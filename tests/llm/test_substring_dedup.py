@@ -56,9 +56,11 @@ def test_a_name_spells_one_passage_and_equal_windows_share_their_anchor(n_distin
                     assert window_anchors(names[at : at + window], window)[0] == anchor
 
 
-def test_most_neighbouring_windows_share_an_anchor():
+def test_most_neighbouring_windows_share_an_anchor_wherever_a_long_text_is_cut():
     names = scramble(np.random.default_rng(0).integers(1, 5000, 100_000).astype(np.uint64))
-    assert len(run_starts(window_anchors(names, 35))) < len(names) / 8
+    anchors = window_anchors(names, 35)
+    assert len(run_starts(anchors)) < len(names) / 8
+    assert (window_anchors(names[1234:], 35) == anchors[1234:]).all()
 
 
 @pytest.mark.parametrize("window, n_distinct", [(1, 900), (6, 3), (35, 2), (35, 500)])

@@ -66,8 +66,10 @@ def test_unseen_misspellings_score_like_the_words_they_resemble():
 
 
 def test_bags_hold_the_character_ngrams_of_each_word():
-    bags = SubwordBags(pa.array(["Größe a größe", "", "😀"]), SubwordSettings(ngram_sizes=(3, 4)))
-    assert list(bags.totals(np.ones(len(bags.bucket)))) == [2 * (5 + 4) + 1, 0, 1]
+    settings = SubwordSettings(ngram_sizes=(3, 4))
+    bags = SubwordBags(pa.array(["Größe a größe", "", "😀", "x" * 99_999, "ab"]), settings)
+    assert list(bags.totals(np.ones(settings.n_buckets))) == [2 * (5 + 4) + 1, 0, 1, 99_999 + 99_998, 3]
+    assert list(bags.sizes) == [19, 1, 1, 199_997, 3]
 
 
 def test_gradients_are_those_of_a_softmax_over_mean_embeddings():
