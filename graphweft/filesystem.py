@@ -1,5 +1,6 @@
 """Paths on whichever Hadoop-compatible file system the session is configured for."""
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,34 @@ def folder_depth(spark: SparkSession, path: str) -> int:
     return filesystem.makeQualified(location).depth() - int(filesystem.isFile(location))
 
 
-def subfolders(spark: SparkSession, path: str, holding: str) -> list[str]:
-    """List, sorted, the names of the direct subfolders that hold a file called `holding`."""
-    filesystem, pattern = hadoop_path(spark, f"{path}/*/{holding}")
-    found = filesystem.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def hidden_paths(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders under `path` that Spark's readers skip: their names start with `_` or `.`."""
+    filesystem, level = hadoop_path(spark, path)
+    found: list[str] = []
+    while len(filesystem.globStatus(level.suffix("/*")) or []):
+        hidden = (status.getPath().toString() for status in filesystem.globStatus(level.suffix("/[_.]*")))
+        outer = tuple(f"{name}/" for name in found)
+        found += [name for name in hidden if not name.startswith(outer)]
+        level = level.suffix("/*")
+    return found
+
+
+class Folder:
+    """Small text files, named relative to one folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._filesystem, self._location = hadoop_path(spark, path)
+
+    def has(self, name: str) -> bool:
+        """Whether the file exists."""
+        return self._filesystem.exists(self._location.suffix(f"/{name}"))
+
+    def read(self, name: str) -> str:
+        """The file's text."""
+        with closing(self._filesystem.open(self._location.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create(self, name: str, text: str) -> None:
+        """Write a new file; fails if it exists."""
+        with closing(self._filesystem.create(self._location.suffix(f"/{name}"), False)) as stream:
+            stream.write(bytearray(text.encode()))

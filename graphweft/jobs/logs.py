@@ -1,6 +1,7 @@
 """Jobs over server logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from graphweft.operators.logs.records import assemble_records, in_blocks, parse_records, record_table
 from graphweft.sources.stored import KeyedTable, StoredTable
@@ -19,14 +20,23 @@ _TABLE_RECORD = (
 
 
 def json_records(spark: SparkSession, path: str) -> StoredTable:
-    """A folder of log records as JSON lines."""
-    return StoredTable(spark, path, _JSON_RECORD, file_format="json")
+    """A growing folder of log records as JSON lines, in which any reader finds each record once."""
+    return StoredTable(spark, path, _JSON_RECORD, file_format="json", merge_every=None)
+
+
+def exported_records(lines: DataFrame, separator: str = "\n") -> DataFrame:
+    """The records of (file_name, block, position, line) rows, with the columns of the JSON export."""
+    records = parse_records(assemble_records(lines), separator, keep_pipes=False)
+    return records.select(*StructType.fromDDL(_JSON_RECORD).names)
 
 
 def log_files_to_json(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Reassemble the records of log files, write them as JSON lines and return what was written."""
-    records = parse_records(assemble_records(read_lines(spark, input_path)), keep_pipes=False)
-    return json_records(spark, output_path).replace(records)
+    """Reassemble the records of log files, write them as JSON lines and return what was written.
+
+    `output_path` must not exist yet, so an export is never mixed with an earlier one.
+    """
+    exported_records(read_lines(spark, input_path)).write.json(output_path, mode="errorifexists")
+    return spark.read.schema(_JSON_RECORD).json(output_path)
 
 
 def preview(records: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -39,6 +49,6 @@ def load_record_table(lines: DataFrame, table_path: str) -> DataFrame:
 
     A file that is loaded again replaces its earlier records.
     """
-    table = KeyedTable(lines.sparkSession, table_path, _TABLE_RECORD, ["file_name"], max_changes=None)
+    table = KeyedTable(lines.sparkSession, table_path, _TABLE_RECORD, ["file_name"])
     table.upsert(record_table(assemble_records(in_blocks(lines))))
     return table.read()

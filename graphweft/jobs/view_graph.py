@@ -9,7 +9,7 @@ from graphweft.operators.views.events import OBJECT, VIEW
 from graphweft.operators.views.graph import ViewGraph, vertices_of
 from graphweft.plans.frames import together, union_all
 from graphweft.plans.scratch import materialize_measured
-from graphweft.sources.stored import KeyedTable, StoredTable
+from graphweft.sources.stored import DistinctTable, KeyedTable, StoredTable
 from graphweft.sources.tables import SCHEMAS
 
 STATUS_SCHEMA = (
@@ -28,11 +28,11 @@ class GraphStore:
 
     def __init__(self, spark: SparkSession, path: str, zone: str = "UTC"):
         self.spark, self.zone = spark, zone
-        self.vertices = StoredTable(spark, f"{path}/vertices", _VERTEX_SCHEMA)
+        self.vertices = DistinctTable(spark, f"{path}/vertices", _VERTEX_SCHEMA)
         self.views = StoredTable(spark, f"{path}/view_edges", _VIEW_SCHEMA, ["week_start"])
         self.status = KeyedTable(spark, f"{path}/object_status", STATUS_SCHEMA, OBJECT)
-        self.rejected_views = quarantine(spark, f"{path}/rejected_views", "view_events")
-        self.rejected_commands = quarantine(spark, f"{path}/rejected_commands", "object_commands")
+        self.rejected_views = quarantine(spark, f"{path}/rejected_views", "view_events", DistinctTable)
+        self.rejected_commands = quarantine(spark, f"{path}/rejected_commands", "object_commands", DistinctTable)
 
     def read(self) -> ViewGraph:
         """The graph as of now."""
@@ -49,7 +49,10 @@ class GraphStore:
         return self.read()
 
     def merge(self, view_events: DataFrame, commands: DataFrame | None = None) -> None:
-        """Merge a batch of raw events and commands; invalid ones are set aside with a reason."""
+        """Merge a batch of raw events and commands; invalid ones are set aside with a reason.
+
+        For the events, only the stored weeks that they fall into are read.
+        """
         views, in_weeks = by_week(events.valid_views(view_events, self.zone).select(*VIEW).distinct())
         hides = None if commands is None else events.valid_commands(commands).where("hidden")
         rejected = events.invalid_views(view_events).distinct()
@@ -57,8 +60,8 @@ class GraphStore:
         # Vertices go first, so that a stop never leaves an edge without its ends.
         together(
             self.spark,
-            lambda: self.add_vertices(vertices_of(views, hides)),
-            lambda: self.rejected_views.insert_missing(rejected, ["event_id"]),
+            lambda: self.vertices.append(vertices_of(views, hides)),
+            lambda: self.rejected_views.append(rejected),
         )
         merges = [lambda: self.views.insert_missing(views, VIEW, among=in_weeks)]
         if commands is not None:
@@ -73,12 +76,12 @@ class GraphStore:
         changes = events.valid_commands(commands)
         current = self.status.read(only=changes.select(*OBJECT).distinct())
         self.status.upsert(events.latest_status(union_all(current, changes)))
-        self.rejected_commands.insert_missing(events.invalid_commands(commands).distinct(), ["command_id"])
+        self.rejected_commands.append(events.invalid_commands(commands).distinct())
 
 
-def quarantine(spark: SparkSession, path: str, table: str) -> StoredTable:
+def quarantine(spark: SparkSession, path: str, table: str, kind: type[StoredTable] = StoredTable) -> StoredTable:
     """A table for the rows of an input table that were set aside, each with its `reason`."""
-    return StoredTable(spark, path, f"{SCHEMAS[table]}, reason STRING")
+    return kind(spark, path, f"{SCHEMAS[table]}, reason STRING")
 
 
 def by_week(views: DataFrame) -> tuple[DataFrame, Column]:

@@ -49,6 +49,21 @@ def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], nam
     )
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's size check lets it broadcast a stored table, so that no join shuffles it."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
+
+
+def missing_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the stored `rows` whose keys `table` lacks.
+
+    While the rows are few enough to broadcast, the first join lets Spark scan the table without
+    shuffling it.
+    """
+    return rows.join(table.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
     """Add the aliased SQL aggregate `total` of each row's group; keys must not be null.
 
@@ -78,7 +93,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]

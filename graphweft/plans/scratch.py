@@ -93,7 +93,8 @@ def release_scratch(spark: SparkSession) -> None:
 def _store(rows: DataFrame, path: str) -> DataFrame:
     # Spark guards broadcast joins by file size. Snappy can't shrink data by much more than twenty
     # times, whereas dictionaries can do so without limit.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
+    options = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows.write.options(**options).parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

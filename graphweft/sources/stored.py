@@ -5,22 +5,26 @@ that stops halfway changes nothing, a write costs only as much as the change, an
 is ever removed. A table takes one writer at a time.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graphweft.filesystem import subfolders
-from graphweft.plans.frames import empty_table
+from graphweft.plans.frames import empty_table, missing_from
+from graphweft.sources.commits import CommitLog, Contents, subfolder
 
-_SNAPSHOT = "snapshot"
-_CHANGE = "change"
+MERGE_EVERY = 16
+_KEPT_TOKENS = 16
 
 
 class StoredTable:
-    """A folder of files that grows by appends and can be replaced as a whole."""
+    """A folder of files that grows by appends and can be replaced as a whole.
+
+    Each `merge_every` writes are merged into one, as are each `merge_every` of those, and so on. A
+    read therefore opens, and a row is copied, a number of times that grows only with the logarithm of
+    the number of writes. With None, nothing is merged, and appended files hold each row once.
+    """
 
     def __init__(
         self,
@@ -29,9 +33,10 @@ class StoredTable:
         schema: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        merge_every: int | None = MERGE_EVERY,
     ):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.partition_by, self.file_format = list(partition_by), file_format
+        self.partition_by, self.file_format, self.merge_every = list(partition_by), file_format, merge_every
         self.columns = StructType.fromDDL(schema).names
 
     @staticmethod
@@ -43,65 +48,96 @@ class StoredTable:
     @staticmethod
     def load(spark: SparkSession, path: str) -> DataFrame:
         """Read what `save` last stored at `path`."""
-        commits = subfolders(spark, path, holding="_SUCCESS")
-        if not commits:
+        snapshot = CommitLog(spark, path).contents.snapshot
+        if not snapshot:
             raise FileNotFoundError(f"No table has been saved at {path}.")
-        return spark.read.parquet(f"{path}/{commits[-1]}")
+        return spark.read.parquet(f"{path}/{subfolder(*snapshot)}")
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether any write to the table at `path` has been completed."""
+        return bool(CommitLog(spark, path).contents.live)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the returned table."""
-        return self._scan(self._live_commits()).select(*self.columns)
+        return self._combine(self._log().contents.live)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        """Add rows and return them as stored. Repeating a recent append's `token` adds nothing."""
+        return self._combine([self._add(rows.select(*self.columns), token)])
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows. A second append with the same `token` is skipped."""
-        if not (token and any(f"_{token}_" in commit for commit in self._commits())):
-            self._write(rows.select(*self.columns), token or _CHANGE)
+    def missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
+        """The rows whose keys aren't stored yet; `among` narrows where to look for them."""
+        return missing_from(self.read() if among is None else self.read().where(among), rows, keys)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
-        """Append the rows whose keys aren't stored yet; `among` narrows where to look for them."""
-        stored = self.read() if among is None else self.read().where(among)
-        # Against a small batch, this first join lets Spark scan the table without shuffling it.
-        present = stored.join(rows, list(keys), "left_semi")
-        self.append(rows.join(present, list(keys), "left_anti"))
+        """Append the `missing` rows."""
+        self.append(self.missing(rows, keys, among))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Supersede all earlier writes and return the new content."""
-        self._write(rows.select(*self.columns), _SNAPSHOT)
+        log = self._log()
+        log.contents = Contents(snapshot=[log.next], tokens=log.contents.tokens)
+        self._write(rows.select(*self.columns), log)
         return self.read()
 
     def compact(self) -> None:
         """Fold all writes into one, after which older subfolders are no longer read."""
         self.replace(self.read())
 
-    def _commits(self) -> list[str]:
-        return subfolders(self.spark, self.path, holding="_SUCCESS")
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
 
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        snapshots = [index for index, name in enumerate(commits) if f"_{_SNAPSHOT}_" in name]
-        return commits[max(snapshots, default=0) :]
+    def _combine(self, commits: Sequence[int]) -> DataFrame:
+        """What one commit must hold to stand for several consecutive ones."""
+        return self._scan(commits).select(*self.columns)
 
-    def _scan(self, commits: Sequence[str], extra: str = "") -> DataFrame:
-        schema = f"{self.schema}{extra}, commit STRING"
+    def _scan(self, commits: Sequence[int], extra: str = "") -> DataFrame:
+        schema = f"{self.schema}{extra}, commit BIGINT"
         if not commits:
             return empty_table(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([f"{self.path}/{name}" for name in commits], basePath=self.path)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        commits = self._commits()
-        number = int(commits[-1].removeprefix("commit=").split("_")[0]) + 1 if commits else 1
+        return reader.load([f"{self.path}/{subfolder(number)}" for number in commits], basePath=self.path)
+
+    def _add(self, rows: DataFrame, token: str | None) -> int:
+        log = self._log()
+        tiers, tokens, number = log.contents.tiers, log.contents.tokens, log.next
+        if token in tokens:
+            return tokens[token]
+        if token:
+            log.contents.tokens = dict([*tokens.items(), (token, number)][-_KEPT_TOKENS:])
+        tiers[0].append(number)
+        self._write(rows, log)
+
+        level = 0
+        while self.merge_every and len(tiers[level]) >= max(self.merge_every, 2):
+            merged, tiers[level] = self._combine(tiers[level]), []
+            level += 1
+            if level == len(tiers):
+                tiers.append([])
+            tiers[level].append(log.next)
+            self._write(merged, log)
+        return number
+
+    def _write(self, rows: DataFrame, log: CommitLog) -> None:
         writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/commit={number:010d}_{label}_{uuid.uuid4().hex[:12]}"
+            f"{self.path}/{subfolder(log.announce())}"
         )
 
 
+class DistinctTable(StoredTable):
+    """A set of rows. Appending distinct rows never reads the table; repeats vanish when it is read."""
+
+    def _combine(self, commits: Sequence[int]) -> DataFrame:
+        rows = super()._combine(commits)
+        return rows.distinct() if len(commits) > 1 else rows
+
+
 class KeyedTable(StoredTable):
     """A table in which the latest write of a key replaces all earlier rows with that key.
 
-    Changes are merged when the table is read. After `max_changes` of them the table is compacted,
-    which keeps reads cheap under a long-running stream.
+    Partition columns must be determined by the key.
     """
 
     def __init__(
@@ -110,30 +146,33 @@ class KeyedTable(StoredTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        max_changes: int | None = 64,
+        partition_by: Sequence[str] = (),
+        merge_every: int | None = MERGE_EVERY,
     ):
-        super().__init__(spark, path, schema)
-        self.keys, self.max_changes = list(keys), max_changes
+        super().__init__(spark, path, schema, partition_by, merge_every=merge_every)
+        self.keys = list(keys)
 
     def read(self, only: DataFrame | None = None, among: Column | None = None) -> DataFrame:
         """The current rows, or just those whose keys occur in `only` and meet the filter `among`."""
-        commits = self._live_commits()
+        rows = self._combine(self._log().contents.live, only, among)
+        return rows.where("_deleted IS NOT TRUE").drop("_deleted")
+
+    def upsert(self, rows: DataFrame, delete_when: str = "false", token: str | None = None) -> None:
+        """Insert or replace keys; rows that meet the SQL condition `delete_when` remove theirs."""
+        self._add(rows.selectExpr(*self.columns, f"{delete_when} AS _deleted"), token)
+
+    def _combine(
+        self, commits: Sequence[int], only: DataFrame | None = None, among: Column | None = None
+    ) -> DataFrame:
         rows = self._scan(commits, ", _deleted BOOLEAN")
         if among is not None:
             rows = rows.where(among)
         if only is not None:
             rows = _matching(rows, only, self.keys)
         if len(commits) > 1:
-            rows = rows.selectExpr("*", "CAST(substring_index(commit, '_', 1) AS BIGINT) AS _number")
-            latest = rows.groupBy(*self.keys).agg(F.expr("max(_number) AS _number"))
-            rows = _matching(rows, latest, [*self.keys, "_number"])
-        return rows.where("_deleted IS NOT TRUE").select(*self.columns)
-
-    def upsert(self, rows: DataFrame, delete_when: str = "false") -> None:
-        """Insert or replace keys; rows that meet the SQL condition `delete_when` remove theirs."""
-        self._write(rows.selectExpr(*self.columns, f"{delete_when} AS _deleted"), _CHANGE)
-        if self.max_changes and len(self._live_commits()) > self.max_changes:
-            self.compact()
+            latest = rows.groupBy(*self.keys).agg(F.expr("max(commit) AS commit"))
+            rows = _matching(rows, latest, [*self.keys, "commit"])
+        return rows.select(*self.columns, "_deleted")
 
 
 def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,15 +1,15 @@
 """Streaming jobs over server logs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweft.jobs.logs import json_records
+from graphweft.jobs.logs import exported_records, json_records
 from graphweft.operators.logs.activity import hourly_level_counts
-from graphweft.operators.logs.records import BLOCK_BITS, assemble_records, in_blocks, parse_records
+from graphweft.operators.logs.records import BLOCK_BITS, assemble_records, in_blocks
 from graphweft.plans.frames import aggregate, union_all
 from graphweft.plans.scratch import materialize
 from graphweft.sources.stored import KeyedTable
-from graphweft.sources.text import stream_lines, with_positions
+from graphweft.sources.text import report_skipped, stream_lines, with_positions
 from graphweft.streaming.runner import (
     DEFAULT_INTERVAL,
     BatchHandler,
@@ -19,9 +19,11 @@ from graphweft.streaming.runner import (
 )
 
 _COUNT_SCHEMA = "server STRING, hour_start TIMESTAMP, n_records BIGINT, n_warnings BIGINT, n_errors BIGINT"
-_RECORD_SCHEMA = "file_name STRING, header_no BIGINT, lines ARRAY<STRUCT<line_no: BIGINT, line: STRING>>"
+_RECORD_SCHEMA = (
+    "file_name STRING, header_no BIGINT, lines ARRAY<STRUCT<line_no: BIGINT, line: STRING>>, bucket INT"
+)
 _RECORD_KEY = ["file_name", "header_no"]
-_MAX_FILTERED_FILES = 200
+_BUCKET = "pmod(hash(file_name), 32) AS bucket"
 
 
 def convert_log_files(
@@ -33,22 +35,22 @@ def convert_log_files(
     on_batch: BatchHandler | None = None,
     separator: str = "",
     max_files: int | None = None,
+    archive: str | None = None,
 ) -> StreamJob:
     """Watch a folder for complete log files and append their records to a folder of JSON lines.
 
     A record's lines are joined by `separator`. `on_batch` sees each batch's records and number,
-    and sees them again if the batch is replayed.
+    and sees them again if the batch is replayed. Finished files are moved to `archive`, if given.
     """
     output = json_records(spark, output_path)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        assembled = assemble_records(with_positions(lines))
-        records = parse_records(assembled, separator, keep_pipes=False).select(*output.columns)
-        output.append(records, batch_token(lines, batch_id))
+        report_skipped(spark, input_path)
+        written = output.append(exported_records(with_positions(lines), separator), batch_token(lines, batch_id))
         if on_batch:
-            on_batch(records, batch_id)
+            on_batch(written, batch_id)
 
-    query = start_query(stream_lines(spark, input_path, max_files), handle, checkpoint, interval)
+    query = start_query(stream_lines(spark, input_path, max_files, archive), handle, checkpoint, interval)
     return StreamJob([query], output.read)
 
 
@@ -72,12 +74,13 @@ def merge_fragments(
     """Keep a table of records from (file_name, line_no, line) rows that arrive in any order.
 
     A late line may extend a stored record or, if it is a header, split one. Each batch reopens only
-    the records near its lines and assembles them again.
+    the records near its lines and assembles them again. Files are hashed into buckets, and a batch
+    reads and writes only those of its own files.
     """
-    table = KeyedTable(lines.sparkSession, table_path, _RECORD_SCHEMA, _RECORD_KEY)
+    table = KeyedTable(lines.sparkSession, table_path, _RECORD_SCHEMA, _RECORD_KEY, ["bucket"])
 
     def handle(batch: DataFrame, _: int) -> None:
-        in_files = _file_filter(batch)
+        in_files = F.col("bucket").isin([bucket for (bucket,) in batch.selectExpr(_BUCKET).distinct().collect()])
         nearby = _records_near(batch, table.read(among=in_files))
         reopened = materialize(table.read(only=nearby, among=in_files))
         combined = union_all(batch, reopened.selectExpr("file_name", "inline(lines)")).distinct()
@@ -91,7 +94,8 @@ def merge_fragments(
             rebuilt.where("header_no IS NULL"), "file_name", "left_anti"
         )
         emptied = absorbed.selectExpr(*_RECORD_KEY, "slice(lines, 1, 0) AS lines")
-        table.upsert(union_all(rebuilt, emptied), delete_when="size(lines) = 0")
+        changes = union_all(rebuilt, emptied).selectExpr("*", _BUCKET).hint("rebalance", "bucket")
+        table.upsert(changes, delete_when="size(lines) = 0")
 
     def records() -> DataFrame:
         return table.read().selectExpr(
@@ -105,12 +109,6 @@ def merge_fragments(
     return StreamJob([start_query(lines, handle, checkpoint, interval)], records)
 
 
-def _file_filter(lines: DataFrame) -> Column | None:
-    """A filter that lets the scan skip other files' records, if the batch touches few enough files."""
-    names = [row.file_name for row in lines.select("file_name").distinct().take(_MAX_FILTERED_FILES + 1)]
-    return F.col("file_name").isin(names) if len(names) <= _MAX_FILTERED_FILES else None
-
-
 def _records_near(lines: DataFrame, records: DataFrame) -> DataFrame:
     """The keys of the records that start in a block with new lines, or last start before one.
 

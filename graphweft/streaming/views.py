@@ -6,6 +6,7 @@ from graphweft.jobs.view_graph import STATUS_SCHEMA, GraphStore, by_week, quaran
 from graphweft.operators.views import events
 from graphweft.operators.views.events import OBJECT, VIEW
 from graphweft.plans.frames import aggregate, together, union_all
+from graphweft.plans.scratch import materialize
 from graphweft.sources.stored import KeyedTable, StoredTable
 from graphweft.streaming.runner import DEFAULT_INTERVAL, StreamJob, batch_token, start_query
 
@@ -72,16 +73,18 @@ def count_weekly_viewers(
     max_delay = int(max_delay_hours * 3600 * _MICROS_PER_SECOND)
     is_late = f"unix_micros(received_at) - try_multiply(view_ts, {_MICROS_PER_SECOND}) > {max_delay}"
 
-    def update_counts(batch: DataFrame) -> None:
+    def update_counts(batch: DataFrame, token: str) -> None:
         views, in_weeks = by_week(events.valid_views(batch).where(f"NOT ({is_late})").select(*VIEW))
-        viewers.insert_missing(views.select(*viewers.columns).distinct(), viewers.columns, in_weeks)
-        # Counting again, and not adding the new viewers, is what makes a replayed batch harmless.
-        totals = aggregate(viewers.read().where(in_weeks), _WEEK, "count(*) AS n_viewers")
-        counts.upsert(totals.join(views.select(*_WEEK).distinct(), _WEEK, "left_semi"))
+        new = materialize(viewers.missing(views.select(*viewers.columns).distinct(), viewers.columns, in_weeks))
+        gains = aggregate(new, _WEEK, "count(*) AS n_viewers")
+        totals = aggregate(union_all(counts.read(gains, in_weeks), gains), _WEEK, "sum(n_viewers) AS n_viewers")
+        # In this order, a replayed batch finds the same new viewers or none, and never adds them twice.
+        counts.upsert(totals, token=token)
+        viewers.append(new)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = events.valid_views(batch).where(is_late).selectExpr(*batch.columns, "'late' AS reason")
         set_aside, token = union_all(events.invalid_views(batch), late), batch_token(batch, batch_id)
-        together(spark, lambda: update_counts(batch), lambda: rejected.append(set_aside, token))
+        together(spark, lambda: update_counts(batch, token), lambda: rejected.append(set_aside, token))
 
     return StreamJob([start_query(view_events, handle, checkpoint, interval)], counts.read, rejected.read)

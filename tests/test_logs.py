@@ -8,7 +8,7 @@ import pytest
 from graphweft.jobs import logs as jobs
 from graphweft.queries import logs, logs_sql
 from graphweft.sources.tables import NUMBERED_LINES
-from graphweft.sources.text import number_lines, read_lines
+from graphweft.sources.text import SkippedFileWarning, number_lines, read_lines
 from tests.support import assert_rows, executed_plan, rows, run_sql, settings, table
 
 FIELDS = ("7 Mar 2024", "09:15:00,120", "INFO", "tick-1", "world")
@@ -44,10 +44,29 @@ def test_files_give_the_same_records_at_any_split_size(spark, tmp_path, split_by
     assert_rows(numbered, [("lf.log", *line) for line in enumerate(lines, 1)])
     assert rows(jobs.preview(written)) == [("lf.log", *record) for record in records]
 
-    on_disk = [line for part in tmp_path.glob("out/*/*.json") for line in part.read_text().splitlines()]
+    on_disk = [line for part in tmp_path.glob("out/*.json") for line in part.read_text().splitlines()]
     assert sorted(json.loads(line)["record_no"] for line in on_disk) == sorted([0, 1, 2, 3, 4] * 2)
 
 
+def test_a_second_export_to_one_folder_is_refused(spark, tmp_path):
+    (tmp_path / "a.log").write_text(header("once"))
+    jobs.log_files_to_json(spark, f"{tmp_path}/a.log", f"{tmp_path}/out")
+    with pytest.raises(Exception, match="already exists"):
+        jobs.log_files_to_json(spark, f"{tmp_path}/a.log", f"{tmp_path}/out")
+    assert_rows(spark.read.json(f"{tmp_path}/out").select("message"), [("once",)])
+
+
+def test_hidden_files_are_reported_but_markers_are_not(spark, tmp_path):
+    hidden = ["_u.log", "node/.v.log", "_old"]
+    for name in ("a.log", *hidden[:2], "_old/_w.log", "_SUCCESS", "node/.b.log.crc", "_temporary/0/_x"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("line")
+    with pytest.warns(SkippedFileWarning) as reported:
+        assert_rows(read_lines(spark, str(tmp_path)).select("file_name"), [("a.log",)])
+    messages = [str(each.message) for each in reported if each.category is SkippedFileWarning]
+    assert sorted(message.split()[0] for message in messages) == sorted(f"file:{tmp_path}/{n}" for n in hidden)
+
+
 def test_loading_a_file_again_replaces_its_records(spark, tmp_path):
     first = [("a", 1, header("old")), ("a", 2, header("gone")), ("b", 1, header("kept"))]
     jobs.load_record_table(table(spark, NUMBERED_LINES, first), str(tmp_path))

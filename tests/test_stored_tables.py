@@ -3,12 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from graphweft.sources.stored import KeyedTable, StoredTable
+from graphweft.filesystem import Folder
+from graphweft.sources.commits import CommitLog, subfolder
+from graphweft.sources.stored import DistinctTable, KeyedTable, StoredTable
 from tests.support import assert_rows, table
 
 SCHEMA = "k STRING, n INT"
 
 
+def commits_read(stored):
+    return {name.partition("commit=")[2].partition("/")[0] for name in stored.read().inputFiles()}
+
+
 def test_appends_tokens_and_replacement(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), SCHEMA, partition_by=["k"])
     assert_rows(stored.read(), [])
@@ -28,21 +34,56 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         stored.replace(failing)
     assert_rows(stored.read(), [("a", 1)])
+    stored.append(table(spark, SCHEMA, [("c", 2)]))
+    assert_rows(stored.read(), [("a", 1), ("c", 2)])
 
 
 def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_changes=2)
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], merge_every=3)
     keyed.upsert(table(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)]))
     keyed.upsert(table(spark, SCHEMA, [("a", 3), ("b", None), (None, 2)]), delete_when="n IS NULL")
     assert_rows(keyed.read(), [("a", 3), ("c", 1), (None, 2)])
     assert_rows(keyed.read(only=table(spark, "k STRING", [("b",), (None,)])), [(None, 2)])
 
     keyed.upsert(table(spark, SCHEMA, [("d", 4)]))
-    assert all("snapshot" in name for name in keyed.read().inputFiles())
+    assert len(commits_read(keyed)) == 1
     keyed.upsert(table(spark, SCHEMA, [("c", 5)]))
     assert_rows(keyed.read(), [("a", 3), ("c", 5), ("d", 4), (None, 2)])
 
 
+def test_merging_rewrites_only_the_changed_partitions_and_keeps_deletions(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], partition_by=["k"], merge_every=2)
+    keyed.replace(table(spark, SCHEMA, [("a", 0), ("b", 0), ("quiet", 0)]))
+    for change in [("b", None), *(("a", n) for n in range(7))]:
+        keyed.upsert(table(spark, SCHEMA, [change]), delete_when="n IS NULL")
+    assert_rows(keyed.read(), [("a", 6), ("quiet", 0)])
+    assert len(commits_read(keyed)) == 2
+    assert len(list(tmp_path.glob("*/k=quiet"))) == 1
+
+
+def test_a_distinct_table_holds_each_row_once(spark, tmp_path):
+    stored = DistinctTable(spark, str(tmp_path), SCHEMA, merge_every=2)
+    for n in range(3):
+        stored.append(table(spark, SCHEMA, [(None, 9), ("a", n)]))
+        assert_rows(stored.read(), [(None, 9), *(("a", earlier) for earlier in range(n + 1))])
+
+
+def test_an_append_after_thousands_of_commits_looks_at_few_files(spark, tmp_path, monkeypatch):
+    log = CommitLog(spark, str(tmp_path))
+    for _ in range(3000):
+        log.contents.tiers[0].append(log.next)
+        folder = tmp_path / subfolder(log.announce())
+        folder.mkdir()
+        (folder / "_SUCCESS").touch()
+    looked_at, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda self, name: looked_at.append(name) or has(self, name))
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, merge_every=None)
+    written = stored.append(table(spark, SCHEMA, [("a", 1)]), token="batch")
+    assert len(looked_at) < 30
+    assert all(subfolder(3001) in name for name in written.inputFiles())
+    assert_rows(written, [("a", 1)])
+
+
 def test_loading_needs_a_saved_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable.load(spark, str(tmp_path))

@@ -1,14 +1,18 @@
 """Streams equal their batch results across restarts and replayed batches. All input is made up."""
 
+import os
 import random
-from datetime import date
+import time
+from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from graphweft.operators.logs import activity, records
 from graphweft.operators.reports import parsing, standings
 from graphweft.operators.views import events
-from graphweft.sources.tables import SCHEMAS, stream_table
+from graphweft.sources.tables import NUMBERED_LINES, SCHEMAS, stream_table
+from graphweft.sources.text import SkippedFileWarning
 from graphweft.streaming import logs, reports, views
 from tests import odd_rows
 from tests.support import assert_rows, rows, table
@@ -42,6 +46,11 @@ def test_view_ingest(run):
     job, whole = run(views.ingest_views, "view_events")
     assert_rows(job.result(), rows(events.valid_views(whole).select(job.result().columns).distinct()))
     assert_rows(job.side_output(), rows(events.invalid_views(whole)))
+    in_march = [(1, 1, 30), (1, 1, 31), (1, 2, 30), (1, 3, 31), (2, 2, 29), (2, 3, 29), (2**62, -1, 31)]
+    assert_rows(
+        job.result().where("object_label = 'kit'").select("object_id", "user_id", "view_date"),
+        [(2, 1, date(1970, 1, 1)), (-3, -1, date(2025, 5, 5)), *((o, u, date(2024, 3, d)) for o, u, d in in_march)],
+    )
 
 
 def test_object_status(run):
@@ -64,12 +73,15 @@ def test_weekly_viewers(run):
 def test_alliance_attacks(run):
     job, whole = run(reports.count_attacks, "battle_report_lines")
     assert_rows(job.result(), rows(standings.attacks_per_alliance(parsing.parse_reports(whole))))
+    assert_rows(job.result(), [('é "A"', 1), ("", 1), (None, 1)])
     assert_rows(job.side_output().select("line_no"), [(5,), (6,), (7,), (8,)])
 
 
 def test_level_counts(run):
     job, whole = run(logs.count_levels, "server_log_lines")
     assert_rows(job.result(), rows(activity.hourly_level_counts(whole)))
+    hour = datetime(2024, 3, 7, 9, tzinfo=UTC)
+    assert_rows(job.result(), [("odd", hour, 26, 24, 2), ("lonely.log", hour, 13, 12, 1)])
 
 
 def test_fragments(run):
@@ -77,6 +89,41 @@ def test_fragments(run):
     expected = records.search_records(records.assemble_records(records.in_blocks(whole)), "")
     assert_rows(job.result().drop("has_header"), rows(expected.drop("n_matching")))
     assert job.result().where("NOT has_header").count() == 4
+    longer = job.result().where("file_name = 'odd/a b+c%.log' AND n_lines > 1")
+    assert_rows(
+        longer.select("first_line_no", "has_header", "n_lines"),
+        [(1, False, 2), (3, True, 4), (7, True, 2), (14, True, 2), (22, True, 2)],
+    )
+
+
+def age(path, days):
+    then = time.time() - days * odd_rows.DAY
+    os.utime(path, (then, then))
+
+
+def test_a_month_old_parquet_file_is_read_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for days in (0, 30, None):
+        if days is not None:
+            line = (f"{days}.jsonl", 1, f'{{"map": "1", "user_alliance": "{days} days"}}')
+            pq.write_table(table(spark, NUMBERED_LINES, [line]).toArrow(), tmp_path / "in" / f"{days}.parquet")
+            age(tmp_path / "in" / f"{days}.parquet", days)
+        arriving = stream_table(spark, f"{tmp_path}/in", "battle_report_lines")
+        counts = reports.count_attacks(arriving, f"{tmp_path}/store", f"{tmp_path}/progress", None).wait()
+    assert_rows(counts, [("0 days", 1), ("30 days", 1)])
+
+
+def test_a_month_old_log_file_is_read_once_and_a_hidden_one_is_reported(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "_hidden.log").write_text("unread")
+    paths = [f"{tmp_path}/{name}" for name in ("in", "out", "progress")]
+    for days in (0, 30, None):
+        if days is not None:
+            (tmp_path / "in" / f"{days}.log").write_text(f"{days} days")
+            age(tmp_path / "in" / f"{days}.log", days)
+        with pytest.warns(SkippedFileWarning, match="_hidden.log"):
+            logs.convert_log_files(spark, *paths, interval=None).wait()
+    assert_rows(spark.read.json(paths[1]).select("message"), [("0 days",), ("30 days",)])
 
 
 def test_log_files_survive_a_failing_batch(spark, tmp_path):
