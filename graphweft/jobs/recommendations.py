@@ -60,7 +60,7 @@ class RecommendationTable:
     """The stored first page of every object."""
 
     def __init__(self, spark: SparkSession, path: str, page_size: int = DEFAULT_PAGE_SIZE):
-        self.pages = KeyedTable(spark, path, _PAGE_SCHEMA, [*SEED, "rank"], max_changes=8)
+        self.pages = KeyedTable(spark, path, _PAGE_SCHEMA, [*SEED, "rank"], merge_every=4)
         self.page_size = page_size
 
     def build(self, audience: DataFrame, hidden: DataFrame) -> DataFrame:
@@ -73,16 +73,13 @@ class RecommendationTable:
         """Bring the table up to date and return what changed.
 
         `audience` and `hidden` are the present state. `new_links` is the part of the audience, and
-        `hidden_before` the state, since the last build or refresh. Only the pages that these can
-        affect are computed again, and only rows that differ are written.
+        `hidden_before` the state, since the last build or refresh. Only the pairs that these can
+        affect are scored again, and only rows that differ are written.
         """
-        stale = materialize(recommend.stale_seeds(audience, new_links, hidden_before, hidden))
-        changes, n_changes = materialize_measured(
-            recommend.page_changes(
-                self.pages.read().join(stale, SEED, "left_semi"),
-                recommend.recommend_all(audience, hidden, self.page_size, stale),
-            )
+        old, new = recommend.refreshed_pages(
+            self.pages.read(), audience, new_links, hidden_before, hidden, self.page_size
         )
+        changes, n_changes = materialize_measured(recommend.page_changes(old, new))
         if n_changes:
             rows = changes.selectExpr(*SEED, "rank", "new_object_id AS object_id", "new_score AS score")
             self.pages.upsert(rows, delete_when="object_id IS NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.events import LINK, OBJECT, VIEWER
-from graphweft.plans.frames import aggregate, skew_join, union_all, with_match_flag
+from graphweft.plans.frames import aggregate, skew_join, together, union_all, with_match_flag
 from graphweft.plans.pairs import Pairing, unordered_pairs
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
@@ -89,18 +89,38 @@ def recommend_for_users(
     )
 
 
-def stale_seeds(
-    audience: DataFrame, new_links: DataFrame, hidden_before: DataFrame, hidden_now: DataFrame
-) -> DataFrame:
-    """The seeds whose page may have changed.
+def refreshed_pages(
+    pages: DataFrame,
+    audience: DataFrame,
+    new_links: DataFrame,
+    hidden_before: DataFrame,
+    hidden: DataFrame,
+    k: int = DEFAULT_PAGE_SIZE,
+) -> tuple[DataFrame, DataFrame]:
+    """The old and the new pages of the seeds whose page may have changed.
 
-    These are all objects of the users who either have a new link in `audience` or viewed an object
-    that has been hidden or restored since.
+    Only pairs with an object that gained a viewer or was restored can rise, so only those are scored,
+    and they compete with the stored pages. A seed is ranked anew only if it is such an object itself or
+    its page holds an object that is now hidden.
     """
-    states = aggregate(union_all(hidden_before, hidden_now), OBJECT, "count(*) AS n_hidden")
-    witnesses = skew_join(audience, states.where("n_hidden = 1"), OBJECT, "left_semi")
-    users = union_all(new_links.select(*VIEWER), witnesses.select(*VIEWER)).distinct()
-    return skew_join(_as_seeds(audience), users, VIEWER, "left_semi").select(*SEED).distinct()
+    gained = new_links.select(*OBJECT)
+    risen = union_all(gained, hidden_before).distinct().join(hidden, OBJECT, "left_anti")
+    spoilt = skew_join(pages, hidden, OBJECT, "left_semi").select(*SEED)
+    anew, candidates = together(
+        pages.sparkSession,
+        lambda: materialize(union_all(gained.toDF(*SEED), risen.toDF(*SEED), spoilt).distinct()),
+        lambda: materialize(skew_join(audience.select(*LINK), risen, OBJECT, "left_semi")),
+    )
+    nearby = skew_join(_as_seeds(audience), candidates.select(*VIEWER).distinct(), VIEWER, "left_semi")
+    others = materialize(skew_join(nearby, anew, SEED, "left_anti"))
+    offers = materialize(Pairing(others, candidates, VIEWER).best_partners(SEED, OBJECT, k))
+
+    contested = pages.join(offers, SEED, "left_semi")
+    scores = aggregate(union_all(contested, offers), [*SEED, "object_id"], "max(score) AS score")
+    return (
+        union_all(contested, pages.join(anew, SEED, "left_semi")),
+        union_all(top_k(scores, SEED, [F.desc("score"), "object_id"], k), recommend_all(audience, hidden, k, anew)),
+    )
 
 
 def page_changes(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:

@@ -3,24 +3,29 @@
 A key with n rows on each side stands for n * n pairs. Two exact devices keep that in check:
 
 * Tiles. The pairs of a wide key are cut into squares of bounded size that go to different tasks.
-* Hub masks. Questions that need less than every pair never expand the widest keys. Each of these
-  hubs becomes one bit in a mask, and rows with the same mask are answered together.
+* Hubs. Questions that need less than every pair don't shuffle the pairs of the widest keys. Each
+  row carries the set of its hubs, rows with equal sets are answered together, and each tile is
+  reduced to its answers in the task that scores it. Where all sets differ, the arithmetic is
+  still quadratic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.plans.frames import aggregate, skew_join, spread, together, union_all
-from graphweft.plans.ranking import join_first_ranks, top_k
+from graphweft.plans.hub_tiles import best_in_tile, count_in_tile
+from graphweft.plans.ranking import join_first_ranks, rank_all, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
 TILE_SIDE = 1024
-# A mask is a non-negative 64-bit integer.
-MAX_HUBS = 63
+# Tiles that are scored in memory may be this many times longer than those that are joined.
+_IN_MEMORY = 8
 
 _N_PAIRS = "DOUBLE(_n_left) * _n_right"
+_TILE = ["_left_tile", "_right_tile"]
 
 
 class Pairing:
@@ -31,11 +36,8 @@ class Pairing:
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
         self.left, self.right, self.keys = left, right, list(keys)
-        sides = union_all(
-            left.selectExpr(*keys, "true AS is_left"), right.selectExpr(*keys, "false AS is_left")
-        )
-        sizes = aggregate(sides, keys, "count_if(is_left) AS _n_left", "count_if(NOT is_left) AS _n_right")
-        self._wide, self._n_wide = materialize_measured(sizes.where(f"{_N_PAIRS} > {TILE_SIDE**2}"))
+        wide = _sizes(left, right, keys).where(f"{_N_PAIRS} > {TILE_SIDE**2}")
+        self._wide, self._n_wide = materialize_measured(wide)
 
     def pairs(self) -> DataFrame:
         """The inner join of both sides, spread evenly over tasks."""
@@ -48,28 +50,32 @@ class Pairing:
 
         Returns the id columns, `score` and `rank`. `depth`, one of the left id columns, lowers `k`.
         """
-        partner = [name for name in right_id if name not in left_id]
+        partner, needed = [name for name in right_id if name not in left_id], f"{depth or k}"
         order = [F.desc("score"), *partner]
+
+        def best(pairs: DataFrame, score: str) -> DataFrame:
+            return top_k(aggregate(pairs, [*left_id, *partner], f"{score} AS score"), left_id, order, k, depth)
+
         if not self._n_wide:
-            scores = aggregate(self.pairs(), [*left_id, *partner], "count(*) AS score")
-            return top_k(scores, left_id, order, k, depth)
-
-        plain, left_masks, right_masks = self._without_hubs(left_id, right_id)
-        via_hubs = "bit_count(left_mask & right_mask) AS score"
-        met = plain.selectExpr(*left_id, *partner, via_hubs, "1 AS n")
-
-        # A partner known only through hubs can make the list only if it is among the best k of
-        # the left mask by hubs alone, and within one right mask the lowest ids come first.
-        needs = aggregate(left_masks, ["left_mask"], f"max({depth or k}) AS needed")
-        lowest = top_k(right_masks.select("right_mask", *partner), ["right_mask"], partner, k)
-        overlaps = skew_join(_overlapping_masks(left_masks, right_masks), needs, ["left_mask"])
-        offers = join_first_ranks(overlaps, lowest, ["right_mask"], "needed")
-        best = top_k(offers.selectExpr("left_mask", *partner, via_hubs), ["left_mask"], order, k)
-        unmet = join_first_ranks(left_masks, best, ["left_mask"], f"{depth or k}").selectExpr(
-            *left_id, *partner, "score", "0 AS n"
+            return best(self.pairs(), "count(*)")
+        plain, left_sets, right_sets = self._without_hubs(left_id, right_id)
+        via_hubs = "coalesce(array_size(array_intersect(left_hubs, right_hubs)), 0)"
+        met = materialize(best(plain, f"count(*) + max({via_hubs})"))
+
+        # A partner known only through hubs has to match the last place, so ids with too few hubs are
+        # done. It must also be among the best by hubs alone, and within one set the lowest ids are.
+        bars = met.where(f"rank = {needed}").selectExpr(*left_id, "score AS bar")
+        undecided = left_sets.join(bars, list(left_id), "left").fillna(1, ["bar"]).where("size(hubs) >= bar")
+        sets = _numbered(aggregate(undecided, ["hubs"], "min(bar) AS bar", f"max({needed}) AS needed"))
+        lowest = top_k(right_sets.select("hubs", *partner), ["hubs"], partner, k)
+        offers = _reduce_tiles(sets, materialize(lowest), best_in_tile, "score", partner)
+        unmet = join_first_ranks(
+            skew_join(undecided, sets.select("hubs", "set_no"), ["hubs"]),
+            top_k(offers, ["set_no"], order, k),
+            ["set_no"],
+            needed,
         )
-        scores = aggregate(union_all(met, unmet), [*left_id, *partner], "max(score) + sum(n) AS score")
-        return top_k(scores, left_id, order, k, depth)
+        return best(union_all(met, unmet.select(*met.columns)), "max(score)")
 
     def count_partners(
         self, left_id: Sequence[str], right_id: Sequence[str], by: Sequence[str]
@@ -82,56 +88,44 @@ class Pairing:
         if not self._n_wide:
             return aggregate(self.pairs().select(*left_id, *right_id).distinct(), [*left_id, *by], count)
 
-        plain, left_masks, right_masks = self._without_hubs(left_id, right_id)
-        sizes = aggregate(right_masks, ["right_mask", *by], count)
-        reached = skew_join(_overlapping_masks(left_masks, right_masks), sizes, ["right_mask"])
-        via_hubs = skew_join(left_masks, aggregate(reached, ["left_mask", *by], total), ["left_mask"])
-        others = plain.where("left_mask & right_mask = 0").select(*left_id, *right_id).distinct()
-        both = union_all(via_hubs.drop("left_mask"), others.selectExpr(*left_id, *by, "1L AS n_partners"))
+        plain, left_sets, right_sets = self._without_hubs(left_id, right_id)
+        sets = _numbered(left_sets.select("hubs").distinct())
+        sizes = materialize(aggregate(right_sets, ["hubs", *by], count))
+        reached = aggregate(_reduce_tiles(sets, sizes, count_in_tile, "n_partners", by), ["set_no", *by], total)
+        via_hubs = skew_join(skew_join(left_sets, sets, ["hubs"]), reached, ["set_no"]).drop("hubs", "set_no")
+        others = plain.where("arrays_overlap(left_hubs, right_hubs) IS NOT TRUE").select(*left_id, *right_id)
+        both = union_all(via_hubs, others.distinct().selectExpr(*left_id, *by, "1L AS n_partners"))
         return aggregate(both, [*left_id, *by], total)
 
     def _join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         keys = self.keys
         if self._n_wide:
-            left, right = self._tile(left, "left", "right"), self._tile(right, "right", "left")
-            keys = [*keys, "_left_tile", "_right_tile"]
-        return spread(left, *keys).join(spread(right, *keys), keys).drop("_left_tile", "_right_tile")
-
-    def _tile(self, side: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row in one strip of its key's pairs and copy it to every tile of the strip."""
-        strips = f"coalesce(ceil(_n_{own} / {TILE_SIDE}), 1)"
-        copies = f"coalesce(ceil(_n_{other} / {TILE_SIDE}), 1)"
-        return side.join(self._wide, self.keys, "left").selectExpr(
-            *side.columns,
-            f"pmod(xxhash64({', '.join(side.columns)}), {strips}) AS _{own}_tile",
-            f"explode(sequence(0L, {copies} - 1)) AS _{other}_tile",
-        )
+            (left, right), keys = _tiles(left, right, keys, self._wide, TILE_SIDE), [*keys, *_TILE]
+        return spread(left, *keys).join(spread(right, *keys), keys).drop(*_TILE)
 
     def _without_hubs(
         self, left_id: Sequence[str], right_id: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The pairs of all other keys with both masks, and each side's table of non-zero masks."""
-        keys = ", ".join(self.keys)
-        widest = self._wide.orderBy(F.expr(_N_PAIRS).desc(), *self.keys).limit(MAX_HUBS)
-        hubs = materialize(
-            widest.agg(F.expr(f"collect_list(struct({keys})) AS hubs"))
-            .selectExpr("posexplode(hubs) AS (bit, hub)")
-            .selectExpr("hub.*", "shiftleft(1L, bit) AS _bit")
-        )
+        """The pairs of all other keys with both ends' hubs, and each side's ids that have `hubs`.
+
+        The n-th widest key is a hub if it is at least n rows wide, so no set is ever longer than
+        the pairs that it saves, nor than the square root of the number of rows.
+        """
+        widest = rank_all(self._wide.withColumn("_all", F.lit(0)), ["_all"], [F.expr(_N_PAIRS).desc(), *self.keys])
+        hubs = materialize(widest.where(f"rank <= sqrt({_N_PAIRS})").selectExpr(*self.keys, "INT(rank) AS hub"))
 
-        # The limit above bounds the table that is broadcast here.
-        def split(side: DataFrame, ids: Sequence[str], mask: str) -> tuple[DataFrame, DataFrame]:
-            on_hubs = side.join(F.broadcast(hubs), self.keys)
-            masks = materialize(aggregate(on_hubs, ids, f"bit_or(_bit) AS {mask}"))
-            rest = side.join(F.broadcast(hubs), self.keys, "left_anti")
-            return rest.join(masks, list(ids), "left").fillna(0, [mask]), masks
+        def split(side: DataFrame, ids: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+            on_hubs = skew_join(side, hubs, self.keys)
+            sets = materialize(aggregate(on_hubs, ids, "sort_array(collect_list(hub)) AS hubs"))
+            rest = skew_join(skew_join(side, hubs, self.keys, "left_anti"), sets, ids, "left")
+            return rest.withColumnRenamed("hubs", name), sets
 
-        (left, left_masks), (right, right_masks) = together(
+        (left, left_sets), (right, right_sets) = together(
             hubs.sparkSession,
-            lambda: split(self.left, left_id, "left_mask"),
-            lambda: split(self.right, right_id, "right_mask"),
+            lambda: split(self.left, left_id, "left_hubs"),
+            lambda: split(self.right, right_id, "right_hubs"),
         )
-        return self._join(left, right), left_masks, right_masks
+        return self._join(left, right), left_sets, right_sets
 
 
 def unordered_pairs(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
@@ -143,14 +137,40 @@ def unordered_pairs(rows: DataFrame, keys: Sequence[str], member: str) -> DataFr
     return Pairing(left, right, keys).pairs().where(f"{member}_a < {member}_b")
 
 
-def _overlapping_masks(left_masks: DataFrame, right_masks: DataFrame) -> DataFrame:
-    """Each (left_mask, right_mask) with a common bit, found once, through its lowest one."""
+def _sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = union_all(left.selectExpr(*keys, "true AS is_left"), right.selectExpr(*keys, "false AS is_left"))
+    return aggregate(sides, keys, "count_if(is_left) AS _n_left", "count_if(NOT is_left) AS _n_right")
 
-    def bits(masks: DataFrame, mask: str) -> DataFrame:
-        every = f"explode(transform(sequence(0, {MAX_HUBS - 1}), i -> shiftleft(1L, i))) AS bit"
-        return materialize(
-            masks.select(mask).distinct().selectExpr(mask, every).where(f"{mask} & bit != 0")
+
+def _tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame, length: int, how: str = "left"
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row in one strip of its key's pairs and copy it to every tile of the strip."""
+
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        strips, copies = (f"coalesce(ceil(_n_{name} / {length}), 1)" for name in (own, other))
+        return skew_join(side, sizes, keys, how).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), {strips}) AS _{own}_tile",
+            f"explode(sequence(0L, {copies} - 1)) AS _{other}_tile",
         )
 
-    sharing = Pairing(bits(left_masks, "left_mask"), bits(right_masks, "right_mask"), ["bit"])
-    return sharing.pairs().where("left_mask & right_mask & (bit - 1) = 0").drop("bit")
+    return cut(left, "left", "right"), cut(right, "right", "left")
+
+
+def _numbered(sets: DataFrame) -> DataFrame:
+    return materialize(sets.selectExpr("*", "monotonically_increasing_id() AS set_no"))
+
+
+def _reduce_tiles(
+    left: DataFrame, right: DataFrame, reduce: Callable, measure: str, carried: Sequence[str]
+) -> DataFrame:
+    """Reduce each tile of each hub to rows of set_no, `measure` and the `carried` right columns."""
+    left, right = (side.selectExpr("*", "explode(hubs) AS hub") for side in (left, right))
+    sizes = materialize(_sizes(left, right, ["hub"]).where(f"{_N_PAIRS} > 0"))
+    ours, theirs = (
+        spread(side, "hub", *_TILE).groupBy("hub", *_TILE)
+        for side in _tiles(left, right, ["hub"], sizes, _IN_MEMORY * TILE_SIDE, "inner")
+    )
+    columns = "".join(f", {name} {data_type}" for name, data_type in right.select(*carried).dtypes)
+    return ours.cogroup(theirs).applyInArrow(partial(reduce, carried), f"set_no BIGINT, {measure} BIGINT{columns}")

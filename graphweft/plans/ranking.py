@@ -12,6 +12,8 @@ Order = Sequence[Column | str]
 
 # Up to this rank, Spark trims every group inside each task before it shuffles.
 NATIVE_LIMIT = 1000
+# Groups that need no more rows than this are ranked apart from very deep ones.
+SHALLOW = 100
 # The most rows of one group that may meet in the last task of a salted ranking.
 MAX_FINALISTS = 2_000_000
 
@@ -21,8 +23,16 @@ def top_k(
 ) -> DataFrame:
     """Keep the first `k` rows of each group, numbered from 1 in a `rank` column.
 
-    `order` must be total within a group. `depth` names a column that lowers `k` group by group.
+    `order` must be total within a group. `depth` names a column that lowers `k` group by group, and
+    a few deep groups don't keep the others from being trimmed early.
     """
+    if depth and k > NATIVE_LIMIT:
+        shallow = _top_k(rows.where(f"{depth} <= {SHALLOW}"), group, order, min(k, SHALLOW), depth)
+        return shallow.unionByName(_top_k(rows.where(f"{depth} > {SHALLOW}"), group, order, k, depth))
+    return _top_k(rows, group, order, k, depth)
+
+
+def _top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, depth: str | None) -> DataFrame:
     wanted = f"rank <= {k}" + (f" AND rank <= {depth}" if depth else "")
 
     def keep_first(candidates: DataFrame, *keys: Column | str) -> DataFrame:

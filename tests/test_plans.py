@@ -7,10 +7,11 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphweft.plans import pairs, ranking, scratch
+from graphweft.plans import hub_tiles, pairs, ranking, scratch
 from graphweft.plans.caching import computed_once
 from graphweft.plans.components import connected_components
 from graphweft.plans.frames import together, with_group_total
@@ -103,11 +104,13 @@ def test_connected_components(spark):
 
 @pytest.fixture
 def links(monkeypatch):
-    """(key, id) rows with five wide keys, of which three become hubs and two are tiled."""
+    """(key, id) rows with twenty wide keys, of which nine become hubs and the rest are tiled."""
     monkeypatch.setattr(pairs, "TILE_SIDE", 6)
-    monkeypatch.setattr(pairs, "MAX_HUBS", 3)
+    monkeypatch.setattr(pairs, "_IN_MEMORY", 2)
+    monkeypatch.setattr(hub_tiles, "_ROWS_AT_ONCE", 5)
+    monkeypatch.setattr(hub_tiles, "_HUBS_AT_ONCE", 4)
     rng = random.Random(5)
-    sizes = [45, 30, 20, 15, 12] + [3] * 40
+    sizes = [45, 30, 20, 15, 12] + [9] * 15 + [3] * 40
     return [(key, member) for key, size in enumerate(sizes) for member in rng.sample(range(60), size)]
 
 
@@ -152,6 +155,27 @@ def test_a_key_linked_to_everything_is_never_expanded(spark):
     assert_rows(best.groupBy("b", "score", "rank").count(), [(0, 1, 1, 100_000), (1, 1, 2, 100_000)])
 
 
+def test_many_crawlers_with_different_subsets_shuffle_few_of_their_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    viewed = np.vstack([draw.random((200, 4000)) < 0.3, draw.random((3000, 4000)) < 0.001])
+    keys, members = np.nonzero(viewed)
+    links = scratch.materialize(table(spark, "k BIGINT, m BIGINT", zip(keys.tolist(), members.tolist())))
+    scores = (viewed.T.astype(np.float32) @ viewed).astype(int)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(a, b, int(scores[a, b]), rank) for a, row in enumerate(best) for rank, b in enumerate(row, 1)]
+
+    moved = []
+
+    def watch(step):
+        return lambda given, *arguments: moved.append(given) or step(given, *arguments)
+
+    for shuffling in ("spread", "aggregate", "top_k"):
+        monkeypatch.setattr(pairs, shuffling, watch(getattr(pairs, shuffling)))
+    pairing = pairs.Pairing(links.toDF("k", "a"), links.toDF("k", "b"), ["k"])
+    assert_rows(pairing.best_partners(["a"], ["b"], 5), expected)
+    assert sum(each.count() for each in moved) < (viewed.sum(axis=1) ** 2).sum() / 100
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
