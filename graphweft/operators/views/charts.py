@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import day_set, week_start
 from graphweft.operators.views.events import OBJECT, visit_patterns
+from graphweft.operators.views.lookups import matching_visits
 from graphweft.plans.frames import aggregate, spread, together, union_all
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
@@ -72,14 +73,9 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
         lambda: materialize(visible.select(*OBJECT)),
     )
 
-    scored = (
-        spread(_contenders(charts, _daily_counts(patterns, visible), k), "chart", "object_id")
-        .distinct()
-        .join(charts, "chart")
-        .join(patterns, OBJECT)
-        .where("arrays_overlap(days, visits)")
-        .select("chart", "depth", "object_id", "n_users")
-    )
+    contenders = spread(_contenders(charts, _daily_counts(patterns, visible), k), "chart", "object_id")
+    questions = materialize(contenders.distinct().join(charts, "chart"))
+    scored = matching_visits(questions, patterns).select("chart", "depth", "object_id", "n_users")
     lowest_ids = top_k(visible, ["object_label"], ["object_id"], k)
     fillers = join_first_ranks(charts, lowest_ids, ["object_label"], "depth").selectExpr(
         "chart", "depth", "object_id", "0L AS n_users"

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import day_set, parse_days, timestamp_to_date, week_start
 from graphweft.operators.views.events import LINK, OBJECT, VIEW, VIEWER, audience_of, visit_patterns
-from graphweft.plans.frames import aggregate, skew_join, with_match_flag
+from graphweft.plans.frames import aggregate, skew_join, together, with_match_flag
+from graphweft.plans.pairs import Pairing
+from graphweft.plans.scratch import materialize
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -63,14 +65,25 @@ def count_viewers_by_dates(requests: DataFrame, views: DataFrame) -> DataFrame:
     """
     asked = requests.select("request_id", *OBJECT, day_set("dates").alias("days"))
     question = [*OBJECT, "days"]
-    patterns = visit_patterns(views).join(requests, OBJECT, "left_semi")
-    matching = skew_join(asked.select(*question).distinct(), patterns, OBJECT)
-    counts = aggregate(matching.where("arrays_overlap(days, visits)"), question, "sum(n_users) AS n")
+    questions, patterns = together(
+        views.sparkSession,
+        lambda: materialize(asked.select(*question).distinct()),
+        lambda: materialize(visit_patterns(views).join(requests, OBJECT, "left_semi")),
+    )
+    counts = aggregate(matching_visits(questions, patterns), question, "sum(n_users) AS n")
     return skew_join(asked, counts, question, "left").selectExpr(
         "request_id", "coalesce(n, 0) AS n_viewers"
     )
 
 
+def matching_visits(questions: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Join questions about an object's `days` to its visit patterns that have any of those days.
+
+    A popular object has many of both, so its product is cut into tiles for many tasks.
+    """
+    return Pairing(questions, patterns, OBJECT).pairs().where("arrays_overlap(days, visits)")
+
+
 def view_edges_on_dates(requests: DataFrame, views: DataFrame) -> DataFrame:
     """Describe the view edges into each request's object, separately for each listed date.
 

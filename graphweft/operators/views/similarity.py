@@ -1,13 +1,15 @@
-"""Objects with nearly the same audience, found by an exact prefix-filter join.
+"""Objects with nearly the same audience, found by a prefix-filter join and a MinHash sieve.
 
 See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (WWW 2008).
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphweft.operators.views.events import OBJECT, VIEWER
-from graphweft.plans.frames import aggregate, with_group_total
+from graphweft.plans.frames import aggregate, skew_join, with_group_total
 from graphweft.plans.pairs import Pairing
 from graphweft.plans.scratch import materialize
 
@@ -15,27 +17,37 @@ from graphweft.plans.scratch import materialize
 _TIERS_PER_LEVEL = 64
 # Bounds are loosened by this factor so that floating-point error never drops a pair.
 _SLACK = 1 - 1e-9
+# A sketch packs four bits of each of its minimal hashes into 64-bit words.
+_SKETCH_WORDS, _HASHES_PER_WORD = 4, 16
+# By how many standard deviations two sketches may agree less than the threshold predicts.
+_TOLERANCE = 3.5
+# An audience up to this size is as cheap to check exactly as by its sketch.
+_ALWAYS_CHECKED = 16
 
 
 def similar_objects(audience: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Find all pairs of one label whose audiences have a Jaccard similarity of at least `threshold`.
+    """Find the pairs of one label whose audiences have a Jaccard similarity of at least `threshold`.
 
     Returns (object_label, object_a, object_b, n_shared, similarity). Viewers are ordered from the
     least to the most active. Two similar objects must share a viewer early in that order, so only
-    early viewers propose pairs, and crawlers hardly ever do.
+    early viewers propose pairs, and crawlers hardly ever do. Large audiences are compared in full only
+    if their sketches roughly agree. That misses about one in 5,000 pairs right at the threshold, and
+    none with equal audiences; all returned values are exact.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     # Two similar objects have at least this share of their added sizes in common.
     share = _SLACK * threshold / (1 + threshold)
 
-    early = materialize(_with_remaining(audience).where(f"remaining >= {_SLACK * threshold}D * size"))
+    prefixes = _with_remaining(audience).where(f"remaining >= {_SLACK * threshold}D * size")
+    early = materialize(skew_join(prefixes, _sketches(audience), OBJECT))
     small = early.where(f"remaining >= {2 * share}D * size")
     candidates = (
         Pairing(_side(small, "small"), _side(early, "large"), VIEWER)
         .pairs()
         .where("small_size < large_size OR (small_size = large_size AND small_id < large_id)")
         .where(f"least(small_remaining, large_remaining) >= {share}D * (small_size + large_size)")
+        .where(f"small_size <= {_ALWAYS_CHECKED} OR {_sketches_agree(threshold)}")
         .selectExpr("object_label", "small_id", "large_id", "small_size + large_size AS sizes")
         .distinct()
     )
@@ -43,9 +55,8 @@ def similar_objects(audience: DataFrame, threshold: float = 0.5) -> DataFrame:
     def viewers(side: str) -> DataFrame:
         return audience.selectExpr(*VIEWER, f"object_id AS {side}_id")
 
-    common = candidates.join(viewers("small"), ["small_id", "object_label"]).join(
-        viewers("large"), [*VIEWER, "large_id"], "left_semi"
-    )
+    tried = Pairing(materialize(candidates), viewers("small"), ["small_id", "object_label"]).pairs()
+    common = tried.join(viewers("large"), [*VIEWER, "large_id"], "left_semi")
     measured = aggregate(common, candidates.columns, "count(*) AS n_shared").selectExpr(
         "object_label",
         "least(small_id, large_id) AS object_a",
@@ -76,7 +87,24 @@ def _with_remaining(audience: DataFrame) -> DataFrame:
     return tiered.where("activity > 1").join(tiers, [*OBJECT, "tier"]).drop("activity", "tier")
 
 
+def _sketches(audience: DataFrame) -> DataFrame:
+    def word(number: int) -> str:
+        least = (f"min(xxhash64(user_id, {number}, {place}))" for place in range(_HASHES_PER_WORD))
+        return " | ".join(f"shiftleft({value} & 15, {4 * place})" for place, value in enumerate(least))
+
+    return aggregate(audience, OBJECT, f"array({', '.join(map(word, range(_SKETCH_WORDS)))}) AS sketch")
+
+
+def _sketches_agree(threshold: float) -> str:
+    def n_unequal(number: int) -> str:
+        bits = " | ".join(f"shiftright(small_sketch[{number}] ^ large_sketch[{number}], {n})" for n in range(4))
+        return f"bit_count(({bits}) & {0x1111111111111111})"
+
+    n_hashes, chance = _SKETCH_WORDS * _HASHES_PER_WORD, (1 - threshold) * 15 / 16
+    allowed = n_hashes * chance + _TOLERANCE * math.sqrt(n_hashes * chance * (1 - chance))
+    return f"{' + '.join(map(n_unequal, range(_SKETCH_WORDS)))} <= {math.ceil(allowed)}"
+
+
 def _side(early: DataFrame, name: str) -> DataFrame:
-    return early.selectExpr(
-        *VIEWER, f"object_id AS {name}_id", f"size AS {name}_size", f"remaining AS {name}_remaining"
-    )
+    renamed = (f"{column} AS {name}_{column}" for column in ("size", "remaining", "sketch"))
+    return early.selectExpr(*VIEWER, f"object_id AS {name}_id", *renamed)
