@@ -11,30 +11,32 @@ from graphweft.operators.ontology.model import Ontology
 from graphweft.plans.frames import aggregate, skew_join
 from graphweft.vocabulary import PREFIXES, SUBCLASS_OF, TYPE
 
+Prefixes = Mapping[str, str]
+
 # Up to this many search patterns are compiled into a single scan; more go through an index join.
 MAX_INLINE_PATTERNS = 64
 _GRAM_LENGTH = 3
 
 
-def resolve_terms(lookups: DataFrame, name: str, prefixes: Mapping[str, str] = PREFIXES) -> DataFrame:
+def resolve_terms(lookups: DataFrame, name: str, prefixes: Prefixes = PREFIXES) -> DataFrame:
     """The distinct terms asked about, prefixed names expanded, in a column called `name`."""
     terms = lookups.where("term IS NOT NULL").select(expand_prefix("term", prefixes).alias(name))
     return terms.distinct()
 
 
-def describe(ontology: Ontology, lookups: DataFrame) -> DataFrame:
+def describe(ontology: Ontology, lookups: DataFrame, prefixes: Prefixes = PREFIXES) -> DataFrame:
     """The distinct triples whose subject is one of the terms."""
-    return skew_join(ontology.triples, resolve_terms(lookups, "s"), ["s"], "left_semi").distinct()
+    return skew_join(ontology.triples, resolve_terms(lookups, "s", prefixes), ["s"], "left_semi").distinct()
 
 
-def direct_subclasses(ontology: Ontology, lookups: DataFrame) -> DataFrame:
+def direct_subclasses(ontology: Ontology, lookups: DataFrame, prefixes: Prefixes = PREFIXES) -> DataFrame:
     """The stated children of the terms, as (cls, relative, anonymous)."""
-    return _relatives(ontology.links(SUBCLASS_OF).selectExpr("o AS cls", "s AS relative"), lookups)
+    return _relatives(ontology.links(SUBCLASS_OF).selectExpr("o AS cls", "s AS relative"), lookups, prefixes)
 
 
-def direct_superclasses(ontology: Ontology, lookups: DataFrame) -> DataFrame:
+def direct_superclasses(ontology: Ontology, lookups: DataFrame, prefixes: Prefixes = PREFIXES) -> DataFrame:
     """The stated parents and restriction nodes of the terms, as (cls, relative, anonymous)."""
-    return _relatives(ontology.links(SUBCLASS_OF).selectExpr("s AS cls", "o AS relative"), lookups)
+    return _relatives(ontology.links(SUBCLASS_OF).selectExpr("s AS cls", "o AS relative"), lookups, prefixes)
 
 
 def search_iris(ontology: Ontology, lookups: DataFrame) -> DataFrame:
@@ -77,6 +79,6 @@ def _search_by_grams(entities: DataFrame, patterns: DataFrame) -> DataFrame:
     return candidates.where(F.like("iri", "like_pattern")).select("pattern", "iri")
 
 
-def _relatives(steps: DataFrame, lookups: DataFrame) -> DataFrame:
-    asked = skew_join(steps, resolve_terms(lookups, "cls"), ["cls"], "left_semi")
+def _relatives(steps: DataFrame, lookups: DataFrame, prefixes: Prefixes) -> DataFrame:
+    asked = skew_join(steps, resolve_terms(lookups, "cls", prefixes), ["cls"], "left_semi")
     return asked.distinct().withColumn("anonymous", is_blank("relative"))

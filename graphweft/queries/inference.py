@@ -1,6 +1,6 @@
 """Queries for what follows from the triple store."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +11,13 @@ from graphweft.operators.inference.subsumption import Reasoner
 from graphweft.plans.scratch import scratch_path
 from graphweft.queries.catalog import FISH, MEAT
 from graphweft.queries.ontology import read_ontology
-from graphweft.vocabulary import MENU
+from graphweft.sources.stored import StoredTable
+from graphweft.sources.tables import read_table
+from graphweft.vocabulary import MENU, PREFIXES
 
 HOT_NAMED_ITEM = (MENU("HotItem"), MENU("NamedItem"))
+# The usual prefixes and a second one for the menu vocabulary.
+CALLER_PREFIXES = PREFIXES | {"zz": str(MENU)}
 
 
 def class_subsumptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +26,17 @@ def class_subsumptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_intersection(
-    spark: SparkSession, data_dir: str, roots: Sequence[str] = HOT_NAMED_ITEM
+    spark: SparkSession,
+    data_dir: str,
+    roots: Sequence[str] = HOT_NAMED_ITEM,
+    hierarchy_path: str | None = None,
 ) -> DataFrame:
-    """The classes below all the roots in the inferred hierarchy: by default, hot named items."""
+    """The classes below all the roots in the inferred hierarchy: by default, hot named items.
+
+    With the `hierarchy_path` at which `materialize_hierarchy` stored its result, nothing is inferred anew.
+    """
+    if hierarchy_path:
+        return ontologies.read_inferred(spark, hierarchy_path).below_all(roots)
     return Reasoner(read_ontology(spark, data_dir)).below_all(roots)
 
 
@@ -41,6 +53,28 @@ def materialize_hierarchy(
     return ontologies.materialize_hierarchy(reasoner, store_path or scratch_path(spark, "ontology"))
 
 
+def stored_hierarchy_answers(
+    spark: SparkSession,
+    data_dir: str,
+    prefixes: Mapping[str, str] = CALLER_PREFIXES,
+    store_path: str | None = None,
+) -> DataFrame:
+    """All inferred descendants and ancestors of the classes asked about, read from the stored hierarchy.
+
+    The hierarchy is inferred and stored first unless `store_path` already holds one.
+    """
+    path, lookups = store_path or scratch_path(spark, "ontology"), read_table(spark, data_dir, "ontology_lookups")
+    if not StoredTable.exists(spark, f"{path}/hierarchy"):
+        materialize_hierarchy(spark, data_dir, path)
+    return ontologies.find_relatives(path, lookups, prefixes)
+
+
+def materialize_facts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Derive and store the facts and classes of all individuals, with every rule feeding the others."""
+    ontology = read_ontology(spark, data_dir)
+    return ontologies.materialize_facts(ontology, store_path or scratch_path(spark, "ontology"))
+
+
 def classify_all_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same hierarchy with complements, cardinalities, enumerations and inverses taken in."""
     return ExtendedReasoner(read_ontology(spark, data_dir)).taxonomy()

@@ -65,7 +65,7 @@ def ontology_store_merge(
 ) -> DataFrame:
     """Store the menus, replace each by its latest readable document, and report on every graph."""
     store = ontologies.TripleStore(spark, store_path or scratch_path(spark, "ontology"))
-    store.put_graphs(read_table(spark, data_dir, "menu_triples"))
+    store.seed(read_table(spark, data_dir, "menu_triples"))
     return store.merge(read_table(spark, data_dir, "ontology_docs"))
 
 
@@ -135,21 +135,17 @@ def search_iri(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.search_iris(read_ontology(spark, data_dir), searches)
 
 
-def describe_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_subject(spark: SparkSession, data_dir: str, prefixes: lookups.Prefixes = v.PREFIXES) -> DataFrame:
     """All triples of the subjects that were asked about."""
-    return lookups.describe(read_ontology(spark, data_dir), read_lookups(spark, data_dir, "describe"))
+    return lookups.describe(read_ontology(spark, data_dir), read_lookups(spark, data_dir, "describe"), prefixes)
 
 
-def direct_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_relatives(spark: SparkSession, data_dir: str, prefixes: lookups.Prefixes = v.PREFIXES) -> DataFrame:
     """The stated children, or parents and restrictions, of the classes that were asked about."""
     ontology = read_ontology(spark, data_dir)
     finders = {"children": lookups.direct_subclasses, "parents": lookups.direct_superclasses}
-    return union_all(
-        *(
-            find(ontology, read_lookups(spark, data_dir, kind)).selectExpr(f"'{kind}' AS lookup_kind", "*")
-            for kind, find in finders.items()
-        )
-    )
+    found = {kind: find(ontology, read_lookups(spark, data_dir, kind), prefixes) for kind, find in finders.items()}
+    return union_all(*(rows.selectExpr(f"'{kind}' AS lookup_kind", "*") for kind, rows in found.items()))
 
 
 def match_patterns(

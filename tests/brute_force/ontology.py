@@ -139,6 +139,57 @@ class Graph:
                 found.append((a, b, "parent", b not in self.links(a, v.SUBCLASS_OF)))
         return found
 
+    def relatives(self, kind: str, cls: str) -> list[tuple]:
+        parents = {row[:2] for row in self._taxonomy if row[2] == "parent"}
+        broken = {row[0] for row in self._taxonomy if row[2] == "unsatisfiable"}
+        found = []
+        for other in self.declared if cls in self.declared else ():
+            sub, sup = (other, cls) if kind == "children" else (cls, other)
+            relations = {"self": sub == sup, "equivalent": sub in self.below[sup], "direct": (sub, sup) in parents}
+            if sup in self.below[sub]:
+                found.append((other, next(filter(relations.get, relations), "indirect"), other in broken))
+        return found
+
+    @cached_property
+    def _taxonomy(self) -> list[tuple]:
+        return self.taxonomy()
+
+    def facts_and_memberships(self) -> list[tuple]:
+        stated = {row[:3] for row in self.rows if row[3] == "iri" and is_iri(row[0])}
+        properties, transitive = self.typed(OWL("ObjectProperty")), self.typed(v.TRANSITIVE)
+        inverses = [(p, q) for p in self.nodes for q in self.links(p, v.INVERSE_OF)]
+        facts, size = {fact for fact in stated if fact[1] in properties}, None
+        while size != (size := len(facts)):
+            onward = defaultdict(set)
+            for s, p, o in facts:
+                onward[s, p].add(o)
+            for s, p, o in list(facts):
+                facts |= {(s, parent, o) for parent in self.links(p, v.SUBPROPERTY_OF)}
+                facts |= {(o, b if a == p else a, s) for a, b in inverses if p in (a, b)}
+                facts |= {(s, p, far) for far in onward[o, p] if p in transitive}
+
+        individuals = {end for s, _, o in facts for end in (s, o)} | (self.typed(v.INDIVIDUAL) & self.iris)
+        types = {each: self.links(each, v.TYPE) for each in individuals}
+        ands = [(node, members) for node in self.nodes for members in self.lists(node, "intersectionOf")]
+        with_shape = defaultdict(set)
+        for node in self.nodes:
+            for member in individuals.intersection(sum(self.lists(node, "oneOf"), [])):
+                types[member].add(node)
+            for kind in ("someValuesFrom", "hasValue"):
+                for pair in self.restrictions(node, kind):
+                    with_shape[kind, *pair].add(node)
+        size = None
+        while size != (size := sum(map(len, types.values()))):
+            for s, p, o in facts:
+                types[o] |= self.links(p, v.RANGE)
+                types[s] |= self.links(p, v.DOMAIN) | with_shape["hasValue", p, o]
+                types[s].update(*[with_shape["someValuesFrom", p, cls] for cls in types[o]])
+            for held in types.values():
+                held.update(*[self.below[cls] for cls in held])
+                held |= {node for node, members in ands if held.issuperset(members)}
+        facts |= {(each, v.TYPE, cls) for each, held in types.items() for cls in held & self.declared}
+        return [(*fact, fact not in stated) for fact in facts if is_iri(fact[1])]
+
     def unsatisfiable(self) -> dict[str, str]:
         groups = [{a, b} for a in self.iris for b in self.links(a, v.DISJOINT_WITH)]
         for node in self.typed(OWL("AllDisjointClasses")):

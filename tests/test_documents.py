@@ -10,7 +10,7 @@ from graphweft.jobs.ontologies import TripleStore, load_documents, loaded_triple
 from graphweft.operators.ontology.model import TRIPLE
 from graphweft.operators.ontology.patterns import Literal
 from graphweft.queries import ontology
-from graphweft.sources.rdfxml import parse_documents, read_document_files
+from graphweft.sources.rdfxml import parse_documents, read_document_files, resolve_iri
 from graphweft.sources.tables import SCHEMAS, read_table
 from tests import odd_rows
 from tests.odd_rows import at
@@ -123,6 +123,36 @@ def test_unreadable_documents_are_quarantined_once(spark, tmp_path):
     assert_rows(rejected.select("doc_id", "reason"), enumerate(reasons.values()))
 
 
+# The examples of RFC 3986, section 5.4, and a few more, as resolved against //a/b/c/d;p?q.
+RESOLVED = """
+    g //a/b/c/g                  ./g //a/b/c/g                g/ //a/b/c/g/              /g //a/g
+    //g //g                      ?y //a/b/c/d;p?y             g?y //a/b/c/g?y            #s //a/b/c/d;p?q#s
+    g#s //a/b/c/g#s              g?y#s //a/b/c/g?y#s          ;x //a/b/c/;x              g;x //a/b/c/g;x
+    g;x?y#s //a/b/c/g;x?y#s      . //a/b/c/                   ./ //a/b/c/                .. //a/b/
+    ../ //a/b/                   ../g //a/b/g                 ../.. //a/                 ../../ //a/
+    ../../g //a/g                ../../../g //a/g             ../../../../g //a/g        /./g //a/g
+    /../g //a/g                  g. //a/b/c/g.                .g //a/b/c/.g              g.. //a/b/c/g..
+    ..g //a/b/c/..g              ./../g //a/b/g               ./g/. //a/b/c/g/           g/./h //a/b/c/g/h
+    g/../h //a/b/c/h             g;x=1/./y //a/b/c/g;x=1/y    g;x=1/../y //a/b/c/y       g?y/./x //a/b/c/g?y/./x
+    g?y/../x //a/b/c/g?y/../x    g#s/./x //a/b/c/g#s/./x      g#s/../x //a/b/c/g#s/../x
+    x//y //a/b/c/x//y            x? //a/b/c/x?                # //a/b/c/d;p?q#           ? //a/b/c/d;p?
+""".split()
+
+
+@pytest.mark.parametrize("scheme", ["http:", "hdfs:", "s3a:", "abfss:"])
+def test_relative_iris_resolve_under_any_scheme(scheme):
+    base = f"{scheme}//a/b/c/d;p?q"
+    assert [resolve_iri(base, iri) for iri in RESOLVED[::2]] == [scheme + iri for iri in RESOLVED[1::2]]
+    assert [resolve_iri(f"{base}#top", iri) for iri in ("", "g:h", "http:g")] == [base, "g:h", "http:g"]
+    assert resolve_iri(f"{scheme}//a", "g") == f"{scheme}//a/g"
+    assert resolve_iri(f"{scheme}///a/b", "g") == f"{scheme}///a/g"
+
+
+def test_a_document_on_a_cluster_path_gets_full_iris(spark):
+    stored = documents(spark, document('<e:A r:about="Soup"/>'), url="hdfs://nn/menus/a.owl")
+    assert_rows(parse_documents(stored).triples.select("s"), [("hdfs://nn/menus/Soup",)])
+
+
 def test_files_are_read_in_their_declared_encoding(spark, tmp_path):
     body = '<?xml version="1.0" encoding="ISO-8859-1"?>' + document('<r:Description e:name="é"/>')
     (tmp_path / "menu.owl").write_bytes(body.encode("latin-1"))
@@ -160,6 +190,11 @@ def test_merging_documents_into_the_store(spark, data_dir, tmp_path):
     assert_rows(store.merge(fetched).select("outcome").distinct(), [("kept",)])
     assert_rows(store.read(), merged)
 
+    n_stored = store.triples.read().count()
+    assert_rows(ontology.ontology_store_merge(spark, data_dir, str(tmp_path)).select("outcome").distinct(), [("kept",)])
+    assert store.triples.read().count() == n_stored
+    assert_rows(store.read(), merged)
+
 
 def test_only_a_newer_edition_replaces_a_graph(spark, tmp_path):
     store = TripleStore(spark, str(tmp_path))

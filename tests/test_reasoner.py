@@ -3,7 +3,8 @@
 import pytest
 
 from graphweft import vocabulary as v
-from graphweft.jobs.ontologies import read_hierarchy
+from graphweft.jobs.ontologies import find_relatives, materialize_hierarchy, read_hierarchy
+from graphweft.operators.inference.individuals import facts_and_memberships
 from graphweft.operators.inference.rules import NotSaturated
 from graphweft.operators.inference.subsumption import Reasoner
 from graphweft.operators.ontology.model import TRIPLE
@@ -13,7 +14,7 @@ from graphweft.sources.stored import StoredTable
 from graphweft.sources.tables import read_table
 from tests.brute_force.ontology import Graph
 from tests.owl import EX, Axioms
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,11 @@ def test_subsumptions(reasoner, store):
     assert_rows(reasoner.subsumptions(), store.subsumptions())
 
 
+def test_subsumptions_when_the_pairs_are_too_many_to_broadcast(spark, reasoner, store):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert_rows(Reasoner(reasoner.ontology).subsumptions(), store.subsumptions())
+
+
 def test_equivalents(reasoner, store):
     assert_rows(reasoner.equivalents(), store.equivalents())
 
@@ -55,6 +61,61 @@ def test_classes_below_two_roots(reasoner, store):
     assert_rows(reasoner.below_all(roots[::-1]), expected)
 
 
+def test_answers_come_from_the_stored_hierarchy_alone(spark, data_dir, reasoner, store, tmp_path, monkeypatch):
+    materialize_hierarchy(reasoner, str(tmp_path))
+    monkeypatch.delattr(Reasoner, "__init__")
+
+    def expected(lookups, prefixes):
+        for kind, term in set(lookups):
+            prefix, _, name = (term or "").partition(":")
+            cls = prefixes[prefix] + name if prefix in prefixes else term
+            if kind in ("children", "parents"):
+                yield from ((kind, term, cls, *row) for row in store.relatives(kind, cls))
+
+    logged = rows(read_table(spark, data_dir, "ontology_lookups").drop("lookup_id"))
+    answers = inference.stored_hierarchy_answers(spark, data_dir, store_path=str(tmp_path))
+    assert_rows(answers, expected(logged, inference.CALLER_PREFIXES))
+
+    terms = [cls.replace(EX, "own:") for cls in store.declared if cls.startswith(EX)] + [EX("Twin"), None, "own:"]
+    lookups = [(kind, term) for kind in ("children", "parents") for term in terms]
+    found = find_relatives(str(tmp_path), table(spark, "lookup_kind STRING, term STRING", lookups), {"own": EX})
+    assert {row[4] for row in rows(found)} == {"self", "equivalent", "direct", "indirect"}
+    assert_rows(found, expected(lookups, {"own": EX}))
+
+    common = inference.class_intersection(spark, data_dir, hierarchy_path=str(tmp_path))
+    assert_rows(common, [(cls,) for cls in store.declared if store.below[cls].issuperset(inference.HOT_NAMED_ITEM)])
+
+
+def test_facts_and_memberships(spark, data_dir, store, tmp_path):
+    expected = store.facts_and_memberships()
+    assert_rows(inference.materialize_facts(spark, data_dir, str(tmp_path)), expected)
+    assert_rows(StoredTable.load(spark, f"{tmp_path}/facts"), expected)
+
+
+def test_rules_about_individuals_feed_each_other(spark):
+    x = Axioms()
+    inside, holds, lies_in = x.prop(EX("inside"), v.TRANSITIVE), x.prop(EX("holds")), x.prop(EX("liesIn"))
+    base = x.prop(EX("base"), v.FUNCTIONAL)
+    x.add(lies_in, v.SUBPROPERTY_OF, inside)
+    x.add(holds, v.INVERSE_OF, inside)
+    x.add(base, v.RANGE, x.cls(EX("Thin")))
+    x.add(EX("shop"), lies_in, EX("town"))
+    x.add(EX("land"), holds, EX("town"))
+    x.add(EX("shop"), base, EX("crust"))
+    x.define(EX("Land"), x.one_of(EX("land"), EX("unknown")))
+    x.define(EX("Inland"), x.some(inside, EX("Land")))
+    x.define(EX("Local"), x.all_of(EX("Inland"), x.value(inside, EX("town"))))
+    x.cls(EX("Unrelated"), x.some(base, EX("Thin")))
+    x.define(EX("OnlyThin"), x.only(base, EX("Thin")))
+    x.cls(EX("shop"), x.cls(EX("OfTheClassAlone")))
+
+    found = rows(facts_and_memberships(x.ontology(spark)))
+    assert sorted(found) == sorted(Graph(x.rows).facts_and_memberships())
+    types = {o for s, p, o, _ in found if (s, p) == (EX("shop"), v.TYPE)}
+    assert types == {EX("Inland"), EX("Local"), EX("OnlyThin")}
+    assert (EX("land"), holds, EX("shop"), True) in found
+
+
 def test_existential_classification(spark, data_dir, store):
     assert_rows(inference.classify_existential(spark, data_dir), store.existential_members())
 
