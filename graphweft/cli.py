@@ -9,11 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphweft.jobs import logs, ontologies, recommendations, reports
+from graphweft.jobs import graph_answers, logs, ontologies, recommendations, reports
 from graphweft.jobs.view_graph import GraphStore
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.graph import vertices_where
-from graphweft.plans.frames import empty_table
+from graphweft.plans.frames import empty_table, names_table
 from graphweft.plans.scratch import release_scratch
 from graphweft.queries import catalog, inference, ontology, views
 from graphweft.queries import logs as log_queries
@@ -25,7 +25,7 @@ from graphweft.streaming import logs as log_streams
 from graphweft.streaming import reports as report_streams
 from graphweft.streaming import views as view_streams
 from graphweft.streaming.runner import DEFAULT_INTERVAL
-from graphweft.vocabulary import MENU, Namespace, Terms
+from graphweft.vocabulary import MENU, PREFIXES, Namespace, Terms
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -90,13 +90,14 @@ def logs_to_json(spark: SparkSession, args: Arguments) -> DataFrame:
 def stream_logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Watch a folder for log files and append their records to a folder of JSON lines."""
     paths = (args.input, args.output, args.checkpoint)
-    return log_streams.convert_log_files(spark, *paths, args.interval).wait()
+    return log_streams.convert_log_files(spark, *paths, args.interval, archive=args.archive).wait()
 
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a stored table up to date from Parquet files that arrive in a folder."""
     start, table = STREAMS[args.job]
-    return start(stream_table(spark, args.input, table), args.store, args.checkpoint, args.interval).wait()
+    arriving = stream_table(spark, args.input, table, args.archive)
+    return start(arriving, args.store, args.checkpoint, args.interval).wait()
 
 
 def load_graph(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -131,6 +132,26 @@ def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     return recommendations.answer_request(graph.views, graph.hidden, label, int(object_id), *page)
 
 
+def ask_graph(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer one request of any kind from a stored graph."""
+    about = (args.object_id, args.user_id, args.dates, args.page_start, args.page_size, args.exclude, args.at)
+    return graph_answers.answer_request(GraphStore(spark, args.store), args.kind, args.label, *about)
+
+
+def answer_requests(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer a Parquet table of requests of all kinds from a stored graph."""
+    requests = _read(spark, args.requests, "graph_requests")
+    return graph_answers.answer_requests(GraphStore(spark, args.store), requests)
+
+
+def find_relatives(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the descendants or ancestors of classes from a stored inferred hierarchy."""
+    lookups = _read(spark, args.lookups, "ontology_lookups").select("lookup_kind", "term")
+    for kind in ("children", "parents"):
+        lookups = lookups.union(names_table(spark, "term", *vars(args)[kind]).selectExpr(f"'{kind}'", "term"))
+    return ontologies.find_relatives(args.store, lookups, PREFIXES | dict(pair.split("=", 1) for pair in args.prefix))
+
+
 def load_ontology(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load RDF/XML documents into a triple table and quarantine the unreadable ones."""
     return ontologies.load_documents(_documents(spark, args), args.store)
@@ -168,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=command)
         for argument in positional:
-            choices = {"job": STREAMS, "name": QUERIES}.get(argument)
+            choices = {"job": STREAMS, "name": QUERIES, "kind": graph_answers.KINDS}.get(argument)
             sub.add_argument(argument, choices=choices, metavar=argument, help=choices and ", ".join(choices))
         sub.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         return sub
@@ -188,6 +209,9 @@ def build_parser() -> argparse.ArgumentParser:
     selection.add_argument("--id", type=int)
     add(clear_label, "store", "new_store", "label")
     _add_request(add(recommend, "store"))
+    _add_question(add(ask_graph, "store", "kind", "label"))
+    add(answer_requests, "store", "requests")
+    _add_lookups(add(find_relatives, "store"))
 
     for command in (load_ontology, merge_ontology, query_ontology, catalog_report):
         sub = add(command, "documents", "store")
@@ -210,12 +234,32 @@ def _add_trigger(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--once", dest="interval", action="store_const", const=None, help="catch up and then stop"
     )
+    parser.add_argument("--archive", metavar="PATH", help="move finished input files to this folder")
 
 
 def _add_request(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--seed", nargs=2, metavar=("LABEL", "ID"), help="the object of one request")
     source.add_argument("--requests", metavar="PATH", help="a Parquet table of requests")
+    _add_page(parser)
+
+
+def _add_question(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--object-id", type=int)
+    parser.add_argument("--user-id", type=int)
+    parser.add_argument("--dates", nargs="*", default=[], metavar="YYYY-MM-DD")
+    parser.add_argument("--at", type=_moment, help="a time in the week to count, by default now")
+    _add_page(parser)
+
+
+def _add_lookups(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lookups", metavar="PATH", help="a Parquet table of lookups")
+    parser.add_argument("--children", nargs="*", default=[], metavar="TERM")
+    parser.add_argument("--parents", nargs="*", default=[], metavar="TERM")
+    parser.add_argument("--prefix", nargs="*", default=[], metavar="NAME=IRI", help="prefixes of your own")
+
+
+def _add_page(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--page-start", type=int, default=0)
     parser.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
     parser.add_argument("--exclude", type=int, nargs="*", default=[], metavar="ID")
@@ -233,14 +277,18 @@ def _query_argument(text: str) -> tuple[str, Any]:
     """Read NAME=VALUE: a `cutoff` is an ISO time, by default in UTC, and other values are JSON or text."""
     name, value = text.split("=", 1)
     if name == "cutoff":
-        moment = datetime.fromisoformat(value)
-        return name, moment.replace(tzinfo=moment.tzinfo or UTC)
+        return name, _moment(value)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
         return name, value
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
 def _read(spark: SparkSession, path: str | None, table: str) -> DataFrame:
     """Parquet files with the schema of an input table; no rows if there is no path."""
     return spark.read.schema(SCHEMAS[table]).parquet(path) if path else empty_table(spark, SCHEMAS[table])

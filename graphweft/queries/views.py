@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import timestamp_to_date
 from graphweft.functions.uids import VIEW_EDGE, entity_id
+from graphweft.jobs import graph_answers
 from graphweft.jobs.recommendations import RecommendationTable, answer_requests, prepare
 from graphweft.jobs.view_graph import GraphStore
 from graphweft.operators.views import charts, events, lookups, reach, replay, similarity, walks
@@ -35,6 +36,17 @@ def view_graph_load(
     return store.read().edges.select("src", "dst", "edge_label", "view_date")
 
 
+def stored_graph_answers(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Answer the read requests of all kinds from a stored graph alone.
+
+    The graph is loaded first unless `store_path` already holds one.
+    """
+    store = GraphStore(spark, store_path or scratch_path(spark, "graph"))
+    if not all(StoredTable.exists(spark, table.path) for table in (store.views, store.status)):
+        store.merge(_events(spark, data_dir), _commands(spark, data_dir))
+    return graph_answers.answer_requests(store, read_table(spark, data_dir, "graph_requests"))
+
+
 def upsert_vertices(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, store_path: str | None = None
 ) -> DataFrame:
@@ -243,9 +255,11 @@ def learned_recommendations(
     label: str = "job",
     cutoff: datetime = CUTOFF,
     store_path: str | None = None,
+    n_neighbours: int = 20,
 ) -> DataFrame:
     """Train and save a personal recommender on views before `cutoff`, and list ten objects per user.
 
+    All views are counted, and the model keeps each object's `n_neighbours` most co-viewed others.
     The hit rates of the model and of popularity on the later views are stored as `hit_rates`.
     """
     path = store_path or scratch_path(spark, "recommender")
@@ -253,7 +267,7 @@ def learned_recommendations(
     is_past = F.col("view_ts") < int(cutoff.timestamp())
     training, hidden = prepare(views.where(is_past), _hidden(spark, data_dir))
 
-    NeighbourModel.fit(training, hidden).save(f"{path}/model")
+    NeighbourModel.fit(training, hidden, n_neighbours).save(f"{path}/model")
     model = NeighbourModel.load(spark, f"{path}/model")
     lists = StoredTable.save(model.recommend(training), f"{path}/lists")
     StoredTable.save(hit_rates(model, training, views.where(~is_past), lists), f"{path}/hit_rates")

@@ -295,3 +295,15 @@ hits AS (
 )
 SELECT object_label, count(*) AS n_cases, count(hit) AS n_hits, count(hit) / count(*) AS hit_rate
 FROM cases LEFT JOIN hits USING (object_label, user_id) GROUP BY ALL"""
+
+MIXED_ANSWERS = f"""
+SELECT request_id, 'recommend' AS request_kind, rank, object_id, score AS answer FROM ({REQUESTED_PAGES})
+UNION ALL SELECT request_id, 'most_viewed', rank, object_id, n_viewers FROM ({MOST_VIEWED_BY_DATES})
+UNION ALL SELECT request_id, 'count_views', 0, NULL, n_viewers FROM ({VIEWER_COUNTS})
+UNION ALL SELECT request_id, 'count_by_dates', 0, NULL, n_viewers FROM ({VIEWER_COUNTS_BY_DATES})
+UNION ALL SELECT request_id, 'count_week', 0, NULL, n_viewers FROM ({VIEWER_COUNTS_BY_WEEK})
+UNION ALL SELECT request_id, 'is_viewed', 0, NULL, viewed::BIGINT FROM ({IS_VIEWED_BY_USER})
+UNION ALL SELECT request_id, 'is_hidden', 0, NULL, hidden::BIGINT FROM ({IS_HIDDEN})
+UNION ALL
+SELECT request_id, 'viewed_by', row_number() OVER (PARTITION BY request_id ORDER BY object_id), object_id, NULL
+FROM ({VIEWED_BY})"""

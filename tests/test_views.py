@@ -1,19 +1,21 @@
 """The view queries that SQL doesn't state, and the stored graph and recommendation tables."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import week_dates
 from graphweft.functions.uids import entity_id
+from graphweft.jobs import graph_answers
 from graphweft.jobs.recommendations import RecommendationTable, answer_request
 from graphweft.jobs.view_graph import GraphStore
 from graphweft.operators.views import recommend
 from graphweft.operators.views.graph import ViewGraph, vertices_where
-from graphweft.operators.views.lookups import count_viewers_week
+from graphweft.operators.views.lookups import count_viewers_week, matching_visits
 from graphweft.operators.views.traversal import Hop, neighbors, two_hop_counts
 from graphweft.plans import pairs
 from graphweft.queries import views, views_sql
@@ -21,7 +23,7 @@ from graphweft.sources.stored import StoredTable
 from graphweft.sources.tables import SCHEMAS
 from tests import odd_rows
 from tests.brute_force.ontology import reach
-from tests.support import assert_matches_sql, assert_rows, rows, run_sql, table
+from tests.support import assert_matches_sql, assert_rows, plan_text, rows, run_sql, settings, table
 
 LINKS = "object_label STRING, user_id BIGINT, object_id BIGINT"
 OBJECTS = "object_label STRING, object_id BIGINT"
@@ -43,14 +45,29 @@ def odd_batch(spark):
         (views.recommend, views_sql.REQUESTED_PAGES),
         (views.recommend_all, views_sql.FIRST_PAGES),
         (views.graph_neighbors, views_sql.TWO_HOP_COUNTS),
+        (views.most_viewed_by_dates, views_sql.MOST_VIEWED_BY_DATES),
+        (views.count_viewers_by_dates, views_sql.VIEWER_COUNTS_BY_DATES),
     ],
-    ids=["recommend", "recommend_all", "graph_neighbors"],
+    ids=["recommend", "recommend_all", "graph_neighbors", "most_viewed", "count_by_dates"],
 )
-def test_results_stay_exact_when_many_users_count_as_crawlers(spark, data_dir, monkeypatch, query, sql):
+def test_results_stay_exact_when_many_keys_count_as_wide(spark, data_dir, monkeypatch, query, sql):
     monkeypatch.setattr(pairs, "TILE_SIDE", 4)
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
+def test_a_hot_objects_questions_are_answered_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_SIDE", 50)
+    hot = table(spark, f"{OBJECTS}, days ARRAY<INT>", [("job", 1, [0, day]) for day in range(400)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = matching_visits(hot, hot.withColumnRenamed("days", "visits"))
+        loads = [n for _, n in rows(matches.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 400 * 400 and max(loads) < sum(loads) / 2
+
+
+def test_a_far_off_page_leaves_the_other_seeds_trimmed_early(spark, data_dir):
+    assert "WindowGroupLimit" in plan_text(views.recommend(spark, data_dir))
+
+
 def test_components(spark, data_dir):
     linked = defaultdict(set)
     for label, object_id, user in select(data_dir, "FROM audience"):
@@ -155,6 +172,27 @@ def test_graph_store_takes_batches_in_any_order_and_twice(spark, odd_batch, tmp_
     )
 
 
+def test_questions_about_days_read_only_their_weeks_and_change_nothing(spark, odd_batch, tmp_path):
+    store = GraphStore(spark, str(tmp_path))
+    store.merge(*odd_batch)
+    viewed = graph_answers.answer_request(store, "viewed_by", "kit", user_id=-1)
+    assert rows(viewed) == [(1, -3, None), (2, 2**62, None)]
+    # All weeks but one are spoilt on purpose, so that reading any of them fails.
+    for part in tmp_path.glob("view_edges/*/week_start=*/*.parquet"):
+        if part.parent.name != "week_start=2024-03-31":
+            part.write_bytes(b"spoilt")
+    files = set(tmp_path.rglob("*"))
+
+    def ask(kind, **about):
+        return rows(graph_answers.answer_request(store, kind, "kit", **about))
+
+    assert ask("count_by_dates", object_id=1, dates=["2024-03-31", "2024-04-02"]) == [(0, None, 2)]
+    assert ask("count_week", object_id=1, asked_at=datetime(2024, 4, 6, 23, tzinfo=UTC)) == [(0, None, 2)]
+    assert ask("most_viewed", dates=["2024-03-31"], page_size=3) == [(1, 1, 2), (2, 2**62, 1), (3, -3, 0)]
+    assert ask("is_hidden", object_id=2) == [(0, None, 1)]
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_selecting_vertices_and_walking_from_them(odd_batch):
     graph = ViewGraph.from_events(*odd_batch)
     assert_rows(graph.vertices.select(entity_id()), rows(graph.vertices.select("entity_id")))
@@ -214,9 +252,24 @@ def test_refresh_gives_the_rebuilt_table_and_is_repeatable(spark, tmp_path):
 
     stored = RecommendationTable(spark, str(tmp_path))
     stored.build(table(spark, LINKS, old), hidden_before)
-    stale = recommend.stale_seeds(audience, arrived, hidden_before, hidden)
-    assert_rows(stale.select("seed_id"), [(seed,) for seed in range(1, 6)])
+    before, after = recommend.refreshed_pages(stored.pages.read(), audience, arrived, hidden_before, hidden)
+    assert_rows(before.unionByName(after).select("seed_id").distinct(), [(seed,) for seed in range(1, 6)])
 
     stored.refresh(audience, arrived, hidden_before, hidden)
     assert_rows(stored.refresh(audience, arrived, hidden_before, hidden), [])
     assert_rows(stored.pages.read(), rows(recommend.recommend_all(audience, hidden)))
+
+
+def test_one_new_view_by_a_crawler_ranks_one_seed_anew(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    old = [("job", user, o) for user in range(60) for o in draw.sample(range(50), 4 if user else 49)]
+    new = [("job", 0, o) for o in range(50) if ("job", 0, o) not in old]
+    audience, hidden = table(spark, LINKS, old + new), table(spark, OBJECTS, [])
+    stored = RecommendationTable(spark, str(tmp_path), page_size=3)
+    stored.build(table(spark, LINKS, old), hidden)
+    rebuilt, rank_seeds, ranked = rows(recommend.recommend_all(audience, hidden, 3)), recommend.recommend_all, []
+
+    monkeypatch.setattr(recommend, "recommend_all", lambda *given: ranked.extend(rows(given[-1])) or rank_seeds(*given))
+    assert len({row[1] for row in rows(stored.refresh(audience, table(spark, LINKS, new), hidden, hidden))}) > 1
+    assert ranked == [(new[0][2], "job")]
+    assert_rows(stored.pages.read(), rebuilt)
