@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.operators.reports import parsing, standings
+from graphweft.plans.frames import together
 from graphweft.sources.stored import StoredTable
 from graphweft.sources.text import read_lines
 
@@ -14,19 +15,14 @@ PREVIEW_ROWS = 20
 
 @dataclass(frozen=True)
 class ReportSummary:
-    """What `summarize_report_files` finds."""
+    """What `summarize_report_files` finds; `preview` has the first reports outside the tutorial."""
 
     schema: DataFrame
     corrupt: DataFrame
     outside_tutorial: DataFrame
+    preview: DataFrame
     summary: DataFrame
 
-    @property
-    def preview(self) -> DataFrame:
-        """The first reports outside the tutorial, in file order."""
-        first = self.outside_tutorial.orderBy("file_name", "block", "position").limit(PREVIEW_ROWS)
-        return first.select(*parsing.REPORT_FIELDS)
-
 
 def count_matching_lines(
     spark: SparkSession, input_path: str, needles: Sequence[str] = ("a", "b")
@@ -47,12 +43,24 @@ def load_reports(lines: DataFrame, output_path: str) -> DataFrame:
 
 
 def summarize_report_files(spark: SparkSession, input_path: str, output_path: str) -> ReportSummary:
-    """Load the JSON-lines files at `input_path` into a table at `output_path` and sum them up."""
-    lines = read_lines(spark, input_path)
-    reports = load_reports(lines, output_path)
+    """Sum up the JSON-lines files at `input_path`.
+
+    Their `reports`, their merged `schema` and the `preview` are stored under `output_path`.
+    """
+    lines, in_order = read_lines(spark, input_path), ["file_name", "block", "position"]
+
+    def load() -> tuple[DataFrame, DataFrame]:
+        loaded = load_reports(lines, f"{output_path}/reports")
+        first = standings.outside_tutorial(loaded).orderBy(*in_order).limit(PREVIEW_ROWS)
+        return loaded, StoredTable.save(first.drop("corrupt_record"), f"{output_path}/preview")
+
+    (reports, preview), schema = together(
+        spark, load, lambda: StoredTable.save(parsing.infer_schema(lines), f"{output_path}/schema")
+    )
     return ReportSummary(
-        schema=parsing.infer_schema(lines),
+        schema=schema,
         corrupt=reports.where("corrupt_record IS NOT NULL").select("file_name", "corrupt_record"),
         outside_tutorial=standings.outside_tutorial(reports),
+        preview=preview.orderBy(*in_order).select(*parsing.REPORT_FIELDS),
         summary=standings.summarize(reports),
     )

@@ -28,9 +28,10 @@ CORRUPT_FIELD = "_corrupt_record"
 _NOT_BLANK = "trim(line) != ''"
 
 
-def lines_containing(lines: DataFrame, needle: str) -> DataFrame:
-    """Keep the lines that contain `needle`, literally and case-sensitively."""
-    return lines.where(F.col("line").contains(needle))
+def lines_containing(lines: DataFrame, *needles: str) -> DataFrame:
+    """Repeat each line for every `needle` that it contains, literally and case-sensitively."""
+    tried = lines.select(F.explode(F.lit(list(dict.fromkeys(needles)))).alias("needle"), "*")
+    return tried.where("contains(line, needle)")
 
 
 def line_match_counts(lines: DataFrame, needles: Sequence[str]) -> DataFrame:

@@ -78,3 +78,17 @@ marks AS (
 SELECT "map", epoch_ms(ts) - epoch_ms(lag(ts) OVER saves) AS ms
 FROM marks WINDOW saves AS (PARTITION BY file_name, thread, "map" ORDER BY first_line_no)
 QUALIFY verb = 'end' AND lag(verb) OVER saves = 'begin' AND ms >= 0"""
+
+
+def json_records(separator: str) -> str:
+    """The records as the file jobs write them, their lines joined by a SQL expression."""
+    fields = ", ".join(
+        f"CASE WHEN status = 'ok' THEN pieces[{number}] END AS \"{name}\""
+        for number, name in enumerate(("date", "time", "level", "thread", "label"), 1)
+    )
+    return f"""
+WITH {SHARED}
+SELECT file_name, record_no, {fields},
+    array_to_string([if(status = 'ok', pieces[7], lines[1])] || lines[2:], {separator}) AS message,
+    status
+FROM split"""

@@ -1,13 +1,34 @@
 """Queries over battle report lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from graphweft.jobs.reports import load_reports
+from graphweft.jobs import logs
+from graphweft.jobs.reports import PREVIEW_ROWS, load_reports
+from graphweft.operators.logs.records import in_blocks
+from graphweft.operators.previews import preview_cells
 from graphweft.operators.reports import parsing, standings, zones
 from graphweft.plans.scratch import scratch_path
 from graphweft.sources.tables import read_table
 
 
+def lines_containing(spark: SparkSession, data_dir: str, needles: Sequence[str] = ("a", "b")) -> DataFrame:
+    """The raw lines that hold each needle, with their file and line number."""
+    return parsing.lines_containing(_lines(spark, data_dir), *needles)
+
+
+def preview_rows(
+    spark: SparkSession, data_dir: str, n_reports: int = PREVIEW_ROWS, n_records: int = logs.PREVIEW_ROWS
+) -> DataFrame:
+    """The first reports outside the tutorial and the first log records, one row per cell."""
+    reports = standings.outside_tutorial(parsing.parse_reports(_lines(spark, data_dir)))
+    records = logs.exported_records(in_blocks(read_table(spark, data_dir, "server_log_lines")))
+    first = preview_cells(reports, ["file_name", "line_no"], n_reports)
+    second = preview_cells(records, ["file_name", "record_no"], n_records)
+    return first.selectExpr("'reports' AS preview", "*").union(second.selectExpr("'log_records'", "*"))
+
+
 def report_typed_rows(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store the lines as a typed table that keeps corrupt lines apart, and return both."""
     return load_reports(_lines(spark, data_dir), store_path or scratch_path(spark, "reports"))

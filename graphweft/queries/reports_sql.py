@@ -1,5 +1,7 @@
 """What the report queries return, stated directly in DuckDB's SQL."""
 
+from graphweft.queries.logs_sql import json_records
+
 _INTEGERS = "'BIGINT', 'UBIGINT'"
 
 
@@ -55,3 +57,20 @@ SELECT "map", user_alliance, count(*) AS n_attacks, count(DISTINCT user_name) AS
     count(*) / sum(count(*)) OVER (PARTITION BY "map") AS share,
     row_number() OVER (PARTITION BY "map" ORDER BY count(*) DESC, user_alliance NULLS LAST) AS rank
 FROM attacks GROUP BY "map", user_alliance"""
+
+MATCHING_LINES = """
+SELECT needle, file_name, line_no, line
+FROM battle_report_lines JOIN (VALUES ('a'), ('b')) needles (needle) ON contains(line, needle)"""
+
+
+def _cells(name: str, rows: str, number: str, size: int) -> str:
+    return f"""
+SELECT '{name}' AS preview, position, column_name, value FROM (
+    SELECT row_number() OVER (ORDER BY shown.file_name, shown.{number}) AS position, COLUMNS(*)::VARCHAR
+    FROM ({rows}) shown QUALIFY position <= {size}
+) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (position))))"""
+
+
+PREVIEW_CELLS = f"""
+{_cells("reports", f"WITH {SHARED} SELECT * FROM attacks", "line_no", 20)}
+UNION ALL {_cells("log_records", json_records("chr(10)"), "record_no", 5)}"""

@@ -21,6 +21,8 @@ from graphweft.queries import (
 from tests.support import assert_matches_sql, plan_text, settings
 
 SQL = {
+    reports.lines_containing: reports_sql.MATCHING_LINES,
+    reports.preview_rows: reports_sql.PREVIEW_CELLS,
     reports.report_typed_rows: reports_sql.TYPED_REPORTS,
     reports.report_schema_inference: reports_sql.MERGED_SCHEMA,
     reports.reports_excluding_map: reports_sql.REPORTS_OUTSIDE_TUTORIAL,
@@ -29,6 +31,7 @@ SQL = {
     logs.log_record_search: logs_sql.RECORDS_WITH_TIMEOUT,
     logs.log_session_durations: logs_sql.SESSION_DURATIONS,
     logs.log_message_templates: logs_sql.MESSAGE_TEMPLATES,
+    views.stored_graph_answers: views_sql.MIXED_ANSWERS,
     views.view_graph_load: views_sql.GRAPH_EDGES,
     views.upsert_vertices: views_sql.VERTICES_BY_LOAD,
     views.rejected_events: views_sql.REJECTED_EVENTS,
