@@ -124,7 +124,7 @@ class SubwordModel:
 def fit(texts: pa.Array, labels: np.ndarray, settings: SubwordSettings) -> SubwordModel:
     """Train on texts with the labels 0 and 1.
 
-    Without examples of both there is nothing to learn, and the model always leans to label 0.
+    Without texts of both there is nothing to learn, and the model always leans to label 0.
     """
     random = np.random.default_rng(settings.seed)
     weights = random.normal(0, 1, (settings.dimensions, _N_CLASSES))

@@ -29,7 +29,7 @@ def train_toxicity_model(
 
     The sample is seeded and has at most `max_rows` distinct whole texts, no more than half of that
     number per label, and at most `max_bytes` in all. Other labels, null included, and labels without
-    a document are ignored. A document with both labels is an example of each.
+    a document are ignored. A document with both labels counts for each.
     """
     draw = F.xxhash64("doc_id", F.lit(settings.seed))
     marked = labels.where("doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
@@ -38,15 +38,15 @@ def train_toxicity_model(
     )
     with temporary_tables(docs.sparkSession):
         labelled = docs.selectExpr("doc_id", _TEXT).join(F.broadcast(chosen), "doc_id")
-        examples = materialize(
+        pool = materialize(
             labelled.selectExpr("text", "toxic", "octet_length(text) AS size", "xxhash64(text, toxic) AS lot")
             .where(f"size <= {max_bytes // 8}")
             .distinct()
         )
-        sizes = examples.select("lot", "size").orderBy("lot").limit(max_rows).toArrow()
+        sizes = pool.select("lot", "size").orderBy("lot").limit(max_rows).toArrow()
         lots = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
         fits = F.col("lot") <= int(lots[-1]) if len(lots) else F.lit(False)
-        sample = examples.where(fits).toArrow().sort_by("lot")
+        sample = pool.where(fits).toArrow().sort_by("lot")
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64), settings)
 
 
