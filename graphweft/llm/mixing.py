@@ -162,7 +162,8 @@ def _select_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
         "*", f"capacity DIV {block_words} AS n_full", "explode(sequence(first_seat, first_seat + n_blocks - 1)) AS seat"
     )
     block = f"if(seat < n_full, (seat + pmod(xxhash64(origin, {seed}L), n_full)) % n_full, seat)"
-    return seats.selectExpr("shard", "source_no", f"{block} AS block")
+    # Spark would judge the blocks by the size of the quotas that they come from, and broadcast them.
+    return seats.selectExpr("shard", "source_no", f"{block} AS block").hint("merge")
 
 
 def _cut_into_blocks(
