@@ -34,13 +34,6 @@ class BloomFilter:
         self.seed = seed
         self.words = np.zeros(0, np.int64)
 
-    def fill(self, keys: DataFrame) -> None:
-        """Set the bits of all keys. Spark merges them, so at most `n_words` rows come back."""
-        bits = keys.mapInArrow(self._bit_rows, "word BIGINT, bits BIGINT")
-        merged = aggregate(bits, ["word"], "bit_or(bits) AS bits").toArrow()
-        self.words = np.zeros(self.n_words, np.int64)
-        self.words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
-
     def passes(self, keys: pa.Array) -> np.ndarray:
         """Flag the keys that the filter may hold."""
         word, bit = self._places(keys)
@@ -54,7 +47,8 @@ class BloomFilter:
         places = (hashes % (self.n_words * 64)).astype(np.int64)
         return places >> 6, 1 << (places & 63)
 
-    def _bit_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bit_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The (word, bits) rows that hold batches of keys."""
         for batch in batches:
             word, bit = self._places(batch["key"])
             yield pa.record_batch({"word": word.ravel(), "bits": bit.ravel()})
@@ -76,7 +70,7 @@ def build_cascade(
             level = BloomFilter(n_held, bits_per_key, seed=len(levels))
             if 8 * sum(each.n_words for each in (*levels, level)) > max_bytes:
                 raise CascadeTooLarge(f"Level {len(levels)} has to hold {n_held} keys.")
-            level.fill(held)
+            _fill(level, held)
             mistaken = others.mapInArrow(partial(_passing, level), "key STRING")
             if not levels:
                 mistaken = mistaken.distinct().join(held, "key", "left_anti")
@@ -101,6 +95,14 @@ def are_listed(levels: Sequence[BloomFilter], keys: Column) -> Column:
     return F.arrow_udf(look_up, "ARRAY<BOOLEAN>")(keys)
 
 
+def _fill(level: BloomFilter, keys: DataFrame) -> None:
+    """Set the bits of all keys. Spark merges them, so at most `n_words` rows come back."""
+    bits = keys.mapInArrow(level.bit_rows, "word BIGINT, bits BIGINT")
+    merged = aggregate(bits, ["word"], "bit_or(bits) AS bits").toArrow()
+    level.words = np.zeros(level.n_words, np.int64)
+    level.words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+
+
 def _passing(level: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["key"].unique()

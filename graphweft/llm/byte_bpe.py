@@ -6,7 +6,6 @@ import re
 import struct
 import sys
 from collections.abc import Sequence
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -47,8 +46,10 @@ class Vocabulary:
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        classes = {name: _ranges(members) for name, members in _CLASSES.items()}
         # Most texts stay in the basic plane, where `re` tests a character class by one lookup.
-        self.basic_pattern, self.full_pattern = _piece_pattern(_LAST_BASIC), _piece_pattern(sys.maxunicode)
+        self.basic_pattern = _piece_pattern(classes, _LAST_BASIC)
+        self.full_pattern = _piece_pattern(classes, sys.maxunicode)
 
         as_byte = {letter: byte for byte, letter in letters.items()}
         spellings = {number: bytes(map(as_byte.get, token)) for token, number in ids.items()}
@@ -132,16 +133,15 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE without a normalizer or a prefix space is supported.")
 
 
-def _piece_pattern(last: int) -> re.Pattern:
+def _piece_pattern(classes: dict[str, list[tuple[int, int]]], last: int) -> re.Pattern:
     """The split pattern for texts whose code points go up to `last`."""
     spelled = {
-        name: "".join(f"\\U{low:08x}-\\U{min(high, last):08x}" for low, high in _ranges(members) if low <= last)
-        for name, members in _CLASSES.items()
+        name: "".join(f"\\U{low:08x}-\\U{min(high, last):08x}" for low, high in ranges if low <= last)
+        for name, ranges in classes.items()
     }
     return re.compile(_PIECE.format(**spelled))
 
 
-@cache
 def _ranges(members: str) -> list[tuple[int, int]]:
     """The code points of a character class in the Unicode version of the tokenizers library.
 
