@@ -8,7 +8,7 @@ from graphweft.operators.views import events
 from graphweft.operators.views.events import OBJECT, VIEW
 from graphweft.operators.views.graph import ViewGraph, vertices_of
 from graphweft.plans.frames import together, union_all
-from graphweft.plans.scratch import materialize_measured
+from graphweft.plans.scratch import materialize, materialize_measured
 from graphweft.sources.stored import DistinctTable, KeyedTable, StoredTable
 from graphweft.sources.tables import SCHEMAS
 
@@ -32,7 +32,7 @@ class GraphStore:
         self.views = StoredTable(spark, f"{path}/view_edges", _VIEW_SCHEMA, ["week_start"])
         self.status = KeyedTable(spark, f"{path}/object_status", STATUS_SCHEMA, OBJECT)
         self.rejected_views = quarantine(spark, f"{path}/rejected_views", "view_events", DistinctTable)
-        self.rejected_commands = quarantine(spark, f"{path}/rejected_commands", "object_commands", DistinctTable)
+        self.rejected_commands = quarantine(spark, f"{path}/rejected_commands", "object_commands")
 
     def read(self) -> ViewGraph:
         """The graph as of now."""
@@ -49,34 +49,48 @@ class GraphStore:
         return self.read()
 
     def merge(self, view_events: DataFrame, commands: DataFrame | None = None) -> None:
-        """Merge a batch of raw events and commands; invalid ones are set aside with a reason.
-
-        For the events, only the stored weeks that they fall into are read.
-        """
-        views, in_weeks = by_week(events.valid_views(view_events, self.zone).select(*VIEW).distinct())
+        """Merge a batch of raw events and commands; invalid ones are set aside with a reason."""
+        views, in_weeks = self._distinct_views(view_events)
         hides = None if commands is None else events.valid_commands(commands).where("hidden")
         rejected = events.invalid_views(view_events).distinct()
 
         # Vertices go first, so that a stop never leaves an edge without its ends.
         together(
             self.spark,
-            lambda: self.vertices.append(vertices_of(views, hides)),
-            lambda: self.rejected_views.append(rejected),
+            lambda: self.add_vertices(vertices_of(views, hides)),
+            lambda: self.rejected_views.insert_missing(rejected, ["event_id"]),
         )
         merges = [lambda: self.views.insert_missing(views, VIEW, among=in_weeks)]
         if commands is not None:
             merges.append(lambda: self._merge_commands(commands))
         together(self.spark, *merges)
 
+    def ingest(self, view_events: DataFrame, token: str) -> None:
+        """Merge a stream's batch of events, reading nothing but the stored weeks that they fall into.
+
+        Vertices and invalid events aren't looked up first; their tables drop repeats when read.
+        """
+        views, in_weeks = self._distinct_views(view_events)
+        new = materialize(self.views.missing(views, VIEW, among=in_weeks))
+        together(
+            self.spark,
+            lambda: self.vertices.append(vertices_of(new, None), token),
+            lambda: self.rejected_views.append(events.invalid_views(view_events).distinct(), token),
+        )
+        self.views.append(new, token)
+
     def add_vertices(self, vertices: DataFrame) -> None:
         """Insert those of the distinct vertices that are missing."""
         self.vertices.insert_missing(vertices, ["label", "uid"])
 
+    def _distinct_views(self, view_events: DataFrame) -> tuple[DataFrame, Column]:
+        return by_week(events.valid_views(view_events, self.zone).select(*VIEW).distinct())
+
     def _merge_commands(self, commands: DataFrame) -> None:
         changes = events.valid_commands(commands)
         current = self.status.read(only=changes.select(*OBJECT).distinct())
         self.status.upsert(events.latest_status(union_all(current, changes)))
-        self.rejected_commands.append(events.invalid_commands(commands).distinct())
+        self.rejected_commands.insert_missing(events.invalid_commands(commands).distinct(), ["command_id"])
 
 
 def quarantine(spark: SparkSession, path: str, table: str, kind: type[StoredTable] = StoredTable) -> StoredTable:

@@ -24,7 +24,9 @@ def ingest_views(
     cleared without a limit on lateness.
     """
     store = GraphStore(view_events.sparkSession, store_path)
-    query = start_query(view_events, lambda batch, _: store.merge(batch), checkpoint, interval)
+    query = start_query(
+        view_events, lambda batch, batch_id: store.ingest(batch, batch_token(batch, batch_id)), checkpoint, interval
+    )
     return StreamJob([query], lambda: store.read().views, store.rejected_views.read)
 
 

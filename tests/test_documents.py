@@ -123,7 +123,7 @@ def test_unreadable_documents_are_quarantined_once(spark, tmp_path):
     assert_rows(rejected.select("doc_id", "reason"), enumerate(reasons.values()))
 
 
-# The examples of RFC 3986, section 5.4, and a few more, as resolved against //a/b/c/d;p?q.
+# The cases of RFC 3986, section 5.4, and a few more, as resolved against //a/b/c/d;p?q.
 RESOLVED = """
     g //a/b/c/g                  ./g //a/b/c/g                g/ //a/b/c/g/              /g //a/g
     //g //g                      ?y //a/b/c/d;p?y             g?y //a/b/c/g?y            #s //a/b/c/d;p?q#s
