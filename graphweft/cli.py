@@ -90,13 +90,13 @@ def logs_to_json(spark: SparkSession, args: Arguments) -> DataFrame:
 def stream_logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Watch a folder for log files and append their records to a folder of JSON lines."""
     paths = (args.input, args.output, args.checkpoint)
-    return log_streams.convert_log_files(spark, *paths, args.interval, archive=args.archive).wait()
+    return log_streams.convert_log_files(spark, *paths, args.interval).wait()
 
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a stored table up to date from Parquet files that arrive in a folder."""
     start, table = STREAMS[args.job]
-    arriving = stream_table(spark, args.input, table, args.archive)
+    arriving = stream_table(spark, args.input, table)
     return start(arriving, args.store, args.checkpoint, args.interval).wait()
 
 
@@ -234,7 +234,6 @@ def _add_trigger(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--once", dest="interval", action="store_const", const=None, help="catch up and then stop"
     )
-    parser.add_argument("--archive", metavar="PATH", help="move finished input files to this folder")
 
 
 def _add_request(parser: argparse.ArgumentParser) -> None:

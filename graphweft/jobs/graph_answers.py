@@ -39,7 +39,7 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
     graph = store.read()
 
     def views_on(asked: DataFrame, day: Column) -> DataFrame:
-        """The list of weeks is bounded by the calendar."""
+        # The list of weeks is bounded by the calendar.
         weeks = asked.select(day.alias("day")).select(F.unix_date(week_start("day"))).distinct().collect()
         return store.views.read().where(F.unix_date("week_start").isin([week for (week,) in weeks]))
 

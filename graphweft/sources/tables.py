@@ -34,17 +34,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, archive: str | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream the Parquet files that arrive in `folder` with the schema of the table `name`."""
-    return arriving_files(spark, archive).schema(SCHEMAS[name]).parquet(folder)
+    return arriving_files(spark).schema(SCHEMAS[name]).parquet(folder)
 
 
-def arriving_files(spark: SparkSession, archive: str | None = None) -> DataStreamReader:
+def arriving_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes every new file, however old its modification time is.
 
     By default Spark would ignore files that are a week older than the newest, as a backfill or
-    `cp -p` delivers them. In return the query remembers every file's name. With `archive`, Spark moves
-    finished files to that folder, which keeps listing the watched one cheap.
+    `cp -p` delivers them. In return the query remembers every file's name.
     """
-    reader = spark.readStream.option("maxFileAge", "365000d")
-    return reader.options(cleanSource="archive", sourceArchiveDir=archive) if archive else reader
+    return spark.readStream.option("maxFileAge", "365000d")

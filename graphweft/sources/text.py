@@ -30,15 +30,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_positions(_describe(spark.read.text(path, **_OPTIONS), path))
 
 
-def stream_lines(
-    spark: SparkSession, path: str, max_files: int | None = None, archive: str | None = None
-) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Stream the files that arrive, complete, in a folder tree as (file_name, block, line).
 
     Apply `with_positions` to each batch before anything reorders its rows.
     """
     report_skipped(spark, path)
-    reader = arriving_files(spark, archive)
+    reader = arriving_files(spark)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _describe(reader.text(path, **_OPTIONS), path)
