@@ -1,7 +1,9 @@
 """Toxicity scores from a subword classifier, fitted on a bounded sample and applied to every text."""
 
+import io
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +47,11 @@ def train_toxicity_model(
         )
         sizes = pool.select("lot", "size").orderBy("lot").limit(max_rows).toArrow()
         lots = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
-        fits = F.col("lot") <= int(lots[-1]) if len(lots) else F.lit(False)
-        sample = pool.where(fits).toArrow().sort_by("lot")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64), settings)
+        if not len(lots):
+            return fit(pa.array([], pa.string()), np.zeros(0, np.int64), settings)
+        sample = pool.where(F.col("lot") <= int(lots[-1])).repartition(1)
+        fitted = sample.mapInArrow(partial(_fit_sample, settings), "parameter BINARY").collect()
+    return SubwordModel(settings, *(np.load(io.BytesIO(saved)) for (saved,) in fitted))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
@@ -64,6 +68,16 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
     return scored.where(F.col("score") < threshold).select("document.*")
 
 
+def _fit_sample(settings: SubwordSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train in the one task that holds the sample, and return the model's arrays in order."""
+    drawn = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("lot"))
+    texts, labels = ([row[name] for row in drawn] for name in ("text", "toxic"))
+    model = fit(pa.array(texts, pa.string()), np.array(labels, np.int64), settings)
+    for values in (model.buckets, model.embeddings, model.weights, model.bias):
+        np.save(saved := io.BytesIO(), values)
+        yield pa.record_batch({"parameter": [saved.getvalue()]})
+
+
 def _scored(rows: DataFrame, model: SubwordModel) -> DataFrame:
     schema = StructType(list(rows.drop("text").schema)).add("score", "double")
     return rows.mapInArrow(partial(_score_batches, model), schema)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from graphweft.llm import queries, subword_model, toxicity
-from graphweft.llm.subword_model import SubwordBags, SubwordSettings, fit
+from graphweft.llm.subword_model import SubwordBags, SubwordModel, SubwordSettings, fit
 from graphweft.llm.tables import read_corpus_table
 from tests.llm.corpus import prose
 from tests.support import assert_rows, rows
@@ -47,11 +47,15 @@ def test_filter_agrees_with_scores_and_keeps_all_columns(spark, corpus_dir, clut
 
 
 def test_the_sample_keeps_to_its_bounds(spark, corpus_dir, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, settings: (texts, labels))
+    def describe_sample(texts, labels, settings):
+        sizes = [len(text.encode()) for text in texts.to_pylist()]
+        return SubwordModel(settings, np.array(sizes), labels, np.zeros(0), np.zeros(0))
+
+    monkeypatch.setattr(toxicity, "fit", describe_sample)
     docs, labels = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
-    texts, marks = toxicity.train_toxicity_model(docs, labels, max_rows=40, max_bytes=30_000)
-    assert len(texts) <= 40 and set(marks) == {0, 1}
-    assert sum(len(text.encode()) for text in texts.to_pylist()) <= 30_000
+    _, sizes, marks, *_ = vars(toxicity.train_toxicity_model(docs, labels, max_rows=40, max_bytes=30_000)).values()
+    assert len(sizes) <= 40 and set(marks) == {0, 1}
+    assert sum(sizes) <= 30_000
 
 
 def test_unseen_misspellings_score_like_the_words_they_resemble():
