@@ -148,6 +148,7 @@ def _ranges(members: str) -> list[tuple[int, int]]:
     Python's own tables are of another version, which would split text with new letters differently.
     """
     points = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
-    kept = Replace(Regex(f"[^{members}]+"), "").normalize_str(points.tobytes().decode("utf-32-le"))
+    sieve = Replace(Regex(f"[^{members}]+"), "")
+    kept = "".join(sieve.normalize_str(part.tobytes().decode("utf-32-le")) for part in np.array_split(points, 256))
     found = np.frombuffer(kept.encode("utf-32-le"), "<u4")
     return [(int(run[0]), int(run[-1])) for run in np.split(found, run_starts(found - np.arange(len(found)))[1:])]
