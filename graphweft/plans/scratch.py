@@ -39,6 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Materialize `rows` as a table of the session `spark`, whose settings then plan all work on it.
+
+    The batches of a stateful stream need this: their own session has adaptive execution switched
+    off, so none of their joins would split a hot key.
+    """
+    path = scratch_path(spark, "table")
+    _store(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
     """Materialize `rows` and evaluate the SQL aggregate `measure` in the same pass."""
     return _store_measured(rows, scratch_path(rows.sparkSession, "table"), measure)
