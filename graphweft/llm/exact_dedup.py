@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from graphweft.llm.words import BLANKS
 from graphweft.plans.frames import aggregate, skew_join, union_all
-from graphweft.plans.scratch import materialize, scratch_path
+from graphweft.plans.scratch import hand_over, materialize, materialize_measured, scratch_path
 from graphweft.sources.stored import StoredTable
 from graphweft.sources.tables import arriving_files
 from graphweft.streaming.runner import DEFAULT_INTERVAL, StreamJob, batch_token, start_query
@@ -32,6 +32,7 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 _HEADER = "doc_id BIGINT, digest BINARY, n_code_points BIGINT"
+_CONTENT = ["digest", "bytes"]
 _LOCATOR = ["file", "row"]
 _LOCATE = ["_metadata.file_name AS file", "_metadata.row_index AS row"]
 
@@ -100,7 +101,7 @@ class ExactDeduplicator:
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Check a batch's hits. `variant` is empty unless a document's bytes differ from its anchor's."""
-        rows = materialize(batch)
+        rows = hand_over(batch, self.spark)
         anchors = rows.where("anchor IS NOT NULL").select("digest", "anchor")
         arrivals = rows.where("anchor IS NULL").drop("anchor")
         hits = materialize(
@@ -108,18 +109,25 @@ class ExactDeduplicator:
             .selectExpr(*_LOCATOR, "anchor.file AS anchor_file", "anchor.row AS anchor_row")
             .where("file != anchor_file OR row != anchor_row")
         )
-        found = self._fetch(hits).selectExpr(*_LOCATOR, "digest", f"{_normalised('document.text')} AS own")
-        expected = self._fetch(hits.selectExpr("anchor_file AS file", "anchor_row AS row")).selectExpr(
-            "digest", f"{_normalised('document.text')} AS expected"
-        )
-        collisions = materialize(
-            skew_join(found, expected, ["digest"])
-            .where("own != expected")
-            .selectExpr(*_LOCATOR, "concat('=', own) AS variant")
-        )
-        checked = arrivals.join(collisions, _LOCATOR, "left").fillna({"variant": ""})
+        checked = arrivals.join(self._collisions(hits), _LOCATOR, "left").fillna({"variant": ""})
         self._seen.append(checked, batch_token(batch, batch_id))
 
+    def _collisions(self, hits: DataFrame) -> DataFrame:
+        """The (file, row, variant) of the hits whose bytes differ from their anchor's.
+
+        Hits and anchors are grouped by their full bytes, first inside the task that reads them, so the
+        text of a hot digest is shuffled once per task. The hits are read again only if some did differ.
+        """
+        found, expected = (
+            self._fetch(locators).selectExpr(*_LOCATOR, "digest", f"{_normalised('document.text')} AS bytes")
+            for locators in (hits, hits.selectExpr("anchor_file AS file", "anchor_row AS row"))
+        )
+        both = union_all(found.withColumn("is_anchor", F.lit(False)), expected.withColumn("is_anchor", F.lit(True)))
+        contents = aggregate(both, _CONTENT, "bool_or(is_anchor) AS is_anchored")
+        differing, n_differing = materialize_measured(contents.where("NOT is_anchored"))
+        collisions = skew_join(found, differing, _CONTENT) if n_differing else found.limit(0)
+        return collisions.selectExpr(*_LOCATOR, "concat('=', bytes) AS variant")
+
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """Read the log's entry at each locator, opening only the files that are named.
 
