@@ -6,8 +6,12 @@ one shuffle by page when the table of revisits is too large for Spark to broadca
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +39,10 @@ _RECORD = pa.schema(
     }
 )
 _BATCH_ROWS, _BATCH_BYTES = 5000, 4 << 20
+_IS_GZIP = "endswith(_metadata.file_name, '.gz')"
+# Spark cuts a stream into pieces at these letters. The parser puts them back, so payloads may hold them too.
+_CUT_AT = "WARC/1."
+_RENAMES_AT_ONCE = 16
 
 
 def write_archives(
@@ -84,10 +92,19 @@ def write_archives(
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = False) -> DataFrame:
-    """Read the response and revisit records under `path`; one file must fit in a task's memory."""
+    """Read the response and revisit records under `path`.
+
+    A `.gz` file of any size streams through its task record by record. Any other file is read in one
+    piece, because a split could start inside a payload that looks like a record.
+    """
     schema = _RECORD.append(pa.field("payload", pa.binary())) if with_payloads else _RECORD
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select("content").mapInArrow(partial(_parse_files, schema), from_arrow_schema(schema))
+    streamed = spark.read.text(path, lineSep=_CUT_AT, recursiveFileLookup=True).where(_IS_GZIP)
+    whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(f"NOT {_IS_GZIP}")
+    pieces = union_all(
+        streamed.selectExpr("_metadata.file_path AS file", "CAST(value AS BINARY) AS piece"),
+        whole.selectExpr("path AS file", "content AS piece"),
+    )
+    return pieces.mapInArrow(partial(_parse_files, schema), from_arrow_schema(schema))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -146,10 +163,14 @@ def _write_records(records: DataFrame, path: str, records_per_file: int, date: d
     writer = members.selectExpr("CAST(member AS STRING)").write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression="none", lineSep="\0")
     filesystem, written = hadoop_path(records.sparkSession, path)
-    for status in filesystem.listStatus(written):
-        name = status.getPath().getName()
-        if name.endswith(".txt"):
-            filesystem.rename(status.getPath(), written.suffix(f"/{name.removesuffix('.txt')}.warc.gz"))
+
+    def name_as_archive(status: Any) -> None:
+        stem, _, extension = status.getPath().getName().rpartition(".")
+        if extension == "txt" and not filesystem.rename(status.getPath(), written.suffix(f"/{stem}.warc.gz")):
+            raise OSError(f"Could not rename {stem}.txt in {path}.")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_as_archive, filesystem.listStatus(written)))
 
 
 def _render_batches(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +186,14 @@ def _render_batches(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _parse_files(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, n_bytes = [], 0
-    for batch in batches:
-        for archive in batch["content"]:
-            for record in parse_records(archive.as_py()):
-                records.append(record)
-                n_bytes += record.get("payload_bytes", 0)
-                if len(records) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records, n_bytes = [], 0
+    rows = (row for batch in small_batches(batches, "piece") for row in batch.to_pylist())
+    for _, of_one_file in groupby(rows, itemgetter("file")):
+        pieces = (_CUT_AT.encode() + row["piece"] if n else row["piece"] for n, row in enumerate(of_one_file))
+        for record in parse_records(pieces):
+            records.append(record)
+            n_bytes += record.get("payload_bytes", 0)
+            if len(records) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records, schema)
+                records, n_bytes = [], 0
     if records:
         yield pa.RecordBatch.from_pylist(records, schema)

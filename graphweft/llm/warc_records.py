@@ -6,7 +6,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -14,7 +14,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _UNKNOWN_URL = "about:blank"
 _PAGE_ID = "X-Page-ID"
 _BREAK = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FIRST_BYTE = b"\x1f"
 _GZIP_LEVEL = 2
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
@@ -54,13 +54,14 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, _GZIP_LEVEL, wbits=16 + zlib.MAX_WBITS)
 
 
-def parse_records(archive: bytes) -> Iterator[dict[str, Any]]:
-    """Read the responses and revisits of a plain or gzipped archive; other records are passed over.
+def parse_records(archive: Iterable[bytes]) -> Iterator[dict[str, Any]]:
+    """Read the responses and revisits of a plain or gzipped archive, given in pieces of any length.
 
-    A response's digest is computed from its payload. A broken archive raises an error.
+    Other records are passed over. A response's digest is computed from its payload. A broken archive
+    raises an error.
     """
-    stream: BinaryIO = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(_Joined(archive))
+    if stream.peek(1).startswith(_GZIP_FIRST_BYTE):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     while (fields := _read_fields(stream)) is not None:
         length = int(fields["content-length"])
@@ -86,6 +87,22 @@ def parse_records(archive: bytes) -> Iterator[dict[str, Any]]:
         yield record
 
 
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream that holds a single piece at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if n_read := self._current.readinto(buffer):
+            return n_read
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str] | None:
     version = next((line for line in stream if line.strip()), None)
     if version is None:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import itertools
 import zlib
 from collections import defaultdict
 
@@ -81,4 +82,29 @@ def test_archives_are_merged_under_fresh_headers(spark, tmp_path):
 @pytest.mark.parametrize("archive", [b"<html>", b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 9\r\n\r\nab"])
 def test_a_broken_archive_fails(archive):
     with pytest.raises(ValueError):
-        list(parse_records(gzip.compress(archive)))
+        list(parse_records([gzip.compress(archive)]))
+
+
+def test_streaming_keeps_binary_payloads_and_payloads_that_look_like_records(spark, tmp_path):
+    # Payloads made up for the test: a record inside a record, parts of its first line, and bytes that aren't text.
+    inner = b"\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    payloads = [inner, b"WARC/1.WARC/1.WWARC/1WARC/1.", b"WARC/1", bytes(range(256)) * 999, b"\xef\xbb\xbf", b""]
+    content = [(page_id, "u", payload.hex()) for page_id, payload in enumerate(payloads)]
+    pages = table(spark, PAGES, content).selectExpr("page_id", "url", "unhex(html) AS html")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/out", records_per_file=4)
+    records = warc.read_records(spark, f"{tmp_path}/out", with_payloads=True)
+    assert_rows(records.select("page_id", "payload"), list(enumerate(payloads)))
+
+
+def test_records_are_parsed_before_the_rest_of_their_archive_is_read():
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    endless = itertools.cycle([record[:5], b"", record[5:]])
+    assert [found["payload"] for found in itertools.islice(parse_records(endless), 3)] == [b"ab"] * 3
+
+
+def test_an_archive_that_is_cut_off_fails_the_job(spark, tmp_path):
+    warc.write_archives(table(spark, PAGES, [(1, "u", "a"), (2, "u", "b")]).coalesce(1), f"{tmp_path}/out")
+    (whole,) = (tmp_path / "out").glob("*.warc.gz")
+    (tmp_path / "cut.warc.gz").write_bytes(whole.read_bytes()[:-40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warc.read_records(spark, f"{tmp_path}/cut.warc.gz").collect()
