@@ -2,13 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graphweft.filesystem import hadoop_path
+
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
 }
+# What Parquet writers put into one row group, and the least text that is worth a task of its own.
+_ROW_GROUP_BYTES, _TASK_BYTES = 128 << 20, 1 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, without inferring its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, without inferring its schema.
+
+    A row group can't be split, so a table that may be just one is dealt out to several tasks by id.
+    Otherwise a single core would do all the work on its texts.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    filesystem, location = hadoop_path(spark, path)
+    size = filesystem.getFileStatus(location).getLen() if filesystem.isFile(location) else 0
+    n_tasks = min(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return table.repartition(n_tasks, table.columns[0]) if n_tasks > 1 and size <= _ROW_GROUP_BYTES else table
