@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from graphweft.sources.skipped import report_skipped
+
 NUMBERED_LINES = "file_name STRING, line_no BIGINT, line STRING"
 TRIPLES = "graph_iri STRING, s STRING, p STRING, o STRING, o_kind STRING, lang STRING, datatype STRING"
 
@@ -35,7 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder` with the schema of the table `name`."""
+    """Stream the Parquet files that arrive in `folder` with the schema of the table `name`.
+
+    Files that Spark takes for hidden are reported whenever the stream is opened.
+    """
+    report_skipped(spark, folder)
     return arriving_files(spark).schema(SCHEMAS[name]).parquet(folder)
 
 

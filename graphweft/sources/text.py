@@ -1,23 +1,15 @@
 """Text files as tables of lines that remember their file and their order."""
 
-import re
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 
-from graphweft.filesystem import folder_depth, hidden_paths
+from graphweft.filesystem import folder_depth
 from graphweft.plans.ranking import rank_all
+from graphweft.sources.skipped import report_skipped
 from graphweft.sources.tables import arriving_files
 
 # Only a line feed ends a line, so a lone carriage return stays part of the text.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
-# What writers leave beside their data, or use while they work.
-_MARKER = re.compile(r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_(started|committed)_.*|\..*\.crc")
-
-
-class SkippedFileWarning(UserWarning):
-    """An input file or folder isn't read because its name starts with `_` or `.`."""
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,13 +34,6 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -
     return _describe(reader.text(path, **_OPTIONS), path)
 
 
-def report_skipped(spark: SparkSession, path: str) -> None:
-    """Warn of everything under `path` that Spark takes for hidden, apart from marker files."""
-    for name in hidden_paths(spark, path):
-        if not _MARKER.fullmatch(name.rpartition("/")[2]):
-            warnings.warn(f"{name} is not read; rename it to have it read.", SkippedFileWarning, stacklevel=2)
-
-
 def with_positions(scanned: DataFrame) -> DataFrame:
     """Record the order in which a scan delivers its lines."""
     return scanned.selectExpr(

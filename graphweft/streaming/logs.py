@@ -8,8 +8,9 @@ from graphweft.operators.logs.activity import hourly_level_counts
 from graphweft.operators.logs.records import BLOCK_BITS, assemble_records, in_blocks
 from graphweft.plans.frames import aggregate, union_all
 from graphweft.plans.scratch import materialize
+from graphweft.sources.skipped import report_skipped
 from graphweft.sources.stored import KeyedTable
-from graphweft.sources.text import report_skipped, stream_lines, with_positions
+from graphweft.sources.text import stream_lines, with_positions
 from graphweft.streaming.runner import (
     DEFAULT_INTERVAL,
     BatchHandler,

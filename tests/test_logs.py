@@ -7,8 +7,9 @@ import pytest
 
 from graphweft.jobs import logs as jobs
 from graphweft.queries import logs, logs_sql
+from graphweft.sources.skipped import SkippedFileWarning
 from graphweft.sources.tables import NUMBERED_LINES
-from graphweft.sources.text import SkippedFileWarning, number_lines, read_lines
+from graphweft.sources.text import number_lines, read_lines
 from tests.support import assert_rows, executed_plan, rows, run_sql, settings, table
 
 FIELDS = ("7 Mar 2024", "09:15:00,120", "INFO", "tick-1", "world")

@@ -11,8 +11,8 @@ import pytest
 from graphweft.operators.logs import activity, records
 from graphweft.operators.reports import parsing, standings
 from graphweft.operators.views import events
+from graphweft.sources.skipped import SkippedFileWarning
 from graphweft.sources.tables import NUMBERED_LINES, SCHEMAS, stream_table
-from graphweft.sources.text import SkippedFileWarning
 from graphweft.streaming import logs, reports, views
 from tests import odd_rows
 from tests.support import assert_rows, rows, table
@@ -150,3 +150,11 @@ def test_log_files_survive_a_failing_batch(spark, tmp_path):
         job.result().select("file_name", "record_no", "message"),
         [("a.log", 1, "first  more"), ("b.log", 0, "orphan"), ("b.log", 1, "second"), ("c.log", 1, "third")],
     )
+
+
+def test_a_table_stream_reports_hidden_files_but_not_markers(spark, tmp_path):
+    for name in ("_backfill.parquet", "_SUCCESS"):
+        (tmp_path / name).touch()
+    with pytest.warns(SkippedFileWarning, match="_backfill.parquet") as reported:
+        stream_table(spark, str(tmp_path), "view_events")
+    assert sum(each.category is SkippedFileWarning for each in reported) == 1
