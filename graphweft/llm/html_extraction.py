@@ -1,7 +1,8 @@
 """Main text of web pages by site template removal.
 
-A first pass hashes the element subtrees of every page, and Spark counts them per host. A second
-pass deletes the subtrees that recur on many of the host's pages. The counts shuffle hashes only.
+A first pass hashes the element subtrees of every page: all by their content, and those around the
+article by their shape too. Spark counts the hashes per host, and a second pass deletes the subtrees
+that recur on many of the host's pages. The counts shuffle hashes only.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from graphweft.llm.html_outline import Outline
+from graphweft.llm.html_panels import find_panels
 from graphweft.llm.main_text import main_text
 from graphweft.llm.urls import url_host
 from graphweft.llm.words import small_batches
@@ -39,10 +41,10 @@ ON_NEARLY_ALL_PAGES = Recurrence(min_pages=5, min_share=0.8)
 def site_templates(
     pages: DataFrame, anywhere: Recurrence = ON_MANY_PAGES, in_articles: Recurrence = ON_NEARLY_ALL_PAGES
 ) -> DataFrame:
-    """Return (host, template, fixed_template): the hashes of the block subtrees that recur.
+    """Return (host, template, fixed_template): the hashes of the subtrees and shapes that recur.
 
     Pages with the same content count once, and pages without a host not at all. A host's arrays
-    can't be longer than its average page's number of subtrees divided by `min_share`.
+    can't be longer than its average page's number of hashes divided by `min_share`.
     """
 
     def count() -> DataFrame:
@@ -91,7 +93,8 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         whole, parts = [], []
         for page in _outlines(batch):
             whole.append(page.root.fingerprint)
-            parts.append(sorted({each.fingerprint for each in page.elements if each.is_block and each.n_chars}))
+            contents = {each.fingerprint for each in page.elements if each.is_block and each.n_chars}
+            parts.append(sorted(contents | {panel.shape for panel in find_panels(page) if panel.is_outside}))
         subtrees = pa.array(parts, pa.list_(pa.int64()))
         yield pa.record_batch({"host": batch["host"], "page": whole, "subtrees": subtrees})
 

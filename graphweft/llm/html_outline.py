@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Set
 from html import unescape
 
 import xxhash
@@ -35,6 +36,10 @@ _MARKUP = re.compile(
 )
 # Eight digits already lie beyond Unicode, and `unescape` fails on thousands.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as `has-sidebar` and `tag-social` tell about an element without saying what it is.
+_INCIDENTAL_NAME = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_][\w-]*")
+_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 
 class Element:
@@ -124,3 +129,21 @@ class Outline:
             element.parent.content.append(f"\1{element.fingerprint}")
             element.parent.n_chars += element.n_chars
         return element.tag
+
+
+def label_words(element: Element) -> Set[str]:
+    """The words of an element's class, id and role, in lower case and without trailing digits."""
+    if not element.attributes or element.tag in ("html", "body"):
+        return frozenset()
+    labels = _INCIDENTAL_NAME.sub("", " ".join(_LABEL.findall(element.attributes)))
+    return {word.lower().rstrip("0123456789") for word in _WORD.findall(labels)}
+
+
+def with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all that enclose them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

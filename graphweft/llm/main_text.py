@@ -1,14 +1,15 @@
 """The main text of one page, given the subtrees that its site's template is made of.
 
-Counting can't find adverts, comments and menus that change from page to page, nor anything on a
-site of one or two pages. So what the markup itself declares as such is deleted too.
+Counting can't find an advert that few pages have, nor anything on a site of one or two pages. So
+of what the template leaves, the parts that the markup itself declares as furniture are deleted too.
 """
 
 import re
 from collections.abc import Iterable, Set
 from itertools import accumulate
 
-from graphweft.llm.html_outline import Element, Outline
+from graphweft.llm.html_outline import Element, Outline, label_words, with_ancestors
+from graphweft.llm.html_panels import find_panels
 
 # Tags, and words in a class, id or role, that mark an element as something other than the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg template".split())
@@ -19,10 +20,6 @@ _FURNITURE_WORDS = frozenset(
 )
 # These mark the site's head, but inside an article they hold its title.
 _HEAD_WORDS = frozenset({"header", "masthead"})
-_LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Names such as `has-sidebar` and `tag-social` tell about an element without saying what it is.
-_INCIDENTAL_NAME = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_][\w-]*")
-_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.7
 
@@ -30,16 +27,18 @@ _MAX_LINK_SHARE = 0.7
 def main_text(page: Outline, template: Set[int], fixed_template: Set[int]) -> str:
     """Delete the template and the furniture, and join the blocks that are left by line feeds.
 
-    Where the page marks its article, only the article is read and only `fixed_template` is deleted
-    from it, unless that is most of it: then the site merely has many copies of this article.
-    Elsewhere all of `template` goes, and so do blocks that consist of links.
+    Panels whose shape is in `template` always go. Where the page marks its article, only the article
+    is read and only `fixed_template` is deleted from it, unless that is most of it: then the site
+    merely has many copies of this article. Elsewhere all of `template` goes, and so do blocks that
+    consist of links.
     """
     size = len(page.pieces)
-    deleted, articles = _declared_parts(page)
+    panels = [panel.element for panel in find_panels(page, template) if panel.shape in template]
+    furniture, articles = _declared_parts(page)
     recurring = fixed_template if articles else template
     in_template = _inside([each for each in page.elements if each.fingerprint in recurring], size)
     in_scope = _inside(articles or [page.root], size)
-    kept = [inside and not gone for inside, gone in zip(in_scope, _inside(deleted, size))]
+    kept = [inside and not gone for inside, gone in zip(in_scope, _inside(panels + furniture, size))]
     own = [keep and not recurs for keep, recurs in zip(kept, in_template)]
     if not articles or 2 * _n_chars(page, own) >= _n_chars(page, kept):
         kept = own
@@ -60,12 +59,12 @@ def main_text(page: Outline, template: Set[int], fixed_template: Set[int]) -> st
 
 def _declared_parts(page: Outline) -> tuple[list[Element], list[Element]]:
     """The elements that are marked as furniture, and those that are marked as the article."""
-    words = {element: _label_words(element) for element in page.elements}
+    words = {element: label_words(element) for element in page.elements}
     mains = [each for each in page.elements if each.tag == "main" or (each.tag, words[each]) == ("div", {"main"})]
     articles = [each for each in page.elements if each.tag == "article"]
     in_article = _inside(articles + mains, len(page.pieces))
     titles = [each for each in page.elements if each.tag == "h1" and in_article[each.first]]
-    wrappers = _with_ancestors(mains + titles[:1])
+    wrappers = with_ancestors(mains + titles[:1])
 
     deleted: dict[Element, None] = {}
     for element, labels in words.items():
@@ -81,22 +80,6 @@ def _declared_parts(page: Outline) -> tuple[list[Element], list[Element]]:
     return list(deleted), [each for each in articles if each not in deleted] or mains
 
 
-def _label_words(element: Element) -> Set[str]:
-    if not element.attributes or element.tag in ("html", "body"):
-        return frozenset()
-    labels = _INCIDENTAL_NAME.sub("", " ".join(_LABEL.findall(element.attributes)))
-    return {word.lower().rstrip("0123456789") for word in _WORD.findall(labels)}
-
-
-def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-    found = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
-
-
 def _inside(elements: Iterable[Element], n_pieces: int) -> list[bool]:
     """Flag the pieces, and the place after the last one, that lie in any of the elements."""
     steps = [0] * (n_pieces + 1)

@@ -66,16 +66,50 @@ def test_only_what_recurs_on_the_same_host_is_deleted(spark):
     assert_rows(result, enumerate(text for _, _, text in cases))
 
 
+def test_panels_with_changing_text_are_deleted_and_parts_of_the_story_are_not(spark):
+    layouts = {
+        "teasers": ("<div class=a>{extra}</div><div class=b><h1>{title}</h1><p>{story}</div>", "title story"),
+        "chapters": ("<section><h1>{title}</h1><p>{story}</section><section><p>{extra}</section>", "title story extra"),
+        "leads": ("<div><h1>{title}</h1><div class=a>{extra}</div><div>{story}</div></div>", "title extra story"),
+        "boxes": ("<article><div><h1>{title}</h1>{story}</div><ul><li>{extra}</ul></article>", "title story extra"),
+        "logo": ("<div class=a><h1>Site</h1>{motto}</div><div class=b><h2>{title}</h2>{extra}</div>", "title extra"),
+    }
+    content, expected = [], []
+    for host, (layout, kept) in layouts.items():
+        # On the last page the extra outweighs the story, so only the other pages can tell which is which.
+        for n, n_words in enumerate([40, 40, 40, 40, 1]):
+            parts = {"title": f"Title {n}", "story": prose(n, n_words), "extra": prose(50 + n, 8)}
+            content.append((len(content), f"http://{host}.test/{n}", layout.format(motto=prose(99, 40), **parts)))
+            expected.append("\n".join(parts[name] for name in kept.split()))
+    assert_rows(extract_main_text(table(spark, PAGES, content)).select("page_id", "text"), enumerate(expected))
+
+
+def article_text(page):
+    article = page.partition("<article>")[2].partition("</article>")[0]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
 def test_sample_pages_give_their_articles(spark, samples):
     expected = []
     for page_id, url, page in rows(pq.read_table(samples / "sf0.1" / "pages.parquet")):
-        article = page.partition("<article>")[2].partition("</article>")[0]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
+        text = article_text(page)
         expected.append((page_id, url, text, len(text)))
     assert_rows(queries.page_texts(spark, str(samples / "sf0.1")), expected)
 
 
+def test_counts_alone_find_the_articles_when_no_tag_or_class_tells(spark, samples):
+    def without_hints(page):
+        for n, start in enumerate(["<nav>", '<div class="ad">', "<article>", "<footer>"]):
+            page = page.replace(start, f'<div class="k{n}x">')
+        return re.sub("</(nav|article|footer)>", "</div>", page)
+
+    given = rows(pq.read_table(samples / "sf0.1" / "pages.parquet"))
+    plain = table(spark, PAGES, [(page_id, url, without_hints(page)) for page_id, url, page in given])
+    expected = [(page_id, article_text(page)) for page_id, _, page in given]
+    assert_rows(extract_main_text(plain).select("page_id", "text"), expected)
+
+
 def test_odd_rows_and_clashing_columns(cluttered, pages):
     found = extract_main_text(cluttered("pages")).toArrow()
     assert_rows(found.select([0, 1]), [(page["page_id"], page["url"]) for page in pages])
