@@ -5,7 +5,7 @@ equally many words. The mix has a fixed number of blocks, and each in turn goes
 the highest quotient target / (2 * blocks won + 1). Cutting that sequence into shards gives every shard
 whole-number quotas close to the weights. A seeded selection of blocks then fills the quotas.
 
-Only sizes are shuffled, and a large source is spread over many tasks at every step.
+Planning shuffles only sizes, and a large source is spread over many tasks at every step.
 """
 
 import math
@@ -96,7 +96,8 @@ def plan_mix(
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs`, whole and with all their columns, each as often as the mix takes its middle word."""
-    return take_rows(docs, aggregate(mix.documents, ROW_KEY, "sum(n_copies) AS n_copies"), _CONTENT)
+    counts = aggregate(mix.documents, ROW_KEY, "count(*) AS n_rows", "sum(n_copies) AS n_copies")
+    return take_rows(docs, counts, _CONTENT)
 
 
 def _weight(weights: Weights) -> Column:

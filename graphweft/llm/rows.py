@@ -7,6 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from graphweft.plans.frames import skew_join, union_all
+from graphweft.plans.scratch import materialize_measured
+
 ROW_KEY = ["row_id", "row_hash"]
 ROW_KEY_SCHEMA = "row_id BIGINT, row_hash BIGINT"
 
@@ -17,11 +20,19 @@ def row_key(content: Sequence[str] = ("text",)) -> list[str]:
     return ["coalesce(CAST(doc_id AS BIGINT), 0) AS row_id", f"xxhash64({hashed}) AS row_hash"]
 
 
-def take_rows(docs: DataFrame, wanted: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
-    """Return, with all its columns, `n_copies` of the document that each row of `wanted` names.
+def take_rows(docs: DataFrame, counts: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
+    """Return, with all its columns, `n_copies` of each document that `docs` has `n_rows` times.
 
-    Of input rows that share a key, any one stands for all.
+    `counts` has one row per key. Only the keys whose number changes are joined, so no document is
+    shuffled while Spark's size check lets it broadcast them; beyond that, the join shuffles each once.
+    Where the number of a repeated row changes, any one of the repeats stands for all.
     """
-    distinct = docs.selectExpr("struct(*) AS document", *row_key(content)).dropDuplicates(ROW_KEY)
-    matched = distinct.join(wanted.where("n_copies > 0").select(*ROW_KEY, "n_copies"), ROW_KEY)
-    return matched.selectExpr("document", "explode(sequence(1, n_copies))").select("document.*")
+    is_merged = "n_rows > 1 AND n_copies > 0"
+    changes, any_merged = materialize_measured(
+        counts.where("n_copies != n_rows").select(*ROW_KEY, "n_rows", "n_copies"), f"bool_or({is_merged})"
+    )
+    keyed = docs.selectExpr("struct(*) AS document", *row_key(content))
+    taken = keyed.join(changes, ROW_KEY, "left").where("n_rows IS NULL OR (n_rows = 1 AND n_copies > 0)")
+    if any_merged:
+        taken = union_all(taken, skew_join(keyed, changes.where(is_merged), ROW_KEY).dropDuplicates(ROW_KEY))
+    return taken.selectExpr("document", "explode(sequence(1, coalesce(n_copies, 1)))").select("document.*")

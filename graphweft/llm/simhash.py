@@ -1,6 +1,6 @@
 """Near-duplicate detection by SimHash fingerprints and a Gray-order index.
 
-Copies are reduced to one fingerprint before any search, and only fingerprints are shuffled.
+Copies are reduced to one fingerprint before the search, which shuffles only fingerprints.
 """
 
 from collections.abc import Iterator
@@ -46,8 +46,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits, and `component_id` is the
     smallest doc_id that links lead to. It is null only if all of those ids are.
     """
-    signed = materialize(fingerprints(docs, shingle_words))
-    return skew_join(signed, _leaders(signed, max_distance), ["code"]).selectExpr(
+    return _with_leaders(docs, shingle_words, max_distance).selectExpr(
         "doc_id", "format_string('%016x', code) AS fingerprint", "leader.doc_id AS component_id"
     )
 
@@ -56,12 +55,18 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep one row of each group, with all its columns: that of the smallest doc_id, nulls last."""
-    leaders = _leaders(fingerprints(docs, shingle_words), max_distance).where("first = leader")
-    return take_rows(docs, leaders.selectExpr("leader.*", "1 AS n_copies"))
+    leads = " AND ".join(f"{name} = leader.{name}" for name in ROW_KEY)
+    grouped = _with_leaders(docs, shingle_words, max_distance)
+    return take_rows(docs, aggregate(grouped, ROW_KEY, "count(*) AS n_rows", f"max(int({leads})) AS n_copies"))
+
+
+def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    signed = materialize(fingerprints(docs, shingle_words))
+    return skew_join(signed, _leaders(signed, max_distance), ["code"])
 
 
 def _leaders(signed: DataFrame, max_distance: int) -> DataFrame:
-    """Per distinct code, the `first` row with that code and the `leader`, the first of its group."""
+    """Per distinct code, the `leader`: the first row of its group."""
 
     def build() -> DataFrame:
         row = f"struct(doc_id IS NULL AS unnamed, doc_id, {', '.join(ROW_KEY)})"
@@ -70,7 +75,7 @@ def _leaders(signed: DataFrame, max_distance: int) -> DataFrame:
         linked = materialize(codes.join(components.withColumnRenamed("node", "code"), "code"))
         leaders = skew_join(linked, aggregate(linked, ["component"], "min(first) AS leader"), ["component"])
         return codes.join(leaders.select("code", "leader"), "code", "left").selectExpr(
-            "code", "first", "coalesce(leader, first) AS leader"
+            "code", "coalesce(leader, first) AS leader"
         )
 
     return materialize_result(signed.sparkSession, build)
