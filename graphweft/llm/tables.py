@@ -8,6 +8,7 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 # What Parquet writers put into one row group, and the least text that is worth a task of its own.
 _ROW_GROUP_BYTES, _TASK_BYTES = 128 << 20, 1 << 20

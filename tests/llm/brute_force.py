@@ -1,10 +1,12 @@
 """Plain versions of the operators, written for clarity alone."""
 
+import hashlib
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 import duckdb
+import numpy as np
 import xxhash
 
 from graphweft.llm.tables import SCHEMAS
@@ -54,3 +56,60 @@ def hamming_components(codes: Iterable[int], max_distance: int) -> dict[int, int
     codes = sorted(set(codes))
     pairs = ((a, b) for at, a in enumerate(codes) for b in codes[:at])
     return components(codes, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance))
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def periodic_runs(symbols: Sequence, min_length: int, min_periods: int) -> list[tuple[int, int, int]]:
+    """Try every period, smallest first, and list (start, length, period) by start and period."""
+    numbers, found = np.unique(np.array(symbols, object), return_inverse=True)[1], {}
+    for period in range(1, len(symbols) // min_periods + 1):
+        if np.diff(numbers[::period]).all():
+            continue
+        agreeing = (numbers[period:] == numbers[:-period]).tobytes()
+        for stretch in re.finditer(b"\1+", agreeing):
+            if len(stretch[0]) + period >= max(min_length, min_periods * period):
+                found.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def outside_repeats(symbols: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> list[str]:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [symbol for at, symbol in enumerate(symbols) if at not in dropped]
+
+
+def without_common_lines(docs: Sequence[tuple], indexed: Iterable[tuple], min_docs: int) -> list[tuple]:
+    """The (doc_id, n_lines, n_dropped, text) of (doc_id, text) rows, given the documents that are counted."""
+
+    def key(line: str) -> bytes:
+        return line.encode().strip().lower()
+
+    counts = Counter(each for _, text in set(indexed) for each in set(map(key, (text or "").split("\n"))) if each)
+    cleaned = []
+    for doc_id, text in docs:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if counts[key(line)] < min_docs]
+        cleaned.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    return cleaned
+
+
+def trie_nodes(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[tuple]:
+    """The first eight columns of the prefix trie, from a table of every prefix."""
+    members, children, leaves, saved = defaultdict(list), Counter(), Counter(), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    nodes = []
+    for prefix in sorted(members, key=len, reverse=True):
+        ids, parent = members[prefix], prefix[:-1]
+        n_leaves = leaves[prefix] or 1
+        n_saved = saved[prefix] + (len(ids) - 1) * len(words(prefix[-1][1] if prefix else ""))
+        ends = sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix)))
+        parent_id = members[parent][0] if prefix else None
+        nodes.append((ids[0], len(prefix), parent_id, len(ids), children[prefix], n_leaves, n_saved, ends))
+        children[parent] += 1
+        leaves[parent] += n_leaves
+        saved[parent] += n_saved
+    return nodes

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweft.llm.tables import SCHEMAS, read_corpus_table
-from tests.llm.corpus import CLASHING_NAMES, odd_documents, odd_pages
+from tests.llm.corpus import CLASHING_NAMES, odd_documents, odd_pages, odd_turns
 
 
 @pytest.fixture(scope="session")
 def corpus_dir(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     odd_labels = [(None, 1, 1), (10**12, None, None), (-5, 1, 0), (-5, 1, 0), (10**15, 0, 1)]
-    for name, odd in {"documents": odd_documents(), "pages": odd_pages(), "labels": odd_labels}.items():
+    tables = {"documents": odd_documents(), "pages": odd_pages(), "labels": odd_labels, "conversations": odd_turns()}
+    for name, odd in tables.items():
         sample = pq.read_table(samples / "sf0.01" / f"{name}.parquet")
         added = pa.Table.from_pylist([dict(zip(sample.column_names, row)) for row in odd], sample.schema)
         (folder / f"{name}.parquet").mkdir()

@@ -5,10 +5,11 @@ import random
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 TEXTS = "doc_id BIGINT, text STRING"
 PAGES = "page_id BIGINT, url STRING, html STRING"
+TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row_id row_hash document score size code digest file row host path words first n_copies kept rank "
-    "origin block payload page template anchor n_words"
+    "origin block payload page template anchor n_words key lines dropped runs depth step slice segment"
 ).split()
 
 
@@ -66,3 +67,19 @@ def odd_pages() -> list[tuple]:
     repeated = (-5, "https://example.org/fr/", "<p>twice</p>")
     numbered = [(10**12 + n, *row) for n, row in enumerate(rows)]
     return [*numbered, repeated, repeated, (None, "https://a.net/", page), (None, None, "<p>alone</p>")]
+
+
+def odd_turns() -> list[tuple]:
+    """Chat turns, made up for the tests."""
+    conversations = [
+        [(0, None, None), (1, "assistant", "")],
+        [(5, "", ""), (9, "assistant", None)],
+        [(1, "user", "second"), (None, "user", "first")],
+        [(0, "user", "first")],
+        [(0, "use", "rfirst")],
+        [(0, "user", "twice over"), (0, "user", "twice over")],
+        [(0, "user", "twice over"), (1, "user", prose(11, 100_000))],
+        *[[(turn, "user", f"Größe\xa0{turn} 😀") for turn in range(n_turns)] for n_turns in (1500, 1200)],
+    ]
+    rows = [(10**12 + n, *turn) for n, turns in enumerate(conversations) for turn in turns]
+    return [*rows, (-5, 0, "user", "first"), (None, 0, "user", "of no conversation")]
