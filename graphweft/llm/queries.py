@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.functions.sql_text import ascii_lower, quoted
 from graphweft.llm import bpe, exact_dedup, html_extraction, mixing, quality, simhash, toxicity, warc
+from graphweft.llm.line_dedup import drop_common_lines
 from graphweft.llm.substring_dedup import remove_repeats
 from graphweft.llm.subword_model import SubwordModel
 from graphweft.llm.tables import read_corpus_table
@@ -112,3 +113,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document, beside its source's size and target."""
     mix = training_mix(read_corpus_table(spark, data_dir, "documents"))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def common_lines(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Per document, how many of its lines ten or more documents have, and a digest of the other lines."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = drop_common_lines(docs, min_docs=10, min_chars=1, path=index_path)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")

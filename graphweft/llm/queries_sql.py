@@ -53,3 +53,23 @@ SELECT doc_id, first_value(doc_id) OVER ranked AS keep_id,
 FROM texts
 WINDOW ranked AS (PARTITION BY normalised ORDER BY n_code_points DESC, doc_id NULLS LAST)
 """
+
+COMMON_LINES = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, dense_rank() OVER (ORDER BY doc_id, text) AS document, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents
+), places AS (
+    SELECT row_no, document, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM places
+), judged AS (
+    SELECT *, key != '' AND count(DISTINCT document) OVER (PARTITION BY key) >= 10 AS dropped FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged
+GROUP BY row_no, doc_id
+"""

@@ -5,7 +5,19 @@ import sys
 
 from pyspark import cloudpickle
 
-from graphweft.llm import bloom_cascade, bpe, gray_index, html_extraction, simhash, substring_dedup, toxicity, warc
+from graphweft.llm import (
+    bloom_cascade,
+    bpe,
+    gray_index,
+    html_extraction,
+    line_dedup,
+    periodic_runs,
+    prefix_trie,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 
 
 def test_task_code_is_self_contained():
@@ -16,6 +28,13 @@ def test_task_code_is_self_contained():
         gray_index._search_shards,
         html_extraction._hash_subtrees,
         html_extraction._extract,
+        line_dedup._change_filter,
+        line_dedup._probe_batches,
+        line_dedup._probe_shards,
+        periodic_runs._collapse_batches,
+        prefix_trie._count_words,
+        prefix_trie._build_slices,
+        prefix_trie._add_up_parts,
         simhash._fingerprint_batches,
         substring_dedup._find_stretches,
         substring_dedup._cut_passages,
