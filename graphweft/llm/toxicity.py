@@ -1,6 +1,7 @@
 """Toxicity scores from a subword classifier, fitted on a bounded sample and applied to every text."""
 
 import io
+import warnings
 from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
@@ -30,8 +31,9 @@ def train_toxicity_model(
     """Fit the classifier to the texts that (doc_id, toxic) rows label with 0 or 1.
 
     The sample is seeded and has at most `max_rows` distinct whole texts, no more than half of that
-    number per label, and at most `max_bytes` in all. Other labels, null included, and labels without
-    a document are ignored. A document with both labels counts for each.
+    number per label, and at most `max_bytes` in all; a text is passed over only if it no longer fits
+    into those. Other labels, null included, and labels without a document are ignored. A document with
+    both labels counts for each. If the sample lacks a label, the model rejects nothing, with a warning.
     """
     draw = F.xxhash64("doc_id", F.lit(settings.seed))
     marked = labels.where("doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
@@ -41,15 +43,16 @@ def train_toxicity_model(
     with temporary_tables(docs.sparkSession):
         labelled = docs.selectExpr("doc_id", _TEXT).join(F.broadcast(chosen), "doc_id")
         pool = materialize(
-            labelled.selectExpr("text", "toxic", "octet_length(text) AS size", "xxhash64(text, toxic) AS lot")
-            .where(f"size <= {max_bytes // 8}")
-            .distinct()
+            labelled.selectExpr("text", "toxic", "octet_length(text) AS size", "xxhash64(text, toxic) AS lot").distinct()
         )
-        sizes = pool.select("lot", "size").orderBy("lot").limit(max_rows).toArrow()
-        lots = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
-        if not len(lots):
+        drawn, room = {}, max_bytes
+        for lot, size, label in pool.select("lot", "size", "toxic").orderBy("lot").limit(max_rows).collect():
+            if size <= room:
+                drawn[lot], room = label, room - size
+        if set(drawn.values()) != {0, 1}:
+            warnings.warn("The sample lacks toxic or clean texts, so the model will reject nothing.", stacklevel=2)
             return fit(pa.array([], pa.string()), np.zeros(0, np.int64), settings)
-        sample = pool.where(F.col("lot") <= int(lots[-1])).repartition(1)
+        sample = pool.where(f"lot IN ({', '.join(f'{lot}L' for lot in drawn)})").repartition(1)
         fitted = sample.mapInArrow(partial(_fit_sample, settings), "parameter BINARY").collect()
     return SubwordModel(settings, *(np.load(io.BytesIO(saved)) for (saved,) in fitted))
 
@@ -57,7 +60,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Return (doc_id, score) per row: the probability, from the whole text alone, that it is toxic.
 
-    A null or empty text scores like one in which the model knows no subword.
+    A null or empty text scores like one in which the model knows no subword. A text of any length is
+    scored whole and must fit in a task.
     """
     return _scored(docs.selectExpr("doc_id", _TEXT), model)
 

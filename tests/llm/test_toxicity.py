@@ -6,12 +6,15 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from graphweft.llm import queries, subword_model, toxicity
 from graphweft.llm.subword_model import SubwordBags, SubwordModel, SubwordSettings, fit
 from graphweft.llm.tables import read_corpus_table
-from tests.llm.corpus import prose
-from tests.support import assert_rows, rows
+from graphweft.llm.words import scramble
+from tests.llm import brute_force
+from tests.llm.corpus import TEXTS, prose
+from tests.support import assert_rows, rows, table
 
 
 def test_held_out_accuracy(spark, samples):
@@ -58,6 +61,39 @@ def test_the_sample_keeps_to_its_bounds(spark, corpus_dir, monkeypatch):
     assert sum(sizes) <= 30_000
 
 
+def test_very_long_labelled_texts_are_learned_from_and_a_missing_label_is_reported(spark):
+    texts = [*(f"{prose(n, 20)} numbskull " * 26_000 for n in range(2)), *(prose(n, 200) for n in range(4))]
+    assert len(texts[0]) > 3 << 20
+    docs = table(spark, TEXTS, enumerate(texts))
+    labels = docs.selectExpr("doc_id", "INT(doc_id < 2) AS toxic")
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    assert_rows(scores.selectExpr("doc_id", "INT(score >= 0.5)"), rows(labels))
+    with pytest.warns(UserWarning, match="reject nothing"):
+        toxicity.train_toxicity_model(docs, labels.where("toxic = 0"))
+
+
+def test_scores_are_the_softmax_of_mean_ngram_embeddings(spark, corpus_dir, documents):
+    model = queries.toxicity_model(spark, corpus_dir)
+    vectors = dict(zip(model.buckets.tolist(), model.embeddings))
+
+    def score(text):
+        padded, total, n_grams = [f" {word} " for word in brute_force.words(text.lower())], 0 * model.weights[:, 0], 0
+        for size in model.settings.ngram_sizes:
+            grams = [list(map(ord, word[at : at + size])) for word in padded for at in range(len(word) - size + 1)]
+            hashes = np.zeros(len(grams), np.uint64)
+            for letters in np.array(grams, np.uint64).reshape(-1, size).T:
+                hashes = scramble(hashes + letters)
+            total = total + sum(vectors.get(each % model.settings.n_buckets, 0) for each in hashes.tolist())
+            n_grams += len(grams)
+        logits = total / max(n_grams, 1) @ model.weights + model.bias
+        return np.exp(logits[1] - np.logaddexp(*logits))
+
+    texts = ["", "a", "Größe 😀", *(doc["text"] for doc in documents[:100])]
+    found = dict(rows(toxicity.score_toxicity(table(spark, TEXTS, enumerate(texts)), model)))
+    assert max(found.values()) > 0.5
+    assert found == pytest.approx(dict(enumerate(map(score, texts))), rel=1e-4)
+
+
 def test_unseen_misspellings_score_like_the_words_they_resemble():
     draw = random.Random(0)
     labels = np.arange(300) % 2
