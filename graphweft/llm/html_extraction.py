@@ -70,7 +70,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     `text` holds the article's blocks in page order, one per line, with character references decoded
     and white space collapsed. It is empty for a null html or a page without an article. A page with
-    a null url has no template. `templates` defaults to the `site_templates` of these pages.
+    a null url has no template. `templates` defaults to the `site_templates` of these pages. A page of
+    any length is read whole and must fit in a task.
     """
     if templates is None:
         templates = site_templates(pages)

@@ -131,12 +131,12 @@ class Outline:
         return element.tag
 
 
-def label_words(element: Element) -> Set[str]:
-    """The words of an element's class, id and role, in lower case and without trailing digits."""
+def label_names(element: Element) -> list[Set[str]]:
+    """The words of each name in an element's class, id and role, in lower case and without trailing digits."""
     if not element.attributes or element.tag in ("html", "body"):
-        return frozenset()
+        return []
     labels = _INCIDENTAL_NAME.sub("", " ".join(_LABEL.findall(element.attributes)))
-    return {word.lower().rstrip("0123456789") for word in _WORD.findall(labels)}
+    return [{word.lower().rstrip("0123456789") for word in _WORD.findall(name)} - {""} for name in labels.split()]
 
 
 def with_ancestors(elements: Iterable[Element]) -> set[Element]:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import xxhash
 
-from graphweft.llm.html_outline import Element, Outline, label_words, with_ancestors
+from graphweft.llm.html_outline import Element, Outline, label_names, with_ancestors
 
 # Elements that lay out a page, as opposed to the paragraphs and headings of running text.
 _PANEL_TAGS = frozenset("aside center div footer form header menu nav section table td tr ul".split())
@@ -74,7 +74,7 @@ def _way_to_content(page: Outline, titled: Set[Element]) -> dict[Element, Elemen
 
 
 def _name(element: Element) -> int:
-    return _hash(element.tag, *sorted(label_words(element)))
+    return _hash(element.tag, *sorted(set().union(*label_names(element))))
 
 
 def _hash(*parts: int | str) -> int:

@@ -1,51 +1,143 @@
 """The main text of one page, given the subtrees that its site's template is made of.
 
-Counting can't find an advert that few pages have, nor anything on a site of one or two pages. So
-of what the template leaves, the parts that the markup itself declares as furniture are deleted too.
+The counts decide. They can't find an advert that few pages have, so what the markup plainly declares
+to be furniture goes as well. Mere hints, such as one telling word in a longer name, are followed only
+where the counts have nothing to say, and never on an element that holds most of the page's text.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Set
 from itertools import accumulate
 
-from graphweft.llm.html_outline import Element, Outline, label_words, with_ancestors
+from graphweft.llm.html_outline import Element, Outline, label_names, with_ancestors
 from graphweft.llm.html_panels import find_panels
 
 # Tags, and words in a class, id or role, that mark an element as something other than the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav object select svg template".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that tell where or whose a piece of furniture is, without making it something else.
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form icons item items left links list main "
+    "media posts primary reader right section site slot stories top unit user widget wrapper".split()
+)
 # These mark the site's head, but inside an article they hold its title.
 _HEAD_WORDS = frozenset({"header", "masthead"})
+# The elements of running text. Their names tell the topic, and their links are part of the text.
+_PROSE_TAGS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.7
 
+Names = dict[Element, list[Set[str]]]
+
 
 def main_text(page: Outline, template: Set[int], fixed_template: Set[int]) -> str:
     """Delete the template and the furniture, and join the blocks that are left by line feeds.
 
     Panels whose shape is in `template` always go. Where the page marks its article, only the article
     is read and only `fixed_template` is deleted from it, unless that is most of it: then the site
-    merely has many copies of this article. Elsewhere all of `template` goes, and so do blocks that
-    consist of links.
+    merely has many copies of this article. Elsewhere all of `template` goes.
     """
-    size = len(page.pieces)
+    size, names = len(page.pieces), {element: label_names(element) for element in page.elements}
     panels = [panel.element for panel in find_panels(page, template) if panel.shape in template]
-    furniture, articles = _declared_parts(page)
+    mains = [each for each in page.elements if _is_main(each, names)]
+    titles = [each for each in page.elements if each.tag == "h1" and each.fingerprint not in template]
+    deleted = _with_descendants(page, {*panels, *_declared_furniture(page, names, mains, titles)})
+    weights = _running_text(page, deleted, template)
+    articles = _marked_content(page, deleted, weights, mains, titles)
+    follow_hints = not panels and not any(each.tag == "article" for each in articles)
+    half = sum(weights[each] for each in articles or [page.root]) / 2
+    hinted = (each for each in page.elements if each.tag == "form" or (follow_hints and _is_hinted(each, names)))
+    deleted |= {each for each in hinted if weights[each] <= half} - with_ancestors(articles)
+
     recurring = fixed_template if articles else template
     in_template = _inside([each for each in page.elements if each.fingerprint in recurring], size)
-    in_scope = _inside(articles or [page.root], size)
-    kept = [inside and not gone for inside, gone in zip(in_scope, _inside(panels + furniture, size))]
+    kept = [inside and not gone for inside, gone in zip(_inside(articles or [page.root], size), _inside(deleted, size))]
     own = [keep and not recurs for keep, recurs in zip(kept, in_template)]
     if not articles or 2 * _n_chars(page, own) >= _n_chars(page, kept):
         kept = own
-    in_link = _inside([] if articles else [each for each in page.elements if each.tag == "a"], size)
+    return _join_blocks(page, kept, drop_link_lists=follow_hints and not articles)
+
+
+def _declared_furniture(page: Outline, names: Names, mains: list[Element], titles: list[Element]) -> list[Element]:
+    """The elements whose tag, or one of whose names as a whole, says that they aren't the article.
+
+    Whatever encloses the main content, an article's title, or a title with most of the text is spared.
+    """
+    in_article = _inside([each for each in page.elements if each.tag == "article"] + mains, len(page.pieces))
+    headings = [each for each in page.elements if each.tag == "h1" and in_article[each.first]]
+    spared = with_ancestors(mains + headings[:1])
+    spared |= {each for each in with_ancestors(titles) if 2 * each.n_chars > page.root.n_chars}
+
+    def is_called(element: Element, words: Set[str]) -> bool:
+        return any(name & words and name - words <= _NEUTRAL_WORDS for name in names[element])
+
+    def is_declared(element: Element) -> bool:
+        is_head = element.tag == "header" or is_called(element, _HEAD_WORDS)
+        return (
+            element.tag in _FURNITURE_TAGS
+            or is_called(element, _FURNITURE_WORDS)
+            or (is_head and not in_article[element.first])
+            or bool(element.attributes and _HIDDEN.search(element.attributes))
+        )
+
+    return [element for element in page.elements if element not in spared and is_declared(element)]
+
+
+def _is_main(element: Element, names: Names) -> bool:
+    return element.tag == "main" or (element.tag == "div" and set().union(*names[element]) == {"main"})
 
+
+def _is_hinted(element: Element, names: Names) -> bool:
+    has_topic = element.tag in _PROSE_TAGS or element.tag == "section"
+    return not has_topic and any(name & _FURNITURE_WORDS or name & _HEAD_WORDS for name in names[element])
+
+
+def _running_text(page: Outline, deleted: Set[Element], template: Set[int]) -> Counter[Element]:
+    """Each element's characters outside links and deleted parts; the template's count only if all are."""
+    for recurring in (template, ()):
+        n_other: Counter[Element] = Counter()
+        for element in reversed(page.elements):
+            if element.tag == "a" or element in deleted or element.fingerprint in recurring:
+                n_other[element] = element.n_chars
+            n_other[element.parent] += n_other[element]
+        if n_other[page.root] < page.root.n_chars:
+            break
+    return Counter({element: element.n_chars - n_other[element] for element in (page.root, *page.elements)})
+
+
+def _marked_content(
+    page: Outline, deleted: Set[Element], weights: Counter[Element], mains: list[Element], titles: list[Element]
+) -> list[Element]:
+    """The `article` elements if they have all titles or half the running text around them; else the `mains`.
+
+    Where no title tells, a third of the text is enough. Articles outside the main content, and those without
+    the title beside one that has it, are teasers.
+    """
+    region = _with_descendants(page, set(mains or [page.root])) - deleted
+    articles = _outermost(each for each in page.elements if each.tag == "article" and each in region)
+    in_article = _inside(articles, len(page.pieces))
+    own_titles = [in_article[each.first] for each in titles if each in region]
+    have_titles = bool(own_titles) and all(own_titles)
+    n_around = sum(weights[each] for each in _outermost(mains) or [page.root])
+    have_text = sum(weights[each] for each in articles) * (2 if own_titles else 3) >= n_around
+    if articles and (have_titles or have_text or not any(each.n_chars for each in articles)):
+        titled, longest = with_ancestors(titles), max(articles, key=weights.get)
+        return [each for each in articles if each in titled or longest not in titled]
+    return _outermost(mains)
+
+
+def _join_blocks(page: Outline, kept: list[bool], drop_link_lists: bool) -> str:
+    in_link, in_prose = (
+        _inside([each for each in page.elements if drop_link_lists and each.tag in tags], len(page.pieces))
+        for tags in ({"a"}, _PROSE_TAGS)
+    )
     blocks, pieces, n_linked = [], [], 0
-    for piece, keep, is_link in zip([*page.pieces, None], kept, in_link):
+    for piece, keep, is_link, is_prose in zip([*page.pieces, None], kept, in_link, in_prose):
         if piece is None:
             block = " ".join("".join(pieces).split())
             if n_linked < _MAX_LINK_SHARE * len(block):
@@ -53,31 +145,24 @@ def main_text(page: Outline, template: Set[int], fixed_template: Set[int]) -> st
             pieces, n_linked = [], 0
         elif keep:
             pieces.append(piece)
-            n_linked += is_link * len(piece.strip())
+            n_linked += (is_link and not is_prose) * len(piece.strip())
     return "\n".join(blocks)
 
 
-def _declared_parts(page: Outline) -> tuple[list[Element], list[Element]]:
-    """The elements that are marked as furniture, and those that are marked as the article."""
-    words = {element: label_words(element) for element in page.elements}
-    mains = [each for each in page.elements if each.tag == "main" or (each.tag, words[each]) == ("div", {"main"})]
-    articles = [each for each in page.elements if each.tag == "article"]
-    in_article = _inside(articles + mains, len(page.pieces))
-    titles = [each for each in page.elements if each.tag == "h1" and in_article[each.first]]
-    wrappers = with_ancestors(mains + titles[:1])
-
-    deleted: dict[Element, None] = {}
-    for element, labels in words.items():
-        is_head = element.tag == "header" or not _HEAD_WORDS.isdisjoint(labels)
-        if element not in wrappers and (
-            element.parent in deleted
-            or element.tag in _FURNITURE_TAGS
-            or not _FURNITURE_WORDS.isdisjoint(labels)
-            or (is_head and not in_article[element.first])
-            or (element.attributes and _HIDDEN.search(element.attributes))
-        ):
-            deleted[element] = None
-    return list(deleted), [each for each in articles if each not in deleted] or mains
+def _outermost(elements: Iterable[Element]) -> list[Element]:
+    """Of elements in page order, those that lie in no other."""
+    found: list[Element] = []
+    for element in elements:
+        if not found or element.first >= found[-1].stop:
+            found.append(element)
+    return found
+
+
+def _with_descendants(page: Outline, found: set[Element]) -> set[Element]:
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def _inside(elements: Iterable[Element], n_pieces: int) -> list[bool]:

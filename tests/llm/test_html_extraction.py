@@ -1,7 +1,9 @@
 """Template removal and main text. All pages are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from graphweft.llm.html_extraction import extract_main_text
 from graphweft.llm.html_outline import Outline
 from graphweft.llm.main_text import main_text
 from tests.llm.corpus import PAGES, prose
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, executed_plan, rows, settings, table
 
 
 @pytest.mark.parametrize(
@@ -84,6 +86,49 @@ def test_panels_with_changing_text_are_deleted_and_parts_of_the_story_are_not(sp
     assert_rows(extract_main_text(table(spark, PAGES, content)).select("page_id", "text"), enumerate(expected))
 
 
+# Each layout has a title, a story and a further part, all of which are the article.
+MISLEADING_LAYOUTS = [
+    '<div class="content-sidebar-wrap"><h1>{}</h1><p>{}<p>{}<div class="sidebar">Archive</div></div>',
+    '<h2>{}</h2><div class="content-sidebar-wrap"><p>{}<p>{}</div><div class="wide-promo-strip">Buy now</div>',
+    "<form><div><h1>{}</h1><p>{}<p>{}</div></form><form>Search the site</form>",
+    "<main><h1>{}</h1><p>{}<p>{}</main><div><article><h1>Next</h1>A teaser</article></div>",
+    '<article><h1>{}</h1><p>{}<section id="related-work">{}</section></article><article>A teaser</article>',
+    '<article><h1>{}</h1><p>{}<div id="market-share">{}</div><div class="share-buttons">Post it</div></article>',
+    '<div><h1>{}</h1><p>{}<p><a href="/source">{}</a></div>',
+]
+
+
+@pytest.mark.parametrize("n_pages", [1, 20])
+def test_no_name_or_wrapper_costs_the_article(spark, n_pages):
+    content, expected = [], []
+    for host, layout in enumerate(MISLEADING_LAYOUTS):
+        for n in range(n_pages):
+            parts = f"Title {n}", prose(n, 60), prose(100 + n, 12)
+            page = f"<nav><a>Home</a></nav>{layout.format(*parts)}<footer>Small print</footer>"
+            content.append((len(content), f"http://site{host}.test/{n}", page))
+            expected.append("\n".join(parts))
+    assert_rows(extract_main_text(table(spark, PAGES, content)).select("page_id", "text"), enumerate(expected))
+
+
+def test_a_hot_host_without_broadcasts_equals_a_plain_count(spark):
+    draw, hosts = random.Random(1), ["hot"] * 600 + [f"small{n % 20}" for n in range(90)]
+    blocks = [[prose(n, 30), *(f"Box {k}" for k in range(9) if draw.random() < k / 9)] for n in range(len(hosts))]
+    n_pages, uses = Counter(hosts), Counter((host, block) for host, page in zip(hosts, blocks) for block in page)
+    content, expected = [], []
+    for n, (host, page) in enumerate(zip(hosts, blocks)):
+        content.append((n, f"http://{host}/", "".join(f"<div>{block}</div>" for block in page)))
+        expected.append((n, "\n".join(block for block in page if uses[host, block] < max(3, n_pages[host] / 2))))
+    no_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    with settings(spark, no_broadcasts):
+        result = extract_main_text(table(spark, PAGES, content)).select("page_id", "text")
+        assert "skew=true" in executed_plan(result)
+        assert_rows(result, expected)
+
+
 def article_text(page):
     article = page.partition("<article>")[2].partition("</article>")[0]
     blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
