@@ -33,23 +33,26 @@ _RECORD = pa.schema(
         "record_id": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
+        "date": pa.string(),
         "original_id": pa.string(),
         "payload_digest": pa.string(),
         "payload_bytes": pa.int64(),
     }
 )
+_BLOCK = pa.schema({"payload": pa.binary(), "http_head": pa.binary(), "block_type": pa.string()})
 _BATCH_ROWS, _BATCH_BYTES = 5000, 4 << 20
 _IS_GZIP = "endswith(_metadata.file_name, '.gz')"
 # Spark cuts a stream into pieces at these letters. The parser puts them back, so payloads may hold them too.
 _CUT_AT = "WARC/1."
 _RENAMES_AT_ONCE = 16
+_RECORDS_PER_FILE = 20_000
 
 
 def write_archives(
     pages: DataFrame,
     path: str,
     min_bytes: int = 0,
-    records_per_file: int = 20_000,
+    records_per_file: int = _RECORDS_PER_FILE,
     date: datetime | None = None,
 ) -> None:
     """Write one record per (page_id, url, html) row to `.warc.gz` files in the new folder `path`.
@@ -57,13 +60,22 @@ def write_archives(
     Of the pages with equal payloads of at least `min_bytes`, the one with the largest page_id is
     the response and the others revisit it. Null ids rank lowest, ties go to the larger url, and the
     copies of a repeated row revisit one of their own. A null html is an empty payload, a null url
-    is written as `about:blank`, and blanks in a url are percent-encoded.
+    is written as `about:blank`, and blanks in a url are percent-encoded. A page of any length is
+    written whole and must fit in a task.
     """
-    spark = pages.sparkSession
     captures = pages.selectExpr(
         "struct(CAST(page_id AS BIGINT) AS page_id, url) AS page",
         "coalesce(CAST(html AS BINARY), X'') AS payload",
-    ).selectExpr(
+    )
+    _write_captures(captures, path, min_bytes, records_per_file, date)
+
+
+def _write_captures(
+    captures: DataFrame, path: str, min_bytes: int, records_per_file: int, date: datetime | None
+) -> None:
+    """Write (page, payload) rows; `page` holds what a record says about its capture, the id first."""
+    spark = captures.sparkSession
+    captures = captures.selectExpr(
         "*",
         "CAST(length(payload) AS BIGINT) AS payload_bytes",
         "unhex(sha1(payload)) AS sha1",
@@ -97,7 +109,7 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = False) ->
     A `.gz` file of any size streams through its task record by record. Any other file is read in one
     piece, because a split could start inside a payload that looks like a record.
     """
-    schema = _RECORD.append(pa.field("payload", pa.binary())) if with_payloads else _RECORD
+    schema = pa.unify_schemas([_RECORD, _BLOCK]) if with_payloads else _RECORD
     streamed = spark.read.text(path, lineSep=_CUT_AT, recursiveFileLookup=True).where(_IS_GZIP)
     whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(f"NOT {_IS_GZIP}")
     pieces = union_all(
@@ -111,12 +123,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit its response's payload size, its payload if read, and its page as `refers_to`.
 
     A revisit that names no record is matched by payload digest, to the largest page_id. One whose
-    response is missing keeps nulls.
+    response is missing keeps nulls, and one without an HTTP head of its own gets the response's.
     """
     records = materialize(records)
-    inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
+    inherited = [name for name in ("payload_bytes", *_BLOCK.names) if name in records.columns]
     responses = records.where("record_type = 'response'")
-    revisits = records.where("record_type = 'revisit'").drop(*inherited)
+    revisits = records.where("record_type = 'revisit'")
     by_digest = aggregate(
         responses, ["payload_digest"], "max(struct(page_id, record_id)).record_id AS original_id"
     )
@@ -124,20 +136,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     named = union_all(
         revisits.where("original_id IS NOT NULL"), skew_join(unnamed, by_digest, ["payload_digest"], "left")
     )
-    originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", *inherited)
+    originals = responses.selectExpr(
+        "record_id AS original_id", "page_id AS refers_to", f"struct({', '.join(inherited)}) AS original"
+    )
     resolved = skew_join(named, originals.dropDuplicates(["original_id"]), ["original_id"], "left")
-    return union_all(responses, resolved, pad=True)
+    filled = resolved.withColumns({name: F.coalesce(name, f"original.{name}") for name in inherited})
+    return union_all(responses, filled.drop("original"), pad=True)
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_bytes: int = 0) -> None:
     """Merge the archives under `source` into new ones that store each payload once.
 
+    Records get fresh WARC headers, but keep the date and the HTTP status and headers of their capture.
     Fails if a revisit's response isn't among them.
     """
     with temporary_tables(spark):
         records = resolve_revisits(read_records(spark, source, with_payloads=True))
         payload = "coalesce(payload, raise_error(concat('No response for the revisit ', record_id)))"
-        write_archives(records.selectExpr("page_id", "url", f"{payload} AS html"), target, min_bytes)
+        page = "struct(page_id, url, date, http_head, block_type) AS page"
+        _write_captures(records.selectExpr(page, f"{payload} AS payload"), target, min_bytes, _RECORDS_PER_FILE, None)
 
 
 def _find_copies(headers: DataFrame) -> DataFrame:

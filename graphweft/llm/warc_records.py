@@ -11,6 +11,8 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_RESPONSE = "application/http; msgtype=response"
+_HTML_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNKNOWN_URL = "about:blank"
 _PAGE_ID = "X-Page-ID"
 _BREAK = b"\r\n\r\n"
@@ -20,16 +22,18 @@ _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
 def render_record(record: dict[str, Any], date: str) -> bytes:
-    """Write a record as a gzip member of its own; one with an `original` is a revisit."""
+    """Write a record as a gzip member of its own; one with an `original` is a revisit.
+
+    A page keeps the date, HTTP head and type of block that it was captured with, where it has them.
+    """
     page, original = record["page"], record["original"]
-    block = (
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        f"Content-Length: {record['payload_bytes']}\r\n\r\n"
-    ).encode()
+    block = page.get("http_head")
+    if block is None:
+        block = _HTML_HEAD % record["payload_bytes"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": f"<urn:uuid:{record['record_id']}>",
-        "WARC-Date": date,
+        "WARC-Date": page.get("date") or date,
         "WARC-Target-URI": _header_url(page["url"]),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(record['sha1']).decode()}",
         _PAGE_ID: page["page_id"],
@@ -39,12 +43,12 @@ def render_record(record: dict[str, Any], date: str) -> bytes:
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": f"<urn:uuid:{record['original_id']}>",
             "WARC-Refers-To-Target-URI": _header_url(original["url"]),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": original.get("date") or date,
             "WARC-Truncated": "length",
         }
     else:
         block += record["payload"]
-    fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    fields |= {"Content-Type": page.get("block_type") or _HTTP_RESPONSE, "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return gzip_member(f"WARC/1.1\r\n{head}\r\n".encode() + block + _BREAK)
 
@@ -76,12 +80,15 @@ def parse_records(archive: Iterable[bytes]) -> Iterator[dict[str, Any]]:
             "record_id": fields["warc-record-id"],
             "page_id": None if page_id is None else int(page_id),
             "url": fields.get("warc-target-uri"),
+            "date": fields.get("warc-date"),
             "original_id": fields.get("warc-refers-to"),
             "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:").upper(),
         }
+        block_type = fields.get("content-type", "application/octet-stream")
+        head, gap, payload = block.partition(_BREAK) if block_type.startswith("application/http") else (b"", b"", block)
+        if gap or record["record_type"] == "response":
+            record |= {"block_type": block_type, "http_head": head + gap}
         if record["record_type"] == "response":
-            is_http = fields.get("content-type", "").startswith("application/http")
-            payload = block.partition(_BREAK)[2] if is_http else block
             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
             record |= {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
         yield record

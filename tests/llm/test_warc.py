@@ -78,6 +78,33 @@ def test_archives_are_merged_under_fresh_headers(spark, tmp_path):
     assert not set(rows(before.select("record_id"))) & set(rows(after.select("record_id")))
 
 
+def test_merging_keeps_what_was_captured(spark, tmp_path):
+    # Captures made up for the test: one payload under two statuses, types and dates.
+    captures = [
+        (1, "2019-05-06T07:08:09Z", b"HTTP/1.0 404 Not Found\r\nContent-Type: application/pdf\r\n\r\n"),
+        (2, "2020-01-02T03:04:05Z", b"HTTP/1.1 410 Gone\r\nContent-Type: text/plain\r\n\r\n"),
+    ]
+    (tmp_path / "old.warc").write_bytes(
+        b"".join(
+            f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{n}>\r\nWARC-Date: {date}\r\n"
+            f"X-Page-ID: {n}\r\nContent-Type: application/http\r\nContent-Length: {len(head) + 4}\r\n\r\n".encode()
+            + head
+            + b"%PDF\r\n\r\n"
+            for n, date, head in captures
+        )
+    )
+    warc.deduplicate_archives(spark, f"{tmp_path}/old.warc", f"{tmp_path}/out")
+    merged = warc.resolve_revisits(warc.read_records(spark, f"{tmp_path}/out", with_payloads=True))
+    expected = [(*capture, b"%PDF", kind) for capture, kind in zip(captures, ["revisit", "response"])]
+    assert_rows(merged.select("page_id", "date", "http_head", "payload", "record_type"), expected)
+
+
+def test_of_equal_ids_and_payloads_the_larger_url_is_the_response(spark, tmp_path):
+    warc.write_archives(table(spark, PAGES, [(1, "b", "same"), (1, "a", "same")]), f"{tmp_path}/out")
+    records = warc.read_records(spark, f"{tmp_path}/out")
+    assert_rows(records.select("url", "record_type"), [("a", "revisit"), ("b", "response")])
+
+
 # Deliberately broken archives, made up for the test.
 @pytest.mark.parametrize("archive", [b"<html>", b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 9\r\n\r\nab"])
 def test_a_broken_archive_fails(archive):
