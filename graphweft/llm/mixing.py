@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in built-in Spark SQL alone.
 
 Each source's documents are laid end to end in a seeded order, once per epoch, and cut into blocks of
-equally many words. The mix has a fixed number of blocks, and each in turn goes to the source with
-the highest quotient target / (2 * blocks won + 1). Cutting that sequence into shards gives every shard
+equally many words. Each block of the mix in turn goes to the source with the highest quotient
+target / (2 * blocks won + 1), until that source has reached its target; its last block is cut to fit, so
+even a source smaller than a block gets its share. Cutting that sequence into shards gives every shard
 whole-number quotas close to the weights. A seeded selection of blocks then fills the quotas.
 
 Planning shuffles only sizes, and a large source is spread over many tasks at every step.
@@ -24,8 +25,6 @@ from graphweft.plans.scratch import materialize, materialize_measured
 Weights = Sequence[float] | Mapping[str | None, float]
 
 _CONTENT = ("text", "source")
-# Blocks are as long as a usual training sequence, or shorter if the mix would have too few of them.
-_BLOCK_WORDS, _MIN_BLOCKS = 2048, 50_000
 _SEATS_PER_ROW = 4096
 
 
@@ -33,8 +32,8 @@ _SEATS_PER_ROW = 4096
 class Mix:
     """What a mix takes.
 
-    * `documents` has (doc_id, source, size, source_size, target, taken, n_copies) per input row.
-      `taken` counts words with their repeats, and `n_copies` is that rounded to whole documents.
+    * `documents` has (doc_id, source, size, source_size, target, taken, n_copies, first_shard) per input
+      row. `taken` counts words with their repeats, and `n_copies` is that rounded to whole documents.
     * `quotas` has (shard, source, n_blocks).
     * `pieces` has the content of the blocks: (shard, source, block, doc_id, first_word, n_words).
     """
@@ -50,7 +49,7 @@ def plan_mix(
     weights: Weights,
     budget: float = 1.0,
     max_epochs: int = 1,
-    block_words: int | None = None,
+    block_words: int = 2048,
     shard_blocks: int = 4096,
     seed: int = 0,
 ) -> Mix:
@@ -60,7 +59,8 @@ def plan_mix(
     in code point order. The null source is one of them and comes last. No source gives more than
     `max_epochs` times its words, and the others share the excess. Null and blank texts have size 0
     and are never taken. Repeated rows count separately. Tied quotients go to the earlier source,
-    and the result depends on the rows and the seed alone.
+    and the result depends on the rows and the seed alone. Every source gets its target to the nearest
+    word. A text of any length is counted whole and must fit in a task.
     """
     sizes, total = materialize_measured(
         docs.selectExpr(
@@ -71,13 +71,13 @@ def plan_mix(
         ),
         "coalesce(sum(size), 0)",
     )
-    sources, mix_words = materialize_measured(
-        _targets(sizes, weights, budget * total, max_epochs), "coalesce(sum(target), 0)"
-    )
-    block_words = block_words or min(max(int(mix_words) // _MIN_BLOCKS, 1), _BLOCK_WORDS)
-    quotas = materialize(_apportion(sources, round(mix_words / block_words), block_words, shard_blocks))
-    pieces = _cut_into_blocks(sizes, sources, max_epochs, block_words, seed).join(
-        _select_blocks(quotas, block_words, seed), ["source_no", "block"], "left"
+    sources = materialize(_targets(sizes, weights, budget * total, max_epochs))
+    quotas = materialize(_apportion(sources, block_words, shard_blocks))
+    room = f"block * {block_words} + block_size - start - first_word"
+    pieces = (
+        _cut_into_blocks(sizes, sources, max_epochs, block_words, seed)
+        .join(_select_blocks(quotas, block_words, seed), ["source_no", "block"], "left")
+        .withColumns({"shard": F.expr(f"if({room} > 0, shard, NULL)"), "n_words": F.expr(f"least(n_words, {room})")})
     )
     described = ["doc_id", *ROW_KEY, "source", "size", "source_size", "target"]
     documents = aggregate(
@@ -85,6 +85,7 @@ def plan_mix(
         [*described, "ordinal"],
         "sum(if(shard IS NULL, 0, n_words)) AS taken",
         "count_if(shard IS NOT NULL AND size DIV 2 - first_word BETWEEN 0 AND n_words - 1) AS n_copies",
+        "min(shard) AS first_shard",
     )
     return Mix(
         documents.drop("ordinal"),
@@ -132,26 +133,27 @@ def _targets(sizes: DataFrame, weights: Weights, n_words: float, max_epochs: int
     return sources.withColumn("target", F.expr(f"least(double(capacity), weight * {level or 0}D)"))
 
 
-def _apportion(sources: DataFrame, n_seats: int, block_words: int, shard_blocks: int) -> DataFrame:
-    """Seat the `n_seats` highest quotients and count each source's seats per shard.
+def _apportion(sources: DataFrame, block_words: int, shard_blocks: int) -> DataFrame:
+    """Fill the shards' seats in the order of falling quotients, and count each source's seats per shard.
 
-    A source bids for as many seats as it has blocks. Its bids are generated in many tasks.
+    A source bids for as many seats as its target needs. Its bids are generated in many tasks.
     """
-    bidders = sources.where("target > 0").withColumn("last", F.expr(f"(capacity - 1) DIV {block_words}"))
+    bidders = sources.selectExpr("*", "BIGINT(round(target)) AS due").where("due > 0")
+    bidders = bidders.withColumn("last", F.expr(f"(due - 1) DIV {block_words}"))
     bids = (
         bidders.withColumn("first", F.expr(f"explode(sequence(0, last, {_SEATS_PER_ROW}))"))
         .repartition("source_no", "first")
         .withColumn("seat", F.expr(f"explode(sequence(first, least(first + {_SEATS_PER_ROW - 1}, last)))"))
         .selectExpr("mix", "source_no", "seat", "target / (2 * seat + 1) AS quotient")
     )
-    seats = rank_all(bids, ["mix"], [F.desc("quotient"), "source_no", "seat"]).where(f"rank <= {n_seats}")
+    seats = rank_all(bids, ["mix"], [F.desc("quotient"), "source_no", "seat"])
     quotas = aggregate(
         seats.withColumn("shard", F.expr(f"(rank - 1) DIV {shard_blocks}")),
         ["shard", "source_no"],
         "min(seat) AS first_seat",
         "count(*) AS n_blocks",
     )
-    return skew_join(quotas, sources.select("source_no", "origin", "capacity"), ["source_no"])
+    return skew_join(quotas, bidders.select("source_no", "origin", "capacity", "due"), ["source_no"])
 
 
 def _select_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -163,8 +165,9 @@ def _select_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
         "*", f"capacity DIV {block_words} AS n_full", "explode(sequence(first_seat, first_seat + n_blocks - 1)) AS seat"
     )
     block = f"if(seat < n_full, (seat + pmod(xxhash64(origin, {seed}L), n_full)) % n_full, seat)"
+    block_size = f"least(due - seat * {block_words}, {block_words})"
     # Spark would judge the blocks by the size of the quotas that they come from, and broadcast them.
-    return seats.selectExpr("shard", "source_no", f"{block} AS block").hint("merge")
+    return seats.selectExpr("shard", "source_no", f"{block} AS block", f"{block_size} AS block_size").hint("merge")
 
 
 def _cut_into_blocks(

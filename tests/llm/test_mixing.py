@@ -37,13 +37,13 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, corpus_dir, clu
 
     found = queries.source_mix(spark, corpus_dir).toArrow()
     assert_rows(found.select(range(4)), [(n, size, sizes[s], float(targets[s])) for n, size, s in sized])
-    for _, size, _, _, n_taken, source in rows(found):
+    for _, size, _, _, n_taken, source, _ in rows(found):
         assert 0 <= n_taken <= 2 * size
         taken[source] += n_taken
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         again = queries.training_mix(cluttered("documents").repartition(7))
         assert_rows(again.documents.select(found.column_names), rows(found))
-    assert all(abs(taken[source] - targets[source]) <= 2 * again.block_words for source in sizes)
+    assert all(abs(taken[source] - targets[source]) <= 0.5 for source in sizes)
 
 
 def test_shards_follow_the_highest_quotients_and_blocks_are_full(spark):
@@ -54,21 +54,34 @@ def test_shards_follow_the_highest_quotients_and_blocks_are_full(spark):
     assert targets.pop("d") == 0
 
     won, quotas = Counter(), Counter()
-    for seat in range(round(sum(targets.values()) / 10)):
-        winner = max(sorted(targets), key=lambda source: targets[source] / (2 * won[source] + 1))
+    while short := [source for source in sorted(targets) if 10 * won[source] < round(targets[source])]:
+        winner = max(short, key=lambda source: targets[source] / (2 * won[source] + 1))
+        quotas[won.total() // 13, winner] += 1
         won[winner] += 1
-        quotas[seat // 13, winner] += 1
     assert_rows(mix.quotas, [(*key, n_blocks) for key, n_blocks in quotas.items()])
 
     blocks, uses = Counter(), defaultdict(Counter)
     for shard, source, block, doc_id, first, n_words in rows(mix.pieces):
         blocks[shard, source, block] += n_words
         uses[source].update((doc_id, at) for at in range(first, first + n_words))
-    assert set(blocks.values()) == {10}
+    cut = [(source, n_words) for (_, source, _), n_words in blocks.items() if n_words != 10]
+    assert sorted(cut) == sorted((source, round(due) % 10) for source, due in targets.items() if round(due) % 10)
     assert Counter(key[:2] for key in blocks) == quotas
     assert {source: max(counts.values()) for source, counts in uses.items()} == {"a": 2, "b": 1, "c": 1}
 
 
+def test_a_source_smaller_than_a_block_gets_its_target(spark):
+    content = [(0, prose(0, 400), "small"), *((n, "word " * 20_000, "large") for n in range(1, 50))]
+    mix = mixing.plan_mix(table(spark, SOURCED, content), [1], budget=1.5, max_epochs=2, block_words=2048)
+    assert_rows(mix.documents.groupBy("source").sum("taken"), [("small", 800), ("large", 1_469_800)])
+
+
+def test_tied_quotients_go_to_the_earlier_source(spark):
+    docs = table(spark, SOURCED, [(n, prose(n, 20), source) for n, source in enumerate([None, "b", "a"])])
+    mix = mixing.plan_mix(docs, [1], block_words=10, shard_blocks=1)
+    assert_rows(mix.quotas, [(shard, source, 1) for shard, source in enumerate(["a", "b", None] * 2)])
+
+
 def test_the_seed_picks_the_documents_and_they_stay_whole(spark):
     content = [(n, prose(n, 10), None) for n in range(100)]
     docs = table(spark, SOURCED, content)
