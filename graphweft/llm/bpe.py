@@ -20,6 +20,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
     The vocabulary travels with the tasks, so executors don't need the file.
     """
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError("Give the path of a vocabulary file, or set TOKENIZER_DIR to its folder.")
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -27,7 +29,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     """Return (doc_id, n_tokens, token_ids) for the whole text of every row; null has no tokens.
 
     No token is added, but a special token's own spelling in a text gets its id. With `round_trip`,
-    the same pass decodes the ids again into a `decoded` column.
+    the same pass decodes the ids again into a `decoded` column. One text must fit in a task.
     """
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS BINARY) AS text")
     schema = "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY" + ", decoded STRING" * round_trip

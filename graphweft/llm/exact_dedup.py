@@ -1,168 +1,177 @@
 """Exact deduplication as a stateful stream that never forgets.
 
 Submitted documents are appended to a content log, which a streaming query follows. Its state lives
-in RocksDB, is keyed by digest and has no expiry. For each digest it retains the anchor: the id of the
-first document seen with it, and the file and row at which that document's content lies. A later
-document with the same digest is a hit, and its full bytes are compared with the anchor's.
+in RocksDB, is keyed by digest and has no expiry. For each digest it retains the number of documents,
+the best of them so far, and the anchor: the id of the first one and where its content lies. A later
+document with the same digest is a hit, and its full bytes are compared with the anchor's. Every batch
+emits its documents' verdicts from that state.
 
-Texts are equal if they are identical without their ASCII white space; null counts as empty.
+Texts are equal if they are identical without their ASCII white space; null counts as empty. A text of
+any length is compared whole and must fit in a task.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphweft.filesystem import hadoop_path
 from graphweft.llm.words import BLANKS
-from graphweft.plans.frames import aggregate, skew_join, union_all
+from graphweft.plans.frames import aggregate, shuffle_partitions, skew_join, union_all
 from graphweft.plans.scratch import hand_over, materialize, materialize_measured, scratch_path
 from graphweft.sources.stored import StoredTable
 from graphweft.sources.tables import arriving_files
 from graphweft.streaming.runner import DEFAULT_INTERVAL, StreamJob, batch_token, start_query
+from graphweft.streaming.state import with_state_on_disk
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
-    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
-}
-_HEADER = "doc_id BIGINT, digest BINARY, n_code_points BIGINT"
-_CONTENT = ["digest", "bytes"]
-_LOCATOR = ["file", "row"]
+_HEADER = "doc_id BIGINT, digest BINARY, n_code_points BIGINT, segment STRING"
+_LOCATOR = ["segment", "file", "row"]
 _LOCATE = ["_metadata.file_name AS file", "_metadata.row_index AS row"]
+_CONTENT = ["digest", "salt", "bytes"]
+# The greatest of these stays: the most code points, then the smallest id, with null last.
+_MERIT = "struct(n_code_points, ~doc_id AS inverted_id, file, row)"
+_SEEN = (
+    f"{_HEADER}, file STRING, row BIGINT, batch_id BIGINT, variant STRING, group_size BIGINT, "
+    "best STRUCT<n_code_points: BIGINT, inverted_id: BIGINT, file: STRING, row: BIGINT>"
+)
+_VERDICT = [
+    "doc_id",
+    "~best.inverted_id AS keep_id",
+    "group_size",
+    "file = best.file AND row = best.row AS kept",
+    "digest",
+    *_LOCATOR,
+]
+_TASKS_PER_SEGMENT = 8
 
 
 class ExactDeduplicator:
     """The content log, the stream's state and its findings, all kept under `path`.
 
     `digest_bytes` shortens the SHA-256 digest. That makes the state smaller and never changes the
-    groups, because documents whose bytes differ from their anchor's are grouped by those bytes.
+    groups, because a digest whose documents turn out to differ is regrouped by their bytes.
     """
 
     def __init__(self, spark: SparkSession, path: str, digest_bytes: int = 32):
         self.spark, self.digest_bytes = spark, digest_bytes
-        self._log, self._checkpoint = f"{path}/content", f"{path}/checkpoint"
-        self._seen = StoredTable(spark, f"{path}/seen", f"{_HEADER}, file STRING, row BIGINT, variant STRING")
+        self._log, self._layout, self._checkpoint = (f"{path}/{name}" for name in ("content", "layout", "checkpoint"))
+        self._seen = StoredTable(spark, f"{path}/seen", _SEEN)
 
-    def submit(self, docs: DataFrame) -> None:
-        """Append documents to the log, with all their columns, which must be the same each time."""
-        docs.selectExpr(
+    def submit(self, docs: DataFrame, rows_per_file: int = 0) -> int:
+        """Append documents to the log and return the number of new files; 0 sets no limit on their rows.
+
+        All columns are kept, and they must be the same each time.
+        """
+        submission = uuid.uuid4().hex[-16:]
+        entries = docs.selectExpr(
             "CAST(doc_id AS BIGINT) AS doc_id",
             f"substring(unhex(sha2({_normalised('text')}, 256)), 1, {self.digest_bytes}) AS digest",
             "CAST(length(coalesce(text, '')) AS BIGINT) AS n_code_points",
             "struct(*) AS document",
-        ).write.parquet(self._log, mode="append", compression="zstd")
+            f"concat('{submission}-', spark_partition_id() DIV {_TASKS_PER_SEGMENT}) AS segment",
+        )
+        entries.limit(0).write.parquet(self._layout, mode="ignore")
+        writer = entries.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self._log, mode="append", partitionBy="segment", compression="zstd")
+        filesystem, written = hadoop_path(self.spark, f"{self._log}/segment={submission}-*/part-*")
+        return len(filesystem.globStatus(written))
 
-    def start(self, interval: float | None = DEFAULT_INTERVAL) -> StreamJob:
+    def start(self, interval: float | None = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamJob:
         """Follow the log, once something has been submitted; `interval=None` catches up and stops."""
-        log = arriving_files(self.spark).schema(_HEADER).parquet(self._log)
-        arrivals = log.selectExpr("*", *_LOCATE)
+        reader = arriving_files(self.spark).schema(_HEADER)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        arrivals = reader.parquet(self._log).selectExpr("*", *_LOCATE)
         # The aggregate is combined inside each task first, so a hot digest reaches its state once per task.
         state = aggregate(
             arrivals.withColumn("seen_at", F.current_timestamp()),
             ["digest"],
-            "min(struct(seen_at, doc_id, file, row)) AS anchor",
+            f"min(struct(seen_at, doc_id, {', '.join(_LOCATOR)})) AS anchor",
+            f"max({_MERIT}) AS best",
+            "count(*) AS group_size",
         )
-        both = union_all(state, arrivals, pad=True)
-        with _settings(self.spark, _STATE_ON_DISK):
-            query = start_query(both, self._record, self._checkpoint, interval, output_mode="update")
-        return StreamJob([query], self.verdicts)
+        both = with_state_on_disk(union_all(state, arrivals, pad=True))
+        return StreamJob([start_query(both, self._record, self._checkpoint, interval, "update")], self.verdicts)
+
+    def emitted(self) -> DataFrame:
+        """Every document's verdict as the state gave it in the batch `batch_id`, in the columns of `verdicts`.
+
+        `is_collision` marks a document whose bytes differ from its anchor's, so that the verdict is void.
+        """
+        return self._seen.read().selectExpr(*_VERDICT, "batch_id", "variant != '' AS is_collision")
 
     def verdicts(self) -> DataFrame:
-        """One (doc_id, keep_id, group_size, kept, digest, file, row) per document seen so far.
+        """One (doc_id, keep_id, group_size, kept, digest) and locator per document, by its digest's latest state.
 
         Of equal texts, the one with the most code points stays, then the smallest doc_id, nulls last.
         Exactly one row of a group is `kept`, even if that row was submitted several times.
         """
-        seen = self._seen.read()
-        groups = aggregate(
-            seen,
-            ["digest", "variant"],
-            "count(*) AS group_size",
-            "min(struct(-n_code_points AS brevity, doc_id IS NULL AS unnamed, doc_id, file, row)) AS best",
-        )
-        return skew_join(seen, groups, ["digest", "variant"]).selectExpr(
-            "doc_id",
-            "best.doc_id AS keep_id",
-            "group_size",
-            "file = best.file AND row = best.row AS kept",
-            "digest",
-            *_LOCATOR,
-        )
+        seen, group = self._seen.read(), ["digest", "variant"]
+        states = aggregate(seen.where("group_size > 1"), group, "max(struct(group_size, best)) AS state")
+        contested = seen.where("variant != ''").select("digest").distinct()
+        if not contested.isEmpty():
+            recounted = f"struct(count(*) AS group_size, max({_MERIT}) AS best) AS state"
+            states = union_all(
+                states.join(contested, "digest", "left_anti"),
+                aggregate(skew_join(seen, contested, ["digest"], "left_semi"), group, recounted),
+            )
+        current = {name: F.coalesce(f"state.{name}", name) for name in ("group_size", "best")}
+        return skew_join(seen, states, group, "left").withColumns(current).selectExpr(*_VERDICT)
 
     def survivors(self) -> DataFrame:
         """The documents that stay, as they were submitted."""
         return self._fetch(self.verdicts().where("kept")).select("document.*")
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
-        """Check a batch's hits. `variant` is empty unless a document's bytes differ from its anchor's."""
-        rows = hand_over(batch, self.spark)
-        anchors = rows.where("anchor IS NOT NULL").select("digest", "anchor")
-        arrivals = rows.where("anchor IS NULL").drop("anchor")
-        hits = materialize(
-            skew_join(arrivals, anchors, ["digest"])
-            .selectExpr(*_LOCATOR, "anchor.file AS anchor_file", "anchor.row AS anchor_row")
-            .where("file != anchor_file OR row != anchor_row")
-        )
-        checked = arrivals.join(self._collisions(hits), _LOCATOR, "left").fillna({"variant": ""})
-        self._seen.append(checked, batch_token(batch, batch_id))
+        """Emit a batch's verdicts. `variant` is empty unless a document's bytes differ from its anchor's."""
+        rows, state = hand_over(batch, self.spark), ["anchor", "best", "group_size"]
+        states = rows.where("anchor IS NOT NULL").select("digest", *state)
+        judged = materialize(skew_join(rows.where("anchor IS NULL").drop(*state), states, ["digest"]))
+        collisions = self._collisions(judged.where("file != anchor.file OR row != anchor.row"))
+        checked = judged.join(collisions, _LOCATOR, "left").fillna({"variant": ""})
+        self._seen.append(checked.selectExpr("*", f"{batch_id}L AS batch_id"), batch_token(batch, batch_id))
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
-        """The (file, row, variant) of the hits whose bytes differ from their anchor's.
+        """The locators and `variant`s of the hits whose bytes differ from their anchor's.
 
-        Hits and anchors are grouped by their full bytes, first inside the task that reads them, so the
-        text of a hot digest is shuffled once per task. The hits are read again only if some did differ.
+        Hits and anchors are grouped by their full bytes, first inside the task that reads them. Hits are
+        salted by their file and the anchor is copied to each salt, so a hot digest spreads over all tasks.
+        The hits are read again only if some did differ.
         """
-        found, expected = (
-            self._fetch(locators).selectExpr(*_LOCATOR, "digest", f"{_normalised('document.text')} AS bytes")
-            for locators in (hits, hits.selectExpr("anchor_file AS file", "anchor_row AS row"))
-        )
-        both = union_all(found.withColumn("is_anchor", F.lit(False)), expected.withColumn("is_anchor", F.lit(True)))
-        contents = aggregate(both, _CONTENT, "bool_or(is_anchor) AS is_anchored")
-        differing, n_differing = materialize_measured(contents.where("NOT is_anchored"))
+        salt = f"pmod(xxhash64(file), {shuffle_partitions(self.spark)}) AS salt"
+        content = f"{_normalised('document.text')} AS bytes"
+        found = self._fetch(hits).selectExpr(*_LOCATOR, "digest", salt, content)
+        anchors = self._fetch(hits.select("anchor.*")).selectExpr("digest", content, "true AS is_anchor")
+        expected = anchors.join(hits.selectExpr("digest", salt).distinct(), "digest")
+        contents = aggregate(union_all(found, expected, pad=True), _CONTENT, "count(is_anchor) AS n_anchors")
+        differing, n_differing = materialize_measured(contents.where("n_anchors = 0"))
         collisions = skew_join(found, differing, _CONTENT) if n_differing else found.limit(0)
         return collisions.selectExpr(*_LOCATOR, "concat('=', bytes) AS variant")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """Read the log's entry at each locator, opening only the files that are named.
+        """Read the log's entry at each locator.
 
-        Locators travel as one bit per row. While that is small enough for Spark to broadcast, no
-        document is shuffled.
+        Locators travel as one bit per row. While that is small enough for Spark to broadcast, no document
+        is shuffled, and dynamic partition pruning opens only the segments that are named.
         """
-        blocks = locators.selectExpr("file", "row DIV 64 AS block", "shiftleft(1L, int(row % 64)) AS bit")
-        masks = materialize(aggregate(blocks, ["file", "block"], "bit_or(bit) AS mask"))
-        files = [f"{self._log}/{name}" for (name,) in masks.select("file").distinct().collect()]
-        log = self.spark.read.parquet(*files or [self._log]).selectExpr(*_LOCATE, "digest", "document")
-        located = log.withColumn("block", F.expr("row DIV 64")).join(masks, ["file", "block"])
+        blocks = locators.selectExpr("*", "row DIV 64 AS block", "shiftleft(1L, int(row % 64)) AS bit")
+        masks = materialize(aggregate(blocks, ["segment", "file", "block"], "bit_or(bit) AS mask"))
+        log = self.spark.read.schema(self.spark.read.parquet(self._layout).schema).parquet(self._log)
+        entries = log.selectExpr("segment", *_LOCATE, "digest", "document").selectExpr("*", "row DIV 64 AS block")
+        # Spark prunes partitions only by a table that it sees filtered.
+        located = entries.join(masks.where("mask != 0"), ["segment", "file", "block"])
         return located.where("getbit(mask, int(row % 64)) = 1").drop("block", "mask")
 
 
-def deduplicate(docs: DataFrame, path: str | None = None) -> ExactDeduplicator:
-    """Stream `docs` through the deduplicator at `path`, or through a new one in the scratch folder."""
+def deduplicate(docs: DataFrame, path: str | None = None, n_batches: int = 1) -> ExactDeduplicator:
+    """Stream `docs`, in about `n_batches`, through the deduplicator at `path` or through a new one."""
     spark = docs.sparkSession
     deduplicator = ExactDeduplicator(spark, path or scratch_path(spark, "exact-dedup"))
-    deduplicator.submit(docs)
-    deduplicator.start(interval=None).wait()
+    n_files = deduplicator.submit(docs, math.ceil(docs.count() / n_batches) if n_batches > 1 else 0)
+    deduplicator.start(interval=None, max_files=round(n_files / n_batches) or 1).wait()
     return deduplicator
 
 
 def _normalised(text: str) -> str:
     return f"regexp_replace(coalesce({text}, ''), r'[{BLANKS}]+', '')"
-
-
-@contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the user hasn't made, just long enough for a query to copy them."""
-    missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

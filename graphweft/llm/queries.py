@@ -95,10 +95,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def streamed_copies(docs: DataFrame) -> exact_dedup.ExactDeduplicator:
+    """Stream documents through a new deduplicator in three batches, each checked against those before it."""
+    return exact_dedup.deduplicate(docs, n_batches=3)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of those that equal it but for white space stays."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    verdicts = exact_dedup.deduplicate(docs).verdicts()
+    verdicts = streamed_copies(docs).verdicts()
     return verdicts.selectExpr(
         "doc_id", "keep_id", "group_size", "kept", f"{ascii_lower('hex(digest)')} AS text_sha256"
     )
@@ -112,7 +117,7 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document, beside its source's size and target."""
     mix = training_mix(read_corpus_table(spark, data_dir, "documents"))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
 
 
 def common_lines(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ COLUMNS = {
     queries.token_digests: "doc_id n_tokens ids_sha256 decoded_sha256",
     queries.near_duplicates: "doc_id fingerprint component_id",
     queries.exact_duplicates: "doc_id keep_id group_size kept text_sha256",
-    queries.source_mix: "doc_id size source_size target taken source",
+    queries.source_mix: "doc_id size source_size target taken source first_shard",
     queries.common_lines: "doc_id n_lines n_dropped kept_sha256",
     corpus_pipeline.run: "doc_id n_tokens ids_sha256 decoded_sha256 token_ids",
 }

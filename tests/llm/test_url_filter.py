@@ -19,6 +19,21 @@ def test_query_matches_sql_without_a_join(spark, corpus_dir):
     assert_rows(result, brute_force.sql_rows(corpus_dir, queries_sql.URL_VERDICTS))
 
 
+def test_query_matches_plain_python(spark, corpus_dir, pages):
+    expected = []
+    for page in pages:
+        host, slash, rest = (page["url"] or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
+        host, path = host.encode().lower().decode(), slash + rest
+        fitting = [
+            (domain + prefix, verdict)
+            for verdict, domain, prefix in queries.URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        expected.append((page["page_id"], host, path, *longest))
+    assert_rows(queries.url_verdicts(spark, corpus_dir), expected)
+
+
 @pytest.mark.parametrize("max_bytes", [0, 1 << 20])
 def test_the_join_for_oversized_lists_agrees_with_the_cascade(spark, cluttered, corpus_dir, max_bytes):
     result = filter_urls(cluttered("pages"), table(spark, RULES, queries.URL_RULES), max_cascade_bytes=max_bytes)
