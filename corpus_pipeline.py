@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns that they were given, extra ones included, and never change a text. A null
-text counts as empty, null ids and sources are values like any other, and no rows give no rows.
+text counts as empty, null ids and sources are values like any other, and no rows give no rows. A text
+of any length is processed whole and must fit in a task.
 
     spark-submit --py-files graphweft.zip corpus_pipeline.py TABLES OUTPUT
 """
@@ -11,20 +12,23 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphweft.llm import exact_dedup, mixing, queries, simhash, toxicity
+from graphweft.llm import mixing, queries, simhash, toxicity
 from graphweft.llm.tables import read_corpus_table
 from graphweft.plans.scratch import release_scratch, scratch_path, temporary_tables
 from graphweft.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is trained on the labelled documents in `sf_dir`."""
+    """Drop what a classifier rejects that is trained on the labelled documents in `sf_dir`.
+
+    Each row is judged alone, so the copies of a repeated row share one fate. A score of exactly 0.5 goes.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row: the longest, then the smallest id."""
-    return exact_dedup.deduplicate(docs).survivors()
+    return queries.streamed_copies(docs).survivors()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, under their own ids, to bring each source to its target."""
+    """Leave out or repeat whole documents, under their own ids, to bring each source to its target.
+
+    Repeated rows count separately, and of two sources with tied quotients the earlier gets the block.
+    """
     return mixing.mixed_documents(docs, queries.training_mix(docs))
 
 
