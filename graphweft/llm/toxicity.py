@@ -42,9 +42,8 @@ def train_toxicity_model(
     )
     with temporary_tables(docs.sparkSession):
         labelled = docs.selectExpr("doc_id", _TEXT).join(F.broadcast(chosen), "doc_id")
-        pool = materialize(
-            labelled.selectExpr("text", "toxic", "octet_length(text) AS size", "xxhash64(text, toxic) AS lot").distinct()
-        )
+        sized = labelled.selectExpr("text", "toxic", "octet_length(text) AS size", "xxhash64(text, toxic) AS lot")
+        pool = materialize(sized.distinct())
         drawn, room = {}, max_bytes
         for lot, size, label in pool.select("lot", "size", "toxic").orderBy("lot").limit(max_rows).collect():
             if size <= room:

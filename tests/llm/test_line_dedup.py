@@ -48,7 +48,8 @@ def test_odd_rows_equal_brute_force(cluttered, documents):
 def test_only_ascii_is_trimmed_and_folded_and_a_text_may_have_very_many_lines(spark):
     many = "\n".join(f"line {n}" for n in range(200_000))
     docs = list(enumerate(["Ab\n\nÄ\n\xa0c\n", "\x0b\x0c aB\t\r\n \nä\nc\nab", many, f"{many}\nown"]))
-    expected = [(0, 5, 1, "\nÄ\n\xa0c\n"), (1, 5, 2, " \nä\nc"), (2, 200_000, 200_000, ""), (3, 200_001, 200_000, "own")]
+    expected = [(0, 5, 1, "\nÄ\n\xa0c\n"), (1, 5, 2, " \nä\nc")]
+    expected += [(2, 200_000, 200_000, ""), (3, 200_001, 200_000, "own")]
     assert_rows(drop_common_lines(table(spark, TEXTS, docs), min_docs=2), expected)
 
 
