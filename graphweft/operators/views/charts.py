@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import day_set, week_start
-from graphweft.operators.views.events import OBJECT, visit_patterns
-from graphweft.operators.views.lookups import matching_visits
-from graphweft.plans.frames import aggregate, spread, together, union_all
+from graphweft.operators.views.bitmaps import ViewerBitmaps
+from graphweft.operators.views.events import OBJECT
+from graphweft.plans.frames import aggregate, together, union_all
 from graphweft.plans.ranking import join_first_ranks, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
@@ -63,25 +63,24 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
         F.expr(f"coalesce(page_size, {DEFAULT_PAGE_SIZE}) AS page_size"),
     ).where("page_size > 0")
     distinct_charts = aggregate(asked, ["object_label", "days"], "max(page_size) AS depth")
-    (charts, k), patterns, visible = together(
+    (charts, k), bitmaps, visible = together(
         views.sparkSession,
         lambda: materialize_measured(
             distinct_charts.selectExpr("monotonically_increasing_id() AS chart", "*"),
             "coalesce(max(depth), 1)",
         ),
-        lambda: materialize(visit_patterns(views)),
+        lambda: ViewerBitmaps.of(views),
         lambda: materialize(visible.select(*OBJECT)),
     )
 
-    contenders = spread(_contenders(charts, _daily_counts(patterns, visible), k), "chart", "object_id")
-    questions = materialize(contenders.distinct().join(charts, "chart"))
-    scored = matching_visits(questions, patterns).select("chart", "depth", "object_id", "n_users")
+    contenders = _contenders(charts, _daily_counts(bitmaps, visible), k).distinct()
+    scored = bitmaps.count_per_bucket(contenders.join(charts, "chart"), ["chart", "depth"]).drop("object_label")
     lowest_ids = top_k(visible, ["object_label"], ["object_id"], k)
     fillers = join_first_ranks(charts, lowest_ids, ["object_label"], "depth").selectExpr(
-        "chart", "depth", "object_id", "0L AS n_users"
+        "chart", "depth", "object_id", "0L AS n_viewers"
     )
     totals = aggregate(
-        union_all(scored, fillers), ["chart", "depth", "object_id"], "sum(n_users) AS n_viewers"
+        union_all(scored, fillers), ["chart", "depth", "object_id"], "sum(n_viewers) AS n_viewers"
     )
     ranked = top_k(totals, ["chart"], [F.desc("n_viewers"), "object_id"], k, "depth")
     wishes = asked.join(charts.drop("depth"), ["object_label", "days"])
@@ -89,16 +88,10 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
     return pages.select("request_id", "rank", "object_id", "n_viewers")
 
 
-def _daily_counts(patterns: DataFrame, visible: DataFrame) -> DataFrame:
+def _daily_counts(bitmaps: ViewerBitmaps, visible: DataFrame) -> DataFrame:
     """Per visible object and day: its viewers, those on their first visit, and its all-time total."""
-    daily = aggregate(
-        patterns.selectExpr(*OBJECT, "n_users", "posexplode(visits) AS (visit, view_date)"),
-        [*OBJECT, "view_date"],
-        "sum(n_users) AS n_viewers",
-        "sum(if(visit = 0, n_users, 0)) AS n_first",
-    )
     total = F.sum("n_first").over(Window.partitionBy(*OBJECT))
-    return materialize(daily.withColumn("n_total", total).join(visible, OBJECT, "left_semi"))
+    return materialize(bitmaps.daily_counts().withColumn("n_total", total).join(visible, OBJECT, "left_semi"))
 
 
 def _contenders(charts: DataFrame, daily: DataFrame, k: int) -> DataFrame:

@@ -96,14 +96,6 @@ def visit_days(views: DataFrame) -> DataFrame:
     return aggregate(views, LINK, "sort_array(collect_set(view_date)) AS visits")
 
 
-def visit_patterns(views: DataFrame) -> DataFrame:
-    """Count as `n_users` the viewers of each object who came on exactly the same `visits`.
-
-    Every viewer is in one pattern, so distinct viewers over any set of days become a plain sum.
-    """
-    return aggregate(visit_days(views), [*OBJECT, "visits"], "count(*) AS n_users")
-
-
 def _failing(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
     cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in rules.items())
     return rows.selectExpr("*", f"CASE {cases} END AS reason").where("reason IS NOT NULL")

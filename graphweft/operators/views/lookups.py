@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import day_set, parse_days, timestamp_to_date, week_start
-from graphweft.operators.views.events import LINK, OBJECT, VIEW, VIEWER, audience_of, visit_patterns
-from graphweft.plans.frames import aggregate, skew_join, together, with_match_flag
-from graphweft.plans.pairs import Pairing
-from graphweft.plans.scratch import materialize
+from graphweft.operators.views.bitmaps import ViewerBitmaps
+from graphweft.operators.views.events import LINK, OBJECT, VIEW, VIEWER, audience_of
+from graphweft.plans.frames import aggregate, skew_join, with_match_flag
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -61,27 +60,13 @@ def count_viewers_week(requests: DataFrame, views: DataFrame, zone: str = "UTC")
 def count_viewers_by_dates(requests: DataFrame, views: DataFrame) -> DataFrame:
     """Count the distinct users who viewed each request's object on any of its `dates`.
 
-    Equal questions are answered once, from visit patterns and not from single viewers.
+    Equal questions are answered once, from the days' bitmaps and not from single viewers.
     """
     asked = requests.select("request_id", *OBJECT, day_set("dates").alias("days"))
-    question = [*OBJECT, "days"]
-    questions, patterns = together(
-        views.sparkSession,
-        lambda: materialize(asked.select(*question).distinct()),
-        lambda: materialize(visit_patterns(views).join(requests, OBJECT, "left_semi")),
+    counts = ViewerBitmaps.of(views, requests).count(asked.drop("request_id").distinct(), ["days"])
+    return skew_join(asked, counts, [*OBJECT, "days"], "left").selectExpr(
+        "request_id", "coalesce(n_viewers, 0) AS n_viewers"
     )
-    counts = aggregate(matching_visits(questions, patterns), question, "sum(n_users) AS n")
-    return skew_join(asked, counts, question, "left").selectExpr(
-        "request_id", "coalesce(n, 0) AS n_viewers"
-    )
-
-
-def matching_visits(questions: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Join questions about an object's `days` to its visit patterns that have any of those days.
-
-    A popular object has many of both, so its product is cut into tiles for many tasks.
-    """
-    return Pairing(questions, patterns, OBJECT).pairs().where("arrays_overlap(days, visits)")
 
 
 def view_edges_on_dates(requests: DataFrame, views: DataFrame) -> DataFrame:

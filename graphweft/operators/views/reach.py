@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from graphweft.functions.calendar import week_start
+from graphweft.operators.views.bitmaps import ViewerBitmaps
 from graphweft.operators.views.events import OBJECT, visit_days
 from graphweft.plans.frames import aggregate
 
@@ -17,6 +18,16 @@ def daily_viewers(views: DataFrame) -> DataFrame:
     return aggregate(visits, day, "count(*) AS n_viewers", "count_if(visit = 0) AS n_new")
 
 
+def rolling_viewers(views: DataFrame, n_days: int) -> DataFrame:
+    """For each object and day with a view, its exact distinct viewers in the `n_days` that end with that day."""
+    if n_days < 1:
+        raise ValueError("A window has at least one day.")
+    bitmaps = ViewerBitmaps.of(views)
+    days = f"transform(sequence(0, {n_days - 1}), back -> date_sub(view_date, back)) AS days"
+    counts = bitmaps.count(bitmaps.daily_counts().selectExpr(*OBJECT, "view_date", days), ["view_date"])
+    return counts.select("object_label", "object_id", "view_date", "n_viewers")
+
+
 def daily_sketches(views: DataFrame) -> DataFrame:
     """Summarise the viewers of each object and day in a HyperLogLog `sketch`."""
     sketch = f"hll_sketch_agg(user_id, {SKETCH_PRECISION}) AS sketch"

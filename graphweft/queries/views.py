@@ -136,6 +136,11 @@ def daily_viewers_local(spark: SparkSession, data_dir: str, zone: str = "Europe/
     return reach.daily_viewers(events.valid_views(_events(spark, data_dir), zone))
 
 
+def rolling_viewers(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:
+    """Each object's distinct viewers over the last `n_days`, for every day on which it was viewed."""
+    return reach.rolling_viewers(_views(spark, data_dir), n_days)
+
+
 def weekly_top_objects(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Weekly charts of each label's most viewed visible objects, with last week's position."""
     return charts.weekly_top_objects(_views(spark, data_dir), _hidden(spark, data_dir), k)

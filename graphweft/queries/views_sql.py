@@ -187,6 +187,12 @@ FROM (
 )
 GROUP BY object_label, object_id, view_date"""
 
+ROLLING_VIEWERS = f"""
+WITH {SHARED}, days AS (SELECT DISTINCT object_label, object_id, view_date AS last_day FROM edges)
+SELECT object_label, object_id, last_day AS view_date, count(DISTINCT user_id) AS n_viewers
+FROM days JOIN edges USING (object_label, object_id)
+WHERE edges.view_date BETWEEN last_day - 6 AND last_day GROUP BY object_label, object_id, last_day"""
+
 WEEKLY_TOP_OBJECTS = f"""
 WITH {SHARED},
 weekly AS (

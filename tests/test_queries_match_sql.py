@@ -47,6 +47,7 @@ SQL = {
     views.most_viewed_by_dates: views_sql.MOST_VIEWED_BY_DATES,
     views.replay_requests: views_sql.REPLAYED_ANSWERS,
     views.daily_viewers_local: views_sql.DAILY_VIEWERS_IN_BERLIN,
+    views.rolling_viewers: views_sql.ROLLING_VIEWERS,
     views.weekly_top_objects: views_sql.WEEKLY_TOP_OBJECTS,
     views.graph_incident_edges: views_sql.JOB_VIEW_EDGES,
     views.graph_neighbors: views_sql.TWO_HOP_COUNTS,
