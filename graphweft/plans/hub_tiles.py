@@ -1,7 +1,8 @@
-"""Scoring one tile of a hub's pairs in memory, so that only its few results are ever shuffled.
+"""Sets of hubs as packed bitsets, and the scoring of one tile of them in memory.
 
-Every row carries the set of all its hubs. A pair with several hubs in common is in a tile of each,
-and counts only in that of the first.
+A *strip* is a few thousand sets in one row: of the 64-bit `words` that the hubs are numbered into, it
+holds those that any of its sets uses. A *tile* is a left strip against a right one. The hubs that two
+sets share are counted with an AND and a popcount per word, and only a tile's few results are shuffled.
 """
 
 import sys
@@ -15,61 +16,97 @@ from pyspark import cloudpickle
 # Executors get this module's functions with the task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_AT_ONCE = 512
-_HUBS_AT_ONCE = 512
-
-
-def best_in_tile(partner: Sequence[str], left: pa.Table, right: pa.Table) -> pa.Table:
-    """For each left set, its `needed` best partners that share at least `bar` hubs with it."""
-    right = right.sort_by([(name, "ascending") for name in partner])
-    found = []
-    for sets, shared in _shared_hubs(left, right):
-        merit = shared.astype(np.int64) * len(right) - np.arange(len(right))
-        n_best = min(pc.max(sets["needed"]).as_py(), len(right))
-        cut = np.partition(merit, -n_best, axis=1)[:, [-n_best]]
-        row, column = np.nonzero((merit >= cut) & (shared >= sets["bar"].to_numpy()[:, None]))
-        scored = {"set_no": sets["set_no"].take(row), "score": shared[row, column].astype(np.int64)}
-        found.append(pa.table(scored | {name: right[name].take(column) for name in partner}))
-    return pa.concat_tables(found)
-
-
-def count_in_tile(by: Sequence[str], left: pa.Table, right: pa.Table) -> pa.Table:
-    """For each left set and each value of `by`, the total `n_partners` of the right sets that it meets."""
-    numbered = right.append_column("place", pa.array(np.arange(len(right))))
-    groups = numbered.group_by(by, use_threads=False).aggregate([("place", "list")])
-    weights, found = right["n_partners"].to_numpy(), []
-    for sets, shared in _shared_hubs(left, right):
-        for group, places in enumerate(groups["place_list"].to_numpy()):
-            totals = (shared[:, places] > 0) @ weights[places]
-            row = np.flatnonzero(totals)
-            counted = {"set_no": sets["set_no"].take(row), "n_partners": totals[row]}
-            found.append(pa.table(counted | {name: groups[name].take(np.full_like(row, group)) for name in by}))
-    return pa.concat_tables(found)
-
-
-def _shared_hubs(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Portions of the left rows, with how many hubs each shares with each right row.
-
-    The number is negative for the pairs that belong to an earlier hub.
+_WORD_BITS = 64
+# So few rows against a whole strip stay in the processor's cache.
+_ROWS_AT_ONCE = 8
+# With this many times more candidates than places, selecting the best is cheaper than sorting them all.
+_CROWDED = 8
+
+
+def strip_schema(carried: Sequence[str]) -> str:
+    """The columns that `pack_strip` returns."""
+    arrays = ", ".join(f"{name} ARRAY<BIGINT>" for name in ("words", "masks", "bits", *carried))
+    return f"strip BIGINT, most_hubs BIGINT, {arrays}"
+
+
+def pack_strip(order: Sequence[str], carried: Sequence[str], sets: pa.Table) -> pa.Table:
+    """Pack sets of `hubs` into a strip that is named after its lowest `set_no`; `masks` is their union."""
+    sets = sets.sort_by([(name, "ascending") for name in order])
+    sizes = pc.list_value_length(sets["hubs"]).to_numpy()
+    word, bit = np.divmod(pc.list_flatten(sets["hubs"]).to_numpy().astype(np.int64), _WORD_BITS)
+    words, slot = np.unique(word, return_inverse=True)
+    bits = np.zeros((len(words), len(sets)), np.int64)
+    np.bitwise_or.at(bits, (slot, np.repeat(np.arange(len(sets)), sizes)), 1 << bit)
+    arrays = {"words": words, "masks": np.bitwise_or.reduce(bits, axis=1), "bits": bits.ravel()}
+    arrays |= {name: sets[name].to_numpy().astype(np.int64) for name in carried}
+    summary = {"strip": [pc.min(sets["set_no"]).as_py()], "most_hubs": [int(sizes.max())]}
+    return pa.table(summary | {name: [values] for name, values in arrays.items()})
+
+
+def best_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+    """For each left set, its `needed` best right sets that share at least `bar` hubs with it.
+
+    Ties go to the earlier right set. A left set that can't reach its bar with the whole strip isn't scored.
+    """
+    ours, theirs = _common_words(left, right)
+    bars, needed, most_hubs = _array(left, "bar"), _array(left, "needed"), right["most_hubs"][0].as_py()
+    within_reach = np.bitwise_count(ours & np.bitwise_or.reduce(theirs, axis=1, keepdims=True)).sum(axis=0)
+    width, found = theirs.shape[1], [np.zeros((3, 0), np.int64)]
+    for rows, shared in _shared_hubs(ours, theirs, np.minimum(within_reach, most_hubs) >= bars, most_hubs):
+        good = shared >= bars[rows, None].astype(shared.dtype)
+        n_best = min(int(needed[rows].max()), width)
+        if np.count_nonzero(good) > _CROWDED * n_best * len(rows):
+            merit = shared.astype(np.int64) * width - np.arange(width)
+            good &= merit >= np.partition(merit, -n_best, axis=1)[:, [-n_best]]
+        row, column = np.divmod(np.flatnonzero(good), width)
+        found.append(np.stack([rows[row], column, shared[row, column]]))
+
+    row, column, score = np.concatenate(found, axis=1)
+    best = np.lexsort((column, -score, row))[np.arange(len(row)) - np.searchsorted(row, row) < needed[row]]
+    ends = {"set_no": _array(left, "set_no")[row[best]], "other_no": _array(right, "set_no")[column[best]]}
+    return pa.table(ends | {"score": score[best], "needed": needed[row[best]]})
+
+
+def count_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+    """For each left set, the total `n_partners` of the right sets that it meets; `other_no` names their strip.
+
+    A left set that has a hub of every right set, or of none, isn't scored.
     """
-    own_hub, of_right = left["hub"][0].as_py(), _memberships(right)
-    for start in range(0, len(left), _ROWS_AT_ONCE):
-        sets = left.slice(start, _ROWS_AT_ONCE)
-        of_left = _memberships(sets)
-        common = np.intersect1d(of_left[1], of_right[1])
-        shared = np.zeros((len(sets), len(right)), np.float32)
-        for hubs in np.split(common, range(_HUBS_AT_ONCE, len(common), _HUBS_AT_ONCE)):
-            worth = np.where(hubs < own_hub, -len(common), 1).astype(np.float32)
-            shared += (_incidence(len(sets), *of_left, hubs) * worth) @ _incidence(len(right), *of_right, hubs).T
-        yield sets, shared
-
-
-def _memberships(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["hubs"]).to_numpy())
-    return owners, pc.list_flatten(rows["hubs"]).to_numpy()
-
-
-def _incidence(n_rows: int, owners: np.ndarray, members: np.ndarray, hubs: np.ndarray) -> np.ndarray:
-    matrix, chosen = np.zeros((n_rows, len(hubs)), np.float32), np.isin(members, hubs)
-    matrix[owners[chosen], np.searchsorted(hubs, members[chosen])] = 1
-    return matrix
+    ours, theirs = _common_words(left, right)
+    meets_some, meets_all = (
+        (ours & fold.reduce(theirs, axis=1, keepdims=True)).any(axis=0) for fold in (np.bitwise_or, np.bitwise_and)
+    )
+    weights = _array(right, "n_partners")
+    totals = meets_all * weights.sum()
+    for rows, shared in _shared_hubs(ours, theirs, meets_some & ~meets_all, right["most_hubs"][0].as_py()):
+        totals[rows] = (shared > 0) @ weights
+    row = np.flatnonzero(totals)
+    other = np.full(len(row), _array(right, "set_no").min())
+    return pa.table({"set_no": _array(left, "set_no")[row], "other_no": other, "n_partners": totals[row]})
+
+
+def _shared_hubs(
+    ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray, most_hubs: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portions of the `wanted` left sets, with how many hubs each shares with each right set."""
+    numbers = np.flatnonzero(wanted)
+    for start in range(0, len(numbers), _ROWS_AT_ONCE):
+        rows = numbers[start : start + _ROWS_AT_ONCE]
+        portion = ours[:, rows]
+        shared = np.zeros((len(rows), theirs.shape[1]), np.min_scalar_type(most_hubs))
+        for word in np.flatnonzero(portion.any(axis=1)):
+            shared += np.bitwise_count(portion[word, :, None] & theirs[word])
+        yield rows, shared
+
+
+def _common_words(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
+    """Each strip's bits in the words that both use, with a row per word and a column per set."""
+    _, *slots = np.intersect1d(_array(left, "words"), _array(right, "words"), return_indices=True)
+    return [
+        _array(strip, "bits").view(np.uint64).reshape(len(_array(strip, "words")), -1)[slot]
+        for strip, slot in zip((left, right), slots)
+    ]
+
+
+def _array(strip: pa.Table, name: str) -> np.ndarray:
+    return strip[name][0].values.to_numpy()

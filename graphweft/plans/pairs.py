@@ -4,19 +4,19 @@ A key with n rows on each side stands for n * n pairs. Two exact devices keep th
 
 * Tiles. The pairs of a wide key are cut into squares of bounded size that go to different tasks.
 * Hubs. Questions that need less than every pair don't shuffle the pairs of the widest keys. Each
-  row carries the set of its hubs, rows with equal sets are answered together, and each tile is
-  reduced to its answers in the task that scores it. Where all sets differ, the arithmetic is
-  still quadratic.
+  row carries the set of its hubs, and rows with equal sets are answered together. The distinct sets
+  are packed into strips of bitsets, so that two sets meet in one tile however many hubs they share.
+  A tile whose best possible score can't matter is skipped, and any other is reduced to its answers in
+  the task that scores it. Where all sets differ and are alike in size, the arithmetic is still quadratic.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.plans.frames import aggregate, skew_join, spread, together, union_all
-from graphweft.plans.hub_tiles import best_in_tile, count_in_tile
+from graphweft.plans.hub_tiles import best_in_tile, count_in_tile, pack_strip, strip_schema
 from graphweft.plans.ranking import join_first_ranks, rank_all, top_k
 from graphweft.plans.scratch import materialize, materialize_measured
 
@@ -26,6 +26,7 @@ _IN_MEMORY = 8
 
 _N_PAIRS = "DOUBLE(_n_left) * _n_right"
 _TILE = ["_left_tile", "_right_tile"]
+_STRIPS = ["left_strip", "right_strip"]
 
 
 class Pairing:
@@ -63,15 +64,14 @@ class Pairing:
         met = materialize(best(plain, f"count(*) + max({via_hubs})"))
 
         # A partner known only through hubs has to match the last place, so ids with too few hubs are
-        # done. It must also be among the best by hubs alone, and within one set the lowest ids are.
+        # done. It must also be among the best by hubs alone.
         bars = met.where(f"rank = {needed}").selectExpr(*left_id, "score AS bar")
         undecided = left_sets.join(bars, list(left_id), "left").fillna(1, ["bar"]).where("size(hubs) >= bar")
         sets = _numbered(aggregate(undecided, ["hubs"], "min(bar) AS bar", f"max({needed}) AS needed"))
-        lowest = top_k(right_sets.select("hubs", *partner), ["hubs"], partner, k)
-        offers = _reduce_tiles(sets, materialize(lowest), best_in_tile, "score", partner)
+        offers = _best_by_hubs(sets, right_sets.select("hubs", *partner), partner, k)
         unmet = join_first_ranks(
             skew_join(undecided, sets.select("hubs", "set_no"), ["hubs"]),
-            top_k(offers, ["set_no"], order, k),
+            top_k(offers, ["set_no"], order, k, "needed").drop("needed"),
             ["set_no"],
             needed,
         )
@@ -90,8 +90,7 @@ class Pairing:
 
         plain, left_sets, right_sets = self._without_hubs(left_id, right_id)
         sets = _numbered(left_sets.select("hubs").distinct())
-        sizes = materialize(aggregate(right_sets, ["hubs", *by], count))
-        reached = aggregate(_reduce_tiles(sets, sizes, count_in_tile, "n_partners", by), ["set_no", *by], total)
+        reached = _count_by_hubs(sets, aggregate(right_sets, ["hubs", *by], count), by)
         via_hubs = skew_join(skew_join(left_sets, sets, ["hubs"]), reached, ["set_no"]).drop("hubs", "set_no")
         others = plain.where("arrays_overlap(left_hubs, right_hubs) IS NOT TRUE").select(*left_id, *right_id)
         both = union_all(via_hubs, others.distinct().selectExpr(*left_id, *by, "1L AS n_partners"))
@@ -100,7 +99,7 @@ class Pairing:
     def _join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         keys = self.keys
         if self._n_wide:
-            (left, right), keys = _tiles(left, right, keys, self._wide, TILE_SIDE), [*keys, *_TILE]
+            (left, right), keys = _tiles(left, right, keys, self._wide), [*keys, *_TILE]
         return spread(left, *keys).join(spread(right, *keys), keys).drop(*_TILE)
 
     def _without_hubs(
@@ -142,14 +141,12 @@ def _sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(sides, keys, "count_if(is_left) AS _n_left", "count_if(NOT is_left) AS _n_right")
 
 
-def _tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame, length: int, how: str = "left"
-) -> tuple[DataFrame, DataFrame]:
+def _tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Put each row in one strip of its key's pairs and copy it to every tile of the strip."""
 
     def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        strips, copies = (f"coalesce(ceil(_n_{name} / {length}), 1)" for name in (own, other))
-        return skew_join(side, sizes, keys, how).selectExpr(
+        strips, copies = (f"coalesce(ceil(_n_{name} / {TILE_SIDE}), 1)" for name in (own, other))
+        return skew_join(side, sizes, keys, "left").selectExpr(
             *side.columns,
             f"pmod(xxhash64({', '.join(side.columns)}), {strips}) AS _{own}_tile",
             f"explode(sequence(0L, {copies} - 1)) AS _{other}_tile",
@@ -158,19 +155,97 @@ def _tiles(
     return cut(left, "left", "right"), cut(right, "right", "left")
 
 
-def _numbered(sets: DataFrame) -> DataFrame:
-    return materialize(sets.selectExpr("*", "monotonically_increasing_id() AS set_no"))
+def _best_by_hubs(sets: DataFrame, partners: DataFrame, partner: Sequence[str], k: int) -> DataFrame:
+    """Rows of set_no, needed, score and `partner` that include the `needed` best partners of each set.
 
+    Those have one of the best distinct sets, if ties between sets go by their lowest partners.
+    """
+    lowest = aggregate(partners, ["hubs"], f"min(struct({', '.join(partner)})) AS lowest")
+    others = _numbered(lowest.select("hubs", "lowest.*"))
+    named = others.withColumnRenamed("set_no", "other_no")
+    scored = skew_join(_best_sets(sets, others, partner), named.drop("hubs"), ["other_no"])
+    leading = top_k(scored, ["set_no"], [F.desc("score"), *partner], k, "needed").selectExpr(
+        "set_no", "needed", "score", "other_no", "needed - rank + 1 AS room"
+    )
+    members = skew_join(partners, named.select("hubs", "other_no"), ["hubs"]).drop("hubs")
+    offers = join_first_ranks(leading, top_k(members, ["other_no"], partner, k), ["other_no"], "room")
+    return offers.select("set_no", "needed", "score", *partner)
+
+
+def _best_sets(sets: DataFrame, others: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows of (set_no, other_no, score, needed) that include the `needed` best other sets of each set.
+
+    Each strip of sets first meets the most promising other strip. That raises its bars, which the bounds
+    of its remaining tiles then have to reach.
+    """
+
+    def score(tiles: DataFrame, ours: DataFrame) -> DataFrame:
+        bars = ours.selectExpr("strip AS left_strip", "array_min(bar) AS bar")
+        hopeful = tiles.join(bars, "left_strip").where("bound >= bar")
+        return _reduce_tiles(hopeful, ours, theirs, best_in_tile, "score BIGINT, needed BIGINT")
 
-def _reduce_tiles(
-    left: DataFrame, right: DataFrame, reduce: Callable, measure: str, carried: Sequence[str]
+    ours, theirs = together(
+        sets.sparkSession, lambda: _strips(sets, ["bar", "needed"]), lambda: _strips(others, order=order)
+    )
+    tiles = _overlapping(ours, theirs)
+    promising = top_k(tiles, ["left_strip"], [F.desc("bound"), F.desc("overlap"), "right_strip"], 1)
+    first = materialize(score(promising, ours))
+    remaining, n_remaining = materialize_measured(tiles.join(promising, _STRIPS, "left_anti"))
+    if not n_remaining:
+        return first
+    reached = aggregate(first, ["set_no"], "if(count(*) = max(needed), min(score), NULL) AS last_place")
+    raised = sets.join(reached, "set_no", "left").withColumn("bar", F.greatest("bar", "last_place"))
+    return union_all(first, materialize(score(remaining, _strips(raised, ["bar", "needed"]))))
+
+
+def _count_by_hubs(sets: DataFrame, sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per set_no and value of `by`, the total `n_partners` of the rows of `sizes` that share a hub with it."""
+    others = _numbered(sizes, by)
+    ours, theirs = together(sets.sparkSession, lambda: _strips(sets), lambda: _strips(others, ["n_partners"], by))
+    counts = _reduce_tiles(_overlapping(ours, theirs), ours, theirs, count_in_tile, "n_partners BIGINT")
+    kinds = others.selectExpr("set_no AS other_no", *by).join(theirs.selectExpr("strip AS other_no"), "other_no")
+    described = skew_join(counts, materialize(kinds), ["other_no"])
+    return aggregate(described, ["set_no", *by], "sum(n_partners) AS n_partners")
+
+
+def _numbered(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give neighbouring `set_no`s to sets that are alike in size and in their hubs, so that bounds are tight."""
+    in_order = sets.orderBy(*by, F.expr("length(bin(size(hubs)))").desc(), "hubs")
+    return materialize(in_order.selectExpr("*", "monotonically_increasing_id() AS set_no"))
+
+
+def _strips(
+    sets: DataFrame, carried: Sequence[str] = (), by: Sequence[str] = (), order: Sequence[str] = ("set_no",)
 ) -> DataFrame:
-    """Reduce each tile of each hub to rows of set_no, `measure` and the `carried` right columns."""
-    left, right = (side.selectExpr("*", "explode(hubs) AS hub") for side in (left, right))
-    sizes = materialize(_sizes(left, right, ["hub"]).where(f"{_N_PAIRS} > 0"))
-    ours, theirs = (
-        spread(side, "hub", *_TILE).groupBy("hub", *_TILE)
-        for side in _tiles(left, right, ["hub"], sizes, _IN_MEMORY * TILE_SIDE, "inner")
+    """Pack neighbouring sets that agree in `by`, in the given `order` and with their `carried` numbers."""
+    placed = spread(sets.selectExpr("*", f"set_no DIV {_IN_MEMORY * TILE_SIDE} AS place"), "place")
+    arrays = ["set_no", *carried]
+    strips = placed.groupBy("place", *by)
+    return materialize(strips.applyInArrow(lambda strip: pack_strip(order, arrays, strip), strip_schema(arrays)))
+
+
+def _overlapping(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The tiles whose strips have an `overlap` of some hubs, with a `bound` on what two of their sets share."""
+    left, right = (
+        strips.selectExpr(
+            f"strip AS {side}_strip",
+            f"most_hubs AS {side}_most",
+            f"inline(arrays_zip(words, masks)) AS (word, {side}_mask)",
+        )
+        for side, strips in (("left", ours), ("right", theirs))
     )
-    columns = "".join(f", {name} {data_type}" for name, data_type in right.select(*carried).dtypes)
-    return ours.cogroup(theirs).applyInArrow(partial(reduce, carried), f"set_no BIGINT, {measure} BIGINT{columns}")
+    overlap = "sum(bit_count(left_mask & right_mask))"
+    meeting = Pairing(left, right, ["word"]).pairs().where("(left_mask & right_mask) != 0")
+    bound = f"least({overlap}, min(left_most), min(right_most)) AS bound"
+    return materialize(aggregate(meeting, _STRIPS, f"{overlap} AS overlap", bound))
+
+
+def _reduce_tiles(tiles: DataFrame, ours: DataFrame, theirs: DataFrame, reduce: Callable, measures: str) -> DataFrame:
+    """Bring each tile's two strips together and reduce them to rows of set_no, other_no and `measures`."""
+
+    def copied(strips: DataFrame, side: str) -> DataFrame:
+        copies = spread(tiles.select(*_STRIPS), side).join(strips.withColumnRenamed("strip", side), side)
+        return spread(copies.selectExpr("*", "concat(left_strip, ' ', right_strip) AS tile").drop(*_STRIPS), "tile")
+
+    left, right = (side.groupBy("tile") for side in map(copied, (ours, theirs), _STRIPS))
+    return left.cogroup(right).applyInArrow(reduce, f"set_no BIGINT, other_no BIGINT, {measures}")
