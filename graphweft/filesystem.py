@@ -45,7 +45,7 @@ class Folder:
         with closing(self._filesystem.open(self._location.suffix(f"/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, name: str, text: str) -> None:
-        """Write a new file; fails if it exists."""
-        with closing(self._filesystem.create(self._location.suffix(f"/{name}"), False)) as stream:
+    def create(self, name: str, text: str, overwrite: bool = False) -> None:
+        """Write a file; without `overwrite`, fails if it exists."""
+        with closing(self._filesystem.create(self._location.suffix(f"/{name}"), overwrite)) as stream:
             stream.write(bytearray(text.encode()))

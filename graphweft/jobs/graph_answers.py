@@ -26,6 +26,8 @@ KINDS = (
     "recommend",
     "viewed_by",
 )
+# Up to this many ids are handed to the scan as a filter; for more, it reads all rows.
+MAX_PUSHED_IDS = 200
 _ANSWER = "request_id BIGINT, request_kind STRING, rank BIGINT, object_id BIGINT, answer BIGINT"
 
 
@@ -34,35 +36,49 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
 
     A count, or a yes or no as 1 or 0, is one row of rank 0. A list has a row per object, ranked from 1,
     whose answer is its number of viewers, its score, or null for `viewed_by`. Unknown kinds get no
-    rows. Questions about days read only the stored weeks that hold those days.
+    rows. Questions about days read only the stored weeks that hold those days, and questions about few
+    objects or users only the pages that hold their ids.
     """
-    graph = store.read()
+    graph, audience = store.read(), store.read_audience()
 
     def views_on(asked: DataFrame, day: Column) -> DataFrame:
         # The list of weeks is bounded by the calendar.
         weeks = asked.select(day.alias("day")).select(F.unix_date(week_start("day"))).distinct().collect()
         return store.views.read().where(F.unix_date("week_start").isin([week for (week,) in weeks]))
 
+    def own_views_on(asked: DataFrame, day: Column) -> DataFrame:
+        return narrowed(views_on(asked, day), asked, "object_id")
+
+    def around_seeds(asked: DataFrame) -> DataFrame:
+        of_seeds = narrowed(graph.views, asked, "object_id")
+        return audience if of_seeds is graph.views else narrowed(audience, of_seeds, "user_id")
+
+    def viewed_by(asked: DataFrame) -> DataFrame:
+        objects = lookups.viewed_by(asked, narrowed(audience, asked, "user_id"), graph.hidden)
+        return _listed(rank_all(objects, ["request_id"], ["object_id"]), "NULL")
+
     listed_days, day_asked = F.explode(day_set("dates")), timestamp_to_date("asked_at", store.zone)
     handlers: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "count_views": lambda asked: _single(lookups.count_viewers(asked, graph.views), "n_viewers"),
+        "count_views": lambda asked: _single(
+            lookups.count_viewers(asked, narrowed(graph.views, asked, "object_id")), "n_viewers"
+        ),
         "count_by_dates": lambda asked: _single(
-            lookups.count_viewers_by_dates(asked, views_on(asked, listed_days)), "n_viewers"
+            lookups.count_viewers_by_dates(asked, own_views_on(asked, listed_days)), "n_viewers"
         ),
         "count_week": lambda asked: _single(
-            lookups.count_viewers_week(asked, views_on(asked, day_asked), store.zone), "n_viewers"
+            lookups.count_viewers_week(asked, own_views_on(asked, day_asked), store.zone), "n_viewers"
+        ),
+        "is_viewed": lambda asked: _single(
+            lookups.is_viewed_by_user(asked, narrowed(audience, asked, "user_id")), "viewed"
         ),
-        "is_viewed": lambda asked: _single(lookups.is_viewed_by_user(asked, graph.views), "viewed"),
         "is_hidden": lambda asked: _single(lookups.is_hidden(asked, graph.hidden), "hidden"),
         "most_viewed": lambda asked: _listed(
             charts.most_viewed_by_dates(asked, views_on(asked, listed_days), graph.visible), "n_viewers"
         ),
         "recommend": lambda asked: _listed(
-            recommendations.answer_requests(asked, graph.views, graph.hidden), "score"
-        ),
-        "viewed_by": lambda asked: _listed(
-            rank_all(lookups.viewed_by(asked, graph.views, graph.hidden), ["request_id"], ["object_id"]), "NULL"
+            recommendations.answer_requests(asked, around_seeds(asked), graph.hidden), "score"
         ),
+        "viewed_by": viewed_by,
     }
 
     def answer(kind: str) -> Callable[[], DataFrame]:
@@ -96,6 +112,12 @@ def answer_request(
     return answer_requests(store, materialize(request)).select("rank", "object_id", "answer").orderBy("rank")
 
 
+def narrowed(stored: DataFrame, asked: DataFrame, column: str) -> DataFrame:
+    """The stored rows with an id that `asked` has in `column`, or all of them if it has many such ids."""
+    ids = [value for (value,) in asked.select(column).dropna().distinct().limit(MAX_PUSHED_IDS + 1).collect()]
+    return stored if len(ids) > MAX_PUSHED_IDS else stored.where(F.col(column).isin(ids))
+
+
 def _single(answers: DataFrame, value: str) -> DataFrame:
     return _listed(answers.selectExpr("*", "0L AS rank", "BIGINT(NULL) AS object_id"), value)
 

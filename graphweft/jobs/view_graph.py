@@ -5,86 +5,145 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.calendar import week_start
 from graphweft.operators.views import events
-from graphweft.operators.views.events import OBJECT, VIEW
+from graphweft.operators.views.events import OBJECT, VIEW, audience_of
 from graphweft.operators.views.graph import ViewGraph, vertices_of
-from graphweft.plans.frames import together, union_all
+from graphweft.plans.frames import missing_from, together, union_all
 from graphweft.plans.scratch import materialize, materialize_measured
+from graphweft.sources.commits import CommitLog
 from graphweft.sources.stored import DistinctTable, KeyedTable, StoredTable
 from graphweft.sources.tables import SCHEMAS
 
+FIRST_VERSION = 1
 STATUS_SCHEMA = (
     "object_label STRING, object_id BIGINT, hidden BOOLEAN, command_id BIGINT, issued_at TIMESTAMP"
 )
 _VERTEX_SCHEMA = "label STRING, uid STRING, entity_id BIGINT"
-_VIEW_SCHEMA = "object_label STRING, object_id BIGINT, user_id BIGINT, view_date DATE, week_start DATE"
+_LINK_SCHEMA = "object_label STRING, object_id BIGINT, user_id BIGINT"
+_VIEW_SCHEMA = f"{_LINK_SCHEMA}, view_date DATE, version BIGINT, week_start DATE"
+
+
+class _ByObject(StoredTable):
+    """A table laid out so that a filter on the first column of its `order` reads few pages.
+
+    Files hold ranges of that order, which split a hot id too. Page statistics then narrow a search within
+    each write, and Bloom filters rule out the writes that don't have the id at all.
+    """
+
+    order = ("object_id", "object_label", "user_id")
+
+    @property
+    def file_options(self) -> dict[str, str]:
+        return {
+            f"parquet.bloom.filter.enabled#{self.order[0]}": "true",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            "parquet.block.size": str(16 << 20),
+            "parquet.page.row.count.limit": "2048",
+        }
+
+    def _write(self, rows: DataFrame, log: CommitLog) -> None:
+        super()._write(rows.orderBy(*self.partition_by, *self.order), log)
+
+
+class _ByUser(_ByObject, DistinctTable):
+    order = ("user_id", "object_label", "object_id")
 
 
 class GraphStore:
     """The tables of one view graph, under one path.
 
     Each merge is a union or a maximum, so batches may come in any order, or twice. Days are cut in
-    `zone`, which must stay the same for the life of the store.
+    `zone`, which must stay the same for the life of the store. `views` is sorted by week and object, and
+    `audience` has the same links once more, without their days and sorted by user.
     """
 
     def __init__(self, spark: SparkSession, path: str, zone: str = "UTC"):
         self.spark, self.zone = spark, zone
         self.vertices = DistinctTable(spark, f"{path}/vertices", _VERTEX_SCHEMA)
-        self.views = StoredTable(spark, f"{path}/view_edges", _VIEW_SCHEMA, ["week_start"])
+        self.views = _ByObject(spark, f"{path}/view_edges", _VIEW_SCHEMA, ["week_start"])
+        self.audience = _ByUser(spark, f"{path}/audience", _LINK_SCHEMA)
         self.status = KeyedTable(spark, f"{path}/object_status", STATUS_SCHEMA, OBJECT)
         self.rejected_views = quarantine(spark, f"{path}/rejected_views", "view_events", DistinctTable)
         self.rejected_commands = quarantine(spark, f"{path}/rejected_commands", "object_commands")
 
+    @property
+    def version(self) -> int:
+        """A number that grows with every write of views; the next views to be stored will bear it."""
+        return CommitLog(self.spark, self.views.path).next
+
     def read(self) -> ViewGraph:
         """The graph as of now."""
-        return ViewGraph(self.vertices.read(), self.views.read().drop("week_start"), self.status.read())
+        return ViewGraph(self.vertices.read(), self.views.read().drop("version", "week_start"), self.status.read())
+
+    def read_audience(self) -> DataFrame:
+        """Who viewed what; a store that was written without that table gives it from its views."""
+        return self.audience.read() if self._has_audience() else audience_of(self.views.read())
+
+    def views_since(self, version: int) -> DataFrame:
+        """The views that have been added since the store had this `version`."""
+        return self.views.read() if version <= FIRST_VERSION else self.views.read().where(f"version >= {version}")
 
     def write(self, graph: ViewGraph) -> ViewGraph:
         """Supersede the stored graph and return the new one."""
         together(
             self.spark,
             lambda: self.vertices.replace(graph.vertices),
-            lambda: self.views.replace(graph.views.withColumn("week_start", week_start("view_date"))),
+            lambda: self.views.replace(self._stamped(graph.views)),
+            lambda: self.audience.replace(audience_of(graph.views)),
             lambda: self.status.replace(graph.status),
         )
         return self.read()
 
     def merge(self, view_events: DataFrame, commands: DataFrame | None = None) -> None:
         """Merge a batch of raw events and commands; invalid ones are set aside with a reason."""
-        views, in_weeks = self._distinct_views(view_events)
+        views, in_weeks = _by_week(events.valid_views(view_events, self.zone).select(*VIEW).distinct())
         hides = None if commands is None else events.valid_commands(commands).where("hidden")
         rejected = events.invalid_views(view_events).distinct()
 
-        # Vertices go first, so that a stop never leaves an edge without its ends.
-        together(
+        # Vertices and links go first, so that a stop never leaves an edge without them.
+        new, *_ = together(
             self.spark,
+            lambda: self._add_links(materialize(self.views.missing(views, VIEW, among=in_weeks))),
             lambda: self.add_vertices(vertices_of(views, hides)),
             lambda: self.rejected_views.insert_missing(rejected, ["event_id"]),
         )
-        merges = [lambda: self.views.insert_missing(views, VIEW, among=in_weeks)]
+        merges = [lambda: self.views.append(self._stamped(new))]
         if commands is not None:
             merges.append(lambda: self._merge_commands(commands))
         together(self.spark, *merges)
 
-    def ingest(self, view_events: DataFrame, token: str) -> None:
-        """Merge a stream's batch of events, reading nothing but the stored weeks that they fall into.
+    def ingest(self, views: DataFrame, rejected: DataFrame, token: str, unknown_since: int | None) -> None:
+        """Store a stream's batch of distinct new views and of rejected events, without reading any table.
 
-        Vertices and invalid events aren't looked up first; their tables drop repeats when read.
+        With `unknown_since`, the views are first compared with those stored from that version on. Vertices,
+        links and rejected events are never looked up; their tables drop repeats when read.
         """
-        views, in_weeks = self._distinct_views(view_events)
-        new = materialize(self.views.missing(views, VIEW, among=in_weeks))
+        new = views.select(*VIEW)
+        if unknown_since is not None:
+            new, in_weeks = _by_week(new)
+            new = materialize(missing_from(self.views_since(unknown_since).where(in_weeks), new, VIEW))
         together(
             self.spark,
+            lambda: self._add_links(new, token),
             lambda: self.vertices.append(vertices_of(new, None), token),
-            lambda: self.rejected_views.append(events.invalid_views(view_events).distinct(), token),
+            lambda: self.rejected_views.append(rejected.select(*self.rejected_views.columns).distinct(), token),
         )
-        self.views.append(new, token)
+        self.views.append(self._stamped(new), token)
 
     def add_vertices(self, vertices: DataFrame) -> None:
         """Insert those of the distinct vertices that are missing."""
         self.vertices.insert_missing(vertices, ["label", "uid"])
 
-    def _distinct_views(self, view_events: DataFrame) -> tuple[DataFrame, Column]:
-        return by_week(events.valid_views(view_events, self.zone).select(*VIEW).distinct())
+    def _has_audience(self) -> bool:
+        return StoredTable.exists(self.spark, self.audience.path)
+
+    def _add_links(self, views: DataFrame, token: str | None = None) -> DataFrame:
+        """Enter views in the audience and return them; a missing audience gets the stored views too."""
+        entered = views if self._has_audience() else union_all(views, self.views.read(), pad=True)
+        self.audience.append(audience_of(entered), token)
+        return views
+
+    def _stamped(self, views: DataFrame) -> DataFrame:
+        return views.withColumns({"version": F.expr(f"{self.version}L"), "week_start": week_start("view_date")})
 
     def _merge_commands(self, commands: DataFrame) -> None:
         changes = events.valid_commands(commands)
@@ -98,7 +157,7 @@ def quarantine(spark: SparkSession, path: str, table: str, kind: type[StoredTabl
     return kind(spark, path, f"{SCHEMAS[table]}, reason STRING")
 
 
-def by_week(views: DataFrame) -> tuple[DataFrame, Column]:
+def _by_week(views: DataFrame) -> tuple[DataFrame, Column]:
     """Materialize views with their `week_start`; also return a filter for just those weeks.
 
     The list of weeks is bounded by the calendar. It lets a merge skip all other stored weeks.

@@ -5,7 +5,7 @@ that stops halfway changes nothing, a write costs only as much as the change, an
 is ever removed. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ class StoredTable:
     the number of writes. With None, nothing is merged, and appended files hold each row once.
     """
 
+    file_options: Mapping[str, str] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -120,7 +122,7 @@ class StoredTable:
         return number
 
     def _write(self, rows: DataFrame, log: CommitLog) -> None:
-        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer = rows.write.format(self.file_format).options(**self.file_options).partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
             f"{self.path}/{subfolder(log.announce())}"
         )

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from graphweft.jobs.view_graph import STATUS_SCHEMA, GraphStore, by_week, quarantine
+from graphweft.functions.calendar import week_start
+from graphweft.jobs.view_graph import STATUS_SCHEMA, GraphStore, quarantine
 from graphweft.operators.views import events
 from graphweft.operators.views.events import OBJECT, VIEW
-from graphweft.plans.frames import aggregate, together, union_all
-from graphweft.plans.scratch import materialize
-from graphweft.sources.stored import KeyedTable, StoredTable
+from graphweft.plans.frames import aggregate, union_all
+from graphweft.plans.scratch import hand_over
+from graphweft.sources.stored import KeyedTable
+from graphweft.streaming.primer import Primer
 from graphweft.streaming.runner import DEFAULT_INTERVAL, StreamJob, batch_token, start_query
+from graphweft.streaming.state import with_state_on_disk
 
 _WEEK = [*OBJECT, "week_start"]
-_WEEK_SCHEMA = "object_label STRING, object_id BIGINT, week_start DATE"
+_COUNT_SCHEMA = "object_label STRING, object_id BIGINT, week_start DATE, n_viewers BIGINT"
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -20,13 +23,27 @@ def ingest_views(
 ) -> StreamJob:
     """Merge views, at any lateness, into a stored graph; invalid events are the side output.
 
-    Duplicates are found in the stored table and not in streaming state, which could never be
-    cleared without a limit on lateness.
+    Every view is remembered in keyed state on disk, so a batch reads no stored view. Views that reach
+    the store in another way enter that state once. It can't forget: after views have been removed from
+    the store, start with a new checkpoint.
     """
-    store = GraphStore(view_events.sparkSession, store_path)
-    query = start_query(
-        view_events, lambda batch, batch_id: store.ingest(batch, batch_token(batch, batch_id)), checkpoint, interval
-    )
+    spark = view_events.sparkSession
+    store = GraphStore(spark, store_path)
+    primer = Primer(store, f"{checkpoint}/primer")
+    primer.catch_up()
+    unseen = union_all(
+        primer.stream().selectExpr(*VIEW, "true AS is_stored"),
+        events.valid_views(view_events).selectExpr(*VIEW, "false AS is_stored"),
+    ).dropDuplicates(VIEW)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        token, rows = batch_token(batch, batch_id), hand_over(batch, spark)
+        primer.catch_up()
+        store.ingest(rows.where("NOT is_stored"), rows.where("reason IS NOT NULL"), token, primer.unknown_since)
+        primer.acknowledge(rows.where("is_stored"))
+
+    both = with_state_on_disk(union_all(unseen, events.invalid_views(view_events), pad=True))
+    query = start_query(both, handle, checkpoint, interval)
     return StreamJob([query], lambda: store.read().views, store.rejected_views.read)
 
 
@@ -65,28 +82,31 @@ def count_weekly_viewers(
     """Keep each object's distinct viewers per week; late and invalid events are the side output.
 
     A view is late by its own `received_at`, not by a watermark, so a caller whose clock runs ahead
-    can't push others out. A batch reads only the stored weeks that it has views for, which means
-    that a week is closed `max_delay_hours` after its end.
+    can't push others out. A week is thereby closed `max_delay_hours` after its end. Viewers and counts
+    are kept in keyed state on disk, so a batch looks up only its own keys and reads no stored row.
     """
     spark = view_events.sparkSession
-    viewers = StoredTable(spark, f"{store_path}/viewers", f"{_WEEK_SCHEMA}, user_id BIGINT", ["week_start"])
-    counts = KeyedTable(spark, f"{store_path}/counts", f"{_WEEK_SCHEMA}, n_viewers BIGINT", _WEEK)
+    counts = KeyedTable(spark, f"{store_path}/counts", _COUNT_SCHEMA, _WEEK, ["week_start"])
     rejected = quarantine(spark, f"{store_path}/rejected_views", "view_events")
     max_delay = int(max_delay_hours * 3600 * _MICROS_PER_SECOND)
     is_late = f"unix_micros(received_at) - try_multiply(view_ts, {_MICROS_PER_SECOND}) > {max_delay}"
 
-    def update_counts(batch: DataFrame, token: str) -> None:
-        views, in_weeks = by_week(events.valid_views(batch).where(f"NOT ({is_late})").select(*VIEW))
-        new = materialize(viewers.missing(views.select(*viewers.columns).distinct(), viewers.columns, in_weeks))
-        gains = aggregate(new, _WEEK, "count(*) AS n_viewers")
-        totals = aggregate(union_all(counts.read(gains, in_weeks), gains), _WEEK, "sum(n_viewers) AS n_viewers")
-        # In this order, a replayed batch finds the same new viewers or none, and never adds them twice.
-        counts.upsert(totals, token=token)
-        viewers.append(new)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        late = events.valid_views(batch).where(is_late).selectExpr(*batch.columns, "'late' AS reason")
-        set_aside, token = union_all(events.invalid_views(batch), late), batch_token(batch, batch_id)
-        together(spark, lambda: update_counts(batch, token), lambda: rejected.append(set_aside, token))
-
-    return StreamJob([start_query(view_events, handle, checkpoint, interval)], counts.read, rejected.read)
+    views = events.valid_views(view_events).withColumn("week_start", week_start("view_date"))
+    viewers = views.where(f"NOT ({is_late})").select("week_start", *OBJECT, "user_id").dropDuplicates()
+    late = views.where(is_late).selectExpr(*view_events.columns, "'late' AS reason")
+    queries = [
+        start_query(
+            with_state_on_disk(aggregate(viewers, _WEEK, "count(*) AS n_viewers")),
+            lambda changed, _: counts.upsert(changed),
+            f"{checkpoint}/counts",
+            interval,
+            "update",
+        ),
+        start_query(
+            union_all(events.invalid_views(view_events), late),
+            lambda batch, batch_id: rejected.append(batch, batch_token(batch, batch_id)),
+            f"{checkpoint}/rejected_views",
+            interval,
+        ),
+    ]
+    return StreamJob(queries, counts.read, rejected.read)

@@ -72,6 +72,24 @@ def executed_plan(query: DataFrame) -> str:
     return plan_text(query)
 
 
+def rows_scanned(query: DataFrame) -> int:
+    """Run a query that needs no shuffle and return how many rows its scan delivered before any filter."""
+    query.collect()
+    return query._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def unreadable(folder: Path) -> Iterator[None]:
+    """Spoil the Parquet files under a folder for the length of a `with` block, so that reading any fails."""
+    contents = {path: path.read_bytes() for path in folder.rglob("*.parquet")}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt on purpose")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

@@ -13,17 +13,18 @@ from graphweft.functions.uids import entity_id
 from graphweft.jobs import graph_answers
 from graphweft.jobs.recommendations import RecommendationTable, answer_request
 from graphweft.jobs.view_graph import GraphStore
-from graphweft.operators.views import recommend
+from graphweft.operators.views import bitmaps, recommend
 from graphweft.operators.views.graph import ViewGraph, vertices_where
-from graphweft.operators.views.lookups import count_viewers_week, matching_visits
+from graphweft.operators.views.lookups import count_viewers_week
 from graphweft.operators.views.traversal import Hop, neighbors, two_hop_counts
 from graphweft.plans import pairs
+from graphweft.plans.scratch import materialize
 from graphweft.queries import views, views_sql
 from graphweft.sources.stored import StoredTable
-from graphweft.sources.tables import SCHEMAS
+from graphweft.sources.tables import SCHEMAS, read_table
 from tests import odd_rows
 from tests.brute_force.ontology import reach
-from tests.support import assert_matches_sql, assert_rows, plan_text, rows, run_sql, settings, table
+from tests.support import assert_matches_sql, assert_rows, plan_text, rows, rows_scanned, run_sql, settings, table
 
 LINKS = "object_label STRING, user_id BIGINT, object_id BIGINT"
 OBJECTS = "object_label STRING, object_id BIGINT"
@@ -52,16 +53,38 @@ def odd_batch(spark):
 )
 def test_results_stay_exact_when_many_keys_count_as_wide(spark, data_dir, monkeypatch, query, sql):
     monkeypatch.setattr(pairs, "TILE_SIDE", 4)
+    monkeypatch.setattr(bitmaps, "VIEWS_PER_BUCKET", 4)
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
+def hot_object(spark, n_users):
+    """Views of one object, in which user n comes on the days whose bits are set in n % 32, and all questions."""
+    days = "transform(filter(sequence(0, 4), day -> getbit(id, day) = 1), day -> date_from_unix_date(day))"
+    job = ["'job' AS object_label", "1L AS object_id"]
+    viewed = spark.range(n_users).selectExpr(*job, "xxhash64(id) AS user_id", f"explode({days}) AS view_date")
+    expected = [(asked, sum(bool(n & asked) for n in range(n_users))) for asked in range(1, 32)]
+    return materialize(viewed), materialize(spark.range(32).selectExpr(*job, "id", f"{days} AS days")), expected
+
+
 def test_a_hot_objects_questions_are_answered_in_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(pairs, "TILE_SIDE", 50)
-    hot = table(spark, f"{OBJECTS}, days ARRAY<INT>", [("job", 1, [0, day]) for day in range(400)])
+    monkeypatch.setattr(bitmaps, "VIEWS_PER_BUCKET", 200)
+    viewed, questions, expected = hot_object(spark, 4000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        matches = matching_visits(hot, hot.withColumnRenamed("days", "visits"))
-        loads = [n for _, n in rows(matches.groupBy(F.spark_partition_id()).count())]
-    assert sum(loads) == 400 * 400 and max(loads) < sum(loads) / 2
+        index = bitmaps.ViewerBitmaps.of(viewed)
+        counts = index.count_per_bucket(questions, ["id"])
+        assert "Exchange" not in plan_text(counts).partition("Join")[0]
+        loads = [n for _, n in rows(counts.groupBy(F.spark_partition_id()).count())]
+        assert_rows(index.count(questions, ["id"]).select("id", "n_viewers"), expected)
+    assert sum(loads) == 31 * 50 and max(loads) < sum(loads) / 2
+    assert index.pages.selectExpr("inline(map_values(daily))").where("length(bitmap) > 16").isEmpty()
+
+
+def test_more_returning_viewers_than_a_bitmap_has_bits_with_any_ids(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "VIEWS_PER_BUCKET", 10**9)
+    viewed, questions, expected = hot_object(spark, 50_000)
+    index = bitmaps.ViewerBitmaps.of(viewed)
+    assert index.pages.count() == 2
+    assert_rows(index.count(questions, ["id"]).select("id", "n_viewers"), expected)
 
 
 def test_a_far_off_page_leaves_the_other_seeds_trimmed_early(spark, data_dir):
@@ -160,6 +183,7 @@ def test_graph_store_takes_batches_in_any_order_and_twice(spark, odd_batch, tmp_
     stored, whole = store.read(), ViewGraph.from_events(view_events, commands)
     assert_rows(stored.edges, rows(whole.edges))
     assert_rows(stored.vertices, rows(whole.vertices))
+    assert_rows(store.read_audience(), rows(whole.views.select(*store.audience.columns).distinct()))
     visible = stored.visible.where("object_label = 'kit'").select("object_id")
     assert_rows(visible, [(1,), (-3,), (8,), (2**62,)])
     assert_rows(
@@ -193,6 +217,23 @@ def test_questions_about_days_read_only_their_weeks_and_change_nothing(spark, od
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_one_request_scans_a_small_share_of_the_store(spark, samples, tmp_path, monkeypatch):
+    data_dir, store = str(samples / "sf0.1"), GraphStore(spark, str(tmp_path))
+    store.merge(read_table(spark, data_dir, "view_events"))
+    links = select(data_dir, "SELECT object_id, user_id FROM audience WHERE object_label = 'job' ORDER BY ALL")
+    (object_id, user_id), narrowed, scans = links[-1], graph_answers.narrowed, []
+    monkeypatch.setattr(graph_answers, "narrowed", lambda *given: scans.append(narrowed(*given)) or scans[-1])
+
+    def ask(kind, **about):
+        return rows(graph_answers.answer_request(store, kind, "job", **about))
+
+    assert ask("count_views", object_id=object_id) == [(0, None, sum(o == object_id for o, _ in links))]
+    assert ask("is_viewed", object_id=object_id, user_id=user_id) == [(0, None, 1)]
+    assert [row[1] for row in ask("viewed_by", user_id=user_id)] == [o for o, user in links if user == user_id]
+    shares = [rows_scanned(scan) / store.views.read().count() for scan in scans]
+    assert len(shares) == 3 and 0 < min(shares) and max(shares) < 0.1
+
+
 def test_selecting_vertices_and_walking_from_them(odd_batch):
     graph = ViewGraph.from_events(*odd_batch)
     assert_rows(graph.vertices.select(entity_id()), rows(graph.vertices.select("entity_id")))
