@@ -1,12 +1,16 @@
 """Warnings about input files that Spark's readers would pass over in silence."""
 
 import re
+import time
 import warnings
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryIdleEvent, QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from graphweft.filesystem import hidden_paths
 
+REPORT_SECONDS = 600
 # What writers leave beside their data, or use while they work.
 _MARKER = re.compile(r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_(started|committed)_.*|\..*\.crc")
 
@@ -20,3 +24,42 @@ def report_skipped(spark: SparkSession, path: str) -> None:
     for name in hidden_paths(spark, path):
         if not _MARKER.fullmatch(name.rpartition("/")[2]):
             warnings.warn(f"{name} is not read; rename it to have it read.", SkippedFileWarning, stacklevel=2)
+
+
+def keep_reporting_skipped(
+    spark: SparkSession, query: StreamingQuery, path: str, seconds: float = REPORT_SECONDS
+) -> None:
+    """Repeat `report_skipped` about every `seconds`, busy or idle, for as long as `query` runs.
+
+    The folder is listed on the thread that Spark notifies listeners on, so no batch waits for it.
+    """
+    # A listener hears only of its own session's queries, and a stateful stream runs in a copy of `spark`.
+    own = SparkSession(spark.sparkContext, query._jsq.sparkSession())
+    reporter = _Reporter(own, query, path, seconds)
+    own.streams.addListener(reporter)
+    if not query.isActive:
+        own.streams.removeListener(reporter)
+
+
+class _Reporter(StreamingQueryListener):
+    def __init__(self, spark: SparkSession, query: StreamingQuery, path: str, seconds: float):
+        self._spark, self._run_id, self._path, self._seconds = spark, query.runId, path, seconds
+        self._due = time.monotonic() + seconds
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """Opening the stream has just looked at the folder."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._report_if_due()
+
+    def onQueryIdle(self, event: QueryIdleEvent) -> None:
+        self._report_if_due()
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if str(event.runId) == self._run_id:
+            self._spark.streams.removeListener(self)
+
+    def _report_if_due(self) -> None:
+        if time.monotonic() >= self._due:
+            report_skipped(self._spark, self._path)
+            self._due = time.monotonic() + self._seconds

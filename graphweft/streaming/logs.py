@@ -1,14 +1,11 @@
 """Streaming jobs over server logs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphweft.jobs.logs import exported_records, json_records
 from graphweft.operators.logs.activity import hourly_level_counts
-from graphweft.operators.logs.records import BLOCK_BITS, assemble_records, in_blocks
-from graphweft.plans.frames import aggregate, union_all
-from graphweft.plans.scratch import materialize
-from graphweft.sources.skipped import report_skipped
+from graphweft.operators.logs.fragments import PIECE_KEY, PIECE_SCHEMA, changed_pieces, whole_records
+from graphweft.sources.skipped import REPORT_SECONDS, keep_reporting_skipped
 from graphweft.sources.stored import KeyedTable
 from graphweft.sources.text import stream_lines, with_positions
 from graphweft.streaming.runner import (
@@ -18,13 +15,9 @@ from graphweft.streaming.runner import (
     batch_token,
     start_query,
 )
+from graphweft.streaming.state import with_state_on_disk
 
 _COUNT_SCHEMA = "server STRING, hour_start TIMESTAMP, n_records BIGINT, n_warnings BIGINT, n_errors BIGINT"
-_RECORD_SCHEMA = (
-    "file_name STRING, header_no BIGINT, lines ARRAY<STRUCT<line_no: BIGINT, line: STRING>>, bucket INT"
-)
-_RECORD_KEY = ["file_name", "header_no"]
-_BUCKET = "pmod(hash(file_name), 32) AS bucket"
 
 
 def convert_log_files(
@@ -36,21 +29,24 @@ def convert_log_files(
     on_batch: BatchHandler | None = None,
     separator: str = "",
     max_files: int | None = None,
+    report_seconds: float = REPORT_SECONDS,
 ) -> StreamJob:
     """Watch a folder for complete log files and append their records to a folder of JSON lines.
 
     A record's lines are joined by `separator`. `on_batch` sees each batch's records and number,
-    and sees them again if the batch is replayed.
+    and sees them again if the batch is replayed. Files that Spark takes for hidden are reported at the
+    start and then about every `report_seconds`, apart from the batches.
     """
     output = json_records(spark, output_path)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        report_skipped(spark, input_path)
         written = output.append(exported_records(with_positions(lines), separator), batch_token(lines, batch_id))
         if on_batch:
             on_batch(written, batch_id)
 
     query = start_query(stream_lines(spark, input_path, max_files), handle, checkpoint, interval)
+    if interval is not None:
+        keep_reporting_skipped(spark, query, input_path, report_seconds)
     return StreamJob([query], output.read)
 
 
@@ -73,60 +69,16 @@ def merge_fragments(
 ) -> StreamJob:
     """Keep a table of records from (file_name, line_no, line) rows that arrive in any order.
 
-    A late line may extend a stored record or, if it is a header, split one. Each batch reopens only
-    the records near its lines and assembles them again. Files are hashed into buckets, and a batch
-    reads and writes only those of its own files.
-    """
-    table = KeyedTable(lines.sparkSession, table_path, _RECORD_SCHEMA, _RECORD_KEY, ["bucket"])
-
-    def handle(batch: DataFrame, _: int) -> None:
-        in_files = F.col("bucket").isin([bucket for (bucket,) in batch.selectExpr(_BUCKET).distinct().collect()])
-        nearby = _records_near(batch, table.read(among=in_files))
-        reopened = materialize(table.read(only=nearby, among=in_files))
-        combined = union_all(batch, reopened.selectExpr("file_name", "inline(lines)")).distinct()
-        rebuilt = materialize(
-            assemble_records(in_blocks(combined)).selectExpr(
-                "file_name", "if(record_no = 0, NULL, lines[0].line_no) AS header_no", "lines"
-            )
-        )
-        # A headless record is the only kind that can vanish: its header may turn up.
-        absorbed = reopened.where("header_no IS NULL").join(
-            rebuilt.where("header_no IS NULL"), "file_name", "left_anti"
-        )
-        emptied = absorbed.selectExpr(*_RECORD_KEY, "slice(lines, 1, 0) AS lines")
-        changes = union_all(rebuilt, emptied).selectExpr("*", _BUCKET).hint("rebalance", "bucket")
-        table.upsert(changes, delete_when="size(lines) = 0")
-
-    def records() -> DataFrame:
-        return table.read().selectExpr(
-            "file_name",
-            "lines[0].line_no AS first_line_no",
-            "header_no IS NOT NULL AS has_header",
-            "BIGINT(size(lines)) AS n_lines",
-            r"array_join(lines.line, '\n') AS record_text",
-        )
-
-    return StreamJob([start_query(lines, handle, checkpoint, interval)], records)
-
-
-def _records_near(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """The keys of the records that start in a block with new lines, or last start before one.
-
-    Where no header comes before the block, that is the null key of the file's headless record.
+    A late line may extend a stored record or, if it is a header, split one. The records that can still
+    change are kept in state on disk, keyed by file and block. A batch looks up only its own blocks, reads
+    no stored record, and writes only those that it changes.
     """
-    touched = in_blocks(lines).select("file_name", "block").distinct()
-    starts = (
-        records.where("header_no IS NOT NULL")
-        .join(touched, "file_name", "left_semi")
-        .selectExpr("file_name", f"shiftright(header_no, {BLOCK_BITS}) AS block", "header_no")
-    )
-    blocks = aggregate(
-        union_all(starts, touched, pad=True),
-        ["file_name", "block"],
-        "max(header_no) AS last_header",
-        "any(header_no IS NULL) AS touched",
+    table = KeyedTable(lines.sparkSession, table_path, PIECE_SCHEMA, PIECE_KEY)
+    query = start_query(
+        with_state_on_disk(changed_pieces(lines)),
+        lambda pieces, _: table.upsert(pieces, delete_when="n_lines = 0"),
+        checkpoint,
+        interval,
+        "update",
     )
-    before = "PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    leading = blocks.selectExpr("*", f"max(last_header) OVER ({before}) AS header_no").where("touched")
-    inside = starts.join(touched, ["file_name", "block"], "left_semi")
-    return union_all(leading.select(*_RECORD_KEY), inside.select(*_RECORD_KEY))
+    return StreamJob([query], lambda: whole_records(table.read()))

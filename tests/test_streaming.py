@@ -2,20 +2,23 @@
 
 import os
 import random
+import threading
 import time
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from graphweft.jobs.view_graph import GraphStore
 from graphweft.operators.logs import activity, records
 from graphweft.operators.reports import parsing, standings
 from graphweft.operators.views import events
+from graphweft.sources import skipped
 from graphweft.sources.skipped import SkippedFileWarning
 from graphweft.sources.tables import NUMBERED_LINES, SCHEMAS, stream_table
 from graphweft.streaming import logs, reports, views
 from tests import odd_rows
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, rows, table, unreadable
 
 
 @pytest.fixture
@@ -96,6 +99,96 @@ def test_fragments(run):
     )
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add rows to a stream's input, let the job catch up, and return it."""
+
+    def deliver(start, name, content):
+        table(spark, SCHEMAS[name], content).write.mode("append").parquet(f"{tmp_path}/in")
+        job = start(stream_table(spark, f"{tmp_path}/in", name), f"{tmp_path}/store", f"{tmp_path}/progress", None)
+        job.wait()
+        return job
+
+    return deliver
+
+
+def viewings(*users):
+    return [(user, "job", 1, user, odd_rows.SUNDAY + user, odd_rows.at(odd_rows.SUNDAY)) for user in users]
+
+
+def test_late_lines_correct_records_without_any_stored_row_being_read(spark, deliver, tmp_path):
+    def lines(file_name, *numbers):
+        return [(file_name, n, f"7 Mar 2024 {n}" if n % 10 == 0 else str(n)) for n in numbers]
+
+    early = lines("a", 3, 4, 11, 20, 21, 35, 70_001) + lines("complete", *range(2000))
+    late = lines("a", 0, 2, 30, 21, 40_000) + lines("complete", 10, 11)
+    deliver(logs.merge_fragments, "server_log_lines", early)
+    with unreadable(tmp_path / "store"):
+        job = deliver(logs.merge_fragments, "server_log_lines", late)
+
+    expected = [(0, "0 2 3 4 11"), (20, "20 21"), (30, "30 35"), (40_000, "40000 70001")]
+    found = job.result().where("file_name = 'a'").select("first_line_no", "record_text")
+    assert_rows(found, [(first, "7 Mar 2024 " + text.replace(" ", "\n")) for first, text in expected])
+    assert_rows(job.result().where("file_name = 'complete'").groupBy("n_lines").count(), [(10, 200)])
+    rewritten = spark.read.parquet(str(max((tmp_path / "store").glob("commit=*"))))
+    assert_rows(rewritten.select("file_name").distinct(), [("a",)])
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress").where("key.file_name = 'complete'")
+    assert_rows(state.selectExpr("size(value.groupState.lines)"), [(10,)])
+
+
+def test_a_batch_of_views_reads_nothing_stored_even_after_batch_loads(spark, deliver, tmp_path):
+    store = GraphStore(spark, f"{tmp_path}/store")
+    store.merge(table(spark, SCHEMAS["view_events"], viewings(*range(500))))
+    deliver(views.ingest_views, "view_events", viewings(499, 500))
+    store.merge(table(spark, SCHEMAS["view_events"], viewings(500, 501, 502)))
+    deliver(views.ingest_views, "view_events", viewings(501, 503))
+    with unreadable(tmp_path / "store"):
+        job = deliver(views.ingest_views, "view_events", viewings(7, 500, 502, 503, 504, 504))
+    for stored in (job.result(), store.read_audience()):
+        assert_rows(stored.select("user_id"), [(user,) for user in range(505)])
+
+
+def test_a_load_between_a_failed_batch_and_its_replay_adds_no_view_twice(spark, deliver, tmp_path, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="ingest"):
+        broken.delattr(GraphStore, "ingest")
+        deliver(views.ingest_views, "view_events", viewings(1, 2))
+    GraphStore(spark, f"{tmp_path}/store").merge(table(spark, SCHEMAS["view_events"], viewings(2, 3)))
+    job = deliver(views.ingest_views, "view_events", viewings(1, 3, 4))
+    assert_rows(job.result().select("user_id"), [(1,), (2,), (3,), (4,)])
+
+
+def test_weekly_counts_grow_without_any_stored_row_being_read(deliver, tmp_path):
+    deliver(views.count_weekly_viewers, "view_events", viewings(*range(500)))
+    with unreadable(tmp_path / "store"):
+        job = deliver(views.count_weekly_viewers, "view_events", viewings(7, 500))
+    assert_rows(job.result(), [("job", 1, date(2024, 3, 31), 501)])
+
+
+def test_a_hidden_file_that_arrives_later_is_reported_apart_from_the_batches(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    paths = [f"{tmp_path}/{name}" for name in ("in", "out", "progress")]
+    batch_threads, listing_threads, reported, report = set(), set(), threading.Event(), skipped.report_skipped
+
+    def watched(*arguments):
+        listing_threads.add(threading.get_ident())
+        is_there = (tmp_path / "in" / "_late.log").exists()
+        report(*arguments)
+        if is_there:
+            reported.set()
+
+    monkeypatch.setattr(skipped, "report_skipped", watched)
+    with pytest.warns(SkippedFileWarning, match="_late.log"):
+        job = logs.convert_log_files(
+            spark, *paths, 0.5, lambda *_: batch_threads.add(threading.get_ident()), report_seconds=0
+        )
+        for name in ("_late.log", "a.log"):
+            (tmp_path / "in" / name).write_text("a line")
+        job.queries[0].processAllAvailable()
+        reported.wait(60)
+        job.stop()
+    assert batch_threads and listing_threads and not batch_threads & listing_threads
+
+
 def age(path, days):
     then = time.time() - days * odd_rows.DAY
     os.utime(path, (then, then))
