@@ -1,13 +1,20 @@
-"""Conjunctions of triple patterns: one filtered scan each, joined on shared variables."""
+"""Conjunctions of triple patterns: one filtered scan each, joined on shared variables.
 
-from collections.abc import Sequence
+No join multiplies rows that a later one would drop. Patterns are joined in the order that their statistics
+suggest, each is first reduced by semi joins with those that follow it, and where several patterns close a
+cycle, every row is extended by the one that offers it the fewest values.
+"""
+
+import math
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.functions.sql_text import quoted
-from graphweft.plans.frames import skew_join
+from graphweft.plans.frames import aggregate, skew_join, union_all
+from graphweft.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -22,6 +29,24 @@ class Literal:
 Pattern = tuple[str, str, str | Literal]
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """The SQL `condition` on the triples that fit a pattern, and the SQL source of each column that it binds."""
+
+    condition: str
+    bindings: dict[str, str]
+
+    def matches(self, triples: DataFrame) -> DataFrame:
+        columns = (f"{source} AS {name}" for name, source in self.bindings.items())
+        return triples.where(self.condition).selectExpr(*columns).distinct()
+
+    def statistics(self) -> str:
+        """A SQL aggregate of the number of matches, followed by a rough number of values for each column."""
+        sources = self.bindings.values()
+        values = (f"approx_count_distinct(if({self.condition}, {source}, NULL), 0.2)" for source in sources)
+        return f"array(count_if({self.condition}), {', '.join(values)})"
+
+
 def match_patterns(
     triples: DataFrame,
     patterns: Sequence[Pattern],
@@ -44,21 +69,14 @@ def match_patterns(
     columns = {name: f"v{number}" for number, name in enumerate(variables)}
     nodes = {name for pattern in patterns for name in _variables(pattern[:2])}
 
-    solutions, bound, waiting = None, set(), list(patterns)
+    scans = _in_join_order(triples, [_scan(pattern, columns, nodes) for pattern in patterns])
+    solutions, *waiting = _reduced([scan.matches(triples) for scan in scans])
     while waiting:
-        linked = [p for p in waiting if not bound or bound & set(_variables(p))]
-        if not linked:
-            raise ValueError(f"These patterns share no variable with the others: {waiting}")
-        # Patterns that bind the fewest new variables narrow the solutions most.
-        pattern = min(linked, key=lambda p: len(set(_variables(p)) - bound))
-        waiting.remove(pattern)
-        bound.update(_variables(pattern))
-        matches = _scan(triples, pattern, columns, nodes)
-        if solutions is None:
-            solutions = matches
-        else:
-            shared = [name for name in matches.columns if name in solutions.columns]
-            solutions = skew_join(solutions, matches, shared)
+        bound = set(solutions.columns)
+        new = set(waiting[0].columns) - bound
+        is_rival = [set(each.columns) - bound == new and not bound.isdisjoint(each.columns) for each in waiting]
+        solutions = _extended(solutions, [each for each, chosen in zip(waiting, is_rival) if chosen])
+        waiting = [each for each, chosen in zip(waiting, is_rival) if not chosen]
 
     if distinct:
         shown = {columns[name] for name in select}
@@ -71,8 +89,82 @@ def _variables(terms: Sequence[str | Literal]) -> list[str]:
     return [term[1:] for term in terms if isinstance(term, str) and term.startswith("?")]
 
 
-def _scan(triples: DataFrame, pattern: Pattern, columns: dict[str, str], nodes: set[str]) -> DataFrame:
-    """The distinct bindings of one pattern.
+def _in_join_order(triples: DataFrame, scans: list[_Scan]) -> list[_Scan]:
+    """Start with the rarest pattern, then always take the linked one with the fewest matches per solution."""
+    if len(scans) == 1:
+        return scans
+    relevant = triples.where(" OR ".join(f"({scan.condition})" for scan in scans))
+    waiting = list(zip(scans, relevant.selectExpr(*(scan.statistics() for scan in scans)).first()))
+
+    def fan_out(scan: _Scan, statistics: list[int], bound: Set[str]) -> float:
+        n_matches, *n_values = statistics
+        return n_matches / math.prod(max(n, 1) for name, n in zip(scan.bindings, n_values) if name in bound)
+
+    ordered: list[_Scan] = []
+    while waiting:
+        bound = {name for scan in ordered for name in scan.bindings}
+        linked = [each for each in waiting if not bound or bound & each[0].bindings.keys()]
+        if not linked:
+            raise ValueError("Some of the patterns share no variable with the others.")
+        waiting.remove(cheapest := min(linked, key=lambda each: fan_out(*each, bound)))
+        ordered.append(cheapest[0])
+    return ordered
+
+
+def _reduced(ordered: list[DataFrame]) -> list[DataFrame]:
+    """From the last table back, let each filter the earlier one that it shares most columns with.
+
+    A table with no columns but those then has nothing more to add, and is left out.
+    """
+    needed: list[DataFrame] = []
+    while len(ordered) > 1:
+        last = ordered.pop()
+        parent = max(range(len(ordered)), key=lambda number: len(_shared(ordered[number], last)))
+        adds_columns = not set(last.columns) <= set(ordered[parent].columns)
+        if adds_columns:
+            needed.insert(0, last)
+        if len(ordered) > 1 or not adds_columns:
+            ordered[parent] = _agreeing(ordered[parent], last)
+    return ordered + needed
+
+
+def _extended(solutions: DataFrame, rivals: list[DataFrame]) -> DataFrame:
+    """Join tables that all bind the same new columns.
+
+    For each solution, the table with the fewest matches proposes the values and the others confirm them. So a
+    node with very many links is only ever looked up. See Ammar, McSherry, Salihoglu and Joglekar, "Distributed
+    evaluation of subgraph queries using worst-case optimal low-memory dataflows" (VLDB 2018).
+    """
+    if len(rivals) == 1:
+        return skew_join(solutions, rivals[0], _shared(solutions, rivals[0]))
+    counted, offers = solutions, [f"n_offers_{number}" for number in range(len(rivals))]
+    for rival, name in zip(rivals, offers):
+        keys = _shared(solutions, rival)
+        counted = skew_join(counted, aggregate(rival, keys, f"count(*) AS {name}"), keys)
+    fewest = f"array_position(array({', '.join(offers)}), least({', '.join(offers)})) - 1 AS proposer"
+    assigned = materialize(counted.selectExpr(*solutions.columns, fewest))
+
+    branches = []
+    for number, proposer in enumerate(rivals):
+        own = assigned.where(f"proposer = {number}").drop("proposer")
+        rows = skew_join(own, proposer, _shared(own, proposer))
+        for other in rivals[:number] + rivals[number + 1 :]:
+            rows = _agreeing(rows, other)
+        branches.append(rows)
+    return union_all(*branches)
+
+
+def _shared(rows: DataFrame, other: DataFrame) -> list[str]:
+    return [name for name in other.columns if name in rows.columns]
+
+
+def _agreeing(rows: DataFrame, other: DataFrame) -> DataFrame:
+    keys = _shared(rows, other)
+    return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def _scan(pattern: Pattern, columns: dict[str, str], nodes: set[str]) -> _Scan:
+    """Translate one pattern.
 
     A variable that may hold a literal gets a second column, which keeps the literal apart from
     nodes and other literals with the same text.
@@ -93,5 +185,4 @@ def _scan(triples: DataFrame, pattern: Pattern, columns: dict[str, str], nodes:
             bindings[f"{columns[term[1:]]}_tag"] = tag
         elif position == "o":
             conditions.append("o_kind != 'literal'")
-    matching = triples.where(" AND ".join(conditions) or "true")
-    return matching.selectExpr(*(f"{source} AS {name}" for name, source in bindings.items())).distinct()
+    return _Scan(" AND ".join(conditions) or "true", bindings)

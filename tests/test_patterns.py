@@ -1,8 +1,12 @@
 """Triple patterns and wildcard search."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from graphweft.operators.ontology import lookups
+from graphweft.operators.ontology import patterns as matching
 from graphweft.operators.ontology.patterns import Literal, match_patterns
 from graphweft.queries import ontology, ontology_sql
 from tests.owl import Axioms
@@ -53,6 +57,37 @@ def test_the_order_of_patterns_changes_nothing(spark, data_dir):
     assert_matches_sql(solutions, data_dir, ontology_sql.PART_PATTERN_SOLUTIONS)
 
 
+@pytest.fixture
+def joins(monkeypatch):
+    """The result of every join that matching makes."""
+    made, join = [], matching.skew_join
+    monkeypatch.setattr(matching, "skew_join", lambda *given: made.append(join(*given)) or made[-1])
+    return made
+
+
+def test_triangles_through_a_hot_node_build_no_quadratic_table(spark, joins):
+    draw, spokes, x, onward = random.Random(1), [f"n{n}" for n in range(3000)], Axioms(), defaultdict(set)
+    chords = [draw.sample(spokes, 2) for _ in range(99)]
+    for s, o in chords + [pair for n in spokes for pair in (("hub", n), (n, "hub"))]:
+        onward[x.add(s, "p", o)].add(o)
+    expected = [(a, b, c) for a in spokes for b in onward[a] - {"hub"} for c in onward[b] if a in onward[c]]
+    expected = {each[turn:] + each[:turn] for each in expected for turn in range(3)}
+    assert_rows(match_patterns(x.triples(spark), [("?a", "p", "?b"), ("?b", "p", "?c"), ("?c", "p", "?a")]), expected)
+    assert max(each.count() for each in joins) < 2 * len(x.rows)
+
+
+def test_a_chain_through_a_hot_node_is_reduced_before_it_is_joined(spark, joins):
+    x = Axioms()
+    for n in range(2000):
+        x.add(f"in{n}", "p", "hub")
+        x.add("hub", "q", f"out{n}", f"other{n}")
+        x.add(f"elsewhere{n}", "r", "here", "there", "everywhere")
+    x.add("out7", "r", "end")
+    found = match_patterns(x.triples(spark), [("?a", "p", "?b"), ("?b", "q", "?c"), ("?c", "r", "?d")], ["a", "d"])
+    assert_rows(found, [(f"in{n}", "end") for n in range(2000)])
+    assert max(each.count() for each in joins) == 2000
+
+
 def test_many_search_patterns_go_through_the_index(spark, data_dir, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_INLINE_PATTERNS", 2)
     assert_matches_sql(ontology.search_iri(spark, data_dir), data_dir, ontology_sql.MATCHING_IRIS)
