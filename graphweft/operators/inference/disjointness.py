@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from graphweft.functions.sql_text import set_fingerprint
 from graphweft.operators.ontology.model import Ontology
+from graphweft.plans.cliques import with_clique
 from graphweft.plans.frames import aggregate, skew_join, union_all, with_group_total
 from graphweft.plans.pairs import Pairing
 from graphweft.plans.scratch import materialize, materialize_measured
@@ -57,7 +58,8 @@ def with_disjoint_fillers(fillers: DataFrame, keys: Sequence[str], placed: DataF
 
     `fillers` has distinct (*keys, filler) rows and `placed` the fillers' `placements`. This is a
     search for a clique, so it is avoided where possible: fillers that are placed alike are merged,
-    and a single group with `n` members in use settles the question.
+    and a single group with `n` members in use settles the question. What stays open is searched key by
+    key, with a colouring bound.
     """
     kinds = with_group_total(_merge_alike(fillers, keys, placed), keys, "sum(weight) AS available")
     kinds = materialize(kinds.where("available >= n").drop("available"))
@@ -75,27 +77,13 @@ def with_disjoint_fillers(fillers: DataFrame, keys: Sequence[str], placed: DataF
             apart.selectExpr(
                 *keys,
                 "stack(2, filler_a, weight_a, filler_b, filler_b, weight_b, NULL) "
-                "AS (filler, weight, partner)",
+                "AS (node, weight, partner)",
             ),
-            [*keys, "filler", "weight"],
-            "sort_array(collect_set(partner)) AS later",
+            [*keys, "node", "weight"],
+            "collect_set(partner) AS linked",
         )
     )
-
-    # A clique is kept as its size and the later fillers that are disjoint from all of it.
-    cliques = nodes.selectExpr(*keys, "weight AS total", "later AS options")
-    while n_open:
-        cliques, n_open = materialize_measured(
-            cliques.join(found, list(keys), "left_anti")
-            .selectExpr("*", "explode(options) AS filler")
-            .join(nodes, [*keys, "filler"])
-            .selectExpr(*keys, "total + weight AS total", "array_intersect(options, later) AS options")
-            .where("total >= n OR size(options) > 0")
-            .distinct(),
-            "count_if(total < n)",
-        )
-        found = union_all(found, cliques.where("total >= n").select(*keys))
-    return found.distinct()
+    return union_all(found, materialize(with_clique(nodes, keys, "n"))) if n_open else found
 
 
 def _merge_alike(fillers: DataFrame, keys: Sequence[str], placed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from graphweft.plans.frames import aggregate, names_table, union_all, with_match_flag
-from graphweft.plans.scratch import materialize_measured
+from graphweft.plans.scratch import GrowingTable, materialize_measured
 
 # How many times further each pass reaches. Where paths branch, every extra jump multiplies the
 # rows that the pass has to merge again, so only chains take long strides.
@@ -62,6 +62,20 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return shortest_paths(rooted, root).selectExpr("substr(dst, 2) AS node")
 
 
+def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Like `reachable`, for nodes of any type; further columns of `starts` travel along with their `node`.
+
+    This follows only the edges out of what it has found, but takes a pass per edge of the longest path. It
+    suits searches that stay in a small or shallow part of a large graph.
+    """
+    found = GrowingTable(starts.distinct())
+    fresh, links = found.rows, edges.selectExpr("src AS node", "dst")
+    while fresh is not None:
+        further = fresh.join(links, "node").drop("node").withColumnRenamed("dst", "node")
+        fresh = found.add(further.distinct().join(found.rows, starts.columns, "left_anti"))
+    return found.rows
+
+
 def _extend(paths: DataFrame, jumps: DataFrame, scope: Sequence[str], span: int) -> DataFrame:
     """The paths themselves and their continuations by every number of jumps below the stride."""
     found = [paths]

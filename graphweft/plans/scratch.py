@@ -70,6 +70,12 @@ class GrowingTable:
         self._paths = [scratch_path(self._spark, "part")]
         self.rows = _store(first, self._paths[0])
 
+    @property
+    def additions(self) -> DataFrame:
+        """All rows but those that the table started with."""
+        added = self._paths[1:]
+        return self._spark.read.schema(self._schema).parquet(*added) if added else self.rows.limit(0)
+
     def add(self, rows: DataFrame) -> DataFrame | None:
         """Store more rows and return them, or None if there are none."""
         path = scratch_path(self._spark, "part")

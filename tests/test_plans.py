@@ -8,12 +8,15 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from graphweft.plans import hub_tiles, pairs, ranking, scratch
 from graphweft.plans.caching import computed_once
+from graphweft.plans.cliques import has_clique
 from graphweft.plans.components import connected_components
+from graphweft.plans.cycles import strongly_connected_components
 from graphweft.plans.frames import together, with_group_total
 from graphweft.plans.paths import reachable, shortest_paths
 from graphweft.session import CHECKPOINT_DIR
@@ -102,13 +105,41 @@ def test_connected_components(spark):
     assert set(map(frozenset, found.values())) == expected
 
 
+def test_strongly_connected_components_of_rings_chains_and_a_tangle(spark):
+    rng = random.Random(6)
+    edges = [(rng.randrange(90), rng.randrange(90)) for _ in range(120)] + [(7, 7), (None, 1)]
+    edges += [(100 + n, 100 + (n + 1) % 70) for n in range(70)] + [(n, n + 1) for n in range(169, 215)] + [(215, 214)]
+    onward = defaultdict(set)
+    for a, b in edges:
+        onward[a].add(b)
+    ahead = {node: reach(node, onward.__getitem__) for node in range(216)}
+    expected = {frozenset(other for other in ahead[node] if node in ahead[other]) for node in ahead}
+    found = defaultdict(set)
+    for node, component in rows(strongly_connected_components(table(spark, "src INT, dst INT", edges))):
+        found[component].add(node)
+    assert set(map(frozenset, found.values())) == {group for group in expected if len(group) > 1}
+    assert all(component in group for component, group in found.items())
+
+
+def test_the_clique_search_equals_trying_every_subset():
+    rng = random.Random(7)
+    for _ in range(150):
+        weights, density = rng.choices([1, 1, 1, 2, 3], k=rng.randrange(1, 10)), rng.random()
+        nodes = range(len(weights))
+        linked = {pair for pair in combinations(nodes, 2) if rng.random() < density}
+        neighbours = [sum(1 << b for b in nodes if (min(a, b), max(a, b)) in linked) for a in nodes]
+        subsets = (subset for size in nodes for subset in combinations(nodes, size + 1))
+        heaviest = max(sum(weights[n] for n in each) for each in subsets if linked.issuperset(combinations(each, 2)))
+        assert has_clique(neighbours, weights, heaviest) and not has_clique(neighbours, weights, heaviest + 1)
+
+
 @pytest.fixture
 def links(monkeypatch):
     """(key, id) rows with twenty wide keys, of which nine become hubs and the rest are tiled."""
     monkeypatch.setattr(pairs, "TILE_SIDE", 6)
     monkeypatch.setattr(pairs, "_IN_MEMORY", 2)
     monkeypatch.setattr(hub_tiles, "_ROWS_AT_ONCE", 5)
-    monkeypatch.setattr(hub_tiles, "_HUBS_AT_ONCE", 4)
+    monkeypatch.setattr(hub_tiles, "_WORD_BITS", 4)
     rng = random.Random(5)
     sizes = [45, 30, 20, 15, 12] + [9] * 15 + [3] * 40
     return [(key, member) for key, size in enumerate(sizes) for member in rng.sample(range(60), size)]
@@ -176,6 +207,46 @@ def test_many_crawlers_with_different_subsets_shuffle_few_of_their_pairs(spark,
     assert sum(each.count() for each in moved) < (viewed.sum(axis=1) ** 2).sum() / 100
 
 
+def packed_strip(member, **numbers):
+    sets = {"set_no": np.arange(len(member)), "hubs": [np.flatnonzero(row) for row in member]} | numbers
+    return hub_tiles.pack_strip(["set_no"], ["set_no", *numbers], pa.table(sets))
+
+
+@pytest.mark.parametrize("n_hubs, density", [(3, 0.5), (130, 0.02), (700, 0.8)])
+def test_popcounts_equal_a_matrix_product(n_hubs, density):
+    draw = np.random.default_rng(n_hubs)
+    left, right = (side[side.any(axis=1)] for side in draw.random((2, 150, n_hubs)) < density)
+    shared, weights = left.astype(int) @ right.T, draw.integers(1, 9, len(right))
+    bars, needed = draw.integers(1, shared.max() + 2, len(left)), draw.choice([1, 2, 3] * 9 + [2**33], len(left))
+    ours, theirs = packed_strip(left, bar=bars, needed=needed), packed_strip(right, n_partners=weights)
+
+    best = [(a, b) for a, row in enumerate(shared) for b in np.argsort(-row, kind="stable")[: needed[a]]]
+    expected = [(a, b, shared[a, b], needed[a]) for a, b in best if shared[a, b] >= bars[a]]
+    assert_rows(hub_tiles.best_in_tile(ours, theirs), expected)
+    totals = (shared > 0) @ weights
+    assert_rows(hub_tiles.count_in_tile(ours, theirs), [(a, 0, total) for a, total in enumerate(totals) if total])
+
+
+def test_no_tile_is_scored_twice_and_hopeless_ones_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_SIDE", 8)
+    draw, reduce_tiles, scored, n_strips = np.random.default_rng(1), pairs._reduce_tiles, [], []
+    viewed = draw.random((70, 640)) < np.repeat([0.8, 0.03], 320)
+    links = scratch.materialize(table(spark, "k BIGINT, m BIGINT", np.argwhere(viewed).tolist()))
+    scores = viewed.T.astype(int) @ viewed
+    best = np.argsort(-scores[:320], axis=1, kind="stable")[:, :3].tolist()
+
+    def watched(tiles, ours, theirs, *arguments):
+        scored.extend(rows(tiles.select("left_strip", "right_strip")))
+        n_strips[:] = ours.count(), theirs.count()
+        return reduce_tiles(tiles, ours, theirs, *arguments)
+
+    monkeypatch.setattr(pairs, "_reduce_tiles", watched)
+    pairing = pairs.Pairing(links.where("m < 320").toDF("k", "a"), links.toDF("k", "b"), ["k"])
+    expected = [(a, b, int(scores[a, b]), rank) for a, row in enumerate(best) for rank, b in enumerate(row, 1)]
+    assert_rows(pairing.best_partners(["a"], ["b"], 3), expected)
+    assert n_strips[0] < len(scored) == len(set(scored)) < 0.7 * n_strips[0] * n_strips[1]
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
