@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import combinations
 
 from graphweft import vocabulary as v
@@ -154,11 +154,14 @@ class Graph:
     def _taxonomy(self) -> list[tuple]:
         return self.taxonomy()
 
-    def facts_and_memberships(self) -> list[tuple]:
-        stated = {row[:3] for row in self.rows if row[3] == "iri" and is_iri(row[0])}
-        properties, transitive = self.typed(OWL("ObjectProperty")), self.typed(v.TRANSITIVE)
+    @cached_property
+    def stated(self) -> set[tuple]:
+        return {row[:3] for row in self.rows if row[3] == "iri" and is_iri(row[0])}
+
+    def facts(self, transitive: Iterable[str] = ()) -> set[tuple]:
+        properties = self.typed(OWL("ObjectProperty"))
         inverses = [(p, q) for p in self.nodes for q in self.links(p, v.INVERSE_OF)]
-        facts, size = {fact for fact in stated if fact[1] in properties}, None
+        facts, size = {fact for fact in self.stated if fact[1] in properties}, None
         while size != (size := len(facts)):
             onward = defaultdict(set)
             for s, p, o in facts:
@@ -167,8 +170,15 @@ class Graph:
                 facts |= {(s, parent, o) for parent in self.links(p, v.SUBPROPERTY_OF)}
                 facts |= {(o, b if a == p else a, s) for a, b in inverses if p in (a, b)}
                 facts |= {(s, p, far) for far in onward[o, p] if p in transitive}
+        return facts
 
-        individuals = {end for s, _, o in facts for end in (s, o)} | (self.typed(v.INDIVIDUAL) & self.iris)
+    @cached_property
+    def individuals(self) -> set[str]:
+        return {end for s, _, o in self.facts() for end in (s, o)} | (self.typed(v.INDIVIDUAL) & self.iris)
+
+    @cached_property
+    def types(self) -> dict[str, set]:
+        facts, individuals = self.facts(self.typed(v.TRANSITIVE)), self.individuals
         types = {each: self.links(each, v.TYPE) for each in individuals}
         ands = [(node, members) for node in self.nodes for members in self.lists(node, "intersectionOf")]
         with_shape = defaultdict(set)
@@ -187,13 +197,73 @@ class Graph:
             for held in types.values():
                 held.update(*[self.below[cls] for cls in held])
                 held |= {node for node, members in ands if held.issuperset(members)}
-        facts |= {(each, v.TYPE, cls) for each, held in types.items() for cls in held & self.declared}
-        return [(*fact, fact not in stated) for fact in facts if is_iri(fact[1])]
+        return types
+
+    def facts_and_memberships(self) -> list[tuple]:
+        facts = self.facts(self.typed(v.TRANSITIVE))
+        facts |= {(each, v.TYPE, cls) for each, held in self.types.items() for cls in held & self.declared}
+        return [(*fact, fact not in self.stated) for fact in facts if is_iri(fact[1])]
+
+    def groups(self, kind: str = "AllDisjointClasses") -> list[set]:
+        owners = self.typed(OWL(kind))
+        lists = (each for node in owners for each in self.lists(node, "members") + self.lists(node, "distinctMembers"))
+        pairs = [{a, b} for a in self.iris for b in self.links(a, v.DISJOINT_WITH) & self.iris]
+        return [self.nodes.intersection(members) for members in lists] + pairs * (kind == "AllDisjointClasses")
+
+    def inconsistent_individuals(self) -> set[tuple]:
+        opposed = defaultdict(set)
+        for group in self.groups():
+            for member in group:
+                opposed[member] |= group - {member}
+        for node in self.nodes:
+            for other in self.links(node, v.COMPLEMENT_OF):
+                opposed[node].add(other)
+                opposed[other].add(node)
+        unions = [(node, members) for node in self.nodes for members in self.lists(node, "unionOf")]
+
+        @cache
+        def barred(individual: str) -> set:
+            nodes, size = set().union(*(opposed[cls] for cls in self.types[individual])), None
+            while size != (size := len(nodes)):
+                nodes |= {node for node in self.nodes if not nodes.isdisjoint(self.below[node])}
+                nodes |= {node for node, members in unions if nodes.issuperset(members)}
+            return nodes
+
+        broken = set(self.unsatisfiable())
+        found = {(each, "unsatisfiable") for each, held in self.types.items() if held & broken}
+        found |= {(each, "disjoint") for each, held in self.types.items() if any(opposed[c] & held for c in held)}
+        for s, p, o in self.facts(self.typed(v.TRANSITIVE)):
+            bounds = (pair for node in self.types[s] for pair in self.restrictions(node, "allValuesFrom"))
+            found |= {(s, "only") for prop, filler in bounds if prop == p and filler in barred(o)}
+        return found
+
+    def merged_individuals(self) -> list[tuple]:
+        facts, same = self.facts(), {each: frozenset([each]) for each in self.individuals}
+        functional, inverse_functional = self.typed(v.FUNCTIONAL), self.typed(v.INVERSE_FUNCTIONAL)
+        values = [((p, True), s, o) for s, p, o in facts if p in functional]
+        values += [((p, False), o, s) for s, p, o in facts if p in inverse_functional]
+        n_groups = None
+        while n_groups != (n_groups := len(set(same.values()))):
+            seen = {}
+            for role, node, value in values:
+                group = same[value] | same[seen.setdefault((role, same[node]), value)]
+                same |= dict.fromkeys(group, group)
+
+        different, disjoint = self.groups("AllDifferent"), self.groups()
+        above = {each: set().union(*(self.under[c] for c in self.links(each, v.TYPE) & self.iris)) for each in same}
+
+        def clashes(one: str) -> Iterable[tuple]:
+            others = sorted(same[one] - {one})
+            yield from (("different", other) for other in others if any({one, other} <= group for group in different))
+            for other in others:
+                if any(a != b for group in disjoint for a in group & above[one] for b in group & above[other]):
+                    yield "disjoint", other
+            yield None, None
+
+        return [(each, min(group), len(group), *next(clashes(each))) for each, group in same.items()]
 
     def unsatisfiable(self) -> dict[str, str]:
-        groups = [{a, b} for a in self.iris for b in self.links(a, v.DISJOINT_WITH)]
-        for node in self.typed(OWL("AllDisjointClasses")):
-            groups += map(set, self.lists(node, "members") + self.lists(node, "distinctMembers"))
+        groups = self.groups()
         functional = self.typed(v.FUNCTIONAL)
 
         def clash(classes: Iterable) -> bool:

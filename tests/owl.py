@@ -16,12 +16,12 @@ EX = v.Namespace("http://test.example/menu#")
 class Axioms:
     """Collects triples; the methods that build an expression return its blank node."""
 
-    def __init__(self) -> None:
+    def __init__(self, blank_prefix: str = "test") -> None:
         self.rows: list[tuple] = []
-        self._numbers = itertools.count()
+        self._blank_prefix, self._numbers = blank_prefix, itertools.count()
 
     def blank(self) -> str:
-        return f"_:test{next(self._numbers)}"
+        return f"_:{self._blank_prefix}{next(self._numbers)}"
 
     def add(self, s: str, p: str, *objects: str | Literal) -> str:
         for o in objects:
