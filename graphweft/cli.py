@@ -20,6 +20,7 @@ from graphweft.queries import logs as log_queries
 from graphweft.queries import reports as report_queries
 from graphweft.session import get_session
 from graphweft.sources.rdfxml import read_document_files
+from graphweft.sources.skipped import keep_reporting_skipped
 from graphweft.sources.tables import SCHEMAS, stream_table
 from graphweft.streaming import logs as log_streams
 from graphweft.streaming import reports as report_streams
@@ -97,7 +98,10 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a stored table up to date from Parquet files that arrive in a folder."""
     start, table = STREAMS[args.job]
     arriving = stream_table(spark, args.input, table)
-    return start(arriving, args.store, args.checkpoint, args.interval).wait()
+    job = start(arriving, args.store, args.checkpoint, args.interval)
+    if args.interval is not None:
+        keep_reporting_skipped(spark, job.queries[0], args.input)
+    return job.wait()
 
 
 def load_graph(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -162,6 +166,12 @@ def merge_ontology(spark: SparkSession, args: Arguments) -> DataFrame:
     return ontologies.TripleStore(spark, args.store).merge(_documents(spark, args))
 
 
+def refresh_hierarchy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge RDF/XML documents into a triple store, update its inferred hierarchy, and list what changed."""
+    shared = _read(spark, args.vocabulary, "core_triples")
+    return ontologies.refresh_hierarchy(_documents(spark, args), shared, args.store)
+
+
 def query_ontology(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load RDF/XML documents, reason, and answer the standard graph-pattern questions."""
     shared = _read(spark, args.vocabulary, "core_triples")
@@ -213,11 +223,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(answer_requests, "store", "requests")
     _add_lookups(add(find_relatives, "store"))
 
-    for command in (load_ontology, merge_ontology, query_ontology, catalog_report):
+    for command in (load_ontology, merge_ontology, refresh_hierarchy, query_ontology, catalog_report):
         sub = add(command, "documents", "store")
         sub.add_argument("--table", action="store_true", help="documents is a Parquet table, not files")
+        if command in (refresh_hierarchy, query_ontology, catalog_report):
+            sub.add_argument("--vocabulary", metavar="PATH", help="Parquet triples that the documents build on")
         if command in (query_ontology, catalog_report):
-            _add_vocabulary(sub)
+            _add_terms(sub)
     add(query, "name", "data_dir").add_argument(
         "--set",
         nargs="*",
@@ -264,8 +276,7 @@ def _add_page(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--exclude", type=int, nargs="*", default=[], metavar="ID")
 
 
-def _add_vocabulary(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--vocabulary", metavar="PATH", help="Parquet triples that the documents build on")
+def _add_terms(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--namespace", default=MENU, help="the vocabulary's namespace")
     parser.add_argument(
         "--rename", nargs="*", default=[], metavar="TERM=NAME", help="such as hasComponent=hasIngredient"

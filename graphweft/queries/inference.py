@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.jobs import ontologies
-from graphweft.operators.inference import constructs, contradictions, existential, facts
+from graphweft.jobs.hierarchy_store import HierarchyStore
+from graphweft.operators.inference import consistency, constructs, contradictions, existential, facts
 from graphweft.operators.inference.extended import ExtendedReasoner
 from graphweft.operators.inference.subsumption import Reasoner
+from graphweft.plans.frames import together
 from graphweft.plans.scratch import scratch_path
 from graphweft.queries.catalog import FISH, MEAT
 from graphweft.queries.ontology import read_ontology
-from graphweft.sources.stored import StoredTable
 from graphweft.sources.tables import read_table
 from graphweft.vocabulary import MENU, PREFIXES
 
@@ -33,7 +34,8 @@ def class_intersection(
 ) -> DataFrame:
     """The classes below all the roots in the inferred hierarchy: by default, hot named items.
 
-    With the `hierarchy_path` at which `materialize_hierarchy` stored its result, nothing is inferred anew.
+    Only what the roots need is derived. With the `hierarchy_path` at which `materialize_hierarchy` stored its
+    result, nothing is.
     """
     if hierarchy_path:
         return ontologies.read_inferred(spark, hierarchy_path).below_all(roots)
@@ -53,6 +55,20 @@ def materialize_hierarchy(
     return ontologies.materialize_hierarchy(reasoner, store_path or scratch_path(spark, "ontology"))
 
 
+def hierarchy_refresh(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Bring the stored hierarchy up to date with the fetched documents, and list the rows that changed.
+
+    The menus and their hierarchy are stored first unless `store_path` already holds them.
+    """
+    path = store_path or scratch_path(spark, "ontology")
+    steps = [lambda: ontologies.TripleStore(spark, path).seed(read_table(spark, data_dir, "menu_triples"))]
+    if not HierarchyStore(spark, path).exists():
+        steps.append(lambda: materialize_hierarchy(spark, data_dir, path))
+    together(spark, *steps)
+    documents, vocabulary = (read_table(spark, data_dir, name) for name in ("ontology_docs", "core_triples"))
+    return ontologies.refresh_hierarchy(documents, vocabulary, path)
+
+
 def stored_hierarchy_answers(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +80,7 @@ def stored_hierarchy_answers(
     The hierarchy is inferred and stored first unless `store_path` already holds one.
     """
     path, lookups = store_path or scratch_path(spark, "ontology"), read_table(spark, data_dir, "ontology_lookups")
-    if not StoredTable.exists(spark, f"{path}/hierarchy"):
+    if not HierarchyStore(spark, path).exists():
         materialize_hierarchy(spark, data_dir, path)
     return ontologies.find_relatives(path, lookups, prefixes)
 
@@ -75,6 +91,16 @@ def materialize_facts(spark: SparkSession, data_dir: str, store_path: str | None
     return ontologies.materialize_facts(ontology, store_path or scratch_path(spark, "ontology"))
 
 
+def merge_individuals(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Give one representative to the names that single-valued properties make one individual, and report clashes."""
+    return ontologies.merge_individuals(read_ontology(spark, data_dir), store_path or scratch_path(spark, "ontology"))
+
+
+def inconsistent_individuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The individuals whose stated and derived classes contradict the ontology, with each reason."""
+    return consistency.inconsistent_individuals(read_ontology(spark, data_dir))
+
+
 def classify_all_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same hierarchy with complements, cardinalities, enumerations and inverses taken in."""
     return ExtendedReasoner(read_ontology(spark, data_dir)).taxonomy()

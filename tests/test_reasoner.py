@@ -1,11 +1,17 @@
 """The reasoners and the jobs built on them, against the rules applied by brute force."""
 
+import random
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
 from graphweft import vocabulary as v
-from graphweft.jobs.ontologies import find_relatives, materialize_hierarchy, read_hierarchy
+from graphweft.jobs.ontologies import find_relatives, materialize_hierarchy, read_hierarchy, read_inferred
+from graphweft.operators.inference.constructs import classify_min_cardinality
+from graphweft.operators.inference.goals import derive_towards
 from graphweft.operators.inference.individuals import facts_and_memberships
-from graphweft.operators.inference.rules import NotSaturated
+from graphweft.operators.inference.rules import MAX_PASSES, NotSaturated
 from graphweft.operators.inference.subsumption import Reasoner
 from graphweft.operators.ontology.model import TRIPLE
 from graphweft.queries import catalog, inference, ontology
@@ -40,7 +46,10 @@ def test_subsumptions(reasoner, store):
 
 def test_subsumptions_when_the_pairs_are_too_many_to_broadcast(spark, reasoner, store):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
-        assert_rows(Reasoner(reasoner.ontology).subsumptions(), store.subsumptions())
+        large = Reasoner(reasoner.ontology)
+        assert_rows(large.subsumptions(), store.subsumptions())
+        assert_rows(large.equivalents(), store.equivalents())
+        assert_rows(large.taxonomy(), store.taxonomy())
 
 
 def test_equivalents(reasoner, store):
@@ -61,6 +70,72 @@ def test_classes_below_two_roots(reasoner, store):
     assert_rows(reasoner.below_all(roots[::-1]), expected)
 
 
+def derived_towards(reasoner, roots):
+    nodes = reasoner.encoded.nodes
+    targets = nodes.where(nodes.name.isin(list(roots))).selectExpr("id AS node")
+    return set(rows(derive_towards(reasoner.encoded, targets, MAX_PASSES).select("sub", "sup")))
+
+
+def test_reasoning_towards_roots_finds_all_below_its_targets_and_little_else(reasoner, store):
+    tangled = sorted(cls for cls in store.declared if "/random" in cls)
+    found = derived_towards(reasoner, [*inference.HOT_NAMED_ITEM, *random.Random(1).sample(tangled, 25)])
+    targets, everything = {sup for _, sup in found}, rows(reasoner.derivation.pairs.select("sub", "sup"))
+    assert found == {(sub, sup) for sub, sup in everything if sup in targets}
+    assert len(targets) < 0.4 * len({sup for _, sup in everything})
+
+
+def test_a_root_needs_the_definitions_that_lead_to_it_and_no_others(spark):
+    x = Axioms()
+    has, main = x.prop(EX("has")), x.prop(EX("main"), v.FUNCTIONAL)
+    x.add(x.prop(EX("mainFish")), v.SUBPROPERTY_OF, main)
+    x.cls(x.define(EX("Soup"), x.some(has, EX("Broth"))), x.cls(EX("Root")))
+    x.add(x.only(main, EX("Fish")), v.SUBCLASS_OF, EX("Root"))
+    x.cls(EX("Mentioner"), x.some(main, EX("Fish")))
+    x.define(EX("SaltyRoot"), x.all_of(EX("Root"), x.some(has, EX("Salt"))))
+    x.cls(x.define(EX("Sweet"), x.some(has, EX("Sugar"))), EX("Unrelated"))
+    x.cls(EX("Ramen"), *(x.some(has, EX(name)) for name in ("Broth", "Salt", "Sugar")))
+    x.cls(EX("Kipper"), x.some(EX("mainFish"), x.cls(EX("Herring"), EX("Fish"))))
+
+    reasoner = Reasoner(x.ontology(spark))
+    names = {node: name.removeprefix(EX) for name, node in rows(reasoner.encoded.nodes.select("name", "id"))}
+    found = {(names[sub], names[sup]) for sub, sup in derived_towards(reasoner, [EX("Root")]) if min(sub, sup) >= 0}
+    assert {sup for _, sup in found} == {"Root", "Broth", "Fish"}
+    assert {sub for sub, sup in found if sup == "Root"} == {"Root", "Soup", "Mentioner", "SaltyRoot", "Ramen", "Kipper"}
+
+
+def test_a_large_group_is_one_node_and_its_pairs_are_spelt_out_in_tiles(spark):
+    x, group = Axioms(), [EX(f"C{n:04}") for n in range(2000)]
+    for n, cls in enumerate(group[:12]):
+        x.cls(cls, group[(n + 1) % 12])
+    for cls in group[12:1000]:
+        x.define(cls, group[0])
+    for cls in group[999:]:
+        x.define(cls, x.some(EX("has"), EX("Part")))
+    x.cls(EX("Child"), x.cls(group[5], x.cls(EX("Top"))))
+
+    reasoner = Reasoner(x.ontology(spark))
+    assert reasoner.derivation.pairs.count() < 20
+    loads = rows(reasoner.equivalents().groupBy(F.spark_partition_id(), "representative").count())
+    assert {row[1] for row in loads} == {group[0]} and len(loads) > 1
+    assert sum(row[2] for row in loads) == 2000 * 1999 // 2
+    counts = reasoner.taxonomy().groupBy("relation", "inferred").count()
+    stated = {"parent": 2, "equivalent": 2 * 988}
+    inferred = {"parent": 2 * 2000 - 2, "equivalent": 2000 * 1999 - 2 * 988}
+    assert_rows(counts, [(name, each is inferred, n) for each in (stated, inferred) for name, n in each.items()])
+
+
+def test_sixty_fillers_with_and_without_eight_disjoint_ones(spark):
+    x, draw, has = Axioms(), random.Random(2), EX("has")
+    x.define(EX("Rich"), x.all_of(EX("Dish"), x.at_least(has, 8)))
+    for dish, n_colours in (("Plain", 7), ("Varied", 8)):
+        fillers = [EX(f"{dish}{n}") for n in range(60)]
+        x.cls(EX(dish), EX("Dish"), *(x.some(has, filler) for filler in fillers))
+        for a, b in combinations(range(60), 2):
+            if (a - b) % n_colours and (b < 8 or draw.random() < 0.9):
+                x.add(fillers[a], v.DISJOINT_WITH, fillers[b])
+    assert_rows(classify_min_cardinality(x.ontology(spark)), [(EX("Varied"), EX("Rich"))])
+
+
 def test_answers_come_from_the_stored_hierarchy_alone(spark, data_dir, reasoner, store, tmp_path, monkeypatch):
     materialize_hierarchy(reasoner, str(tmp_path))
     monkeypatch.delattr(Reasoner, "__init__")
@@ -123,7 +198,7 @@ def test_existential_classification(spark, data_dir, store):
 def test_graph_questions_on_documents(spark, data_dir, documents, tmp_path):
     answers = ontology.ontology_query_run(spark, data_dir, str(tmp_path))
     assert_rows(answers, documents.graph_answers())
-    assert_rows(StoredTable.load(spark, f"{tmp_path}/hierarchy"), documents.taxonomy())
+    assert_rows(read_inferred(spark, str(tmp_path)).taxonomy, documents.taxonomy())
     hot_items = read_hierarchy(spark, str(tmp_path)).under(v.MENU("HotItem")).select("member")
     sound = documents.declared.difference(documents.unsatisfiable())
     assert_rows(hot_items, [(cls,) for cls in sound if v.MENU("HotItem") in documents.below[cls]])
