@@ -74,6 +74,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     * `n_lines` with a word, of which `n_dup_lines` equal an earlier one and `n_sentence_lines` end
       in a sentence mark;
     * `n_repeat_words`, the words in any three consecutive words that the text has more than once.
+
+    A text of any length is measured whole and must fit in a task.
     """
     bits = " + ".join(f"if({fails}, {mask([name])}L, 0L)" for name, fails in RULES.items())
     ledger = _measure(docs).withColumn("failure_bits", F.expr(bits))

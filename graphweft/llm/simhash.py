@@ -44,7 +44,8 @@ def near_duplicate_groups(
     """Return (doc_id, fingerprint, component_id) for every row, with the fingerprint in hex.
 
     Fingerprints link if they differ in at most `max_distance` bits, and `component_id` is the
-    smallest doc_id that links lead to. It is null only if all of those ids are.
+    smallest doc_id that links lead to. It is null only if all of those ids are. A text of any length is
+    hashed whole and must fit in a task.
     """
     return _with_leaders(docs, shingle_words, max_distance).selectExpr(
         "doc_id", "format_string('%016x', code) AS fingerprint", "leader.doc_id AS component_id"

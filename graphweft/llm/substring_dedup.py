@@ -41,7 +41,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     All occurrences go, in the same document too, and windows are judged on the input. Returns one
     (doc_id, n_words, n_removed, text, removed) per row: `text` joins the kept words by one space,
     and `removed` lists the removed spans by first word, counted from 0, and length. Null, empty and
-    short texts lose nothing. The copies of a repeated row repeat each other.
+    short texts lose nothing. The copies of a repeated row repeat each other. A text of any length is
+    searched whole and must fit in a task.
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")

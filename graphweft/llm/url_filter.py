@@ -4,6 +4,8 @@ A URL is expanded into the keys of all rules that could fit it. Those keys, over
 are the universe of a Bloom filter cascade, which every task can then ask with no risk of error.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def filter_urls(
     A rule fits its host and all subdomains if the URL's path starts with the rule's, which is empty,
     null or starts with a slash. The longest rule wins, then the longer host, then `block`. A URL
     that no rule fits, null included, gets a null rule and the `default`. A malformed rule fails
-    the job. If the cascade would exceed `max_cascade_bytes`, a join gives the same result.
+    the job. If the cascade would exceed `max_cascade_bytes`, a join gives the same result, with a warning.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}.")
@@ -40,6 +42,7 @@ def filter_urls(
     try:
         cascade = build_cascade(listed, universe, bits_per_key, max_cascade_bytes)
     except CascadeTooLarge:
+        warnings.warn(f"The cascade exceeds {max_cascade_bytes} bytes, so a join takes its place.", stacklevel=2)
         judged = skew_join(urls, _best_by_join(expanded, listed), ["host", "path"], "left")
     else:
         flagged = expanded.withColumn("is_listed", are_listed(cascade, F.col("candidates.key")))

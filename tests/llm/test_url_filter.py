@@ -35,8 +35,9 @@ def test_query_matches_plain_python(spark, corpus_dir, pages):
 
 
 @pytest.mark.parametrize("max_bytes", [0, 1 << 20])
-def test_the_join_for_oversized_lists_agrees_with_the_cascade(spark, cluttered, corpus_dir, max_bytes):
+def test_the_join_for_oversized_lists_agrees_with_the_cascade(spark, cluttered, corpus_dir, max_bytes, recwarn):
     result = filter_urls(cluttered("pages"), table(spark, RULES, queries.URL_RULES), max_cascade_bytes=max_bytes)
+    assert any("a join takes its place" in str(each.message) for each in recwarn) == (max_bytes == 0)
     assert_rows(result, brute_force.sql_rows(corpus_dir, queries_sql.URL_VERDICTS))
 
 
