@@ -3,10 +3,13 @@
 Three things keep the bitmaps small and the work even:
 
 * Someone who came on a single day can't be counted twice, and so needs no bit.
-* Those who came back are numbered from 1 for each object. A bitmap is therefore as long as the object has
+* Those who came back are numbered from 0 for each object. A bitmap is therefore as long as the object has
   such viewers, whatever their ids are.
 * A popular object's viewers are dealt into buckets, whose counts simply add up. Questions travel to the
   buckets, so no bitmap is ever shuffled once per question.
+
+A bitmap is an array of 64-bit words. Spark's own bitmap aggregates take 4 KB per group, where most objects
+need a single word.
 """
 
 from collections.abc import Sequence
@@ -18,19 +21,18 @@ from graphweft.operators.views.events import OBJECT, visit_days
 from graphweft.plans.frames import aggregate, skew_join, spread
 from graphweft.plans.scratch import materialize
 
-# So many views hold no more returning viewers than one of Spark's bitmaps has bits. A bucket that does
-# get more goes on to further pages.
 VIEWS_PER_BUCKET = 1 << 16
 
 _BUCKET = [*OBJECT, "bucket"]
-_PAGE = [*_BUCKET, "page"]
+_DAY = [*_BUCKET, "view_date"]
+_COUNTS = {"n_viewers": "count(*)", "n_first": "count_if(visit = 0)", "n_once": "count_if(number IS NULL)"}
 
 
 @dataclass(frozen=True)
 class ViewerBitmaps:
-    """`pages` has a map of `daily` counts and bitmaps per bucket; `popular` lists objects with several buckets."""
+    """Each of the `buckets` has a map of `daily` counts and bitmaps; `popular` lists the objects with several."""
 
-    pages: DataFrame
+    buckets: DataFrame
     popular: DataFrame
 
     @classmethod
@@ -41,38 +43,32 @@ class ViewerBitmaps:
         if objects is not None:
             viewers = skew_join(viewers, objects.select(*OBJECT).distinct(), OBJECT, "left_semi")
         number = f"row_number() OVER (PARTITION BY {', '.join(_BUCKET)} ORDER BY size(visits) DESC, user_id)"
-        visits = (
-            skew_join(viewers, popular, OBJECT, "left")
-            .selectExpr("*", "pmod(xxhash64(user_id), coalesce(n_buckets, 1)) AS bucket")
-            .selectExpr("*", f"if(size(visits) > 1, {number}, NULL) AS number")
-            .selectExpr(
-                *_BUCKET,
-                "bitmap_bucket_number(coalesce(number, 1)) AS page",
-                "bitmap_bit_position(number) AS bit",
-                "posexplode(visits) AS (visit, view_date)",
-            )
+        dealt = skew_join(viewers, popular, OBJECT, "left").selectExpr(
+            *viewers.columns, "pmod(xxhash64(user_id), coalesce(n_buckets, 1)) AS bucket"
         )
-        daily = aggregate(
-            visits,
-            [*_PAGE, "view_date"],
-            "count(*) AS n_viewers",
-            "count_if(visit = 0) AS n_first",
-            "count_if(bit IS NULL) AS n_once",
-            "substring(bitmap_construct_agg(bit), 1, INT(max(bit) DIV 8 + 1)) AS bitmap",
+        visits = (
+            spread(dealt, *_BUCKET)
+            .selectExpr("*", f"if(size(visits) > 1, {number} - 1, NULL) AS number")
+            .selectExpr("*", "coalesce(number DIV 64, 0) AS word", "posexplode(visits) AS (visit, view_date)")
         )
+        counts = (f"{count} AS {name}" for name, count in _COUNTS.items())
+        words = aggregate(visits, [*_DAY, "word"], *counts, "bit_or(shiftleft(1L, number % 64)) AS bits")
+        totals = (f"sum({name}) AS {name}" for name in _COUNTS)
+        days = aggregate(words, _DAY, *totals, "map_from_entries(collect_list(struct(word, bits))) AS words")
+        bitmap = "transform(sequence(0, array_max(map_keys(words))), word -> coalesce(words[word], 0)) AS bitmap"
         # A map has one entry per day, so the calendar bounds it.
-        entry = "struct(view_date, struct(n_viewers, n_first, n_once, bitmap))"
-        return cls(materialize(aggregate(daily, _PAGE, f"map_from_entries(collect_list({entry})) AS daily")), popular)
+        daily = f"map_from_entries(collect_list(struct(view_date, struct({', '.join(_COUNTS)}, {bitmap})))) AS daily"
+        return cls(materialize(aggregate(days, _BUCKET, daily)), popular)
 
     def daily_counts(self) -> DataFrame:
         """Per object and day with a view: its `n_viewers`, of whom `n_first` had never come before."""
-        days = self.pages.selectExpr(*OBJECT, "explode(daily) AS (view_date, day)")
+        days = self.buckets.selectExpr(*OBJECT, "explode(daily) AS (view_date, day)")
         return aggregate(days, [*OBJECT, "view_date"], "sum(day.n_viewers) AS n_viewers", "sum(day.n_first) AS n_first")
 
     def count(self, questions: DataFrame, by: Sequence[str]) -> DataFrame:
         """Count as `n_viewers` those who viewed each question's object on any of its distinct `days`.
 
-        The object and the `by` columns must tell the questions apart. One without a viewer gives no row.
+        The object and the `by` columns must tell the questions apart. One about an unknown object gives no row.
         """
         return aggregate(self.count_per_bucket(questions, by), [*OBJECT, *by], "sum(n_viewers) AS n_viewers")
 
@@ -81,12 +77,8 @@ class ViewerBitmaps:
         copies = skew_join(questions, self.popular, OBJECT, "left").selectExpr(
             *questions.columns, "explode(sequence(0L, coalesce(n_buckets, 1) - 1)) AS bucket"
         )
-        visited = (
-            spread(copies, *_BUCKET)
-            .join(self.pages, _BUCKET)
-            .selectExpr("*", "explode(days) AS asked_day")
-            .selectExpr(*_PAGE, *by, "daily[asked_day] AS day")
-            .where("day IS NOT NULL")
-        )
-        n_viewers = "sum(day.n_once) + bitmap_count(bitmap_or_agg(day.bitmap)) AS n_viewers"
-        return aggregate(visited, [*_PAGE, *by], n_viewers).drop("bucket", "page")
+        n_once = "aggregate(days, 0L, (n, day) -> n + coalesce(daily[day].n_once, 0))"
+        merged = "zip_with(seen, coalesce(daily[day].bitmap, array()), (a, b) -> coalesce(a, 0) | coalesce(b, 0))"
+        returning = f"aggregate(days, array(0L), (seen, day) -> {merged})"
+        n_viewers = f"aggregate({returning}, {n_once}, (n, word) -> n + bit_count(word)) AS n_viewers"
+        return spread(copies, *_BUCKET).join(self.buckets, _BUCKET).selectExpr(*OBJECT, *by, n_viewers)

@@ -62,7 +62,7 @@ def hot_object(spark, n_users):
     days = "transform(filter(sequence(0, 4), day -> getbit(id, day) = 1), day -> date_from_unix_date(day))"
     job = ["'job' AS object_label", "1L AS object_id"]
     viewed = spark.range(n_users).selectExpr(*job, "xxhash64(id) AS user_id", f"explode({days}) AS view_date")
-    expected = [(asked, sum(bool(n & asked) for n in range(n_users))) for asked in range(1, 32)]
+    expected = [(asked, sum(bool(n & asked) for n in range(n_users))) for asked in range(32)]
     return materialize(viewed), materialize(spark.range(32).selectExpr(*job, "id", f"{days} AS days")), expected
 
 
@@ -75,15 +75,15 @@ def test_a_hot_objects_questions_are_answered_in_several_tasks(spark, monkeypatc
         assert "Exchange" not in plan_text(counts).partition("Join")[0]
         loads = [n for _, n in rows(counts.groupBy(F.spark_partition_id()).count())]
         assert_rows(index.count(questions, ["id"]).select("id", "n_viewers"), expected)
-    assert sum(loads) == 31 * 50 and max(loads) < sum(loads) / 2
-    assert index.pages.selectExpr("inline(map_values(daily))").where("length(bitmap) > 16").isEmpty()
+    assert sum(loads) == 32 * 50 and max(loads) < sum(loads) / 2
+    assert index.buckets.selectExpr("inline(map_values(daily))").where("size(bitmap) > 2").isEmpty()
 
 
-def test_more_returning_viewers_than_a_bitmap_has_bits_with_any_ids(spark, monkeypatch):
+def test_bitmaps_of_many_words_for_viewers_with_any_ids(spark, monkeypatch):
     monkeypatch.setattr(bitmaps, "VIEWS_PER_BUCKET", 10**9)
     viewed, questions, expected = hot_object(spark, 50_000)
     index = bitmaps.ViewerBitmaps.of(viewed)
-    assert index.pages.count() == 2
+    assert index.buckets.count() == 1
     assert_rows(index.count(questions, ["id"]).select("id", "n_viewers"), expected)
 
 
