@@ -6,20 +6,18 @@ one shuffle by page when the table of revisits is too large for Spark to broadca
 
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from graphweft.filesystem import hadoop_path
-from graphweft.llm.warc_records import gzip_member, parse_records, render_record
+from graphweft.llm.warc_records import parse_records, render_record
+from graphweft.llm.warc_sink import require_finished, write_members
 from graphweft.llm.words import small_batches
 from graphweft.plans.frames import aggregate, skew_join, union_all
 from graphweft.plans.scratch import materialize, materialize_measured, temporary_tables
@@ -44,7 +42,6 @@ _BATCH_ROWS, _BATCH_BYTES = 5000, 4 << 20
 _IS_GZIP = "endswith(_metadata.file_name, '.gz')"
 # Spark cuts a stream into pieces at these letters. The parser puts them back, so payloads may hold them too.
 _CUT_AT = "WARC/1."
-_RENAMES_AT_ONCE = 16
 _RECORDS_PER_FILE = 20_000
 
 
@@ -74,6 +71,8 @@ def _write_captures(
     captures: DataFrame, path: str, min_bytes: int, records_per_file: int, date: datetime | None
 ) -> None:
     """Write (page, payload) rows; `page` holds what a record says about its capture, the id first."""
+    if records_per_file < 1:
+        raise ValueError("An archive holds at least one record.")
     spark = captures.sparkSession
     captures = captures.selectExpr(
         "*",
@@ -100,15 +99,18 @@ def _write_captures(
             revisits.selectExpr("*", "uuid() AS record_id", f"{response_id} AS original_id"),
             pad=True,
         )
-        _write_records(records, path, records_per_file, date or datetime.now(UTC))
+        stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+        write_members(records, partial(_render_batches, stamp), path, records_per_file)
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = False) -> DataFrame:
     """Read the response and revisit records under `path`.
 
     A `.gz` file of any size streams through its task record by record. Any other file is read in one
-    piece, because a split could start inside a payload that looks like a record.
+    piece, because a split could start inside a payload that looks like a record. Fails if `path` itself is a
+    folder that `write_archives` hasn't finished.
     """
+    require_finished(spark, path)
     schema = pa.unify_schemas([_RECORD, _BLOCK]) if with_payloads else _RECORD
     streamed = spark.read.text(path, lineSep=_CUT_AT, recursiveFileLookup=True).where(_IS_GZIP)
     whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(f"NOT {_IS_GZIP}")
@@ -173,32 +175,9 @@ def _as_uuid(md5: str) -> str:
     return f"regexp_replace({md5}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}})', '$1-$2-3$3-8$4-$5')"
 
 
-def _write_records(records: DataFrame, path: str, records_per_file: int, date: datetime) -> None:
-    """Write through Spark's text sink, which commits each task's files once whatever is retried."""
-    stamp = f"{date.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    members = records.mapInArrow(partial(_render_batches, stamp), "member BINARY")
-    writer = members.selectExpr("CAST(member AS STRING)").write.option("maxRecordsPerFile", records_per_file)
-    writer.text(path, compression="none", lineSep="\0")
-    filesystem, written = hadoop_path(records.sparkSession, path)
-
-    def name_as_archive(status: Any) -> None:
-        stem, _, extension = status.getPath().getName().rpartition(".")
-        if extension == "txt" and not filesystem.rename(status.getPath(), written.suffix(f"/{stem}.warc.gz")):
-            raise OSError(f"Could not rename {stem}.txt in {path}.")
-
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(name_as_archive, filesystem.listStatus(written)))
-
-
-def _render_batches(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave off each member's last byte, a zero, which the sink puts back as the line separator.
-
-    That byte is the highest of the record's length. Where it isn't zero, an empty member follows.
-    """
+def _render_batches(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
     for batch in small_batches(batches, "payload"):
-        members = (render_record(record, date) for record in batch.to_pylist())
-        lines = [(member + gzip_member(b"") if member[-1] else member)[:-1] for member in members]
-        yield pa.record_batch({"member": pa.array(lines, pa.binary())})
+        yield [render_record(record, date) for record in batch.to_pylist()]
 
 
 def _parse_files(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

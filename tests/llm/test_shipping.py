@@ -17,6 +17,7 @@ from graphweft.llm import (
     substring_dedup,
     toxicity,
     warc,
+    warc_sink,
 )
 
 
@@ -44,6 +45,10 @@ def test_task_code_is_self_contained():
         toxicity._score_batches,
         warc._render_batches,
         warc._parse_files,
+        warc_sink._probe,
+        warc_sink._write_drafts,
+        warc_sink._publish,
+        warc_sink._as_lines,
     ]
     load = "import pickle, sys; sys.modules['graphweft'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
