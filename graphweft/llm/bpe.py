@@ -45,15 +45,14 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _encode_batches(
     vocabulary: Vocabulary, round_trip: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Encode each distinct text of a batch once, since a mix puts the repeats of a document next to each other."""
     encoder = Encoder(vocabulary)
     for batch in small_batches(batches, "text"):
-        packed = [encoder.encode((text or b"").decode(errors="replace")) for text in batch["text"].to_pylist()]
-        columns = {
-            "doc_id": batch["doc_id"],
-            "n_tokens": [len(ids) // ID_BYTES for ids in packed],
-            "token_ids": packed,
-        }
-        yield pa.record_batch(columns | {"decoded": vocabulary.decode(packed)} if round_trip else columns)
+        texts = batch["text"].fill_null(b"").dictionary_encode()
+        packed = [encoder.encode(text.decode(errors="replace")) for text in texts.dictionary.to_pylist()]
+        columns = {"n_tokens": [len(ids) // ID_BYTES for ids in packed], "token_ids": packed}
+        distinct = pa.record_batch(columns | {"decoded": vocabulary.decode(packed)} if round_trip else columns)
+        yield distinct.take(texts.indices).add_column(0, "doc_id", batch["doc_id"])
 
 
 def _decode_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

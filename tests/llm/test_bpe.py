@@ -6,6 +6,7 @@ import random
 import struct
 import sys
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -59,6 +60,19 @@ def test_round_trip_of_odd_rows(spark, cluttered, documents, vocabulary):
     assert_rows(bpe.decode_documents(nothing, vocabulary), [(1, "")])
 
 
+def test_a_repeated_text_is_encoded_once_and_answered_for_every_row(vocabulary, library, monkeypatch):
+    encoded, encode = [], Encoder.encode
+    monkeypatch.setattr(Encoder, "encode", lambda self, text: encoded.append(text) or encode(self, text))
+    ids, texts = [1, 1, 2, None, 3, 4], ["once more", "once more", None, "other", "", "once more"]
+    batch = pa.record_batch({"doc_id": ids, "text": pa.array(texts).cast(pa.binary())})
+    (result,) = bpe._encode_batches(vocabulary, True, [batch])
+
+    tokens = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [(doc_id, len(own), pack(own), text or "") for doc_id, own, text in zip(ids, tokens, texts)]
+    assert [tuple(row.values()) for row in result.to_pylist()] == expected
+    assert encoded == ["once more", "", "other"]
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
