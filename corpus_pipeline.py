@@ -9,15 +9,32 @@ of any length is processed whole and must fit in a task.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.llm import mixing, queries, simhash, toxicity
+from graphweft.llm.memory import release_unused_memory
 from graphweft.llm.tables import read_corpus_table
 from graphweft.plans.scratch import release_scratch, scratch_path, temporary_tables
 from graphweft.session import get_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _starting_lean(stage: Stage) -> Stage:
+    """Make a stage first release the memory that the hundreds of plans before it have left on Spark's driver."""
+
+    @wraps(stage)
+    def lean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_unused_memory(spark)
+        return stage(spark, docs, sf_dir)
+
+    return lean
+
+
+@_starting_lean
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on the labelled documents in `sf_dir`.
 
@@ -26,16 +43,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
+@_starting_lean
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row: the longest, then the smallest id."""
     return queries.streamed_copies(docs).survivors()
 
 
+@_starting_lean
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose fingerprints are linked, keep one row: that of the smallest id."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@_starting_lean
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, under their own ids, to bring each source to its target.
 
@@ -44,6 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs, queries.training_mix(docs))
 
 
+@_starting_lean
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return (doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids) for every row, repeats included."""
     return queries.tokenized(docs)
