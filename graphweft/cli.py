@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.jobs import graph_answers, logs, ontologies, recommendations, reports
 from graphweft.jobs.view_graph import GraphStore
+from graphweft.jobs.viewer_index import ViewerIndex
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.graph import vertices_where
 from graphweft.plans.frames import empty_table, names_table
@@ -148,6 +149,13 @@ def answer_requests(spark: SparkSession, args: Arguments) -> DataFrame:
     return graph_answers.answer_requests(GraphStore(spark, args.store), requests)
 
 
+def index_viewers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Build or refresh a stored graph's viewer bitmaps, and count the rows written."""
+    index = ViewerIndex(GraphStore(spark, args.store))
+    added = index.refresh()
+    return (index.compact() if args.compact else added).groupBy("object_label", "sign").count()
+
+
 def find_relatives(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the descendants or ancestors of classes from a stored inferred hierarchy."""
     lookups = _read(spark, args.lookups, "ontology_lookups").select("lookup_kind", "term")
@@ -221,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_request(add(recommend, "store"))
     _add_question(add(ask_graph, "store", "kind", "label"))
     add(answer_requests, "store", "requests")
+    add(index_viewers, "store").add_argument("--compact", action="store_true", help="fold all layers into one")
     _add_lookups(add(find_relatives, "store"))
 
     for command in (load_ontology, merge_ontology, refresh_hierarchy, query_ontology, catalog_report):

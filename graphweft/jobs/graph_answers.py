@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from graphweft.functions.calendar import day_set, timestamp_to_date, week_start
 from graphweft.jobs import recommendations
 from graphweft.jobs.view_graph import GraphStore
+from graphweft.jobs.viewer_index import ViewerIndex
 from graphweft.operators.views import charts, lookups
 from graphweft.plans.frames import empty_table, together, union_all
 from graphweft.plans.ranking import rank_all
@@ -37,9 +39,10 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
     A count, or a yes or no as 1 or 0, is one row of rank 0. A list has a row per object, ranked from 1,
     whose answer is its number of viewers, its score, or null for `viewed_by`. Unknown kinds get no
     rows. Questions about days read only the stored weeks that hold those days, and questions about few
-    objects or users only the pages that hold their ids.
+    objects or users only the pages that hold their ids. If the graph has a `ViewerIndex`, questions about
+    lists of days are answered from that.
     """
-    graph, audience = store.read(), store.read_audience()
+    index, graph, audience = ViewerIndex(store), store.read(), store.read_audience()
 
     def views_on(asked: DataFrame, day: Column) -> DataFrame:
         # The list of weeks is bounded by the calendar.
@@ -53,6 +56,15 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
         of_seeds = narrowed(graph.views, asked, "object_id")
         return audience if of_seeds is graph.views else narrowed(audience, of_seeds, "user_id")
 
+    def count_by_dates(asked: DataFrame) -> DataFrame:
+        of_asked = partial(narrowed, asked=asked, column="object_id")
+        views = index.read(of_asked) if index.exists() else own_views_on(asked, listed_days)
+        return _single(lookups.count_viewers_by_dates(asked, views), "n_viewers")
+
+    def most_viewed(asked: DataFrame) -> DataFrame:
+        views = index.read() if index.exists() else views_on(asked, listed_days)
+        return _listed(charts.most_viewed_by_dates(asked, views, graph.visible), "n_viewers")
+
     def viewed_by(asked: DataFrame) -> DataFrame:
         objects = lookups.viewed_by(asked, narrowed(audience, asked, "user_id"), graph.hidden)
         return _listed(rank_all(objects, ["request_id"], ["object_id"]), "NULL")
@@ -62,9 +74,7 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
         "count_views": lambda asked: _single(
             lookups.count_viewers(asked, narrowed(graph.views, asked, "object_id")), "n_viewers"
         ),
-        "count_by_dates": lambda asked: _single(
-            lookups.count_viewers_by_dates(asked, own_views_on(asked, listed_days)), "n_viewers"
-        ),
+        "count_by_dates": count_by_dates,
         "count_week": lambda asked: _single(
             lookups.count_viewers_week(asked, own_views_on(asked, day_asked), store.zone), "n_viewers"
         ),
@@ -72,9 +82,7 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
             lookups.is_viewed_by_user(asked, narrowed(audience, asked, "user_id")), "viewed"
         ),
         "is_hidden": lambda asked: _single(lookups.is_hidden(asked, graph.hidden), "hidden"),
-        "most_viewed": lambda asked: _listed(
-            charts.most_viewed_by_dates(asked, views_on(asked, listed_days), graph.visible), "n_viewers"
-        ),
+        "most_viewed": most_viewed,
         "recommend": lambda asked: _listed(
             recommendations.answer_requests(asked, around_seeds(asked), graph.hidden), "score"
         ),

@@ -22,7 +22,7 @@ _LINK_SCHEMA = "object_label STRING, object_id BIGINT, user_id BIGINT"
 _VIEW_SCHEMA = f"{_LINK_SCHEMA}, view_date DATE, version BIGINT, week_start DATE"
 
 
-class _ByObject(StoredTable):
+class ByObject(StoredTable):
     """A table laid out so that a filter on the first column of its `order` reads few pages.
 
     Files hold ranges of that order, which split a hot id too. Page statistics then narrow a search within
@@ -44,7 +44,7 @@ class _ByObject(StoredTable):
         super()._write(rows.orderBy(*self.partition_by, *self.order), log)
 
 
-class _ByUser(_ByObject, DistinctTable):
+class _ByUser(ByObject, DistinctTable):
     order = ("user_id", "object_label", "object_id")
 
 
@@ -57,9 +57,9 @@ class GraphStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, zone: str = "UTC"):
-        self.spark, self.zone = spark, zone
+        self.spark, self.path, self.zone = spark, path, zone
         self.vertices = DistinctTable(spark, f"{path}/vertices", _VERTEX_SCHEMA)
-        self.views = _ByObject(spark, f"{path}/view_edges", _VIEW_SCHEMA, ["week_start"])
+        self.views = ByObject(spark, f"{path}/view_edges", _VIEW_SCHEMA, ["week_start"])
         self.audience = _ByUser(spark, f"{path}/audience", _LINK_SCHEMA)
         self.status = KeyedTable(spark, f"{path}/object_status", STATUS_SCHEMA, OBJECT)
         self.rejected_views = quarantine(spark, f"{path}/rejected_views", "view_events", DistinctTable)

@@ -10,18 +10,26 @@ Three things keep the bitmaps small and the work even:
 
 A bitmap is an array of 64-bit words. Spark's own bitmap aggregates take 4 KB per group, where most objects
 need a single word.
+
+Since counts add up over viewers, they can also be taken away. New views therefore change no bitmap: they add a
+*layer* with their viewers' earlier visits and the `sign` -1, and another with all their visits and the sign +1.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from graphweft.operators.views.events import OBJECT, visit_days
-from graphweft.plans.frames import aggregate, skew_join, spread
+from graphweft.operators.views.events import LINK, OBJECT, VIEW, visit_days
+from graphweft.plans.frames import aggregate, skew_join, spread, together, union_all
 from graphweft.plans.scratch import materialize
 
 VIEWS_PER_BUCKET = 1 << 16
+LAYER_SCHEMA = (
+    "object_id BIGINT, object_label STRING, bucket BIGINT, sign INT, "
+    "daily MAP<DATE, STRUCT<n_viewers: BIGINT, n_first: BIGINT, n_once: BIGINT, bitmap: ARRAY<BIGINT>>>"
+)
 
 _BUCKET = [*OBJECT, "bucket"]
 _DAY = [*_BUCKET, "view_date"]
@@ -36,8 +44,15 @@ class ViewerBitmaps:
     popular: DataFrame
 
     @classmethod
-    def of(cls, views: DataFrame, objects: DataFrame | None = None) -> "ViewerBitmaps":
-        """Index the views of all objects, or of those that occur in `objects`."""
+    def from_layers(cls, layers: DataFrame) -> "ViewerBitmaps":
+        """Use rows of `buckets` as they were stored; the layers may have dealt an object's viewers differently."""
+        return cls(layers, materialize(aggregate(layers.where("bucket > 0"), OBJECT, "max(bucket) + 1 AS n_buckets")))
+
+    @classmethod
+    def of(cls, views: "DataFrame | ViewerBitmaps", objects: DataFrame | None = None) -> "ViewerBitmaps":
+        """Index the views of all objects, or of those that occur in `objects`, unless they are indexed already."""
+        if isinstance(views, ViewerBitmaps):
+            return views
         sizes = aggregate(views, OBJECT, f"ceil(count(*) / {VIEWS_PER_BUCKET}) AS n_buckets")
         popular, viewers = materialize(sizes.where("n_buckets > 1")), visit_days(views)
         if objects is not None:
@@ -58,12 +73,13 @@ class ViewerBitmaps:
         bitmap = "transform(sequence(0, array_max(map_keys(words))), word -> coalesce(words[word], 0)) AS bitmap"
         # A map has one entry per day, so the calendar bounds it.
         daily = f"map_from_entries(collect_list(struct(view_date, struct({', '.join(_COUNTS)}, {bitmap})))) AS daily"
-        return cls(materialize(aggregate(days, _BUCKET, daily)), popular)
+        return cls(materialize(aggregate(days, _BUCKET, daily).withColumn("sign", F.lit(1))), popular)
 
     def daily_counts(self) -> DataFrame:
         """Per object and day with a view: its `n_viewers`, of whom `n_first` had never come before."""
-        days = self.buckets.selectExpr(*OBJECT, "explode(daily) AS (view_date, day)")
-        return aggregate(days, [*OBJECT, "view_date"], "sum(day.n_viewers) AS n_viewers", "sum(day.n_first) AS n_first")
+        days = self.buckets.selectExpr(*OBJECT, "sign", "explode(daily) AS (view_date, day)")
+        totals = (f"sum(sign * day.{name}) AS {name}" for name in ("n_viewers", "n_first"))
+        return aggregate(days, [*OBJECT, "view_date"], *totals)
 
     def count(self, questions: DataFrame, by: Sequence[str]) -> DataFrame:
         """Count as `n_viewers` those who viewed each question's object on any of its distinct `days`.
@@ -80,5 +96,15 @@ class ViewerBitmaps:
         n_once = "aggregate(days, 0L, (n, day) -> n + coalesce(daily[day].n_once, 0))"
         merged = "zip_with(seen, coalesce(daily[day].bitmap, array()), (a, b) -> coalesce(a, 0) | coalesce(b, 0))"
         returning = f"aggregate(days, array(0L), (seen, day) -> {merged})"
-        n_viewers = f"aggregate({returning}, {n_once}, (n, word) -> n + bit_count(word)) AS n_viewers"
+        n_viewers = f"sign * aggregate({returning}, {n_once}, (n, word) -> n + bit_count(word)) AS n_viewers"
         return spread(copies, *_BUCKET).join(self.buckets, _BUCKET).selectExpr(*OBJECT, *by, n_viewers)
+
+
+def correcting_layers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows to add to the `buckets` of the `old` views so that they count the `new` ones too."""
+    new = materialize(new.select(*VIEW))
+    earlier = materialize(old.join(new, LINK, "left_semi").select(*VIEW))
+    before, after = together(
+        new.sparkSession, lambda: ViewerBitmaps.of(earlier), lambda: ViewerBitmaps.of(union_all(earlier, new))
+    )
+    return union_all(before.buckets.withColumn("sign", F.lit(-1)), after.buckets)

@@ -49,7 +49,7 @@ def weekly_top_objects(views: DataFrame, hidden: DataFrame, k: int = DEFAULT_PAG
     )
 
 
-def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFrame) -> DataFrame:
+def most_viewed_by_dates(requests: DataFrame, views: DataFrame | ViewerBitmaps, visible: DataFrame) -> DataFrame:
     """Rank the visible objects of each request's label by distinct viewers on its `dates`.
 
     Returns (request_id, rank, object_id, n_viewers) up to `page_size`; objects without a viewer
@@ -64,7 +64,7 @@ def most_viewed_by_dates(requests: DataFrame, views: DataFrame, visible: DataFra
     ).where("page_size > 0")
     distinct_charts = aggregate(asked, ["object_label", "days"], "max(page_size) AS depth")
     (charts, k), bitmaps, visible = together(
-        views.sparkSession,
+        requests.sparkSession,
         lambda: materialize_measured(
             distinct_charts.selectExpr("monotonically_increasing_id() AS chart", "*"),
             "coalesce(max(depth), 1)",

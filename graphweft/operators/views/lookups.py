@@ -57,7 +57,7 @@ def count_viewers_week(requests: DataFrame, views: DataFrame, zone: str = "UTC")
     )
 
 
-def count_viewers_by_dates(requests: DataFrame, views: DataFrame) -> DataFrame:
+def count_viewers_by_dates(requests: DataFrame, views: DataFrame | ViewerBitmaps) -> DataFrame:
     """Count the distinct users who viewed each request's object on any of its `dates`.
 
     Equal questions are answered once, from the days' bitmaps and not from single viewers.

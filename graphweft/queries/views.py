@@ -11,6 +11,7 @@ from graphweft.functions.uids import VIEW_EDGE, entity_id
 from graphweft.jobs import graph_answers
 from graphweft.jobs.recommendations import RecommendationTable, answer_requests, prepare
 from graphweft.jobs.view_graph import GraphStore
+from graphweft.jobs.viewer_index import ViewerIndex
 from graphweft.operators.views import charts, events, lookups, reach, replay, similarity, walks
 from graphweft.operators.views import recommend as coviews
 from graphweft.operators.views.events import LINK, VIEW, audience_of
@@ -47,6 +48,21 @@ def stored_graph_answers(spark: SparkSession, data_dir: str, store_path: str | N
     return graph_answers.answer_requests(store, read_table(spark, data_dir, "graph_requests"))
 
 
+def indexed_date_answers(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, store_path: str | None = None
+) -> DataFrame:
+    """Refresh a graph's viewer bitmaps after each of two loads, then answer the requests about lists of days.
+
+    The counts and charts have the columns of `stored_graph_answers`, and are found without reading any view.
+    """
+    store = GraphStore(spark, store_path or scratch_path(spark, "graph"))
+    for batch in _two_loads(spark, data_dir, cutoff):
+        store.merge(*batch)
+        ViewerIndex(store).refresh()
+    requests = lookups.of_kind(read_table(spark, data_dir, "graph_requests"), "count_by_dates", "most_viewed")
+    return graph_answers.answer_requests(store, requests)
+
+
 def upsert_vertices(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, store_path: str | None = None
 ) -> DataFrame:

@@ -313,3 +313,5 @@ UNION ALL SELECT request_id, 'is_hidden', 0, NULL, hidden::BIGINT FROM ({IS_HIDD
 UNION ALL
 SELECT request_id, 'viewed_by', row_number() OVER (PARTITION BY request_id ORDER BY object_id), object_id, NULL
 FROM ({VIEWED_BY})"""
+
+DATE_LIST_ANSWERS = f"SELECT * FROM ({MIXED_ANSWERS}) WHERE request_kind IN ('count_by_dates', 'most_viewed')"

@@ -32,6 +32,7 @@ SQL = {
     logs.log_session_durations: logs_sql.SESSION_DURATIONS,
     logs.log_message_templates: logs_sql.MESSAGE_TEMPLATES,
     views.stored_graph_answers: views_sql.MIXED_ANSWERS,
+    views.indexed_date_answers: views_sql.DATE_LIST_ANSWERS,
     views.view_graph_load: views_sql.GRAPH_EDGES,
     views.upsert_vertices: views_sql.VERTICES_BY_LOAD,
     views.rejected_events: views_sql.REJECTED_EVENTS,
