@@ -1,4 +1,4 @@
-"""The two standard reports on a menu ontology, each one table of answers."""
+"""Questions that graph patterns answer, and the two standard reports on a menu ontology."""
 
 from functools import partial
 
@@ -11,10 +11,25 @@ from graphweft.operators.ontology.catalog import Catalog
 from graphweft.operators.ontology.hierarchy import Hierarchy
 from graphweft.operators.ontology.model import Ontology
 from graphweft.operators.ontology.patterns import match_patterns
-from graphweft.plans.frames import names_table, together, union_all
+from graphweft.plans.frames import aggregate, names_table, skew_join, together, union_all
 from graphweft.plans.scratch import materialize
 
 
+def redundant_statements(ontology: Ontology) -> DataFrame:
+    """The stated (s, p, o) that two other statements imply, because p is transitive.
+
+    That holds for subclass, subproperty and all properties declared so. `n_via` counts the nodes that lead
+    from s to o in two steps, and `via` is the least of them. Literals and links from a node to itself take no
+    part. Each row is judged alone: on a cycle, statements may imply each other, and not all of them can go.
+    """
+    built_in = names_table(ontology.spark, "p", v.SUBCLASS_OF, v.SUBPROPERTY_OF)
+    transitive = union_all(built_in, ontology.typed(v.TRANSITIVE, name="p"))
+    links = ontology.triples.where("o_kind != 'literal' AND s != o")
+    steps = materialize(skew_join(links, transitive, ["p"], "left_semi"))
+    triangles = match_patterns(steps, [("?s", "?p", "?o"), ("?s", "?p", "?via"), ("?via", "?p", "?o")])
+    return aggregate(triangles, ["s", "p", "o"], "min(via) AS via", "count(DISTINCT via) AS n_via")
+
+
 def classes_with_restriction(ontology: Ontology, prop: str, category: str | None = None) -> DataFrame:
     """Every `cls` that states a restriction on `prop`, of any kind.
 

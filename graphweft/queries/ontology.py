@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphweft import vocabulary as v
 from graphweft.functions.iris import BLANK_PREFIX
 from graphweft.jobs import ontologies
-from graphweft.operators.ontology import axioms, lists, lookups, patterns
+from graphweft.operators.ontology import axioms, lists, lookups, patterns, questions
 from graphweft.operators.ontology.model import Ontology
 from graphweft.plans.frames import union_all
 from graphweft.plans.scratch import scratch_path
@@ -157,3 +157,8 @@ def match_patterns(
 ) -> DataFrame:
     """The solutions of a conjunction of triple patterns over the store."""
     return patterns.match_patterns(read_ontology(spark, data_dir).triples, where, select, distinct)
+
+
+def redundant_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that an editor could drop, since two others imply each of them by transitivity."""
+    return questions.redundant_statements(read_ontology(spark, data_dir))

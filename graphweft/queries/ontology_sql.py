@@ -176,3 +176,18 @@ JOIN links e ON e.s = a.o AND e.p = '{OWL}someValuesFrom'
 JOIN links f ON f.s = e.o AND f.p = '{RDFS}subClassOf'
 JOIN links g ON g.s = f.o AND g.p = '{RDF}type' AND g.o = '{OWL}Class'
 WHERE a.p = '{RDFS}subClassOf'"""
+
+REDUNDANT_STATEMENTS = f"""
+WITH {SHARED},
+hops AS (
+    SELECT DISTINCT s, p, o FROM links
+    WHERE s != o AND (
+        p IN ('{RDFS}subClassOf', '{RDFS}subPropertyOf')
+        OR p IN (SELECT s FROM types WHERE o = '{OWL}TransitiveProperty')
+    )
+)
+SELECT direct.s, direct.p, direct.o, min(a.o) AS via, count(*) AS n_via
+FROM hops direct
+JOIN hops a ON a.s = direct.s AND a.p = direct.p
+JOIN hops b ON b.s = a.o AND b.p = direct.p AND b.o = direct.o
+GROUP BY ALL"""

@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from graphweft import vocabulary as v
 from graphweft.operators.ontology import lookups
 from graphweft.operators.ontology import patterns as matching
 from graphweft.operators.ontology.patterns import Literal, match_patterns
+from graphweft.operators.ontology.questions import redundant_statements
 from graphweft.queries import ontology, ontology_sql
 from tests.owl import Axioms
 from tests.support import assert_matches_sql, assert_rows
@@ -88,6 +90,26 @@ def test_a_chain_through_a_hot_node_is_reduced_before_it_is_joined(spark, joins)
     assert max(each.count() for each in joins) == 2000
 
 
+def test_only_two_steps_of_one_transitive_property_make_a_statement_redundant(spark):
+    x = Axioms()
+    for p in (x.prop("in", v.TRANSITIVE), x.prop("near"), v.SUBPROPERTY_OF):
+        x.add("a", p, "a", "b", "c", "d", "d", "e", Literal("f"))
+        x.add("b", p, "d", Literal("f"))
+        x.add("c", p, "d")
+    x.add("b", v.SUBCLASS_OF, "e")
+    assert_rows(redundant_statements(x.ontology(spark)), [("a", p, "d", "b", 2) for p in ("in", v.SUBPROPERTY_OF)])
+    assert redundant_statements(Axioms().ontology(spark)).isEmpty()
+
+
+def test_a_class_with_many_children_and_parents_is_not_multiplied_out(spark, joins):
+    x = Axioms()
+    for n in range(2000):
+        x.add(f"child{n}", v.SUBCLASS_OF, x.add("hub", v.SUBCLASS_OF, f"parent{n}"), f"parent{2 * n}")
+    expected = [(f"child{n}", v.SUBCLASS_OF, f"parent{2 * n}", "hub", 1) for n in range(1000)]
+    assert_rows(redundant_statements(x.ontology(spark)), expected)
+    assert max(each.count() for each in joins) < 2 * len(x.rows)
+
+
 def test_many_search_patterns_go_through_the_index(spark, data_dir, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_INLINE_PATTERNS", 2)
     assert_matches_sql(ontology.search_iri(spark, data_dir), data_dir, ontology_sql.MATCHING_IRIS)

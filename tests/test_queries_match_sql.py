@@ -69,6 +69,7 @@ SQL = {
     ontology.describe_subject: ontology_sql.DESCRIPTIONS,
     ontology.direct_relatives: ontology_sql.DIRECT_RELATIVES,
     ontology.match_patterns: ontology_sql.PART_PATTERN_SOLUTIONS,
+    ontology.redundant_statements: ontology_sql.REDUNDANT_STATEMENTS,
     ontology.subclass_edges: ontology_sql.SUBCLASS_EDGES,
     ontology.class_descendants: ontology_sql.SUBCLASS_CLOSURE,
     ontology.inherit_restrictions: ontology_sql.INHERITED_RESTRICTIONS,
