@@ -1,13 +1,14 @@
 """Helpers for comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,6 +79,19 @@ def rows_scanned(query: DataFrame) -> int:
     return query._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def record_calls(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, measure: Callable) -> list:
+    """A list that gets, for every call of a function, the `measure` of its arguments followed by its result."""
+    calls, function = [], getattr(owner, name)
+
+    def recorded(*given: object) -> object:
+        result = function(*given)
+        calls.append(measure(*given, result))
+        return result
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
 @contextmanager
 def unreadable(folder: Path) -> Iterator[None]:
     """Spoil the Parquet files under a folder for the length of a `with` block, so that reading any fails."""
