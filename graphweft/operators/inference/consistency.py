@@ -39,11 +39,12 @@ def inconsistent_individuals(ontology: Ontology, max_passes: int = MAX_PASSES) -
         lambda: materialize(unsatisfiable_classes(ontology).selectExpr("cls AS name")),
     )
     encoded = derivation.encoded
-    individuals, sides = individual_nodes(encoded), encoded.table("opposed", "group_id", "sup", "member")
+    individuals, sides = individual_nodes(encoded), materialize(encoded.table("opposed", "group_id", "sup", "member"))
     # Equal expressions share a node, but still count as different members of a group.
     named = skew_join(derivation.pairs, sides.select("sup", "member").distinct(), ["sup"])
     under = materialize(named.selectExpr("sub", "member AS sup"))
-    members, doomed = sides.select("group_id", "member"), encoded.nodes.join(broken, "name").selectExpr("id AS sup")
+    members = sides.select("group_id", "member")
+    doomed = materialize(encoded.nodes.join(broken, "name").selectExpr("id AS sup"))
     reasons = {
         "disjoint": clashes(under.join(individuals, "sub", "left_semi"), ["sub"], members),
         "unsatisfiable": skew_join(derivation.pairs, doomed, ["sup"], "left_semi"),
@@ -118,10 +119,13 @@ def _cases(derivation: Derivation) -> DataFrame:
     """The (node, choice, operand) of each union that a filler or an operand is below.
 
     A union is left out where the node is below one of its operands, since that alone then decides.
+    That is looked up by union and operand together, because one class may be an operand of most unions.
     """
     encoded, pairs = derivation.encoded, derivation.pairs
     unions = encoded.table("or", "choice", "operand")
     nodes = encoded.rows.where("kind IN ('only', 'or')").selectExpr("b AS node").distinct()
     above = materialize(pairs.selectExpr("sub AS node", "sup AS choice").join(nodes, "node", "left_semi"))
-    decided = skew_join(above.withColumnRenamed("choice", "operand"), unions, ["operand"]).select("node", "choice")
-    return materialize(skew_join(above.join(decided.distinct(), ["node", "choice"], "left_anti"), unions, ["choice"]))
+    choices = materialize(skew_join(above, unions.select("choice").distinct(), ["choice"], "left_semi"))
+    operands = skew_join(above.toDF("node", "operand"), unions.select("operand").distinct(), ["operand"], "left_semi")
+    decided = skew_join(choices, operands, ["node"]).join(unions, ["choice", "operand"], "left_semi")
+    return materialize(skew_join(choices.join(decided, ["node", "choice"], "left_anti"), unions, ["choice"]))

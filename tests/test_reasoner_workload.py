@@ -1,7 +1,7 @@
 """The reasoners do no more work than their answers need."""
 
 from graphweft import vocabulary as v
-from graphweft.operators.inference import extended
+from graphweft.operators.inference import consistency, extended
 from tests.owl import EX, Axioms
 from tests.support import assert_rows, record_calls, rows
 
@@ -22,3 +22,16 @@ def test_only_classes_with_new_evidence_are_checked_for_contradictions_again(spa
     assert_rows(broken.select("cls", "other"), [(EX("PlainSalad"), v.NOTHING), (EX("Canteen"), v.NOTHING)])
     first, *later = n_checked
     assert first > 100 and later and max(later) < 20
+
+
+def test_an_operand_of_many_unions_is_not_multiplied_by_its_subclasses(spark, monkeypatch):
+    x, n_diets = Axioms(), 100
+    eats = x.prop(EX("eats"))
+    x.group(EX("Meat"), EX("Leaf"))
+    for n in range(n_diets):
+        x.cls(EX(f"Diet{n}"), x.only(eats, x.any_of(EX("Leaf"), x.cls(EX(f"Herb{n}"), EX("Leaf")))))
+    x.add(x.add(EX("cheat"), v.TYPE, EX("Diet0")), eats, x.add(EX("steak"), v.TYPE, EX("Meat")))
+
+    joined = record_calls(monkeypatch, consistency, "skew_join", lambda *call: call[-1].count())
+    assert_rows(consistency.inconsistent_individuals(x.ontology(spark)), [(EX("cheat"), "only")])
+    assert max(joined) < 10 * n_diets
