@@ -24,7 +24,7 @@ def classify_existential(ontology: Ontology) -> DataFrame:
     form = NormalForm(expressions.where("kind IN ('and', 'some', 'value')"), definitions.select("o"))
 
     owners = ontology.links(v.SUBCLASS_OF).where(is_named("s")).selectExpr("s AS cls", "o AS node")
-    usable = form.operands.where(
+    usable = form.occurrences.where(
         f"kind = 'value' OR (kind = 'some' AND NOT startswith(operand, '{BLANK_PREFIX}'))"
     )
     held = ontology.classes.inherit(owners.join(usable, "node").select("cls", "kind", "prop", "operand"))

@@ -1,7 +1,7 @@
 """The reasoners do no more work than their answers need."""
 
 from graphweft import vocabulary as v
-from graphweft.operators.inference import consistency, extended
+from graphweft.operators.inference import consistency, extended, subsumption
 from tests.owl import EX, Axioms
 from tests.support import assert_rows, record_calls, rows
 
@@ -35,3 +35,14 @@ def test_an_operand_of_many_unions_is_not_multiplied_by_its_subclasses(spark, mo
     joined = record_calls(monkeypatch, consistency, "skew_join", lambda *call: call[-1].count())
     assert_rows(consistency.inconsistent_individuals(x.ontology(spark)), [(EX("cheat"), "only")])
     assert max(joined) < 10 * n_diets
+
+
+def test_a_restriction_that_many_classes_repeat_gets_its_axioms_once(spark):
+    x = Axioms()
+    x.define(EX("Fishy"), x.some(EX("has"), EX("Fish")))
+    for n in range(50):
+        x.cls(EX(f"Dish{n}"), x.some(EX("has"), EX("Fish")), x.any_of(EX("Hot"), EX("Cold"), *[EX("Hot")] * (n % 2)))
+    ontology = x.ontology(spark)
+    form = subsumption.core_form(ontology, ontology.typed(v.FUNCTIONAL, name="prop"))
+    expected = [("some", EX("Fish"), True), ("or", EX("Hot"), False), ("or", EX("Cold"), False)]
+    assert_rows(form.operands.select("kind", "operand", "is_goal"), expected)
