@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.events import LINK, OBJECT, VIEWER
+from graphweft.operators.views.offers import best_unseen, pack
 from graphweft.operators.views.recommend import SEED, recommend_all
-from graphweft.plans.frames import aggregate, skew_join, spread, together, union_all, with_group_total
-from graphweft.plans.ranking import rank_all, top_k
+from graphweft.plans.frames import aggregate, skew_join, together, union_all, with_group_total
+from graphweft.plans.ranking import rank_all
 from graphweft.plans.scratch import materialize
 from graphweft.sources.stored import StoredTable
 
@@ -62,38 +63,34 @@ class NeighbourModel:
 
     def recommend(self, audience: DataFrame, k: int = DEFAULT_PAGE_SIZE) -> DataFrame:
         """Give each user `k` objects they haven't viewed, or all if there are fewer."""
-        seeds = spread(audience.selectExpr(*VIEWER, "object_id AS seed_id"), *VIEWER, "seed_id")
-        votes = seeds.join(self.neighbours, SEED)
-        evidence = union_all(
-            votes.selectExpr(*LINK, "weight", "false AS seen"),
-            self._popular_offers(audience, k).selectExpr(*LINK, "0D AS weight", "false AS seen"),
-            audience.selectExpr(*LINK, "0D AS weight", "true AS seen"),
-        )
         # Decimal sums don't depend on the order of their terms, so ties break the same way each run.
-        total = "DOUBLE(sum(CAST(weight AS DECIMAL(8, 7)))) AS weight"
-        unseen = aggregate(evidence, LINK, total, "any(seen) AS seen").where("NOT seen")
-        scored = unseen.join(self.popularity, OBJECT).selectExpr(*LINK, "weight + prior AS score")
-        return top_k(scored, VIEWER, [F.desc("score"), "object_id"], k)
+        weight = "CAST(weight AS DECIMAL(8, 7)) AS weight"
+        pages, n_neighbours = pack(skew_join(self.neighbours, self.popularity, OBJECT), SEED, "prior", weight)
+        votes = skew_join(audience.selectExpr(*VIEWER, "object_id AS seed_id"), pages, SEED)
+        offered = union_all(votes, self._popular_offers(audience, k), pad=True)
+        return best_unseen(offered, audience, "DOUBLE(coalesce(sum(weight), 0)) + max(prior)", k, n_neighbours + k)
 
     def most_popular(self, audience: DataFrame, k: int = DEFAULT_PAGE_SIZE) -> DataFrame:
         """The baseline: each user's `k` most viewed objects among those they haven't viewed."""
-        offers = self._popular_offers(audience, k).selectExpr(*LINK, "prior AS score").distinct()
-        unseen = offers.join(audience, LINK, "left_anti")
-        return top_k(unseen, VIEWER, [F.desc("score"), "object_id"], k)
+        return best_unseen(self._popular_offers(audience, k), audience, "max(prior)", k, k)
 
     def _popular_offers(self, audience: DataFrame, k: int) -> DataFrame:
-        """A few popular objects per user, sure to include the first `k` they haven't viewed.
+        """A few popular objects per user as packed `offers`, sure to include the first `k` they haven't viewed.
 
         Each of those lies within `k` places after the top of the chart or after a viewed object.
         """
         activity = aggregate(audience, VIEWER, "count(*) AS n_viewed")
         viewed = skew_join(audience.join(self.popularity, OBJECT), activity, VIEWER)
-        footholds = union_all(
-            activity.selectExpr(*VIEWER, "0L AS rank"),
-            viewed.where(f"rank < n_viewed + {k}").select(*VIEWER, "rank"),
+        footholds = materialize(
+            union_all(
+                activity.selectExpr(*VIEWER, "0L AS rank"),
+                viewed.where(f"rank < n_viewed + {k}").select(*VIEWER, "rank"),
+            )
         )
-        places = footholds.selectExpr(*VIEWER, f"explode(sequence(rank + 1, rank + {k})) AS rank")
-        return places.join(self.popularity, ["object_label", "rank"])
+        place = ["rank", "object_label"]
+        following = self.popularity.withColumn("rank", F.expr(f"explode(sequence(rank - {k}, rank - 1))"))
+        used = following.join(materialize(footholds.select(*place).distinct()), place, "left_semi")
+        return skew_join(footholds, pack(used, place, "prior")[0], place)
 
 
 def hit_rates(
