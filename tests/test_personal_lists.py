@@ -1,9 +1,11 @@
 """Personal lists are exact, and a user's offers are added up without being shuffled one by one."""
 
 import random
+from collections import Counter
 
 import pytest
 
+from graphweft.operators.views import offers
 from graphweft.operators.views.model import NeighbourModel
 from graphweft.plans.scratch import materialize
 from tests.support import assert_rows, plan_text, rows, table
@@ -45,3 +47,20 @@ def test_popular_objects_are_ranked_where_they_are_unpacked(model, audience, vie
     priors, lists = dict(rows(model.popularity.select("object_id", "prior"))), model.most_popular(audience)
     assert_ranked_where_unpacked(lists)
     assert_rows(lists.select(*LISTED), first_ten(viewed, lambda items: priors))
+
+
+def test_learned_lists_stay_the_same_when_more_tasks_share_the_offers(model, audience, viewed, monkeypatch):
+    priors = dict(model.popularity.select("object_id", "prior").collect())
+    weights = rows(model.neighbours.selectExpr("seed_id", "object_id", "CAST(weight AS DECIMAL(8, 7))"))
+
+    def scores_of(items):
+        votes = sum((Counter({item: weight}) for seed, item, weight in weights if seed in items), Counter())
+        return {item: float(votes[item]) + prior for item, prior in priors.items()}
+
+    usual = model.recommend(audience)
+    assert_ranked_where_unpacked(usual)
+    monkeypatch.setattr(offers, "OFFERS_PER_TASK", 400)
+    dealt = model.recommend(audience)
+    assert dealt.rdd.getNumPartitions() > 2 * usual.rdd.getNumPartitions()
+    for lists in (usual, dealt):
+        assert_rows(lists.select(*LISTED), first_ten(viewed, scores_of))
