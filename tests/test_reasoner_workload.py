@@ -1,9 +1,11 @@
 """The reasoners do no more work than their answers need."""
 
 from graphweft import vocabulary as v
-from graphweft.operators.inference import consistency, extended, subsumption
+from graphweft.operators.inference import consistency, extended, rules, subsumption
+from graphweft.operators.inference.normal_form import Encoded
+from tests.brute_force.ontology import Graph
 from tests.owl import EX, Axioms
-from tests.support import assert_rows, record_calls, rows
+from tests.support import assert_rows, record_calls, rows, settings, table
 
 
 def test_only_classes_with_new_evidence_are_checked_for_contradictions_again(spark, monkeypatch):
@@ -46,3 +48,21 @@ def test_a_restriction_that_many_classes_repeat_gets_its_axioms_once(spark):
     form = subsumption.core_form(ontology, ontology.typed(v.FUNCTIONAL, name="prop"))
     expected = [("some", EX("Fish"), True), ("or", EX("Hot"), False), ("or", EX("Cold"), False)]
     assert_rows(form.operands.select("kind", "operand", "is_goal"), expected)
+
+
+def test_the_intersection_rule_returns_only_what_is_new(spark):
+    operands = [("and", "", -1, 1), ("and", "", -1, 2), ("and", "", -1, 3), ("and", "", -2, 3)]
+    axioms = table(spark, "kind STRING, role STRING, a BIGINT, b BIGINT", operands)
+    above = {10: [1, 2, 3], 11: [1, 2, 3, -1, -2], 12: [1, 3], 13: [1, 2]}
+    known = table(spark, "sub BIGINT, sup BIGINT", [(sub, sup) for sub in above for sup in above[sub]])
+    rule = rules.intersection_rule(Encoded(table(spark, "name STRING, own_id BIGINT, id BIGINT", []), axioms))
+    assert_rows(rule(known, known), [(10, -1), (10, -2), (12, -2)])
+
+
+def test_late_conclusions_are_passed_on_when_nothing_can_be_broadcast(spark):
+    x, has = Axioms(), EX("has")
+    x.define(EX("Fishy"), x.some(has, EX("Fish")))
+    x.cls(x.define(EX("Chowder"), x.all_of(EX("Soup"), EX("Coastal"))), x.some(has, x.cls(EX("Cod"), EX("Fish"))))
+    x.cls(EX("Special"), EX("Soup"), EX("Coastal"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(subsumption.Reasoner(x.ontology(spark)).subsumptions(), Graph(x.rows).subsumptions())
