@@ -3,6 +3,7 @@
 from graphweft import vocabulary as v
 from graphweft.operators.inference import consistency, extended, rules, subsumption
 from graphweft.operators.inference.normal_form import Encoded
+from graphweft.plans import paths
 from tests.brute_force.ontology import Graph
 from tests.owl import EX, Axioms
 from tests.support import assert_rows, record_calls, rows, settings, table
@@ -66,3 +67,14 @@ def test_late_conclusions_are_passed_on_when_nothing_can_be_broadcast(spark):
     x.cls(EX("Special"), EX("Soup"), EX("Coastal"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(subsumption.Reasoner(x.ontology(spark)).subsumptions(), Graph(x.rows).subsumptions())
+
+
+def test_one_deep_chain_does_not_have_all_short_paths_stored_again(spark, monkeypatch):
+    short = [(n, -n) for n in range(100, 400)]
+    edges = table(spark, "src INT, dst INT", [*short, *((n, (n + 1) % 12) for n in range(12))])
+    n_stored = record_calls(monkeypatch, paths, "materialize_measured", lambda *call: call[-1][0].count())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = paths.shortest_paths(edges)
+    ring = [(n, (n + distance) % 12, distance) for n in range(12) for distance in range(1, 13)]
+    assert_rows(found, ring + [(*edge, 1) for edge in short])
+    assert sum(n_stored) == len(ring) + len(short)
