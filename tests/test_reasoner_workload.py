@@ -1,7 +1,7 @@
 """The reasoners do no more work than their answers need."""
 
 from graphweft import vocabulary as v
-from graphweft.operators.inference import consistency, extended, rules, subsumption
+from graphweft.operators.inference import consistency, contradictions, extended, rules, subsumption
 from graphweft.operators.inference.normal_form import Encoded
 from graphweft.plans import paths
 from tests.brute_force.ontology import Graph
@@ -78,3 +78,16 @@ def test_one_deep_chain_does_not_have_all_short_paths_stored_again(spark, monkey
     ring = [(n, (n + distance) % 12, distance) for n in range(12) for distance in range(1, 13)]
     assert_rows(found, ring + [(*edge, 1) for edge in short])
     assert sum(n_stored) == len(ring) + len(short)
+
+
+def test_contradictions_are_traced_among_fillers_only(spark, monkeypatch):
+    x, has = Axioms(), EX("has")
+    x.group(EX("Fish"), EX("Leaf"))
+    x.cls(EX("HotSauce"), x.cls(EX("Sauce"), x.some(has, x.cls(EX("Both"), EX("Fish"), EX("Leaf")))))
+    dishes = [x.cls(EX(f"Dish{n}"), x.some(has, EX("HotSauce")), x.some(has, EX("Leaf"))) for n in range(50)]
+    needy = [EX("Sauce"), EX("HotSauce"), *dishes, x.cls(EX("Variant"), dishes[0])]
+
+    n_links = record_calls(monkeypatch, contradictions, "reachable", lambda links, *_: links.count())
+    found = contradictions.unsatisfiable_classes(x.ontology(spark))
+    assert_rows(found, [(EX("Both"), "parents"), *((cls, "needs") for cls in needy)])
+    assert n_links == [1]
