@@ -1,7 +1,7 @@
 """The reasoners do no more work than their answers need."""
 
 from graphweft import vocabulary as v
-from graphweft.operators.inference import consistency, contradictions, extended, rules, subsumption
+from graphweft.operators.inference import consistency, contradictions, extended, individuals, rules, subsumption
 from graphweft.operators.inference.normal_form import Encoded
 from graphweft.plans import paths
 from tests.brute_force.ontology import Graph
@@ -91,3 +91,20 @@ def test_contradictions_are_traced_among_fillers_only(spark, monkeypatch):
     found = contradictions.unsatisfiable_classes(x.ontology(spark))
     assert_rows(found, [(EX("Both"), "parents"), *((cls, "needs") for cls in needy)])
     assert n_links == [1]
+
+
+def test_only_facts_that_a_restriction_asks_about_reach_the_rules(spark):
+    x = Axioms()
+    within, has, origin = x.prop(EX("within"), v.TRANSITIVE), x.prop(EX("has")), x.prop(EX("origin"))
+    x.add(within, v.RANGE, x.cls(EX("Region")))
+    for n in range(8):
+        x.add(EX(f"place{n}"), within, EX(f"place{n + 1}"))
+    x.define(EX("LocalCatch"), x.all_of(x.some(has, EX("Fish")), x.value(origin, EX("place0"))))
+    x.add(x.add(EX("lunch"), has, x.add(EX("cod"), v.TYPE, EX("Fish"))), origin, EX("place0"))
+
+    facts, derivation = individuals.derive_memberships(x.ontology(spark), rules.MAX_PASSES)
+    classes = derivation.encoded.nodes.selectExpr("id AS sup", "name")
+    found = derivation.pairs.join(individuals.individual_nodes(derivation.encoded), "sub").join(classes, "sup")
+    assert {(EX("lunch"), EX("LocalCatch")), (EX("place8"), EX("Region"))} <= set(rows(found.select("s", "name")))
+    assert facts.count() == 8 * 9 // 2 + 2
+    assert derivation.encoded.rows.where("kind = 'offer' AND a >= 0").count() == 2
