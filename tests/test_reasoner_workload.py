@@ -108,3 +108,13 @@ def test_only_facts_that_a_restriction_asks_about_reach_the_rules(spark):
     assert {(EX("lunch"), EX("LocalCatch")), (EX("place8"), EX("Region"))} <= set(rows(found.select("s", "name")))
     assert facts.count() == 8 * 9 // 2 + 2
     assert derivation.encoded.rows.where("kind = 'offer' AND a >= 0").count() == 2
+
+
+def test_pairs_of_undeclared_classes_are_not_spelt_out(spark, monkeypatch):
+    x = Axioms()
+    x.cls(EX("Low"), *(x.add(EX(f"Undeclared{n}"), v.SUBCLASS_OF, x.cls(EX("High"))) for n in range(30)))
+    for twin in ("Left", "Right"):
+        x.define(EX(twin), EX("Alias"))
+    n_spelt = record_calls(monkeypatch, Encoded, "decode", lambda *call: call[-1].count())
+    assert_rows(subsumption.Reasoner(x.ontology(spark)).subsumptions(), Graph(x.rows).subsumptions())
+    assert n_spelt == [1]
