@@ -1,7 +1,15 @@
 """The reasoners do no more work than their answers need."""
 
 from graphweft import vocabulary as v
-from graphweft.operators.inference import consistency, contradictions, extended, individuals, rules, subsumption
+from graphweft.operators.inference import (
+    consistency,
+    contradictions,
+    extended,
+    individuals,
+    normal_form,
+    rules,
+    subsumption,
+)
 from graphweft.operators.inference.normal_form import Encoded
 from graphweft.plans import paths
 from tests.brute_force.ontology import Graph
@@ -118,3 +126,16 @@ def test_pairs_of_undeclared_classes_are_not_spelt_out(spark, monkeypatch):
     n_spelt = record_calls(monkeypatch, Encoded, "decode", lambda *call: call[-1].count())
     assert_rows(subsumption.Reasoner(x.ontology(spark)).subsumptions(), Graph(x.rows).subsumptions())
     assert n_spelt == [1]
+
+
+def test_axioms_between_named_classes_skip_the_search_for_shapes(spark, monkeypatch):
+    x = Axioms()
+    for n in range(50):
+        x.cls(EX(f"Dish{n}"), EX("Dish"), EX("Dish"))
+    x.cls(EX("Dish"), x.some(EX("has"), EX("Base")))
+    ontology = x.ontology(spark)
+    form = subsumption.core_form(ontology, ontology.typed(v.FUNCTIONAL, name="prop"))
+    n_stored = record_calls(monkeypatch, normal_form, "materialize", lambda *call: call[-1].count())
+    shaped = form.by_shape(subsumption.stated_steps(ontology))
+    assert n_stored[-1] == 1
+    assert Encoded.numbering(shaped).rows.count() == 51
