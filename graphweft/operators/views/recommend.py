@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphweft.operators.views.charts import DEFAULT_PAGE_SIZE
 from graphweft.operators.views.events import LINK, OBJECT, VIEWER
+from graphweft.operators.views.offers import best_unseen, pack
 from graphweft.plans.frames import aggregate, skew_join, together, union_all, with_match_flag
 from graphweft.plans.pairs import Pairing, unordered_pairs
 from graphweft.plans.ranking import join_first_ranks, top_k
@@ -82,11 +83,9 @@ def recommend_for_users(
     audience: DataFrame, pages: DataFrame, k: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """Add up the pages of all objects that a user viewed and rank what the user hasn't seen."""
-    offers = skew_join(_as_seeds(audience), pages.drop("rank"), SEED)
-    unseen = aggregate(offers, LINK, "sum(score) AS score").join(audience, LINK, "left_anti")
-    return top_k(unseen, VIEWER, [F.desc("score"), "object_id"], k).select(
-        "user_id", "object_label", "rank", "object_id", "score"
-    )
+    packed, page_size = pack(pages, SEED, "score")
+    lists = best_unseen(skew_join(_as_seeds(audience), packed, SEED), audience, "sum(score)", k, page_size)
+    return lists.select("user_id", "object_label", "rank", "object_id", "score")
 
 
 def refreshed_pages(

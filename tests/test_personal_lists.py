@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from graphweft.operators.views import offers
+from graphweft.operators.views import offers, recommend
 from graphweft.operators.views.model import NeighbourModel
 from graphweft.plans.scratch import materialize
 from tests.support import assert_rows, plan_text, rows, table
@@ -64,3 +64,15 @@ def test_learned_lists_stay_the_same_when_more_tasks_share_the_offers(model, aud
     assert dealt.rdd.getNumPartitions() > 2 * usual.rdd.getNumPartitions()
     for lists in (usual, dealt):
         assert_rows(lists.select(*LISTED), first_ten(viewed, scores_of))
+
+
+def test_pages_are_added_up_where_they_are_unpacked(audience, viewed):
+    pages = materialize(recommend.recommend_all(audience))
+    entries = rows(pages.select("seed_id", "object_id", "score"))
+
+    def scores_of(items):
+        return sum((Counter({item: score}) for seed, item, score in entries if seed in items), Counter())
+
+    lists = recommend.recommend_for_users(audience, pages)
+    assert_ranked_where_unpacked(lists)
+    assert_rows(lists.select(*LISTED), first_ten(viewed, scores_of))
