@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from graphweft import vocabulary as v
 from graphweft.functions.iris import BLANK_PREFIX, is_named
 from graphweft.operators.inference.normal_form import ROLE, NormalForm, axiom, axioms
-from graphweft.operators.inference.rules import compose, intersection_rule, restriction_rule, saturate
+from graphweft.operators.inference.rules import by_subject, compose, intersection_rule, restriction_rule, saturate
 from graphweft.operators.ontology.model import Ontology
 from graphweft.plans.frames import together, union_all
-from graphweft.plans.scratch import GrowingTable
+from graphweft.plans.scratch import GrowingTable, materialize
 
 
 def classify_existential(ontology: Ontology) -> DataFrame:
@@ -27,7 +27,9 @@ def classify_existential(ontology: Ontology) -> DataFrame:
     usable = form.occurrences.where(
         f"kind = 'value' OR (kind = 'some' AND NOT startswith(operand, '{BLANK_PREFIX}'))"
     )
-    held = ontology.classes.inherit(owners.join(usable, "node").select("cls", "kind", "prop", "operand"))
+    asked = materialize(form.operands.where("is_goal").select("kind", "prop").distinct())
+    own = owners.join(usable.join(asked, ["kind", "prop"], "left_semi"), "node")
+    held = ontology.classes.inherit(own.select("cls", "kind", "prop", "operand"))
     encoded = form.encode(
         axioms(under, axiom("under", "sub", "sup")),
         axioms(definitions, axiom("defines", "o", "s")),
@@ -49,7 +51,7 @@ def classify_existential(ontology: Ontology) -> DataFrame:
         both = satisfied.join(names, "sup", "left").selectExpr("sub", "explode(array(sup, named)) AS sup")
         return both.where("sup IS NOT NULL")
 
-    start = union_all(encoded.identity.where("sub >= 0"), encoded.table("under", "sub", "sup"))
+    start = by_subject(union_all(encoded.identity.where("sub >= 0"), encoded.table("under", "sub", "sup")))
     classified = encoded.decode(compose(saturate(GrowingTable(start), satisfy), defines).distinct())
     return classified.toDF("cls", "defined_class").join(
         ontology.typed(v.CLASS, name="cls"), "cls", "left_semi"

@@ -4,6 +4,7 @@ from graphweft import vocabulary as v
 from graphweft.operators.inference import (
     consistency,
     contradictions,
+    existential,
     extended,
     individuals,
     normal_form,
@@ -139,3 +140,15 @@ def test_axioms_between_named_classes_skip_the_search_for_shapes(spark, monkeypa
     shaped = form.by_shape(subsumption.stated_steps(ontology))
     assert n_stored[-1] == 1
     assert Encoded.numbering(shaped).rows.count() == 51
+
+
+def test_restrictions_that_no_definition_asks_about_are_not_inherited(spark, monkeypatch):
+    x = Axioms()
+    x.define(EX("Fishy"), x.some(EX("has"), EX("Fish")))
+    x.cls(EX("Dish"), x.some(EX("base"), EX("Dough")))
+    for n in range(50):
+        x.cls(EX(f"Dish{n}"), EX("Dish"))
+    x.cls(EX("Dish0"), x.some(EX("has"), EX("Fish")))
+    n_offers = record_calls(monkeypatch, Encoded, "numbering", lambda stated, _: stated.where("kind = 'offer'").count())
+    assert_rows(existential.classify_existential(x.ontology(spark)), [(EX("Dish0"), EX("Fishy"))])
+    assert n_offers == [1]
