@@ -1,17 +1,19 @@
 """What lies beyond two hops: connected groups and random walks."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.operators.views.events import OBJECT, VIEWER
 from graphweft.plans.components import connected_components
-from graphweft.plans.frames import aggregate, skew_join, union_all
+from graphweft.plans.frames import aggregate, skew_join, together, union_all
 from graphweft.plans.scratch import materialize
 
-# Within one plan the edge table is shuffled once per direction, but planning time grows with it.
+# Within one plan the neighbour lists are shuffled once per direction, but planning time grows with it.
 _STEPS_PER_PLAN = 2
+# A node with more neighbours has several lists of about this length.
+_LIST_LENGTH = 4096
 
 
 def object_components(audience: DataFrame) -> DataFrame:
@@ -55,26 +57,46 @@ def random_walk_scores(
     """
     if steps < 1:
         raise ValueError("A walk takes at least one step.")
-    sizes = aggregate(audience, OBJECT, "count(*) AS n_viewers")
-    seeds = aggregate(
-        sizes, ["object_label"], "min_by(object_id, struct(-n_viewers, object_id)) AS seed_id"
+    viewers, objects = together(
+        audience.sparkSession,
+        lambda: _Neighbours(audience, OBJECT, "user_id"),
+        lambda: _Neighbours(audience, VIEWER, "object_id"),
     )
+    seeds = aggregate(viewers.lists, ["object_label"], "min_by(object_id, struct(-degree, object_id)) AS seed_id")
     for label, seed_id in (seed_ids or {}).items():
         chosen = F.when(F.col("object_label") == label, seed_id).otherwise(F.col("seed_id"))
         seeds = seeds.withColumn("seed_id", chosen)
-    links = materialize(skew_join(audience, seeds, ["object_label"]))
+    seeds = materialize(seeds)
 
-    # Every node is present at every step, so counting the rows of its group gives its degree.
-    node = [*OBJECT, "seed_id"]
-    is_seed = "if(object_id = seed_id, 1D, 0D)"
-    masses = aggregate(links, node, f"{is_seed} AS score", "count(*) AS degree")
+    masses = start = seeds.selectExpr("seed_id AS object_id", "object_label", "1D AS score")
+    score = f"{1 - restart}D * coalesce(sum(share), 0) + {restart}D * coalesce(sum(score), 0) AS score"
     for step in range(1, steps + 1):
-        sent = skew_join(links, masses.selectExpr(*OBJECT, "score / degree AS share"), OBJECT)
-        passed_on = skew_join(links, aggregate(sent, VIEWER, "avg(share) AS share"), VIEWER)
-        score = f"{1 - restart}D * sum(share) + {restart}D * {is_seed} AS score"
-        masses = aggregate(passed_on, node, score, "count(*) AS degree")
+        users = aggregate(viewers.shares(masses), VIEWER, "sum(share) AS score")
+        masses = aggregate(union_all(objects.shares(users), start, pad=True), OBJECT, score)
         if step % _STEPS_PER_PLAN == 0 and step < steps:
             masses = materialize(masses)
-    reached = masses.where("score > 0 AND object_id != seed_id")
-    visible = reached.join(hidden, OBJECT, "left_anti")
-    return visible.select("object_label", "object_id", "seed_id", "score")
+    visible = masses.where("score > 0").join(hidden, OBJECT, "left_anti")
+    reached = skew_join(visible, seeds, ["object_label"]).where("object_id != seed_id")
+    return reached.select("object_label", "object_id", "seed_id", "score")
+
+
+class _Neighbours:
+    """Each node's neighbours in lists of bounded length, so that a step joins nodes and not links."""
+
+    def __init__(self, audience: DataFrame, node: Sequence[str], neighbour: str):
+        self._node, self._neighbour = list(node), neighbour
+        self._hubs = materialize(aggregate(audience, node, "count(*) AS degree").where(f"degree > {_LIST_LENGTH}"))
+        self._n_lists = f"coalesce(ceil(degree / {_LIST_LENGTH}), 1)"
+        dealt = skew_join(audience, self._hubs, node, "left").selectExpr(
+            "*", f"pmod(xxhash64({neighbour}), {self._n_lists}) AS list_no"
+        )
+        lists = aggregate(dealt, [*node, "list_no", "degree"], f"collect_list({neighbour}) AS neighbours")
+        self.lists = materialize(lists.withColumn("degree", F.expr("coalesce(degree, size(neighbours))")))
+
+    def shares(self, masses: DataFrame) -> DataFrame:
+        """Split each node's `score` into an equal `share` per neighbour; a hub's lists go to different tasks."""
+        copies = masses.join(self._hubs, self._node, "left").selectExpr(
+            *self._node, "score", f"explode(sequence(0L, {self._n_lists} - 1)) AS list_no"
+        )
+        met = copies.join(self.lists, [*self._node, "list_no"]).selectExpr("*", "score / degree AS share")
+        return met.selectExpr(f"explode(neighbours) AS {self._neighbour}", "object_label", "share")
