@@ -21,7 +21,7 @@ from graphweft.plans.frames import together, with_group_total
 from graphweft.plans.paths import reachable, shortest_paths
 from graphweft.session import CHECKPOINT_DIR
 from tests.brute_force.ontology import reach
-from tests.support import assert_rows, executed_plan, rows, settings, table
+from tests.support import assert_rows, executed_plan, record_calls, rows, settings, table
 
 
 @pytest.mark.parametrize(
@@ -170,6 +170,23 @@ def test_best_partners_are_exact_with_hubs(spark, links):
     assert_rows(best.select("a", "b", "score", "rank"), expected)
 
 
+@pytest.mark.parametrize("tile_side", [6, 1024], ids=["hubs", "plain"])
+def test_partners_are_counted_in_tasks_of_bounded_size_even_for_a_popular_id(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(pairs, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 500)
+    rng = random.Random(7)
+    links = [(key, member) for key in range(700) for member in [0, *rng.sample(range(1, 90), 2 if key > 1 else 20)]]
+    left, right = (table(spark, f"k INT, {name} INT", links) for name in "ab")
+    dealt = record_calls(monkeypatch, pairs, "_dealt", lambda *call: call[-1])
+    best = pairs.Pairing(left, right, ["k"]).best_partners(["a"], ["b"], 3)
+
+    in_order = sorted((a, -score, b) for (a, b), score in shared_keys(links).items())
+    leading = (list(partners)[:3] for _, partners in groupby(in_order, key=lambda row: row[0]))
+    assert_rows(best, [(a, b, -score, rank) for each in leading for rank, (a, score, b) in enumerate(each, 1)])
+    loads = [n for _, n in rows(dealt[0].groupBy(F.spark_partition_id()).agg(F.sum(F.size("b"))))]
+    assert sum(loads) > 6000 and max(loads) < 1500
+
+
 def test_partner_counts_are_exact_with_hubs(spark, links):
     right = table(spark, "k INT, b INT", links).selectExpr("*", "b % 2 AS parity")
     pairing = pairs.Pairing(table(spark, "k INT, a INT", links), right, ["k"])
