@@ -36,19 +36,24 @@ LEVELS = ("Gentle", "Warm", "Hot")
 class Catalog:
     """The questions, over one ontology and the menu vocabulary in `terms`.
 
-    "Under" follows the stated subclass steps, unless an inferred `hierarchy` is given.
+    "Under" follows the stated subclass steps, unless an inferred `hierarchy` is given. Each question
+    looks up the restrictions that it needs, unless the ontology's stored `restrictions` are given to share.
     """
 
     def __init__(
-        self, ontology: Ontology, hierarchy: Hierarchy | None = None, terms: Terms = MENU
+        self,
+        ontology: Ontology,
+        hierarchy: Hierarchy | None = None,
+        terms: Terms = MENU,
+        restrictions: DataFrame | None = None,
     ):
-        self.ontology, self.terms = ontology, terms
+        self.ontology, self.terms, self._restrictions = ontology, terms, restrictions
         self.hierarchy = hierarchy or ontology.classes
 
     @computed_once
     def components(self) -> DataFrame:
         """The distinct (item, component) pairs."""
-        return materialize(self.ontology.fillers(self.terms("hasComponent")).toDF("item", "component"))
+        return materialize(self._fillers(self.terms("hasComponent")).toDF("item", "component"))
 
     def items_with_component(self, lookups: DataFrame) -> DataFrame:
         """The (component, item) pairs for exactly the components in the `term` column."""
@@ -109,7 +114,7 @@ class Catalog:
     def group_by_origin(self) -> DataFrame:
         """Each class's stated origins, the first of them, and how many classes share that first."""
         origins = aggregate(
-            self.ontology.fillers(self.terms("hasOrigin"), "value"),
+            self._fillers(self.terms("hasOrigin"), "value"),
             ["cls"],
             "min(filler) AS origin",
             "sort_array(collect_list(filler)) AS origins",
@@ -119,7 +124,7 @@ class Catalog:
 
     def property_values(self, props: Sequence[str], inherit: bool = True) -> DataFrame:
         """The named `some` and `value` fillers of classes, as (cls, prop, filler, inherited)."""
-        own = self.ontology.restrictions(["some", "value"], props).where("filler_kind = 'iri'")
+        own = self._with_named_filler(["some", "value"], props)
         rows = self.hierarchy.inherit(own) if inherit else own.withColumn("distance", F.lit(0))
         return aggregate(rows, ["cls", "prop", "filler"], "min(distance) > 0 AS inherited")
 
@@ -132,11 +137,11 @@ class Catalog:
     def menu(self, lang: str = "en") -> DataFrame:
         """Every named item with its name, level of heat, origin and components, inherited included."""
         component, level, origin = map(self.terms, ("hasComponent", "hasLevel", "hasOrigin"))
-        own = self.ontology.restrictions(["some", "value"], [component, level, origin])
+        own = self._with_named_filler(["some", "value"], [component, level, origin])
         closure, own = together(
             self.ontology.spark,
             lambda: self.hierarchy.closure,
-            lambda: materialize(own.where("filler_kind = 'iri'")),
+            lambda: materialize(own),
         )
 
         def values(prop: str, kind: str) -> DataFrame:
@@ -173,6 +178,17 @@ class Catalog:
         )
         return entries.where("listed").drop("listed")
 
+    def _with_named_filler(self, kinds: Sequence[str], props: Sequence[str]) -> DataFrame:
+        if self._restrictions is None:
+            return self.ontology.restrictions(kinds, props).where("filler_kind = 'iri'")
+        chosen = f" AND prop IN ({quoted(*props)})" if props else ""
+        return self._restrictions.where(f"filler_kind = 'iri' AND kind IN ({quoted(*kinds)}){chosen}")
+
+    def _fillers(self, prop: str, kind: str = "some") -> DataFrame:
+        if self._restrictions is None:
+            return self.ontology.fillers(prop, kind)
+        return self._with_named_filler([kind], [prop]).select("cls", "filler")
+
     def _descendants(self, roots: DataFrame) -> DataFrame:
         """The roots' (root, member) pairs; the components are computed in the meantime."""
         members, _ = together(
@@ -192,7 +208,7 @@ class Catalog:
         return self.components.join(named, "item", "left_semi")
 
     def _at_level(self, level: str, members: DataFrame) -> DataFrame:
-        stating = self.ontology.fillers(self.terms("hasLevel")).where(f"filler = {quoted(level)}")
+        stating = self._fillers(self.terms("hasLevel")).where(f"filler = {quoted(level)}")
         return _members_of(members, self.terms("Component"), "component").join(
             stating.selectExpr("cls AS component"), "component", "left_semi"
         )
