@@ -110,8 +110,9 @@ def refreshed_pages(
         lambda: materialize(union_all(gained.toDF(*SEED), risen.toDF(*SEED), spoilt).distinct()),
         lambda: materialize(skew_join(audience.select(*LINK), risen, OBJECT, "left_semi")),
     )
-    nearby = skew_join(_as_seeds(audience), candidates.select(*VIEWER).distinct(), VIEWER, "left_semi")
-    others = materialize(skew_join(nearby, anew, SEED, "left_anti"))
+    # The seeds that are ranked anew tend to be the popular ones, which hold most links.
+    settled = skew_join(_as_seeds(audience), anew, SEED, "left_anti")
+    others = materialize(skew_join(settled, candidates.select(*VIEWER).distinct(), VIEWER, "left_semi"))
     offers = materialize(Pairing(others, candidates, VIEWER).best_partners(SEED, OBJECT, k))
 
     contested = pages.join(offers, SEED, "left_semi")

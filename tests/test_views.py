@@ -301,6 +301,20 @@ def test_refresh_gives_the_rebuilt_table_and_is_repeatable(spark, tmp_path):
     assert_rows(stored.pages.read(), rows(recommend.recommend_all(audience, hidden)))
 
 
+def test_links_of_seeds_that_are_ranked_anew_are_not_shuffled_by_viewer(spark, tmp_path, monkeypatch):
+    old = [("job", user, 0) for user in range(100)] + [("job", 1, 1), ("job", 2, 2)]
+    new = [("job", 100, 0)]
+    audience, hidden = table(spark, LINKS, old + new), table(spark, OBJECTS, [])
+    stored = RecommendationTable(spark, str(tmp_path))
+    stored.build(table(spark, LINKS, old), hidden)
+    joins, join = [], recommend.skew_join
+
+    monkeypatch.setattr(recommend, "skew_join", lambda *given: joins.append(given) or join(*given))
+    stored.refresh(audience, table(spark, LINKS, new), hidden, hidden)
+    assert [links.count() for links, _, keys, *_ in joins if keys == recommend.VIEWER] == [2]
+    assert_rows(stored.pages.read(), rows(recommend.recommend_all(audience, hidden)))
+
+
 def test_one_new_view_by_a_crawler_ranks_one_seed_anew(spark, tmp_path, monkeypatch):
     draw = random.Random(0)
     old = [("job", user, o) for user in range(60) for o in draw.sample(range(50), 4 if user else 49)]
