@@ -13,6 +13,8 @@ from graphweft.jobs import recommendations
 from graphweft.jobs.view_graph import GraphStore
 from graphweft.jobs.viewer_index import ViewerIndex
 from graphweft.operators.views import charts, lookups
+from graphweft.operators.views.bitmaps import ViewerBitmaps
+from graphweft.plans.caching import Shared
 from graphweft.plans.frames import empty_table, together, union_all
 from graphweft.plans.ranking import rank_all
 from graphweft.plans.scratch import materialize
@@ -40,9 +42,10 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
     whose answer is its number of viewers, its score, or null for `viewed_by`. Unknown kinds get no
     rows. Questions about days read only the stored weeks that hold those days, and questions about few
     objects or users only the pages that hold their ids. If the graph has a `ViewerIndex`, questions about
-    lists of days are answered from that.
+    lists of days are answered from that; otherwise counts and charts share the bitmaps that are made for them.
     """
     index, graph, audience = ViewerIndex(store), store.read(), store.read_audience()
+    kinds = [kind for (kind,) in lookups.of_kind(requests, *KINDS).select("request_kind").distinct().collect()]
 
     def views_on(asked: DataFrame, day: Column) -> DataFrame:
         # The list of weeks is bounded by the calendar.
@@ -56,19 +59,28 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
         of_seeds = narrowed(graph.views, asked, "object_id")
         return audience if of_seeds is graph.views else narrowed(audience, of_seeds, "user_id")
 
+    def bitmaps_of_all_objects() -> ViewerBitmaps:
+        if index.exists():
+            return index.read()
+        return ViewerBitmaps.of(views_on(lookups.of_kind(requests, "count_by_dates", "most_viewed"), listed_days))
+
     def count_by_dates(asked: DataFrame) -> DataFrame:
-        of_asked = partial(narrowed, asked=asked, column="object_id")
-        views = index.read(of_asked) if index.exists() else own_views_on(asked, listed_days)
+        if "most_viewed" in kinds:
+            views = bitmaps.value
+        elif index.exists():
+            views = index.read(partial(narrowed, asked=asked, column="object_id"))
+        else:
+            views = own_views_on(asked, listed_days)
         return _single(lookups.count_viewers_by_dates(asked, views), "n_viewers")
 
     def most_viewed(asked: DataFrame) -> DataFrame:
-        views = index.read() if index.exists() else views_on(asked, listed_days)
-        return _listed(charts.most_viewed_by_dates(asked, views, graph.visible), "n_viewers")
+        return _listed(charts.most_viewed_by_dates(asked, bitmaps.value, graph.visible), "n_viewers")
 
     def viewed_by(asked: DataFrame) -> DataFrame:
         objects = lookups.viewed_by(asked, narrowed(audience, asked, "user_id"), graph.hidden)
         return _listed(rank_all(objects, ["request_id"], ["object_id"]), "NULL")
 
+    bitmaps = Shared(bitmaps_of_all_objects)
     listed_days, day_asked = F.explode(day_set("dates")), timestamp_to_date("asked_at", store.zone)
     handlers: dict[str, Callable[[DataFrame], DataFrame]] = {
         "count_views": lambda asked: _single(
@@ -92,8 +104,7 @@ def answer_requests(store: GraphStore, requests: DataFrame) -> DataFrame:
     def answer(kind: str) -> Callable[[], DataFrame]:
         return lambda: handlers[kind](lookups.of_kind(requests, kind)).withColumn("request_kind", F.lit(kind))
 
-    kinds = lookups.of_kind(requests, *KINDS).select("request_kind").distinct().collect()
-    return union_all(empty_table(store.spark, _ANSWER), *together(store.spark, *(answer(*row) for row in kinds)))
+    return union_all(empty_table(store.spark, _ANSWER), *together(store.spark, *map(answer, kinds)))
 
 
 def answer_request(

@@ -17,23 +17,21 @@ Since counts add up over viewers, they can also be taken away. New views therefo
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.operators.views.events import LINK, OBJECT, VIEW, visit_days
+from graphweft.operators.views.bitmap_packing import pack_buckets
+from graphweft.operators.views.events import LINK, OBJECT, VIEW
 from graphweft.plans.frames import aggregate, skew_join, spread, together, union_all
 from graphweft.plans.scratch import materialize
 
 VIEWS_PER_BUCKET = 1 << 16
-LAYER_SCHEMA = (
-    "object_id BIGINT, object_label STRING, bucket BIGINT, sign INT, "
-    "daily MAP<DATE, STRUCT<n_viewers: BIGINT, n_first: BIGINT, n_once: BIGINT, bitmap: ARRAY<BIGINT>>>"
-)
+_DAILY = "daily MAP<DATE, STRUCT<n_viewers: BIGINT, n_first: BIGINT, n_once: BIGINT, bitmap: ARRAY<BIGINT>>>"
+LAYER_SCHEMA = f"object_id BIGINT, object_label STRING, bucket BIGINT, sign INT, {_DAILY}"
 
 _BUCKET = [*OBJECT, "bucket"]
-_DAY = [*_BUCKET, "view_date"]
-_COUNTS = {"n_viewers": "count(*)", "n_first": "count_if(visit = 0)", "n_once": "count_if(number IS NULL)"}
 
 
 @dataclass(frozen=True)
@@ -54,26 +52,17 @@ class ViewerBitmaps:
         if isinstance(views, ViewerBitmaps):
             return views
         sizes = aggregate(views, OBJECT, f"ceil(count(*) / {VIEWS_PER_BUCKET}) AS n_buckets")
-        popular, viewers = materialize(sizes.where("n_buckets > 1")), visit_days(views)
+        popular, views = materialize(sizes.where("n_buckets > 1")), views.select(*VIEW).where("view_date IS NOT NULL")
         if objects is not None:
-            viewers = skew_join(viewers, objects.select(*OBJECT).distinct(), OBJECT, "left_semi")
-        number = f"row_number() OVER (PARTITION BY {', '.join(_BUCKET)} ORDER BY size(visits) DESC, user_id)"
-        dealt = skew_join(viewers, popular, OBJECT, "left").selectExpr(
-            *viewers.columns, "pmod(xxhash64(user_id), coalesce(n_buckets, 1)) AS bucket"
+            views = skew_join(views, objects.select(*OBJECT).distinct(), OBJECT, "left_semi")
+        dealt = skew_join(views, popular, OBJECT, "left").selectExpr(
+            *VIEW, "pmod(xxhash64(user_id), coalesce(n_buckets, 1)) AS bucket"
         )
-        visits = (
-            spread(dealt, *_BUCKET)
-            .selectExpr("*", f"if(size(visits) > 1, {number} - 1, NULL) AS number")
-            .selectExpr("*", "coalesce(number DIV 64, 0) AS word", "posexplode(visits) AS (visit, view_date)")
-        )
-        counts = (f"{count} AS {name}" for name, count in _COUNTS.items())
-        words = aggregate(visits, [*_DAY, "word"], *counts, "bit_or(shiftleft(1L, number % 64)) AS bits")
-        totals = (f"sum({name}) AS {name}" for name in _COUNTS)
-        days = aggregate(words, _DAY, *totals, "map_from_entries(collect_list(struct(word, bits))) AS words")
-        bitmap = "transform(sequence(0, array_max(map_keys(words))), word -> coalesce(words[word], 0)) AS bitmap"
+        in_order = spread(dealt, *_BUCKET).sortWithinPartitions(*_BUCKET)
+        keys = ", ".join(f"{name} {data_type}" for name, data_type in dealt.select(*_BUCKET).dtypes)
         # A map has one entry per day, so the calendar bounds it.
-        daily = f"map_from_entries(collect_list(struct(view_date, struct({', '.join(_COUNTS)}, {bitmap})))) AS daily"
-        return cls(materialize(aggregate(days, _BUCKET, daily).withColumn("sign", F.lit(1))), popular)
+        buckets = in_order.mapInArrow(partial(pack_buckets, _BUCKET), f"{keys}, {_DAILY}")
+        return cls(materialize(buckets.withColumn("sign", F.lit(1))), popular)
 
     def daily_counts(self) -> DataFrame:
         """Per object and day with a view: its `n_viewers`, of whom `n_first` had never come before."""
