@@ -41,12 +41,20 @@ class ByObject(StoredTable):
         }
 
     def _write(self, rows: DataFrame, log: CommitLog) -> None:
-        super()._write(rows.orderBy(*self.partition_by, *self.order), log)
+        super()._write(self._laid_out(rows), log)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.partition_by, *self.order)
 
 
 class _ByUser(ByObject, DistinctTable):
+    """Links by user. One shuffle both sorts a write and drops its repeats."""
+
     order = ("user_id", "object_label", "object_id")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.order).distinct().sortWithinPartitions(*self.order)
+
 
 class GraphStore:
     """The tables of one view graph, under one path.
@@ -88,7 +96,7 @@ class GraphStore:
             self.spark,
             lambda: self.vertices.replace(graph.vertices),
             lambda: self.views.replace(self._stamped(graph.views)),
-            lambda: self.audience.replace(audience_of(graph.views)),
+            lambda: self.audience.replace(graph.views),
             lambda: self.status.replace(graph.status),
         )
         return self.read()
@@ -99,10 +107,15 @@ class GraphStore:
         hides = None if commands is None else events.valid_commands(commands).where("hidden")
         rejected = events.invalid_views(view_events).distinct()
 
+        def unknown() -> DataFrame:
+            if not StoredTable.exists(self.spark, self.views.path):
+                return views
+            return materialize(self.views.missing(views, VIEW, among=in_weeks))
+
         # Vertices and links go first, so that a stop never leaves an edge without them.
         new, *_ = together(
             self.spark,
-            lambda: self._add_links(materialize(self.views.missing(views, VIEW, among=in_weeks))),
+            lambda: self._add_links(unknown()),
             lambda: self.add_vertices(vertices_of(views, hides)),
             lambda: self.rejected_views.insert_missing(rejected, ["event_id"]),
         )
@@ -131,7 +144,10 @@ class GraphStore:
 
     def add_vertices(self, vertices: DataFrame) -> None:
         """Insert those of the distinct vertices that are missing."""
-        self.vertices.insert_missing(vertices, ["label", "uid"])
+        if StoredTable.exists(self.spark, self.vertices.path):
+            self.vertices.insert_missing(materialize(vertices), ["uid", "label"])
+        else:
+            self.vertices.append(vertices)
 
     def _has_audience(self) -> bool:
         return StoredTable.exists(self.spark, self.audience.path)
@@ -139,7 +155,7 @@ class GraphStore:
     def _add_links(self, views: DataFrame, token: str | None = None) -> DataFrame:
         """Enter views in the audience and return them; a missing audience gets the stored views too."""
         entered = views if self._has_audience() else union_all(views, self.views.read(), pad=True)
-        self.audience.append(audience_of(entered), token)
+        self.audience.append(entered, token)
         return views
 
     def _stamped(self, views: DataFrame) -> DataFrame:
@@ -164,6 +180,6 @@ def _by_week(views: DataFrame) -> tuple[DataFrame, Column]:
     """
     views, weeks = materialize_measured(
         views.withColumn("week_start", week_start("view_date")),
-        "array_join(collect_set(STRING(week_start)), ' ')",
+        "array_join(CAST(collect_set(week_start) AS ARRAY<STRING>), ' ')",
     )
     return views, F.col("week_start").cast("string").isin(weeks.split())

@@ -66,9 +66,13 @@ class ViewerBitmaps:
 
     def daily_counts(self) -> DataFrame:
         """Per object and day with a view: its `n_viewers`, of whom `n_first` had never come before."""
-        days = self.buckets.selectExpr(*OBJECT, "sign", "explode(daily) AS (view_date, day)")
-        totals = (f"sum(sign * day.{name}) AS {name}" for name in ("n_viewers", "n_first"))
-        return aggregate(days, [*OBJECT, "view_date"], *totals)
+        counts = ("n_viewers", "n_first")
+        # An object's layers meet as a few lists without the bitmaps, and not as a row per day.
+        lists = self.buckets.selectExpr(
+            *OBJECT, "sign", "map_keys(daily) AS view_date", *(f"map_values(daily).{name} AS {name}" for name in counts)
+        )
+        days = spread(lists, *OBJECT).selectExpr(*OBJECT, "sign", f"inline(arrays_zip(view_date, {', '.join(counts)}))")
+        return aggregate(days, [*OBJECT, "view_date"], *(f"sum(sign * {name}) AS {name}" for name in counts))
 
     def count(self, questions: DataFrame, by: Sequence[str]) -> DataFrame:
         """Count as `n_viewers` those who viewed each question's object on any of its distinct `days`.

@@ -14,7 +14,8 @@ from graphweft.operators.views import bitmaps
 from graphweft.operators.views.graph import ViewGraph
 from graphweft.operators.views.lookups import count_viewers_by_dates
 from graphweft.sources.commits import CommitLog
-from tests.support import assert_rows, table, unreadable
+from graphweft.sources.stored import StoredTable
+from tests.support import assert_rows, plan_text, record_calls, table, unreadable
 
 EVENTS = "event_id BIGINT, received_at TIMESTAMP, object_label STRING, object_id BIGINT, user_id BIGINT, view_ts BIGINT"
 REQUESTS = "request_id BIGINT, object_label STRING, object_id BIGINT, dates ARRAY<STRING>"
@@ -70,6 +71,18 @@ def test_a_refresh_stores_only_changed_viewers_and_answers_then_read_no_view(sto
         assert_rows(answer_request(store, "most_viewed", "job", dates=DATES[:1]), [(1, 0, 2), (2, 1, 1)])
 
 
+def test_links_and_daily_counts_each_take_one_shuffle(store, monkeypatch):
+    writes = record_calls(monkeypatch, StoredTable, "_write", lambda target, given, *_: (target, plan_text(given)))
+    merge(store, [(0, 1, 0), (0, 1, 1), (0, 2, 1)])
+    assert dict(writes)[store.audience].count("Exchange") == 1
+    assert_rows(store.read_audience(), [("job", 0, 1), ("job", 0, 2)])
+
+    ViewerIndex(store).refresh()
+    counts = ViewerIndex(store).read().daily_counts()
+    assert "Generate" in plan_text(counts).partition("Exchange")[0]
+    assert_rows(counts.selectExpr("unix_date(view_date)", "n_viewers", "n_first"), [(0, 1, 1), (1, 2, 1)])
+
+
 def test_a_write_that_is_under_way_is_left_to_the_next_refresh(store):
     merge(store, [(0, 1, 0)])
     unfinished = store.views.read().selectExpr("* EXCEPT (user_id, version)", "2L user_id", f"{store.version}L version")
