@@ -12,7 +12,7 @@ from graphweft.operators.inference import (
     subsumption,
 )
 from graphweft.operators.inference.normal_form import Encoded
-from graphweft.plans import paths
+from graphweft.plans import cycles, paths
 from tests.brute_force.ontology import Graph
 from tests.owl import EX, Axioms
 from tests.support import assert_rows, record_calls, rows, settings, table
@@ -89,6 +89,30 @@ def test_one_deep_chain_does_not_have_all_short_paths_stored_again(spark, monkey
     assert sum(n_stored) == len(ring) + len(short)
 
 
+def test_paths_that_have_ended_are_not_extended_again(spark, monkeypatch):
+    edges = table(spark, "src INT, dst INT", [*((n, -n) for n in range(100, 400)), *((n, n + 1) for n in range(5))])
+    n_extended = record_calls(monkeypatch, paths, "_extend", lambda found, *_: found.count())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert paths.shortest_paths(edges).count() == 300 + 15
+    assert n_extended == [305, 9]
+
+
+def test_leaves_are_dropped_before_cycles_are_searched_for(spark, monkeypatch):
+    edges = table(spark, "src INT, dst INT", [(0, 1), (1, 0), *((n, 0) for n in range(2, 300))])
+    n_joined = record_calls(monkeypatch, cycles, "skew_join", lambda given, *_: given.count())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(cycles.strongly_connected_components(edges).select("node"), [(0,), (1,)])
+    assert n_joined[0] == 300 and max(n_joined[1:]) < 10
+
+
+def test_shapes_are_short_and_tell_properties_and_kinds_apart(spark):
+    x = Axioms()
+    x.cls(EX("Dish"), *(kind(EX(prop), EX("Fish")) for kind in (x.some, x.only) for prop in ("has", "has", "lacks")))
+    ontology = x.ontology(spark)
+    shapes = dict(rows(subsumption.core_form(ontology, ontology.typed(v.FUNCTIONAL, name="prop")).shapes)).values()
+    assert len(shapes) == 6 and len(set(shapes)) == 4 and max(map(len, shapes)) <= 40
+
+
 def test_contradictions_are_traced_among_fillers_only(spark, monkeypatch):
     x, has = Axioms(), EX("has")
     x.group(EX("Fish"), EX("Leaf"))
