@@ -195,6 +195,38 @@ def test_partner_counts_are_exact_with_hubs(spark, links):
     assert_rows(counts, [(*key, n) for key, n in expected.items()])
 
 
+@pytest.mark.parametrize("tile_side", [6, 1024], ids=["hubs", "plain"])
+def test_distinct_partners_travel_as_lists_to_tasks_of_bounded_size(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(pairs, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 500)
+    rng = random.Random(7)
+    links = [(key, member) for key in range(700) for member in [0, *rng.sample(range(1, 200), 3 if key > 1 else 20)]]
+    left, right = (table(spark, f"k INT, {name} INT", links) for name in "ab")
+    dealt = record_calls(monkeypatch, pairs, "_dealt", lambda *call: call[-1])
+    counts = pairs.Pairing(left, right, ["k"]).count_partners(["a"], ["b"], by=[])
+
+    assert_rows(counts, Counter(a for a, _ in shared_keys(links)).items())
+    (lists,) = dealt
+    loads = [n for _, n in rows(lists.groupBy(F.spark_partition_id()).agg(F.sum(F.size("_list"))))]
+    # Three ordinary ids get a list of four on each of the narrow keys; id 0 alone would get 2,800 entries.
+    assert lists.count() < len(links) and sum(loads) > 6000 and max(loads) < 1500
+
+
+@pytest.mark.parametrize("by", [[], ["label"], ["b", "label"]], ids=["total", "by label", "by partner"])
+@pytest.mark.parametrize("pairs_per_task", [5, 1000], ids=["busy", "plain"])
+def test_null_ids_are_counted_once_and_null_keys_pair_with_nothing(spark, monkeypatch, pairs_per_task, by):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", pairs_per_task)
+    ours = [(1, 1), (2, 1), (1, None), (2, None), (2, 2), (2, 2), (None, 3), (4, 4)]
+    theirs = [(1, 7, "x"), (2, 7, "x"), (1, None, "x"), (2, None, "x"), (1, 7, None), (None, 8, "x"), (5, 9, "x")]
+    left, right = table(spark, "k INT, a INT", ours), table(spark, "k INT, b INT, label STRING", theirs)
+    met = {(a, b, label) for k, a in ours for key, b, label in theirs if k is not None and k == key}
+    expected = Counter((a, *({"b": b, "label": label}[name] for name in by)) for a, b, label in met)
+
+    counts = pairs.Pairing(left, right, ["k"]).count_partners(["a"], ["b", "label"], by)
+    assert_rows(counts, [(*key, n) for key, n in expected.items()])
+    assert_rows(pairs.Pairing(left.limit(0), right, ["k"]).count_partners(["a"], ["b", "label"], by), [])
+
+
 def test_a_key_linked_to_everything_is_never_expanded(spark):
     """Expanding it would take ten billion pairs."""
     everything = scratch.materialize(spark.range(100_000).selectExpr("0 AS k", "id"))
