@@ -13,9 +13,10 @@ from graphweft.operators.inference.contradictions import unsatisfiable_classes
 from graphweft.operators.inference.derivation import Derivation
 from graphweft.operators.inference.disjointness import APART, as_side, clashes, placements
 from graphweft.operators.inference.individuals import derive_memberships, individual_nodes
-from graphweft.operators.inference.normal_form import NormalForm, axiom, axioms
+from graphweft.operators.inference.normal_form import Encoded, NormalForm, axiom, axioms
 from graphweft.operators.inference.rules import MAX_PASSES
 from graphweft.operators.ontology.model import Ontology
+from graphweft.operators.ontology.sections import SectionedOntology
 from graphweft.plans.frames import aggregate, skew_join, together, union_all, with_match_flag
 from graphweft.plans.paths import flood
 from graphweft.plans.scratch import GrowingTable, materialize
@@ -33,9 +34,10 @@ def inconsistent_individuals(ontology: Ontology, max_passes: int = MAX_PASSES) -
 
     A missing fact or type is no contradiction, and individuals are never merged.
     """
+    ontology = SectionedOntology(ontology.triples)
     derivation, broken = together(
         ontology.spark,
-        lambda: _derive_with_oppositions(ontology, max_passes),
+        lambda: _checked_part(_derive_with_oppositions(ontology, max_passes)),
         lambda: materialize(unsatisfiable_classes(ontology).selectExpr("cls AS name")),
     )
     encoded = derivation.encoded
@@ -77,6 +79,16 @@ def _derive_with_oppositions(ontology: Ontology, max_passes: int) -> Derivation:
     return derive_memberships(ontology, max_passes, goals, further_axioms)[1]
 
 
+def _checked_part(derivation: Derivation) -> Derivation:
+    """Store what the checks keep reading: a few kinds of axioms, and the pairs of individuals, fillers and operands."""
+    encoded = derivation.encoded
+    # Individuals aren't expressions, so their facts are among the offers of nodes that aren't negative.
+    rows = materialize(encoded.rows.where("kind IN ('opposed', 'only', 'or') OR (kind = 'offer' AND a >= 0)"))
+    operands = rows.where("kind IN ('only', 'or')").selectExpr("b AS sub")
+    subjects = union_all(individual_nodes(encoded).select("sub"), operands).distinct()
+    return Derivation(Encoded(encoded.nodes, rows), materialize(derivation.pairs.join(subjects, "sub", "left_semi")))
+
+
 def _with_barred_values(
     derivation: Derivation, individuals: DataFrame, under: DataFrame, members: DataFrame
 ) -> DataFrame:
