@@ -44,7 +44,7 @@ class SectionedOntology(Ontology):
     def typed(self, *types: str, name: str) -> DataFrame:
         if set(types).issubset(_PROPERTY_TRAITS):
             return Ontology(self._schema).typed(*types, name=name)
-        return super().typed(*types, name=name)
+        return self._declared.toDF(name) if types == (v.CLASS,) else super().typed(*types, name=name)
 
     def restriction_nodes(self, kinds: Sequence[str] = (), props: Sequence[str] = ()) -> DataFrame:
         nodes = self._restriction_nodes
@@ -52,6 +52,9 @@ class SectionedOntology(Ontology):
             nodes = nodes.where(f"kind IN ({quoted(*kinds)})")
         return nodes.where(f"prop IN ({quoted(*props)})") if props else nodes
 
+    def restrictions(self, kinds: Sequence[str] = (), props: Sequence[str] = ()) -> DataFrame:
+        return self._existential if set(kinds) == {"some"} and not props else super().restrictions(kinds, props)
+
     def _holding(self, predicates: Sequence[str]) -> Ontology:
         """The smallest sections that hold some predicates, or all; no triple is in two of them."""
         if not predicates:
@@ -82,3 +85,11 @@ class SectionedOntology(Ontology):
     @computed_once
     def _restriction_nodes(self) -> DataFrame:
         return materialize(super().restriction_nodes())
+
+    @computed_once
+    def _declared(self) -> DataFrame:
+        return materialize(super().typed(v.CLASS, name="cls"))
+
+    @computed_once
+    def _existential(self) -> DataFrame:
+        return materialize(super().restrictions(["some"]))
